@@ -1,12 +1,15 @@
 """The command line: run the recurring jobs, a named query or an ad hoc question."""
 
 import argparse
+import difflib
 import inspect
 import logging
 import re
+import signal
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.clock import in_utc
@@ -86,6 +89,13 @@ def _moment(text: str) -> datetime:
         raise argparse.ArgumentTypeError(f"expected a time like 2024-01-31T13:47, not {text!r}") from None
 
 
+def _query_name(text: str) -> str:
+    if text not in all_queries():
+        similar = ", ".join(difflib.get_close_matches(text, all_queries(), cutoff=0.4)) or "none"
+        raise argparse.ArgumentTypeError(f"there is no query {text!r}; similar names: {similar}")
+    return text
+
+
 def _aggregate(text: str) -> tuple[str, tuple[str, str]]:
     if not (match := re.fullmatch(r"(\w+):(\w+)", text)):
         raise argparse.ArgumentTypeError(f"expected FUNCTION:MEASURE, such as avg:range_pct, not {text!r}")
@@ -132,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("target", help="folder of the stored tables")
 
     query = command(_query, timed, shown)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("name", type=_query_name, help="see the list command")
     query.add_argument("data", help="data folder")
     query.add_argument("--target", help="folder for the tables that the query stores")
 
@@ -158,9 +168,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s", level=logging.CRITICAL)
     logging.getLogger("tickloom").setLevel(logging.INFO)
+    spark = build_session(args.master)
+    # Stop by unwinding, so that a stream is closed and reports what it did.
+    for stop in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(stop, signal.default_int_handler)
     try:
-        args.run(build_session(args.master), args)
-    except ValueError as error:
-        parser.exit(2, f"{parser.prog}: error: {error}\n")
+        args.run(spark, args)
+    except KeyboardInterrupt:
+        parser.exit(130, f"{parser.prog}: stopped; the next run continues from here\n")
+    except (AnalysisException, FileExistsError, ValueError) as error:
+        parser.exit(2, f"{parser.prog}: error: {str(error).strip().splitlines()[0]}\n")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.clock import DAY, EPOCH, MINUTE
 from tickloom.forecasting.forecast import MIN_POINTS
-from tickloom.forecasting.models import MINUTES_PER_DAY, GeometricWalk, z_score
+from tickloom.forecasting.models import GeometricWalk, z_score
 from tickloom.functions.epoch import bucket, elapsed, instant, period_no, period_start
 from tickloom.operators.windows import over_trailing
 
@@ -113,7 +113,9 @@ def walk_forward(series: DataFrame, training_days: int, min_points: int, width:
     """
     model = GeometricWalk()
     keys = ["symbol", "day"]
-    points = series.withColumns({"day": period_no("ds", DAY), "x": elapsed(instant(EPOCH), "ds", MINUTE)})
+    timed = series.withColumns({"day": period_no("ds", DAY), "x": elapsed(instant(EPOCH), "ds", MINUTE)})
+    # The join implies this filter on one side only. With it on both, they share the shuffles beneath.
+    points = timed.where("symbol IS NOT NULL AND day IS NOT NULL")
     served_days = F.explode(F.sequence(F.col("day") + 1, F.col("day") + training_days))
     fits = model.combine(model.fit(points, keys).withColumn("day", served_days), keys)
     return points.join(fits.where(F.col("points") >= max(min_points, MIN_POINTS)), keys).select(

@@ -42,6 +42,14 @@ def _expand_once(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(struct)))
 
 
+def _on_all_cores(frames: DataFrame) -> DataFrame:
+    """Spread frames that come in too few files. JSON compresses so well that little input is much work."""
+    cores = frames.sparkSession.sparkContext.defaultParallelism
+    if frames.isStreaming or frames.rdd.getNumPartitions() >= cores:
+        return frames
+    return frames.repartition(cores, "frame_id")
+
+
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Add `is_object`, `topic`, `items` and `has_bad_data` to each frame. Works on streams too.
 
@@ -52,7 +60,8 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     those misfits are read again as variants, which loses nothing but the offending value.
     """
     text = F.concat(F.lit('{"messages":['), "payload", F.lit(f',{{"topic":"{_CLOSING_TOPIC}"}}]}}'))
-    first_read = _expand_once(frames, F.from_json(text, f"messages {_MESSAGES}, misfit string", _STRICT_JSON))
+    by_schema = F.from_json(text, f"messages {_MESSAGES}, misfit string", _STRICT_JSON)
+    first_read = _expand_once(_on_all_cores(frames), by_schema)
     reread = _expand_once(first_read, F.struct(F.try_parse_json("misfit").alias("reread")))
     messages = F.when(F.col("misfit").isNull(), F.col("messages")).otherwise(
         F.try_variant_get("reread", "$.messages", _MESSAGES)
@@ -148,6 +157,8 @@ def connection_health(frames: DataFrame) -> DataFrame:
         .agg(*(count.alias(name) for name, count in counts.items()))
         .withColumn("received_ts", F.timestamp_millis("received_at"))
     )
+    # Frames that arrive together are 0 ms apart.
+    silence = F.coalesce(F.unix_millis("next_ts") - F.col("received_at"), F.when(F.col("frames") > 1, 0))
     return (
         with_next(arrivals, ["connection_id"], "received_ts", "next_ts", HOUR)
         .groupBy("connection_id")
@@ -155,6 +166,6 @@ def connection_health(frames: DataFrame) -> DataFrame:
             F.min("received_at").alias("first_ms"),
             F.max("received_at").alias("last_ms"),
             *(F.sum(name).alias(name) for name in counts),
-            F.max(F.unix_millis("next_ts") - F.col("received_at")).alias("longest_silence_ms"),
+            F.max(silence).alias("longest_silence_ms"),
         )
     )

@@ -1,0 +1,29 @@
+"""Thinning out a large table before it is shuffled for a join with a much smaller one."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A sieve is a Bloom filter of at most 2**21 words, so it can always be broadcast. It lets through about
+# 1% of the other keys when it holds ten million, and more beyond that.
+_WORD_BITS = 21
+_BITS_PER_KEY = 4
+
+
+def _word_no(key: str) -> Column:
+    return F.expr(f"shiftrightunsigned(xxhash64({key}), {64 - _WORD_BITS})")
+
+
+def _key_bits(key: str) -> Column:
+    positions = (f"int(shiftright(xxhash64({key}), {6 * turn}) & 63)" for turn in range(_BITS_PER_KEY))
+    return F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))
+
+
+def sieve_of(rows: DataFrame, key: str) -> DataFrame:
+    """A summary of bounded size of the values in the column `key`."""
+    return rows.groupBy(_word_no(key).alias("word_no")).agg(F.bit_or(_key_bits(key)).alias("word"))
+
+
+def sift(rows: DataFrame, key: str, sieve: DataFrame) -> DataFrame:
+    """All rows whose `key` went into `sieve`, and a few others, without a shuffle. Join exactly afterwards."""
+    may_match = F.col("word").bitwiseAND(_key_bits(key)) == _key_bits(key)
+    return rows.join(F.broadcast(sieve), (F.col("word_no") == _word_no(key)) & may_match, "semi")

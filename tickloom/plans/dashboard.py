@@ -19,7 +19,6 @@ from tickloom.metrics.view import MetricView
 from tickloom.operators.tallies import side_by_side
 from tickloom.plans.lake import Lake
 from tickloom.sources import files
-from tickloom.sources.inputs import LOOKBACKS
 from tickloom.sources.table import store
 
 FIVE_MINUTES, QUARTER_HOUR = 5 * MINUTE, 15 * MINUTE
@@ -127,7 +126,7 @@ def refresh_dashboard(lake: Lake, target: str, as_of: datetime) -> DataFrame:
     snapshot = files.join(target, "_snapshot")
     market = intraday_view(store(lake.bars(as_of - HISTORY_SPAN), snapshot, "bars"))
     forecast = forecast_view(store(lake.current_run(), snapshot, "forecast"))
-    lookbacks = lake.read(LOOKBACKS)
+    lookbacks = lake.lookbacks()
     datasets = {
         "kpis_24h": headline_figures(market, as_of),
         "price_timeline": price_chart(market, forecast, as_of),

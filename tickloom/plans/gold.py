@@ -45,13 +45,24 @@ class Bars:
         if applied in (None, _UNTRACKED):
             self.rebuild(silver.trades(), latest)
             return
-        with cached(changed_minutes(silver.changes.read_loads(range(applied + 1, latest + 1)))) as minutes:
+        for load_no in range(applied + 1, latest + 1):
+            # Before the latest load, corrections exist only where a failed run recorded them.
+            if load_no == latest:
+                self._record_corrections(silver, applied + 1, latest)
+            if self.changes.has_load(load_no):
+                self._apply_corrections(load_no)
+                applied = load_no
+
+    def _record_corrections(self, silver: Silver, first_load: int, last_load: int) -> None:
+        with cached(changed_minutes(silver.changes.read_loads(range(first_load, last_load + 1)))) as minutes:
             dates = self.table.partitions_of(minutes)
             corrections = bar_changes(minutes, silver.trades(dates=dates), self.table.read(partitions=dates))
-            self.changes.append(corrections, latest)
-        changes = self.changes.read_loads([latest])
+            self.changes.append(corrections, last_load)
+
+    def _apply_corrections(self, load_no: int) -> None:
+        changes = self.changes.read_loads([load_no])
         fresh, stale = changes.where("change_type != 'delete'"), changes.where("change_type != 'insert'")
-        self.table.upsert(fresh, stale, BAR_KEY, latest)
+        self.table.upsert(fresh, stale, BAR_KEY, load_no)
 
 
 @dataclass(frozen=True)

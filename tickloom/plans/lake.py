@@ -18,9 +18,12 @@ from tickloom.operators.trades import clean_trades
 from tickloom.plans.gold import PRICE_FORECAST, Bars
 from tickloom.plans.silver import Silver
 from tickloom.sources import files
-from tickloom.sources.inputs import BRONZE_TRADES, HOSTED_FORECASTS
+from tickloom.sources.inputs import BRONZE_TRADES, HOSTED_FORECASTS, LOOKBACKS
 from tickloom.sources.table import Table
 
+# The dashboard's usual rolling periods in display order, with their length in minutes.
+_STANDARD_LOOKBACKS = {"10min": 10, "20min": 20, "1h": 60, "4h": 240, "1d": 1440}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -67,6 +70,13 @@ class Lake:
         forecasts = self.forecasts()
         return forecasts.where(F.col("issued_at") == forecasts.agg(F.max("issued_at")).scalar())
 
+    def lookbacks(self) -> DataFrame:
+        """The dashboard's rolling periods: the folder's own, or else the usual five."""
+        if self.has(LOOKBACKS):
+            return self.read(LOOKBACKS)
+        periods = [(*period, position) for position, period in enumerate(_STANDARD_LOOKBACKS.items(), start=1)]
+        return self.spark.createDataFrame(periods, LOOKBACKS.schema)
+
     def intraday(self, since: datetime | None = None) -> MetricView:
         return intraday_view(self.bars(since))
 

@@ -1,66 +1,73 @@
 """Publishing the metric views under stable names."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.clock import in_utc
 from tickloom.functions.epoch import instant
-from tickloom.metrics.forecast import FORECAST, forecast_view
-from tickloom.metrics.intraday import INTRADAY, intraday_view
-from tickloom.metrics.timeline import HISTORY_SPAN, TIMELINE, timeline_view
-from tickloom.metrics.view import MetricView, ViewDefinition
+from tickloom.metrics.intraday import intraday_view
+from tickloom.metrics.timeline import HISTORY_SPAN, timeline_view
+from tickloom.metrics.view import MetricView
+from tickloom.plans.lake import Lake
+from tickloom.plans.questions import VIEWS
 from tickloom.sources import files
 
-DEFINITIONS = {definition.name: definition for definition in (INTRADAY, FORECAST, TIMELINE)}
-_PRICE_COLUMNS = {INTRADAY.name: "close_price", FORECAST.name: "price", TIMELINE.name: "price"}
+# The measure that gives each published view's most recent price.
+_LAST_PRICE = {"intraday": "close_price", "forecast": "forecast_last", "timeline": "price_last"}
 
 
-def sql_name(view_name: str) -> str:
-    """The name under which SQL finds a published view's rows and dimensions."""
-    return f"metrics_{view_name}"
+def _entry_path(target: str, view_name: str) -> str:
+    return files.join(target, "metric_views", f"{view_name}.json")
 
 
-def describe(definition: ViewDefinition) -> dict:
-    """A view's fields with their display names, comments, synonyms and formats, for BI tools."""
-    return {
-        "name": sql_name(definition.name),
-        "comment": definition.comment,
-        "dimensions": {field.name: field.metadata for field in definition.dimensions},
-        "measures": {field.name: field.metadata for field in definition.measures},
-    }
+def publish_views(lake: Lake, target: str, as_of: datetime) -> list[MetricView]:
+    """Publish the lake's intraday, forecast and timeline views in place of the earlier ones, and return them.
 
-
-def publish_views(bars: DataFrame, run: DataFrame, target: str, as_of: datetime) -> None:
-    """Point the session's intraday, forecast and timeline views at `bars` and a forecast `run`.
-
-    Each view's description is also written to `metric_views/<name>.json` in `target`.
+    In this session, SQL finds a view's rows and dimensions as `metrics_<name>`. For other sessions and for BI
+    tools, `metric_views/<name>.json` in `target` names its source and describes its fields.
     """
+    spark, bars = lake.spark, lake.bars()
     recent = bars.where(F.col("window_start") >= instant(as_of - HISTORY_SPAN))
-    for view in (intraday_view(bars), forecast_view(run), timeline_view(recent, run)):
-        name = view.definition.name
-        view.with_dimensions().createOrReplaceTempView(sql_name(name))
-        path = files.join(target, "metric_views", f"{name}.json")
-        files.write_json(bars.sparkSession, path, describe(view.definition))
+
+    def publish(view: MetricView) -> MetricView:
+        definition = view.definition
+        entry = {
+            "sql_name": f"metrics_{definition.name}",
+            "comment": definition.comment,
+            "source": files.qualified(spark, lake.folder),
+            "as_of": in_utc(as_of).isoformat(),
+            "dimensions": {field.name: field.metadata for field in definition.dimensions},
+            "measures": {field.name: field.metadata for field in definition.measures},
+        }
+        files.write_json(spark, _entry_path(target, definition.name), entry)
+        view.with_dimensions().createOrReplaceTempView(entry["sql_name"])
+        return definition.over(spark.table(entry["sql_name"]))
+
+    views = [intraday_view(bars), lake.forecast(), timeline_view(recent, lake.current_run())]
+    return [publish(view) for view in views]
 
 
-def published_view(spark: SparkSession, name: str) -> MetricView:
-    """The view last published under `name` in this session."""
-    return DEFINITIONS[name].over(spark.table(sql_name(name)))
+def published_view(spark: SparkSession, target: str, name: str) -> MetricView:
+    """The view last published under `name` in `target`, by this session or any other."""
+    entry = files.read_json(spark, _entry_path(target, name))
+    return VIEWS[name](Lake(spark, entry["source"]), datetime.fromisoformat(entry["as_of"]), None)
 
 
-def smoke_test(spark: SparkSession) -> DataFrame:
-    """Per published view and symbol: its source rows, the time they span and the last price."""
+def smoke_test(views: Sequence[MetricView]) -> DataFrame:
+    """Per view and symbol: its source rows, the time they span and the last price."""
 
-    def probe(name: str) -> DataFrame:
-        view = published_view(spark, name)
-        time = view.definition.time_column
+    def probe(view: MetricView) -> DataFrame:
+        name, time = view.definition.name, view.definition.time_column
+        last_price = view.measure(_LAST_PRICE[name])
         return view.rows.groupBy(F.lit(name).alias("view_name"), "symbol").agg(
             F.count("*").alias("source_rows"),
             F.min(time).alias("first_ts"),
             F.max(time).alias("last_ts"),
-            F.max_by(_PRICE_COLUMNS[name], "row_order").alias("last_price"),
+            last_price.build().alias("last_price"),
         )
 
-    return reduce(DataFrame.unionByName, map(probe, DEFINITIONS))
+    return reduce(DataFrame.unionByName, map(probe, views))

@@ -1,5 +1,6 @@
 """The recurring refresh, which brings every layer up to date with what has arrived."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -11,12 +12,13 @@ from tickloom.plans.silver import refresh_silver
 from tickloom.sources.inputs import BRONZE_TRADES
 from tickloom.streaming.ingest import ingest_feed
 
+log = logging.getLogger(__name__)
 
-def refresh_bars(spark: SparkSession, bronze_path: str, target: str) -> Bars:
+
+def refresh_bars(spark: SparkSession, bronze_path: str, target: str) -> Lake:
     """Merge the new bronze rows into silver, then correct the bars that they affect."""
-    bars = Bars(spark, target)
-    bars.catch_up(refresh_silver(spark, bronze_path, target))
-    return bars
+    Bars(spark, target).catch_up(refresh_silver(spark, bronze_path, target))
+    return Lake(spark, target)
 
 
 def refresh(
@@ -31,15 +33,15 @@ def refresh(
     Every step keeps its own progress. So after a failure anywhere, or with nothing new, running it again
     is safe.
     """
-    bars = refresh_bars(spark, bronze_path, target).table
-    run = store_forecast(bars.read(settings.training_start(as_of)), target, as_of, settings)
-    publish_views(bars.read(), run, target, as_of)
-    return Lake(spark, target)
+    lake = refresh_bars(spark, bronze_path, target)
+    store_forecast(lake.bars(settings.training_start(as_of)), target, as_of, settings)
+    publish_views(lake, target, as_of)
+    log.info("forecast and metric views in %s are as of %s", target, as_of)
+    return lake
 
 
 def refresh_from_feed(spark: SparkSession, frames_path: str, target: str) -> Lake:
     """Take the new frames of all trade topics through bronze and silver to the bars in `target`."""
     bronze_path = BRONZE_TRADES.path_in(target)
     ingest_feed(spark, frames_path, None, bronze_path)
-    refresh_bars(spark, bronze_path, target)
-    return Lake(spark, target)
+    return refresh_bars(spark, bronze_path, target)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.changes import TRADE_CHANGE_TYPES, newer_versions, trade_changes
 from tickloom.operators.quality import rule_counts
+from tickloom.operators.sieve import sieve_of, sift
 from tickloom.operators.trades import TRADE_RULES, TRADE_TYPES, judged_versions
 from tickloom.sources.inputs import BRONZE_TRADES
 from tickloom.sources.sinks import AppendSink, Layout, MergeSink
@@ -57,17 +58,28 @@ class Silver:
                 self._apply(incoming.where("trade_id IS NOT NULL"), load_no)
 
     def _apply(self, incoming: DataFrame, load_no: int) -> None:
-        # An id tells nothing about its date. So only the id column of the whole table is searched, and
-        # whole rows are read just from the dates that have a match.
-        ids = incoming.select("trade_id")
-        dates = self.table.partitions_of(self.table.read().join(ids, "trade_id", "semi"))
-        known = self.table.read(partitions=dates).join(ids, "trade_id", "semi")
-        with cached(newer_versions(incoming, known)) as newer:
+        with (
+            cached(sieve_of(incoming, "trade_id")) as sieve,
+            cached(self._stored_versions(incoming, sieve)) as known,
+        ):
+            newer = newer_versions(incoming, known)
             # The changes come first: once the table has moved on, they can no longer be worked out.
             self.changes.append(trade_changes(newer), load_no)
-            replaced = newer.select("trade_id", F.col("known_ts").alias("trade_ts")).dropna()
+            replaced = newer.where("known_ts IS NOT NULL").selectExpr("trade_id", "known_ts AS trade_ts")
             self.table.upsert(newer, replaced, ["trade_id"], load_no)
 
+    def _stored_versions(self, incoming: DataFrame, sieve: DataFrame) -> DataFrame:
+        """The stored rows of the incoming ids.
+
+        An id tells nothing about its date. So the id column of the whole table is scanned, though not
+        shuffled, and whole rows are read only from the dates that have a match.
+        """
+
+        def matching(stored: DataFrame) -> DataFrame:
+            return sift(stored, "trade_id", sieve).join(incoming.select("trade_id"), "trade_id", "semi")
+
+        return matching(self.table.read(partitions=self.table.partitions_of(matching(self.table.read()))))
+
 
 def refresh_silver(spark: SparkSession, bronze_path: str, target: str, pace: Pace = CATCH_UP) -> Silver:
     """Merge the bronze rows added since the last refresh into the silver table in `target`."""

@@ -15,7 +15,6 @@ from tickloom.plans import dashboard
 from tickloom.plans.dashboard import QUARTER_HOUR
 from tickloom.plans.lake import Lake
 from tickloom.queries.defaults import AS_OF, target_folder
-from tickloom.sources.inputs import LOOKBACKS
 
 
 def kpis_24h(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -37,13 +36,13 @@ def buy_sell_flow(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 def rolling_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Change and volume over each rolling period, from its least open to its greatest close."""
     lake = Lake(spark, data_dir)
-    return dashboard.rolling_table(lake.market(as_of - DAY), lake.read(LOOKBACKS), as_of)
+    return dashboard.rolling_table(lake.market(as_of - DAY), lake.lookbacks(), as_of)
 
 
 def rolling_summary_first_last(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The rolling periods without an upward bias: from the first open to the last close."""
     lake = Lake(spark, data_dir)
-    return dashboard.rolling_table(lake.market(as_of - DAY), lake.read(LOOKBACKS), as_of, first_and_last=True)
+    return dashboard.rolling_table(lake.market(as_of - DAY), lake.lookbacks(), as_of, first_and_last=True)
 
 
 def dashboard_refresh(

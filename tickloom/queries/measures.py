@@ -31,9 +31,7 @@ def publish_metric_views(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, target: str | None = None
 ) -> DataFrame:
     """Publish the intraday, forecast and timeline views, and run a smoke query on each."""
-    lake = Lake(spark, data_dir)
-    publish_views(lake.bars(), lake.current_run(), target_folder(spark, target, "views"), as_of)
-    return smoke_test(spark)
+    return smoke_test(publish_views(Lake(spark, data_dir), target_folder(spark, target, "views"), as_of))
 
 
 def metric_view_query(

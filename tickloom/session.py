@@ -1,6 +1,7 @@
-"""Spark sessions for the command line and for tests."""
+"""Starting a Spark session, and borrowing one without leaving a trace."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,3 +17,20 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
         builder = builder.master(master)
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     return builder.config(map={**defaults, **(options or {})}).getOrCreate()
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def defaults_applied(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those `options` that the session leaves open."""
+    unset = [option for option in options if spark.conf.get(option, None) is None]
+    for option in unset:
+        spark.conf.set(option, options[option])
+    try:
+        yield
+    finally:
+        for option in unset:
+            spark.conf.unset(option)

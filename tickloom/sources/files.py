@@ -10,6 +10,8 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from tickloom.session import runs_on_one_machine
+
 
 def join(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
@@ -17,10 +19,16 @@ def join(folder: str, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from its root, so that it means the same in any process."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -31,10 +39,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the files and folders that fit a glob pattern."""
-    system, location = _resolve(spark, pattern)
-    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in `folder`; none if it doesn't exist."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location)]
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -76,7 +86,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not runs_on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     temporary = tempfile.mkdtemp(prefix="tickloom-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)

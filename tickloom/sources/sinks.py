@@ -4,6 +4,7 @@ A micro-batch is replayed after a failure, so both sinks tell a finished load fr
 Each table has one writer at a time and stays plain Parquet that any engine can read.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -11,9 +12,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.clock import in_utc
 from tickloom.functions.epoch import instant, utc_date
 from tickloom.sources import files
-from tickloom.sources.table import Table
+from tickloom.sources.table import Table, cached, write_parquet
+
+log = logging.getLogger(__name__)
 
 
 class AppendSink:
@@ -28,9 +32,7 @@ class AppendSink:
     def append(self, rows: DataFrame, load_no: int) -> None:
         """Write a load, unless it is complete already."""
         if not self.has_load(load_no):
-            writer = rows.selectExpr(*self.table.columns).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(self._folder(load_no))
+            write_parquet(rows.selectExpr(*self.table.columns), self._folder(load_no))
 
     def read(self) -> DataFrame:
         """The rows of all loads, with the `load_no` that brought them."""
@@ -79,7 +81,7 @@ class MergeSink:
     """
 
     def __init__(self, spark: SparkSession, table: Table, folder: str, layout: Layout) -> None:
-        self.spark, self.table, self.layout = spark, table, layout
+        self.spark, self.table, self.folder, self.layout = spark, table, folder, layout
         self.path = table.path_in(folder)
         self._staged_rows = files.join(self.path, "_merge", "rows")
         self._staged_partitions = files.join(self.path, "_merge", "partitions.json")
@@ -88,18 +90,19 @@ class MergeSink:
         return self._progress() is not None
 
     def read(self, since: datetime | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, optionally from a time on or in some partitions; other folders are skipped."""
+        """The stored rows, optionally in some partitions or, in a table split by date, from a time on.
+
+        Other partitions are not even listed.
+        """
         if not self.exists():
             return self.table.read(self.spark)
-        rows = self._scan(self.path)
-        partition = F.col(self.layout.partition)
-        if since is not None:
-            start = instant(since)
-            rows = rows.where(partition >= self.layout.partition_of(start))
-            rows = rows.where(F.col(self.layout.cluster_by[0]) >= start)
-        if partitions is not None:
-            rows = rows.where(partition.cast("string").isin(*partitions))
-        return rows.drop(self.layout.partition)
+        if since is None and partitions is None:
+            return self._scan(self.path).drop(self.layout.partition)
+        first_date = "" if since is None else in_utc(since).date().isoformat()
+        stored = (name.partition("=")[2] for name in files.child_names(self.spark, self.path) if "=" in name)
+        wanted = (value for value in stored if value >= first_date and (partitions is None or value in partitions))
+        rows = self.table.read(self.spark, *map(self._partition_folder, wanted))
+        return rows if since is None else rows.where(F.col(self.layout.cluster_by[0]) >= instant(since))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to: one value per date or shard."""
@@ -121,15 +124,17 @@ class MergeSink:
 
     def replace(self, rows: DataFrame, load_no: int) -> None:
         """Make `rows`, which must not derive from this table, its whole content."""
-        self._write(self._with_partition(rows), "static")
+        self.table.claim(self.spark, self.folder)
+        self._write_clustered(self._with_partition(rows), dynamic=False)
         self._mark(load_no, "stored")
+        log.info("wrote all of %s", self.path)
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str], load_no: int) -> None:
         """Make `rows` the whole content of `partitions`; those that get no row are emptied."""
         if not partitions:
             self._mark(load_no, "stored")
             return
-        self._with_partition(rows).write.mode("overwrite").parquet(self._staged_rows)
+        write_parquet(self._with_partition(rows), self._staged_rows)
         files.write_json(self.spark, self._staged_partitions, list(partitions))
         self._mark(load_no, "staged")
         self._store_staged(load_no)
@@ -137,22 +142,22 @@ class MergeSink:
     def upsert(self, fresh: DataFrame, stale: DataFrame, key: Sequence[str], load_no: int) -> None:
         """Take out the stored rows listed in `stale`, and put in the `fresh` ones.
 
-        `stale` needs the key and the column that decides the partition. Both are read twice, so they
-        should be stored or cached.
+        `stale` needs the key and the column that decides the partition. `fresh` is read twice.
         """
         placing = self.layout.cluster_by[0]
-        partitions = self.partitions_of(fresh.select(placing).union(stale.select(placing)))
-        kept = self.read(partitions=partitions).join(stale.select(*key), list(key), "left_anti")
-        self.replace_partitions(kept.unionByName(fresh.select(kept.columns)), partitions, load_no)
+        # Once cached, the keys have a known size: a few are broadcast, and the table isn't shuffled.
+        with cached(stale.select(*dict.fromkeys([*key, placing]))) as stale_keys:
+            partitions = self.partitions_of(fresh.select(placing).union(stale_keys.select(placing)))
+            kept = self.read(partitions=partitions).join(stale_keys.select(*key), list(key), "left_anti")
+            self.replace_partitions(kept.unionByName(fresh.select(kept.columns)), partitions, load_no)
 
     def _store_staged(self, load_no: int) -> None:
-        staged = self._scan(self._staged_rows)
-        self._write(staged, "dynamic")
-        emptied = set(files.read_json(self.spark, self._staged_partitions)) - set(self.partitions_of(staged))
-        for value in emptied:
-            folder = files.join(self.path, f"{self.layout.partition}={value}")
-            self.table.read(self.spark).write.mode("overwrite").parquet(folder)
+        staged, partitions = self._scan(self._staged_rows), files.read_json(self.spark, self._staged_partitions)
+        self._write_clustered(staged, dynamic=True)
+        for emptied in set(partitions) - set(self.partitions_of(staged)):
+            write_parquet(self.table.read(self.spark), self._partition_folder(emptied))
         self._mark(load_no, "stored")
+        log.info("load %d rewrote %d partitions of %s", load_no, len(partitions), self.path)
 
     def _scan(self, path: str) -> DataFrame:
         schema = f"{self.table.schema}, {self.layout.partition} {self.layout.partition_type}"
@@ -161,20 +166,23 @@ class MergeSink:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.table.columns, self.layout.partition_value.alias(self.layout.partition))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write_clustered(self, rows: DataFrame, dynamic: bool) -> None:
         # Ranges give a busy date many tasks and a quiet one a single file.
         order = [self.layout.partition, *self.layout.cluster_by]
-        writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.layout.partition).parquet(self.path)
+        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order[:2])
+        write_parquet(clustered, self.path, [self.layout.partition], dynamic)
+
+    def _partition_folder(self, value: str) -> str:
+        return files.join(self.path, f"{self.layout.partition}={value}")
 
-    def _marker(self, load_no: int | str, state: str) -> str:
+    def _marker(self, load_no: int, state: str) -> str:
         return files.join(self.path, "_merge", f"load.{load_no}.{state}")
 
     def _progress(self) -> tuple[int, str] | None:
         # An object store renames by copying, so two markers can exist at once. The greater is the newer.
-        names = (name.split(".") for name in files.matching_names(self.spark, self._marker("*", "*")))
-        return max(((int(load_no), state) for _, load_no, state in names), default=None)
+        names = files.child_names(self.spark, files.join(self.path, "_merge"))
+        markers = (name.split(".") for name in names if name.startswith("load."))
+        return max(((int(load_no), state) for _, load_no, state in markers), default=None)
 
     def _mark(self, load_no: int, state: str) -> None:
         progress = self._progress()

@@ -1,14 +1,28 @@
 """A Parquet table with a declared schema, read as a batch or as a stream."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import defaults_applied
 from tickloom.sources import files
 
+# Spark's default timestamp encoding has no statistics, so no time filter could skip a file.
+PARQUET_OPTIONS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = False) -> None:
+    """Write `rows` in place of those at `path` or, if `dynamic`, only in place of their own partitions."""
+    options = {
+        "partitionOverwriteMode": "dynamic" if dynamic else "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }
+    with defaults_applied(rows.sparkSession, PARQUET_OPTIONS):
+        rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -42,10 +56,19 @@ class Table:
             path = re.sub(r"[^/]+$", r"{\g<0>}", path)
         return reader.parquet(path).selectExpr(*self.columns)
 
+    def claim(self, spark: SparkSession, folder: str) -> str:
+        """The table's path in `folder`, for writing. A table that something else put there is refused."""
+        path, marker = self.path_in(folder), files.join(folder, "_tables", self.name)
+        if not files.exists(spark, marker):
+            if files.exists(spark, path):
+                raise FileExistsError(f"will not replace {path}, which no earlier run of this job created")
+            files.touch(spark, marker)
+        return path
+
     def replace(self, rows: DataFrame, folder: str) -> DataFrame:
         """Store `rows` as this table of `folder`, in place of its earlier rows, and read them back."""
-        path = self.path_in(folder)
-        rows.selectExpr(*self.columns).write.mode("overwrite").parquet(path)
+        path = self.claim(rows.sparkSession, folder)
+        write_parquet(rows.selectExpr(*self.columns), path)
         return self.read(rows.sparkSession, path)
 
 

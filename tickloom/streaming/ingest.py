@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,23 +46,18 @@ class FeedIngestion:
         report = IngestReport()
         frames = FEED_FRAMES.read_stream(self.spark, frames_path, pace.batch_files)
         try:
-            run_batches(
-                decode_frames(frames, self.topic),
-                lambda decoded, load_no: self._append(decoded, load_no, report),
-                files.join(self._state, "checkpoint"),
-                pace,
-            )
+            run_batches(frames, partial(self._append, report), files.join(self._state, "checkpoint"), pace)
         finally:
             log.info("ingestion of %s closed: %s", self.topic or "all topics", report)
         return report
 
-    def _append(self, batch: DataFrame, load_no: int, report: IngestReport) -> None:
+    def _append(self, report: IngestReport, frames: DataFrame, load_no: int) -> None:
         # Trades are written last, so a load that has its trades is complete.
         if self.trades.has_load(load_no):
             return
         is_trade = F.col("reason").isNull()
         arrival = F.struct("ingested_at", "frame_id", "item_index", "trade_id", "trade_time")
-        with cached(batch) as decoded:
+        with cached(decode_frames(frames, self.topic)) as decoded:
             self.rejects.append(rejects(decoded), load_no)
             self.trades.append(good_trades(decoded), load_no)
             tally = decoded.agg(F.count_if(is_trade), F.count("reason"), F.max(F.when(is_trade, arrival)))
