@@ -3,12 +3,13 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from itertools import groupby, pairwise
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, select, to_dicts, to_tuples
-from tests.rows import DAYS, HOURS, MINUTES, at, bars_of, delivery, frame
+from tests.rows import DAYS, HOURS, MINUTES, at, bars_of, delivery, frame, land
 from tickloom.clock import DAY, HOUR, MINUTE
 from tickloom.forecasting.backtest import backtest_trend, walk_forward
 from tickloom.forecasting.forecast import forecast
@@ -17,6 +18,7 @@ from tickloom.forecasting.smoothing import fit_smoothing
 from tickloom.plans.gold import ForecastSettings, store_forecast
 from tickloom.queries import layers, models
 from tickloom.queries.defaults import AS_OF
+from tickloom.sources.inputs import BRONZE_TRADES
 from tickloom.sources.table import Table
 
 SERIES = Table("series", {"ds": "timestamp", "symbol": "string", "y": "double"})
@@ -162,6 +164,20 @@ def test_walking_forward_equals_refitting_at_every_midnight(spark, data_dir):
     assert_rows(models.forecast_walk_forward(spark, data_dir), expected)
 
 
+def test_calibration_scores_the_walk_forward_rows_by_horizon(spark, folder):
+    walk = random_walk("AAA", 5, 20) + [(at(day * DAYS), "AAA", 150.0) for day in range(5)]
+    rows = [delivery(str(number), (time - at(0)).total_seconds(), y) for number, (time, _, y) in enumerate(walk)]
+    land(folder, BRONZE_TRADES, [*rows, *rows[:9], delivery(None, DAYS), delivery("void", DAYS, None)])
+    scores = defaultdict(list)
+    for row in to_dicts(models.forecast_walk_forward(spark, folder)):
+        hours = (row["ds"] - row["cutoff_ts"]) / HOUR
+        label = "0-1h" if hours <= 1 else "1-4h" if hours <= 4 else "4-12h" if hours <= 12 else "12-24h"
+        is_covered = row["y_lower"] <= row["actual"] <= row["y_upper"]
+        scores[label].append((abs(row["y_forecast"] / row["actual"] - 1) * 100, is_covered * 100.0))
+    expected = [(label, len(pairs), *map(fmean, zip(*pairs))) for label, pairs in scores.items()]
+    assert_rows(models.forecast_calibration(spark, folder), expected)
+
+
 @pytest.mark.parametrize("bounce", [0.0, 0.001])
 def test_bands_hold_on_unseen_random_walks(spark, bounce):
     rows = [row for number in range(20) for row in random_walk(f"S{number}", 20, 3, bounce)]

@@ -25,7 +25,7 @@ from tickloom.streaming.heartbeat import update_heartbeats
 from tickloom.streaming.ingest import ingest_feed
 from tickloom.streaming.listings import update_listing_history, update_listings
 from tickloom.streaming.outbox import send_block_trades
-from tickloom.streaming.runner import CATCH_UP, Pace
+from tickloom.streaming.runner import Pace
 from tickloom.streaming.ticker import update_ticker
 from tickloom.streaming.watermarked import emit_closed_bars, emit_first_deliveries
 
@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     paced = argparse.ArgumentParser(add_help=False)
     paced.add_argument("--every", help="keep polling at this interval, such as '10 seconds'")
-    paced.add_argument("--batch-files", type=int, default=CATCH_UP.batch_files, help="files per micro-batch")
+    paced.add_argument("--batch-files", type=int, help="files per micro-batch")
     timed = argparse.ArgumentParser(add_help=False)
     timed.add_argument("--as-of", type=_moment, default=datetime.now(UTC), help="UTC time; default: now")
     shown = argparse.ArgumentParser(add_help=False)

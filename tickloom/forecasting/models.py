@@ -3,6 +3,7 @@
 A model sees points (`x`, `y`), where `x` counts minutes and is distinct within a series. Gaps are allowed.
 """
 
+import sys
 from collections.abc import Callable, Sequence
 from statistics import NormalDist
 from typing import NamedTuple, Protocol
@@ -125,9 +126,6 @@ class GeometricWalk:
     and ask, which does not add up over time.
     """
 
-    # Keeps the bounds finite on absurd series: e**100 is far beyond any meaningful band.
-    _MAX_LOG_MARGIN = 100.0
-
     def fit(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         timed = _stretches(points, keys).withColumn("hour", F.floor(F.col("first_x") / MINUTES_PER_HOUR))
         across = self._square(F.col("first_y"), F.col("last_y"), F.col("last_x") - F.col("first_x"))
@@ -140,8 +138,8 @@ class GeometricWalk:
     def predict(self, x: Column, z: float) -> Prediction:
         variance_per_minute = F.col("squares") / (F.col("last_x") - F.col("first_x"))
         margin = z * F.sqrt(variance_per_minute * (x - F.col("last_x")))
-        price, factor = F.col("last_y"), F.exp(F.least(margin, F.lit(self._MAX_LOG_MARGIN)))
-        return Prediction(price, price / factor, price * factor)
+        price, factor = F.col("last_y"), F.exp(margin)
+        return Prediction(price, price / factor, F.least(price * factor, F.lit(sys.float_info.max)))
 
     @staticmethod
     def _square(from_y: Column, to_y: Column, minutes: Column) -> Column:

@@ -5,13 +5,26 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.clock import DAY, HOUR, SECOND, in_utc
+from tickloom.clock import DAY, HOUR, SECOND, in_utc, to_millis
 
 # The three eight-hour market sessions, from midnight UTC on.
 MARKET_SESSIONS = ("Asia", "Europa", "Americas")
 # Weekday labels as the dashboard shows them, from Sunday on.
 WEEKDAY_NAMES = ("Domingo", "Segunda", "Terca", "Quarta", "Quinta", "Sexta", "Sabado")
 
+_FIRST_MS, _LAST_MS = to_millis(datetime(1000, 1, 1)), to_millis(datetime(9999, 1, 1))
+
+
+def from_millis(column: str) -> Column:
+    """Epoch milliseconds as a timestamp, held within the four-digit years.
+
+    The feed may put any 64-bit integer in a time, and one such row must not fail every later run.
+    """
+    return F.expr(
+        f"timestamp_millis(CASE WHEN {column} < {_FIRST_MS} THEN {_FIRST_MS} "
+        f"WHEN {column} > {_LAST_MS} THEN {_LAST_MS} ELSE {column} END)"
+    )
+
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""

@@ -118,7 +118,7 @@ class MetricView:
         """One row per `grain_minutes`, `dimensions` and `bucket_ts`, for several bucket widths at once.
 
         Rows are shuffled once, by a block of time that every width divides, and are only then repeated
-        for each width.
+        for each width. That suits bars and forecast points, of which a block holds only so many.
         """
         time = self.definition.time_column
         keys = [self.dimension(each) for each in dimensions]

@@ -102,13 +102,14 @@ def _with_refresh(bronze: DataFrame, every: timedelta) -> DataFrame:
     return bronze.withColumn("refresh_ts", bucket(F.timestamp_millis("ingested_at"), every))
 
 
-def refresh_watermarks(bronze: DataFrame, every: timedelta, delay: timedelta) -> DataFrame:
-    """The size of each scheduled refresh that has rows, and the watermark it would start with."""
-    refreshes = (
-        _with_refresh(bronze, every)
-        .groupBy("refresh_ts")
-        .agg(F.count("*").alias("row_count"), F.max("trade_time").alias("newest_ms"))
-    )
+def refresh_sizes(bronze: DataFrame, every: timedelta) -> DataFrame:
+    """The row count and newest trade time of each scheduled refresh that has rows."""
+    refreshes = _with_refresh(bronze, every).groupBy("refresh_ts")
+    return refreshes.agg(F.count("*").alias("row_count"), F.max("trade_time").alias("newest_ms"))
+
+
+def refresh_watermarks(refreshes: DataFrame, delay: timedelta) -> DataFrame:
+    """The watermark that each of `refresh_sizes`' rows would start with; the first has none."""
     seen = with_running(refreshes, [], "refresh_ts", "seen_ms", F.max, "newest_ms", include_current=False)
     watermark = F.col("seen_ms") - delay // MILLISECOND
     return seen.select("refresh_ts", "row_count", watermark.alias("watermark_ms"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.clock import MINUTE
-from tickloom.functions.epoch import bucket
+from tickloom.functions.epoch import bucket, from_millis
 from tickloom.operators.bars import BAR_KEY, BAR_TYPES, build_bars, with_window_end
 from tickloom.operators.trades import TRADE_TYPES, version_rank
 
@@ -77,7 +77,7 @@ def changed_minutes(changes: DataFrame) -> DataFrame:
         changes.groupBy("trade_id", *(column for column in _TRACKED if column != "ingested_at_ms"))
         .agg(F.sum(weight).alias("net"))
         .where("net != 0")
-        .select("symbol", bucket(F.timestamp_millis("trade_time_ms"), MINUTE).alias("window_start"))
+        .select("symbol", bucket(from_millis("trade_time_ms"), MINUTE).alias("window_start"))
         .distinct()
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.clock import MINUTE
-from tickloom.functions.epoch import bucket
+from tickloom.functions.epoch import bucket, from_millis
 from tickloom.functions.numeric import percent, percent_change
 from tickloom.operators.versions import greatest_per_key
 
@@ -24,7 +24,7 @@ def venue_bars(trades: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     """One decimal bar per symbol and period with trades. Where the buyer was the maker, the taker sold."""
     priced = F.struct("trade_time", "trade_id", "price")
     sold, quantity = F.col("is_buyer_maker"), F.col("quantity")
-    window_start = bucket(F.timestamp_millis("trade_time"), width)
+    window_start = bucket(from_millis("trade_time"), width)
     return trades.groupBy("symbol", window_start.alias("window_start")).agg(
         F.min(priced)["price"].alias("open_price"),
         F.max("price").alias("high_price"),

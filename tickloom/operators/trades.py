@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.clock import to_millis
+from tickloom.functions.epoch import from_millis
 from tickloom.operators.quality import Action, Rule, dropped_rows, kept_rows, meets
 from tickloom.operators.versions import greatest_per_key
 from tickloom.sources.inputs import BRONZE_TRADES
@@ -72,13 +73,12 @@ def typed(bronze: DataFrame) -> DataFrame:
     `taker_side` stays beside the trade columns, since versions are ranked by it.
     """
     derived = {
-        "notional_usd": "price * quantity",
-        "side": "upper(taker_side)",
-        "trade_ts": "timestamp_millis(trade_time)",
-        "ingested_ts": "timestamp_millis(ingested_at)",
-        **{new: old for old, new in _RENAMED.items()},
+        "notional_usd": F.col("price") * F.col("quantity"),
+        "side": F.upper("taker_side"),
+        "trade_ts": from_millis("trade_time"),
+        "ingested_ts": F.timestamp_millis("ingested_at"),
     }
-    return bronze.selectExpr(*(f"{derived.get(name, name)} AS {name}" for name in TRADE_TYPES), "taker_side")
+    return bronze.withColumns(derived).withColumnsRenamed(_RENAMED).selectExpr(*TRADE_TYPES, "taker_side")
 
 
 def latest_versions(bronze: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ class Bars:
         latest, applied = silver.table.resume(), self.table.resume()
         if latest is None or applied == latest:
             return
-        if applied in (None, _UNTRACKED):
+        if applied in (None, _UNTRACKED) or applied > latest:
             self.rebuild(silver.trades(), latest)
             return
         for load_no in range(applied + 1, latest + 1):

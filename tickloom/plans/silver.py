@@ -43,10 +43,10 @@ class Silver:
         return self.table.read(since, dates).where("is_valid").selectExpr(*TRADE_TYPES)
 
     def merge(self, bronze: DataFrame, load_no: int) -> None:
-        """Merge a load of bronze rows. Loads count upward, and the last one may be given again."""
+        """Merge a load of bronze rows. Loads count up from 0, and the last one may be given again."""
         last_load = self.table.resume()
-        if last_load is not None and load_no < last_load:
-            raise ValueError(f"load {load_no} is behind the table's {last_load}; was its checkpoint lost?")
+        if load_no not in ((0,) if last_load is None else (last_load, last_load + 1)):
+            raise ValueError(f"load {load_no} cannot follow {last_load}: the table and its checkpoint are out of step")
         versions = judged_versions(bronze).withColumn("silver_processed_at", F.current_timestamp())
         if last_load is None:
             self.table.replace(versions, load_no)
@@ -78,7 +78,8 @@ class Silver:
         def matching(stored: DataFrame) -> DataFrame:
             return sift(stored, "trade_id", sieve).join(incoming.select("trade_id"), "trade_id", "semi")
 
-        return matching(self.table.read(partitions=self.table.partitions_of(matching(self.table.read()))))
+        dates = self.table.partitions_of(matching(self.table.read()))
+        return matching(self.table.read(partitions=dates))
 
 
 def refresh_silver(spark: SparkSession, bronze_path: str, target: str, pace: Pace = CATCH_UP) -> Silver:

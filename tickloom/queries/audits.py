@@ -11,7 +11,7 @@ from tickloom.plans.lake import Lake
 from tickloom.plans.loads import run_gated_loads, store_quarantine
 from tickloom.queries.defaults import target_folder
 from tickloom.sources.inputs import BRONZE_TRADES
-from tickloom.sources.table import materialize
+from tickloom.sources.table import cached, materialize
 from tickloom.streaming.watermarked import LATENESS_LIMIT
 
 
@@ -55,7 +55,8 @@ def late_arrival_report(
 ) -> DataFrame:
     """The rows and trades that a five-minute lateness limit would cost each five-minute refresh."""
     bronze = Lake(spark, data_dir).read(BRONZE_TRADES)
-    watermarks = materialize(audits.refresh_watermarks(bronze, every, delay), "watermarks")
+    with cached(audits.refresh_sizes(bronze, every)) as refreshes:
+        watermarks = materialize(audits.refresh_watermarks(refreshes, delay), "watermarks")
     return audits.lateness_costs(bronze, watermarks, every)
 
 

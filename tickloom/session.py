@@ -5,32 +5,55 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One refresh generates several hundred classes. With the default of 100, each cycle would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session that prints times in UTC.
 
-    Results never depend on the session's time zone, so any other session works as well. Without
-    `master`, the one given to spark-submit applies.
+    Results never depend on the session's settings, so any other session works as well. Without `master`, the
+    one given to spark-submit applies.
     """
     builder = SparkSession.builder.appName("tickloom")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**_OPTIONS, **(options or {})}).getOrCreate()
+    _fill_in(spark, one_machine_options(spark))
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def one_machine_options(spark: SparkSession) -> dict[str, str]:
+    """Replacements for the defaults that only pay off on a cluster; none if the session has one."""
+    if not runs_on_one_machine(spark):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
+
+
 @contextmanager
 def defaults_applied(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Within the block, fill in those `options` that the session leaves open."""
-    unset = [option for option in options if spark.conf.get(option, None) is None]
-    for option in unset:
-        spark.conf.set(option, options[option])
+    filled = _fill_in(spark, options)
     try:
         yield
     finally:
-        for option in unset:
+        for option in filled:
             spark.conf.unset(option)
+
+
+def _fill_in(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
+    unset = [option for option in options if spark.conf.get(option, None) is None]
+    for option in unset:
+        spark.conf.set(option, options[option])
+    return unset

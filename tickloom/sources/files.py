@@ -19,7 +19,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -36,9 +36,8 @@ class AppendSink:
 
     def read(self) -> DataFrame:
         """The rows of all loads, with the `load_no` that brought them."""
-        numbered = Table(self.table.name, {**self.table.types, "load_no": "bigint"})
         paths = [self.path] if files.exists(self.spark, self.path) else []
-        return numbered.read(self.spark, *paths)
+        return self.table.with_column("load_no", "bigint").read(self.spark, *paths)
 
     def read_loads(self, load_nos: Iterable[int]) -> DataFrame:
         """The rows of those of the given loads that are complete."""
@@ -50,22 +49,24 @@ class AppendSink:
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is split into folders, and in which order rows lie within and across its files."""
+    """How a table is split into folders, and in which order rows lie within and across its files.
+
+    `partition_of` maps the first column of `cluster_by` to the value of the folder column `partition`.
+    """
 
     partition: str
-    partition_type: str
     partition_of: Callable[[Column], Column]
     cluster_by: tuple[str, ...]
 
     @classmethod
     def by_date(cls, partition: str, time: str, tie_break: str) -> "Layout":
         """A folder per UTC date. `tie_break` lets several files share one crowded instant."""
-        return cls(partition, "date", utc_date, (time, tie_break))
+        return cls(partition, utc_date, (time, tie_break))
 
     @classmethod
     def by_hash(cls, key: str, shards: int) -> "Layout":
         """A fixed number of folders, for tables that are looked up by key instead of by time."""
-        return cls("shard", "int", lambda value: F.pmod(F.hash(value), F.lit(shards)), (key,))
+        return cls("shard", lambda value: F.pmod(F.hash(value), F.lit(shards)), (key,))
 
     @property
     def partition_value(self) -> Column:
@@ -97,7 +98,7 @@ class MergeSink:
         if not self.exists():
             return self.table.read(self.spark)
         if since is None and partitions is None:
-            return self._scan(self.path).drop(self.layout.partition)
+            return self.table.read(self.spark, self.path)
         first_date = "" if since is None else in_utc(since).date().isoformat()
         stored = (name.partition("=")[2] for name in files.child_names(self.spark, self.path) if "=" in name)
         wanted = (value for value in stored if value >= first_date and (partitions is None or value in partitions))
@@ -125,7 +126,7 @@ class MergeSink:
     def replace(self, rows: DataFrame, load_no: int) -> None:
         """Make `rows`, which must not derive from this table, its whole content."""
         self.table.claim(self.spark, self.folder)
-        self._write_clustered(self._with_partition(rows), dynamic=False)
+        self._write_clustered(rows, dynamic=False)
         self._mark(load_no, "stored")
         log.info("wrote all of %s", self.path)
 
@@ -134,7 +135,7 @@ class MergeSink:
         if not partitions:
             self._mark(load_no, "stored")
             return
-        write_parquet(self._with_partition(rows), self._staged_rows)
+        write_parquet(rows.selectExpr(*self.table.columns), self._staged_rows)
         files.write_json(self.spark, self._staged_partitions, list(partitions))
         self._mark(load_no, "staged")
         self._store_staged(load_no)
@@ -152,25 +153,20 @@ class MergeSink:
             self.replace_partitions(kept.unionByName(fresh.select(kept.columns)), partitions, load_no)
 
     def _store_staged(self, load_no: int) -> None:
-        staged, partitions = self._scan(self._staged_rows), files.read_json(self.spark, self._staged_partitions)
+        staged = self.table.read(self.spark, self._staged_rows)
+        partitions = files.read_json(self.spark, self._staged_partitions)
         self._write_clustered(staged, dynamic=True)
         for emptied in set(partitions) - set(self.partitions_of(staged)):
             write_parquet(self.table.read(self.spark), self._partition_folder(emptied))
         self._mark(load_no, "stored")
         log.info("load %d rewrote %d partitions of %s", load_no, len(partitions), self.path)
 
-    def _scan(self, path: str) -> DataFrame:
-        schema = f"{self.table.schema}, {self.layout.partition} {self.layout.partition_type}"
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.table.columns, self.layout.partition_value.alias(self.layout.partition))
-
     def _write_clustered(self, rows: DataFrame, dynamic: bool) -> None:
+        partition, cluster_by = self.layout.partition, self.layout.cluster_by
+        placed = rows.selectExpr(*self.table.columns).withColumn(partition, self.layout.partition_value)
         # Ranges give a busy date many tasks and a quiet one a single file.
-        order = [self.layout.partition, *self.layout.cluster_by]
-        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order[:2])
-        write_parquet(clustered, self.path, [self.layout.partition], dynamic)
+        clustered = placed.repartitionByRange(partition, *cluster_by).sortWithinPartitions(partition, cluster_by[0])
+        write_parquet(clustered, self.path, [partition], dynamic)
 
     def _partition_folder(self, value: str) -> str:
         return files.join(self.path, f"{self.layout.partition}={value}")

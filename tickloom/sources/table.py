@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.session import defaults_applied
+from tickloom.session import defaults_applied, one_machine_options
 from tickloom.sources import files
 
 # Spark's default timestamp encoding has no statistics, so no time filter could skip a file.
@@ -39,12 +39,16 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
+    def with_column(self, column: str, kind: str) -> "Table":
+        return Table(self.name, {**self.types, column: kind})
+
     def path_in(self, folder: str) -> str:
         return files.join(folder, f"{self.name}.parquet")
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """The declared columns of the rows at `paths`; no paths give no rows."""
-        return spark.read.schema(self.schema).parquet(*paths).selectExpr(*self.columns)
+        with defaults_applied(spark, one_machine_options(spark)):
+            return spark.read.schema(self.schema).parquet(*paths).selectExpr(*self.columns)
 
     def read_stream(self, spark: SparkSession, path: str, batch_files: int | None = None) -> DataFrame:
         """The files added to `path`, at most `batch_files` of them in one micro-batch."""

@@ -17,6 +17,9 @@ from tickloom.streaming.runner import CATCH_UP, Pace, run_batches
 
 log = logging.getLogger(__name__)
 
+# A decoded batch is cached for its two writes, so a backlog is never taken whole.
+_BATCH_FILES = 1000
+
 
 @dataclass
 class IngestReport:
@@ -44,7 +47,7 @@ class FeedIngestion:
 
     def run(self, frames_path: str, pace: Pace = CATCH_UP) -> IngestReport:
         report = IngestReport()
-        frames = FEED_FRAMES.read_stream(self.spark, frames_path, pace.batch_files)
+        frames = FEED_FRAMES.read_stream(self.spark, frames_path, pace.batch_files or _BATCH_FILES)
         try:
             run_batches(frames, partial(self._append, report), files.join(self._state, "checkpoint"), pace)
         finally:

@@ -18,7 +18,7 @@ LATEST_CHANGES = Table("listings_latest", _CHANGE_TYPES)
 CHANGE_LOG = Table("listings_log", _CHANGE_TYPES)
 HISTORY = Table("listings_history", VERSION_TYPES)
 
-_BY_MONTH = Layout("start_month", "date", lambda start: F.trunc(utc_date(start), "month"), ("start_at", "symbol"))
+_BY_MONTH = Layout("start_month", lambda start: F.trunc(utc_date(start), "month"), ("start_at", "symbol"))
 
 
 def _read_changes(spark: SparkSession, path: str, pace: Pace) -> DataFrame:

@@ -3,10 +3,21 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from tickloom.session import defaults_applied, one_machine_options
 from tickloom.sources import files
+from tickloom.sources.table import PARQUET_OPTIONS
+
+# State on disk, so that a large backlog doesn't have to fit in the executors' heaps.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -14,15 +25,12 @@ class Pace:
     """How a job takes its input.
 
     With `every`, such as "10 seconds", it polls until it is stopped; without, it stops once it has read
-    all that was there at its start. `batch_files` splits a backlog into micro-batches of that many files.
+    all that was there at its start. A backlog is one micro-batch, which is cheapest for the jobs that merge,
+    unless `batch_files` splits it into batches of that many files.
     """
 
     every: str | None = None
-    batch_files: int | None = 1000
-
-    def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    batch_files: int | None = None
 
 
 CATCH_UP = Pace()
@@ -33,16 +41,22 @@ def checkpoint_in(target: str, job: str) -> str:
     return files.join(target, "_checkpoints", job)
 
 
-def await_end(query: StreamingQuery) -> None:
-    """Wait for the query, and stop it if the wait is interrupted."""
+def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace) -> None:
+    """Hand each micro-batch and its number to `apply`, which may get the last one again after a failure."""
+    _run(stream.sparkSession, stream.writeStream.foreachBatch(apply), checkpoint, pace)
+
+
+def append_to_parquet(stream: DataFrame, path: str, checkpoint: str, pace: Pace) -> None:
+    """Append each row of the stream to the table at `path`, exactly once."""
+    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), checkpoint, pace)
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    # A query copies the session's options as it starts.
+    with defaults_applied(spark, {**_STATE_STORE, **PARQUET_OPTIONS, **one_machine_options(spark)}):
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def run_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace
-) -> None:
-    """Hand each micro-batch and its number to `apply`, which may get the last one again after a failure."""
-    await_end(pace.start(stream.writeStream.foreachBatch(apply), checkpoint))

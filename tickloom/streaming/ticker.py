@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import instant
+from tickloom.functions.epoch import from_millis, instant
 from tickloom.operators.trades import TRADE_TYPES, lag_ms, valid_deliveries
 from tickloom.operators.versions import greatest_per_key
 from tickloom.sources.inputs import BRONZE_TRADES
@@ -33,7 +33,7 @@ def update_ticker(spark: SparkSession, bronze_path: str, target: str, pace: Pace
 
 def ticker_report(ticker: DataFrame, as_of: datetime, stale_after: timedelta) -> DataFrame:
     """The ticker as of a moment, flagging symbols without a trade for more than `stale_after`."""
-    traded_at = F.timestamp_millis("trade_time_ms")
+    traded_at = from_millis("trade_time_ms")
     return ticker.select(
         "symbol",
         F.col("trade_id").alias("last_trade_id"),
