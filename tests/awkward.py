@@ -110,16 +110,21 @@ def forecast_rows(seed: int = 3) -> list[tuple]:
     return [*rows, (newest + timedelta(days=1, seconds=-1), "ONE", None, None, None, newest)]
 
 
-def venue_rows(seed: int = 4) -> list[tuple]:
+def venue_rows(seed: int = 4) -> list[dict]:
     draw = random.Random(seed)
     prices = [Decimal(text) for text in ("101.5", "99.12345678", "9999999999.99999999", "100", "0")]
     quantities = [Decimal(text) for text in ("0.00000001", "2.5", "123456.78901234", "1", "0")]
     times = [to_millis(edge) + offset for edge in _EDGES[:5] for offset in _OFFSETS_MS[:6]]
     return [
-        (
-            *(draw.randrange(90), draw.choice(SYMBOLS), draw.choice(prices), draw.choice(quantities), None, 1),
-            *(draw.choice(times), draw.choice([True, False, True, False, None]), draw.choice(times[:2])),
-        )
+        {
+            "trade_id": draw.randrange(90),
+            "symbol": draw.choice(SYMBOLS),
+            "price": draw.choice(prices),
+            "quantity": draw.choice(quantities),
+            "trade_time": draw.choice(times),
+            "is_buyer_maker": draw.choice([True, False, True, False, None]),
+            "ingested_at": draw.choice(times[:2]),
+        }
         for _ in range(900)
     ]
 

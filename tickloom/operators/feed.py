@@ -82,12 +82,21 @@ def _carries_trades(topic: str | None = None) -> Column:
     return F.coalesce(matches, F.lit(False))
 
 
+def _without_other_topics(frames: DataFrame, topic: str) -> DataFrame:
+    """Leave out, unparsed, the frames that plainly name another topic. An escape could hide the wanted one."""
+    payload = F.col("payload")
+    is_other = ~payload.contains(topic) & ~payload.contains("\\") & payload.rlike(r'"topic":\s*"[^"]*"')
+    return frames.where(payload.isNull() | ~is_other)
+
+
 def decode_frames(frames: DataFrame, topic: str | None = None) -> DataFrame:
     """One row per trade item of `topic`, or of all trade topics, and per frame that is rejected whole.
 
     `reason` tells why a row is rejected and is null for a good trade; `good_trades` and `rejects` take
     the two kinds apart. Acknowledgements, pongs and other topics give no row. Works on streams too.
     """
+    if topic is not None:
+        frames = _without_other_topics(frames, topic)
     wanted = _carries_trades(topic)
     fault = F.when(~F.col("is_object"), "bad_json").when(wanted & F.col("has_bad_data"), "bad_data")
     items = (

@@ -82,17 +82,17 @@ class ForecastSettings:
 DEFAULT_FORECAST = ForecastSettings()
 
 
-def forecast_closes(bars: DataFrame, as_of: datetime, settings: ForecastSettings) -> DataFrame:
-    """Forecast each symbol's close from its last bar up to the horizon after `as_of`."""
-    recent = bars.where(F.col("window_start") >= instant(settings.training_start(as_of)))
-    until, model = as_of + settings.horizon, MODELS[settings.model]
-    return forecast(close_series(recent), until, model, step=settings.step, width=settings.width)
-
-
 def store_forecast(
     bars: DataFrame, target: str, as_of: datetime, settings: ForecastSettings = DEFAULT_FORECAST
 ) -> DataFrame:
-    """Replace the forecast table in `target`, clustered by time and stamped `issued_at`, and return it."""
-    run = forecast_closes(bars, as_of, settings).withColumn("issued_at", instant(as_of))
+    """Forecast each symbol's close from its last bar up to the horizon after `as_of`.
+
+    The run replaces the forecast table in `target`, clustered by time and stamped `issued_at`, and is returned.
+    """
+    series = close_series(bars).where(F.col("ds") >= instant(settings.training_start(as_of)))
+    predicted = forecast(
+        series, as_of + settings.horizon, MODELS[settings.model], step=settings.step, width=settings.width
+    )
+    run = predicted.withColumn("issued_at", instant(as_of))
     clustered = run.repartitionByRange("ds", "symbol").sortWithinPartitions("ds", "symbol")
     return PRICE_FORECAST.replace(clustered, target)

@@ -64,7 +64,7 @@ class Silver:
         ):
             newer = newer_versions(incoming, known)
             # The changes come first: once the table has moved on, they can no longer be worked out.
-            self.changes.append(trade_changes(newer), load_no)
+            self.changes.append(trade_changes(newer).hint("rebalance"), load_no)
             replaced = newer.where("known_ts IS NOT NULL").selectExpr("trade_id", "known_ts AS trade_ts")
             self.table.upsert(newer, replaced, ["trade_id"], load_no)
 

@@ -37,8 +37,18 @@ def trades_with_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean trade with the ingestion lag of its last delivery, which may be negative."""
     trades = Lake(spark, data_dir).trades()
     return trades.select(
-        *("trade_id", "symbol", "price", "quantity", "side", "is_block_trade", "cross_sequence"),
-        *("trade_time_ms", "ingested_at_ms", "trade_ts", "ingested_ts", "notional_usd"),
+        "trade_id",
+        "symbol",
+        "price",
+        "quantity",
+        "side",
+        "is_block_trade",
+        "cross_sequence",
+        "trade_time_ms",
+        "ingested_at_ms",
+        "trade_ts",
+        "ingested_ts",
+        "notional_usd",
         lag_ms().alias("lag_ms"),
     )
 

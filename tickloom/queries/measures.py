@@ -44,8 +44,16 @@ def metric_view_query(
 def intraday_price_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices, range and return at all seven intraday grains."""
     measures = [
-        *("open_price", "high_price", "low_price", "close_price", "mid_price", "vwap"),
-        *("range_usd", "range_pct", "return_pct", "vwap_distance_pct"),
+        "open_price",
+        "high_price",
+        "low_price",
+        "close_price",
+        "mid_price",
+        "vwap",
+        "range_usd",
+        "range_pct",
+        "return_pct",
+        "vwap_distance_pct",
     ]
     return Lake(spark, data_dir).intraday().at_grains(intraday.GRAIN_MINUTES, ["symbol"], measures)
 
@@ -53,9 +61,19 @@ def intraday_price_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_flow_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, taker flow and activity per day and market session."""
     measures = [
-        *("volume", "notional", "trades", "buy_volume", "sell_volume"),
-        *("taker_imbalance", "buy_pressure_pct", "sell_pressure_pct", "block_trades", "block_share_pct"),
-        *("avg_trade_size", "trades_per_minute", "liquidity_score"),
+        "volume",
+        "notional",
+        "trades",
+        "buy_volume",
+        "sell_volume",
+        "taker_imbalance",
+        "buy_pressure_pct",
+        "sell_pressure_pct",
+        "block_trades",
+        "block_share_pct",
+        "avg_trade_size",
+        "trades_per_minute",
+        "liquidity_score",
     ]
     return Lake(spark, data_dir).market().query(["symbol", "trade_date", "market_session"], measures)
 
@@ -98,8 +116,18 @@ def trailing_24h_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_level_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level, direction and spread of every forecast run, at three grains."""
     measures = [
-        *("forecast", "forecast_first", "forecast_last", "forecast_min", "forecast_max", "forecast_stddev"),
-        *("change_usd", "change_pct", "trend", "points", "span_minutes", "span_hours"),
+        "forecast",
+        "forecast_first",
+        "forecast_last",
+        "forecast_min",
+        "forecast_max",
+        "forecast_stddev",
+        "change_usd",
+        "change_pct",
+        "trend",
+        "points",
+        "span_minutes",
+        "span_hours",
     ]
     runs = forecast.runs_view(Lake(spark, data_dir).forecasts())
     return runs.at_grains(forecast.GRAIN_MINUTES, ["issued_at", "symbol"], measures)
@@ -108,8 +136,15 @@ def forecast_level_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_band_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncertainty and risk of every forecast run, per calendar day."""
     measures = [
-        *("forecast", "lower_bound", "upper_bound", "band_width", "band_width_pct"),
-        *("confidence_score", "upside_pct", "downside_pct", "risk_asymmetry"),
+        "forecast",
+        "lower_bound",
+        "upper_bound",
+        "band_width",
+        "band_width_pct",
+        "confidence_score",
+        "upside_pct",
+        "downside_pct",
+        "risk_asymmetry",
     ]
     runs = forecast.runs_view(Lake(spark, data_dir).forecasts())
     return runs.query(["issued_at", "symbol", "forecast_date"], measures)
@@ -118,8 +153,20 @@ def forecast_band_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def timeline_price_measures(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Level, change, spread and momentum along history and forecast together, at three grains."""
     measures = [
-        *("price", "price_first", "price_last", "price_min", "price_max", "change_usd", "change_pct"),
-        *("range_pct", "price_stddev", "price_cv_pct", "direction", "momentum", "points", "span_hours"),
+        "price",
+        "price_first",
+        "price_last",
+        "price_min",
+        "price_max",
+        "change_usd",
+        "change_pct",
+        "range_pct",
+        "price_stddev",
+        "price_cv_pct",
+        "direction",
+        "momentum",
+        "points",
+        "span_hours",
     ]
     return Lake(spark, data_dir).timeline(as_of).at_grains(timeline.GRAIN_MINUTES, ["symbol"], measures)
 

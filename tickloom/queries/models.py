@@ -1,72 +1,78 @@
-"""The built-in forecasting models on the minute closes, and their record on history."""
+"""The built-in forecasting models on the minute closes, and their record on history.
+
+Models train on the last `days`, and `width` is the share of outcomes that a band should hold.
+"""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.clock import DAY
+from tickloom.clock import DAY, MINUTE
 from tickloom.forecasting.backtest import backtest_trend, walk_forward
-from tickloom.forecasting.forecast import close_series
+from tickloom.forecasting.forecast import close_series, forecast
+from tickloom.forecasting.models import DriftWalk, LinearTrend
 from tickloom.forecasting.smoothing import fit_smoothing
 from tickloom.metrics.accuracy import accuracy_view
 from tickloom.metrics.forecast import horizon_order
-from tickloom.plans.gold import DEFAULT_FORECAST, ForecastSettings, forecast_closes
+from tickloom.plans.gold import DEFAULT_FORECAST
 from tickloom.plans.lake import Lake
 from tickloom.queries.defaults import AS_OF
 
-_LINEAR_TREND = replace(DEFAULT_FORECAST, model="linear_trend")
-_DAY_AHEAD_WALK = replace(DEFAULT_FORECAST, model="drift_walk", horizon=DAY, step=timedelta(minutes=15))
+_DAYS, _HORIZON, _WIDTH = DEFAULT_FORECAST.training_days, DEFAULT_FORECAST.horizon, DEFAULT_FORECAST.width
 
 
-def training_series(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = DEFAULT_FORECAST.training_days
-) -> DataFrame:
+def training_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = _DAYS) -> DataFrame:
     """The 14 days of minute closes that a model trains on."""
     return close_series(Lake(spark, data_dir).bars(as_of - days * DAY))
 
 
 def forecast_linear_trend(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: ForecastSettings = _LINEAR_TREND
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    days: int = _DAYS,
+    horizon: timedelta = _HORIZON,
+    width: float = _WIDTH,
 ) -> DataFrame:
     """A two-hour forecast from the least-squares trend line, with 95% prediction bands."""
-    return forecast_closes(Lake(spark, data_dir).bars(settings.training_start(as_of)), as_of, settings)
+    series = training_series(spark, data_dir, as_of, days)
+    return forecast(series, as_of + horizon, LinearTrend(), width=width)
 
 
 def forecast_random_walk(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, settings: ForecastSettings = _DAY_AHEAD_WALK
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    days: int = _DAYS,
+    horizon: timedelta = DAY,
+    width: float = _WIDTH,
 ) -> DataFrame:
-    """A day-ahead forecast as a random walk with drift, whose 95% band widens with the horizon."""
-    return forecast_closes(Lake(spark, data_dir).bars(settings.training_start(as_of)), as_of, settings)
+    """A day-ahead forecast per quarter hour, as a random walk with drift whose 95% band keeps widening."""
+    series = training_series(spark, data_dir, as_of, days)
+    return forecast(series, as_of + horizon, DriftWalk(), step=15 * MINUTE, width=width)
 
 
-def forecast_exp_smoothing(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = DEFAULT_FORECAST.training_days
-) -> DataFrame:
+def forecast_exp_smoothing(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = _DAYS) -> DataFrame:
     """Each symbol's best exponential smoothing weight, its error and the next close it predicts."""
     return fit_smoothing(training_series(spark, data_dir, as_of, days))
 
 
 def forecast_backtest(
-    spark: SparkSession, data_dir: str, settings: ForecastSettings = _LINEAR_TREND
+    spark: SparkSession, data_dir: str, days: int = _DAYS, horizon: timedelta = _HORIZON
 ) -> DataFrame:
     """The two-hour trend forecast from every midnight, against simply repeating the last close."""
-    series = close_series(Lake(spark, data_dir).bars())
-    return backtest_trend(series, settings.training_days, settings.horizon)
+    return backtest_trend(close_series(Lake(spark, data_dir).bars()), days, horizon)
 
 
 def forecast_walk_forward(
-    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_FORECAST, min_points: int = 30
+    spark: SparkSession, data_dir: str, days: int = _DAYS, width: float = _WIDTH, min_points: int = 30
 ) -> DataFrame:
     """Every minute close beside what the default model predicted for it at the midnight before."""
-    series = close_series(Lake(spark, data_dir).bars())
-    return walk_forward(series, settings.training_days, min_points, settings.width)
+    return walk_forward(close_series(Lake(spark, data_dir).bars()), days, min_points, width)
 
 
-def forecast_calibration(
-    spark: SparkSession, data_dir: str, settings: ForecastSettings = DEFAULT_FORECAST
-) -> DataFrame:
+def forecast_calibration(spark: SparkSession, data_dir: str, days: int = _DAYS, width: float = _WIDTH) -> DataFrame:
     """Whether the default model's bands hold as often as they claim, at each horizon."""
-    outcomes = forecast_walk_forward(spark, data_dir, settings).withColumnRenamed("cutoff_ts", "issued_at")
+    outcomes = forecast_walk_forward(spark, data_dir, days, width).withColumnRenamed("cutoff_ts", "issued_at")
     measures = ["points", "mape_pct", "coverage_pct"]
     return accuracy_view(outcomes).query(["horizon_bucket"], measures, order_by=[horizon_order()])

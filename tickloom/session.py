@@ -5,12 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_OPTIONS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    # One refresh generates several hundred classes. With the default of 100, each cycle would compile anew.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-}
+_OPTIONS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:

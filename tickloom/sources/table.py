@@ -84,8 +84,11 @@ def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a few actions. Lost parts are recomputed from their lineage."""
+    # Spark doesn't coalesce the partitions of what it caches.
+    with defaults_applied(rows.sparkSession, one_machine_options(rows.sparkSession)):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -52,4 +52,4 @@ def _send(outbox: AppendSink, batch: DataFrame, load_no: int) -> None:
         messages = blocks.join(sent, _MESSAGE.columns, "left_anti").withColumns(
             {"message_key": F.col("symbol"), "message_value": F.to_json(F.struct(*_MESSAGE.columns))}
         )
-        outbox.append(messages.sortWithinPartitions("trade_time"), load_no)
+        outbox.append(messages.hint("rebalance").sortWithinPartitions("trade_time"), load_no)
