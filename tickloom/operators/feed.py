@@ -28,7 +28,7 @@ FEED_REJECTS = Table(
 )
 
 # Items are maps because the keys `s` and `S` differ only in case, and a null differs from an absent key.
-_MESSAGES = "array<struct<topic: string, data: array<map<string, string>>>>"
+_ITEM = "map<string, string>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -50,6 +50,33 @@ def _on_all_cores(frames: DataFrame) -> DataFrame:
     return frames.repartition(cores, "frame_id")
 
 
+def _messages_of(item_type: str) -> str:
+    return f"array<struct<topic: string, data: array<{item_type}>>>"
+
+
+def _frame(messages: Column, items: Column, has_bad_data: Column) -> Column:
+    """What a frame says, or null unless it is one object that the closing message follows."""
+    message = F.get(messages, 0)
+    is_whole = message.isNotNull() & (F.get(messages, 1)["topic"] == _CLOSING_TOPIC)
+    fields = message["topic"].alias("topic"), items.alias("items"), has_bad_data.alias("has_bad_data")
+    return F.when(is_whole, F.struct(*fields))
+
+
+def _read_misfit(text: Column) -> Column:
+    """Read a frame that has a value of the wrong type, losing nothing but that value.
+
+    A variant tells the objects from other values. Their fields are then read as in any other frame, since the
+    variant would turn 1.0 into 1.
+    """
+    tree = F.try_parse_json(text)
+    messages = F.try_variant_get(tree, "$.messages", _messages_of(_ITEM))
+    shapes = F.get(messages, 0)["data"]
+    texts = F.get(F.from_json(text, f"messages {_messages_of('string')}")["messages"], 0)["data"]
+    items = F.zip_with(shapes, texts, lambda shape, item: F.when(shape.isNotNull(), F.from_json(item, _ITEM)))
+    has_data = F.try_variant_get(tree, "$.messages[0].data", "string").isNotNull()
+    return _frame(messages, items, has_bad_data=has_data & shapes.isNull())
+
+
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Add `is_object`, `topic`, `items` and `has_bad_data` to each frame. Works on streams too.
 
@@ -57,23 +84,16 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     after the payload, and the payload is one complete value only if that message is read right after it.
 
     The schema-driven reader is fast, but gives up on a whole frame over one value of the wrong type. Only
-    those misfits are read again as variants, which loses nothing but the offending value.
+    those misfits are read a second time.
     """
     text = F.concat(F.lit('{"messages":['), "payload", F.lit(f',{{"topic":"{_CLOSING_TOPIC}"}}]}}'))
-    by_schema = F.from_json(text, f"messages {_MESSAGES}, misfit string", _STRICT_JSON)
+    by_schema = F.from_json(text, f"messages {_messages_of(_ITEM)}, misfit string", _STRICT_JSON)
+    messages, misfit = F.col("messages"), F.col("misfit")
+    regular = _frame(messages, F.get(messages, 0)["data"], has_bad_data=F.lit(False))
+    parsed = F.when(misfit.isNull(), regular).otherwise(_read_misfit(misfit))
     first_read = _expand_once(_on_all_cores(frames), by_schema)
-    reread = _expand_once(first_read, F.struct(F.try_parse_json("misfit").alias("reread")))
-    messages = F.when(F.col("misfit").isNull(), F.col("messages")).otherwise(
-        F.try_variant_get("reread", "$.messages", _MESSAGES)
-    )
-    message = F.when(F.get(messages, 1)["topic"] == _CLOSING_TOPIC, F.get(messages, 0))
-    has_data = F.try_variant_get("reread", "$.messages[0].data", "string").isNotNull()
-    return reread.select(
-        *frames.columns,
-        message.isNotNull().alias("is_object"),
-        message["topic"].alias("topic"),
-        message["data"].alias("items"),
-        (has_data & message["data"].isNull()).alias("has_bad_data"),
+    return _expand_once(first_read, F.struct(parsed.alias("parsed"))).select(
+        *frames.columns, F.col("parsed").isNotNull().alias("is_object"), "parsed.*"
     )
 
 

@@ -62,7 +62,7 @@ def rule_counts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def load_verdicts(rows: DataFrame, rules: Sequence[Rule], load: str) -> DataFrame:
-    """Judge each value of the column `load` alone: one row that breaks a fail rule fails its load."""
+    """One verdict per value of the column `load`: a single row that breaks a fail rule fails its load."""
     violations = F.count_if(~meets(rules, Action.FAIL))
     return rows.groupBy(load).agg(
         F.count("*").alias("row_count"),
