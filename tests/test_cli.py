@@ -1,6 +1,8 @@
+from datetime import timedelta
+
 import pytest
 
-from tests.compare import assert_matches_statement
+from tests.compare import assert_matches_statement, assert_rows
 from tickloom import cli
 from tickloom.queries import all_queries
 from tickloom.sources.inputs import BRONZE_TRADES, FEED_FRAMES, LISTING_CHANGES
@@ -31,6 +33,12 @@ def test_a_query_is_written_to_a_folder(spark, run, sample_dir, folder):
     assert_matches_statement(spark.read.parquet(f"{folder}/out"), "kpis_24h", sample_dir)
 
 
+def test_a_querys_parameters_can_be_set(spark, run, sample_dir, folder):
+    run("query", "alert_abnormal_volume", sample_dir, "--set", "factor=3", "baseline=2d", "--output", f"{folder}/out")
+    expected = all_queries()["alert_abnormal_volume"](spark, sample_dir, 3.0, timedelta(days=2))
+    assert_rows(spark.read.parquet(f"{folder}/out"), expected)
+
+
 def test_from_frames_to_an_answer(run, awkward_dir, folder):
     bronze = BRONZE_TRADES.path_in(folder)
     assert "rows_sent=" in run("ingest", FEED_FRAMES.path_in(awkward_dir), bronze)

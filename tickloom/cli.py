@@ -9,6 +9,7 @@ import signal
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,8 @@ STREAM_JOBS = {
     "listings": update_listings,
     "listing-history": update_listing_history,
 }
+# How to read a query's parameter from text, by the type of its default.
+_READERS = {int: int, float: float, str: str, timedelta: lambda text: pd.Timedelta(text).to_pytimedelta()}
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,6 +68,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.target and "target" not in accepted:
         raise ValueError(f"{args.name} keeps no tables in a target; use --output to store its result")
     options = {name: getattr(args, name) for name in ("as_of", "target") if name in accepted}
+    settable = {name: type(each.default) for name, each in accepted.items() if type(each.default) in _READERS}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in settable:
+            raise ValueError(f"{args.name} has no parameter {name!r} to set; it has {', '.join(settable) or 'none'}")
+        options[name] = _READERS[settable[name]](text)
     _deliver(query(spark, args.data, **options), args)
 
 
@@ -145,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", type=_query_name, help="see the list command")
     query.add_argument("data", help="data folder")
     query.add_argument("--target", help="folder for the tables that the query stores")
+    query.add_argument("--set", nargs="+", default=(), metavar="NAME=VALUE", help="such as days=30 or limit=10min")
 
     ask = command(_ask, timed, shown)
     ask.add_argument("view", choices=VIEWS)
