@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, to_tuples
+from tests.compare import assert_matches_statement, assert_rows, to_tuples
 from tests.rows import HOURS, at, frame
 from tickloom.clock import DAY, HOUR
+from tickloom.operators.listings import listing_versions
 from tickloom.operators.percentiles import exact_percentile
 from tickloom.operators.sieve import sieve_of, sift
 from tickloom.operators.windows import over_trailing, with_next, with_running
+from tickloom.sources.inputs import LISTING_CHANGES
 from tickloom.sources.table import Table
 
 POINTS = Table("points", {"key": "string", "ts": "timestamp", "value": "bigint"})
@@ -55,6 +57,15 @@ def test_trailing_windows_reach_across_blocks(points, hours, include_current):
     )
 
 
+@pytest.mark.parametrize("blocks", [2, 7, 150])
+def test_listing_versions_join_across_blocks(spark, awkward_dir, blocks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", blocks)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    changes = LISTING_CHANGES.read(session, LISTING_CHANGES.path_in(awkward_dir))
+    assert_matches_statement(listing_versions(changes), "listings_history", awkward_dir)
+
+
 @pytest.mark.parametrize("percent", [0, 50, 95, 100])
 def test_the_exact_percentile_is_that_of_the_sorted_values(spark, percent):
     draw = random.Random(8)

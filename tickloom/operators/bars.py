@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.clock import MINUTE
 from tickloom.functions.epoch import bucket
-from tickloom.operators.trades import execution_order
+from tickloom.operators.trades import EXECUTION_ORDER
 
 # The columns of a bar, which covers [window_start, window_end).
 BAR_TYPES = {
@@ -29,30 +29,26 @@ BAR_TYPES = {
 }
 BAR_KEY = ["symbol", "window_start"]
 
-
-def _quantity_on(side: str) -> Column:
-    return F.when(F.col("side") == side, F.col("quantity")).otherwise(0.0)
+_BOUGHT, _SOLD = "if(side = 'BUY', quantity, 0)", "if(side = 'SELL', quantity, 0)"
 
 
 def bar_aggregates() -> list[Column]:
     """A bar's figures as aggregates over its trades, for batches and streams alike."""
-    priced = execution_order().withField("price", F.col("price"))
-    volume, notional = F.sum("quantity"), F.sum("notional_usd")
-    bought, sold = F.sum(_quantity_on("BUY")), F.sum(_quantity_on("SELL"))
-    return [
-        F.min(priced)["price"].alias("open_price"),
-        F.max("price").alias("high_price"),
-        F.min("price").alias("low_price"),
-        F.max(priced)["price"].alias("close_price"),
-        F.try_divide(notional, volume).alias("vwap"),
-        volume.alias("volume"),
-        notional.alias("notional_usd"),
-        F.count("*").alias("trade_count"),
-        bought.alias("buy_volume"),
-        sold.alias("sell_volume"),
-        F.try_divide(bought - sold, volume).alias("taker_imbalance"),
-        F.count_if("is_block_trade").alias("block_trade_count"),
-    ]
+    figures = (
+        f"min(struct({EXECUTION_ORDER}, price)).price AS open_price",
+        "max(price) AS high_price",
+        "min(price) AS low_price",
+        f"max(struct({EXECUTION_ORDER}, price)).price AS close_price",
+        "try_divide(sum(notional_usd), sum(quantity)) AS vwap",
+        "sum(quantity) AS volume",
+        "sum(notional_usd) AS notional_usd",
+        "count(*) AS trade_count",
+        f"sum({_BOUGHT}) AS buy_volume",
+        f"sum({_SOLD}) AS sell_volume",
+        f"try_divide(sum({_BOUGHT}) - sum({_SOLD}), sum(quantity)) AS taker_imbalance",
+        "count_if(is_block_trade) AS block_trade_count",
+    )
+    return [F.expr(figure) for figure in figures]
 
 
 def build_bars(trades: DataFrame, width: timedelta = MINUTE) -> DataFrame:
@@ -72,15 +68,15 @@ def single_trade_bars(trades: DataFrame) -> DataFrame:
 
     Rolling these up gives the same prices and totals as rolling up minute bars, with one shuffle less.
     """
-    return trades.select(
+    return trades.selectExpr(
         "symbol",
-        F.col("trade_ts").alias("window_start"),
-        execution_order().alias("row_order"),
-        *(F.col("price").alias(f"{point}_price") for point in ("open", "high", "low", "close")),
-        F.col("quantity").alias("volume"),
+        "trade_ts AS window_start",
+        f"struct({EXECUTION_ORDER}) AS row_order",
+        *(f"price AS {point}_price" for point in ("open", "high", "low", "close")),
+        "quantity AS volume",
         "notional_usd",
-        F.lit(1).alias("trade_count"),
-        _quantity_on("BUY").alias("buy_volume"),
-        _quantity_on("SELL").alias("sell_volume"),
-        F.col("is_block_trade").cast("int").alias("block_trade_count"),
+        "1 AS trade_count",
+        f"{_BOUGHT} AS buy_volume",
+        f"{_SOLD} AS sell_volume",
+        "int(is_block_trade) AS block_trade_count",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.clock import HOUR
+from tickloom.clock import MINUTE
 from tickloom.functions.numeric import finite_double
 from tickloom.operators.windows import with_next
 from tickloom.sources.inputs import BRONZE_TRADES
@@ -189,7 +189,7 @@ def connection_health(frames: DataFrame) -> DataFrame:
     # Frames that arrive together are 0 ms apart.
     silence = F.coalesce(F.unix_millis("next_ts") - F.col("received_at"), F.when(F.col("frames") > 1, 0))
     return (
-        with_next(arrivals, ["connection_id"], "received_ts", "next_ts", HOUR)
+        with_next(arrivals, ["connection_id"], "received_ts", "next_ts", block=5 * MINUTE)
         .groupBy("connection_id")
         .agg(
             F.min("received_at").alias("first_ms"),

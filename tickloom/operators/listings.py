@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.clock import HOUR
-from tickloom.functions.epoch import period_no
 from tickloom.operators.versions import greatest_per_key
 
 DELETE = "DELETE"
@@ -37,8 +35,9 @@ def listing_versions(changes: DataFrame) -> DataFrame:
     Of changes that share a timestamp the greatest id counts. One that leaves price and status as they are
     only replaces the version's remark. A delete ends the version without starting another.
 
-    Versions are first settled within each hour. Only an hour's first and last can still join a neighbour,
-    so only those meet in one group per symbol.
+    Changes are cut into consecutive blocks of about equal size, however they crowd in time, and versions are
+    settled within each. Only a block's first and last can still join a neighbour, so only those meet in one
+    group per symbol.
     """
     is_listed = F.col("op") != DELETE
     state = F.struct(
@@ -46,9 +45,10 @@ def listing_versions(changes: DataFrame) -> DataFrame:
         F.when(is_listed, F.col("price")).alias("price"),
         F.when(is_listed, F.col("status")).alias("status"),
     )
-    spells = greatest_per_key(changes, ["symbol", "event_timestamp"], ["change_id"]).select(
+    counted = greatest_per_key(changes, ["symbol", "event_timestamp"], ["change_id"])
+    spells = counted.repartitionByRange("symbol", "event_timestamp").select(
         "symbol",
-        period_no("event_timestamp", HOUR).alias("block"),
+        F.spark_partition_id().alias("block"),
         F.col("event_timestamp").alias("start_at"),
         F.lit(None).cast("timestamp").alias("end_at"),
         state.alias("state"),

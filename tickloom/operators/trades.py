@@ -39,6 +39,9 @@ VERSION_ORDER = (
     "is_block_trade",
 )
 
+# The order in which trades happened, as SQL. The fills of one order share their time and sequence.
+EXECUTION_ORDER = "trade_time_ms, cross_sequence, trade_id"
+
 # The bronze columns that typed rows hold under another name.
 _RENAMED = {"trade_time": "trade_time_ms", "ingested_at": "ingested_at_ms"}
 
@@ -52,11 +55,6 @@ TRADE_RULES = (
 )
 
 
-def execution_order() -> Column:
-    """The order in which trades happened. The fills of one order share their time and sequence."""
-    return F.struct("trade_time_ms", "cross_sequence", "trade_id")
-
-
 def version_rank() -> Column:
     """`VERSION_ORDER` as one comparable value of a typed row."""
     return F.struct(*(_RENAMED.get(column, column) for column in VERSION_ORDER))
