@@ -125,6 +125,8 @@ def test_mistakes_are_named(view):
         view.trailing("ts_1h", HOUR, ["close_stddev"])
     with pytest.raises(ValueError, match="not a bucket of time"):
         view.trailing("symbol", HOUR, ["volume"])
+    with pytest.raises(ValueError, match="shorter than one bucket"):
+        view.trailing("ts_4h", HOUR, ["volume"])
     with pytest.raises(ValueError, match="no view"):
         Question("daily")
     with pytest.raises(ValueError, match="second aggregation"):

@@ -137,6 +137,8 @@ class MetricView:
 
     def trailing(self, grain: str | Dimension, span: timedelta, measures: Sequence[str | Measure]) -> DataFrame:
         """Like `series`, but each row covers the `span` that ends with its bucket, by the clock."""
+        if span < self.width_of(grain):
+            raise ValueError(f"a span of {span} is shorter than one bucket")
         wanted = [self.measure(each) for each in measures]
         parts = {part.name: part for measure in wanted for part in self._parts(measure)}
         if unfit := [name for name, part in parts.items() if part.across is None]:

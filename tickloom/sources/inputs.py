@@ -22,6 +22,7 @@ BRONZE_TRADES = Table(
         "is_block_trade": "boolean",
         "ingested_at": "bigint",
     },
+    folder_types={"topic": "string", "load_no": "bigint"},
 )
 
 # One row per run, symbol and forecast time, from an outside forecasting service.

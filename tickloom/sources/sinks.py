@@ -37,7 +37,7 @@ class AppendSink:
     def read(self) -> DataFrame:
         """The rows of all loads, with the `load_no` that brought them."""
         paths = [self.path] if files.exists(self.spark, self.path) else []
-        return self.table.with_column("load_no", "bigint").read(self.spark, *paths)
+        return self.table.with_columns(load_no="bigint").read(self.spark, *paths)
 
     def read_loads(self, load_nos: Iterable[int]) -> DataFrame:
         """The rows of those of the given loads that are complete."""

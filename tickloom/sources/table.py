@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +26,14 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns. In a data folder it lies at `<name>.parquet`, as a file or a folder."""
+    """A table's name and columns. In a data folder it lies at `<name>.parquet`, as a file or a folder.
+
+    `folder_types` are the partition columns, outermost first, under which a job may append to it.
+    """
 
     name: str
     types: dict[str, str]
+    folder_types: dict[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -39,8 +43,8 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
-    def with_column(self, column: str, kind: str) -> "Table":
-        return Table(self.name, {**self.types, column: kind})
+    def with_columns(self, **types: str) -> "Table":
+        return Table(self.name, {**self.types, **types})
 
     def path_in(self, folder: str) -> str:
         return files.join(folder, f"{self.name}.parquet")
@@ -52,7 +56,8 @@ class Table:
 
     def read_stream(self, spark: SparkSession, path: str, batch_files: int | None = None) -> DataFrame:
         """The files added to `path`, at most `batch_files` of them in one micro-batch."""
-        reader = spark.readStream.schema(self.schema)
+        # A stream fails if partition columns appear after its start, as they do when it starts on an empty table.
+        reader = spark.readStream.schema(self.with_columns(**self.folder_types).schema)
         if batch_files:
             reader = reader.option("maxFilesPerTrigger", batch_files)
         if files.is_file(spark, path):
