@@ -104,4 +104,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     The copy outlives lost executors. Spark also knows its true size, so it broadcasts the copy in a join
     when it is small and shuffles it when it is not.
     """
-    return store(rows, files.new_work_folder(rows.sparkSession, name), name)
+    spark = rows.sparkSession
+    path = files.new_work_folder(spark, name)
+    write_parquet(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
