@@ -56,13 +56,13 @@ class Ftrl:
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of held-back `logits` that gives the least cross-entropy; 1 if there are none.
 
-    The targets are smoothed as if one more example of each class had been seen. Otherwise a set without a mistake
-    would drive the temperature to zero.
+    The targets are smoothed as if one more example, of an unknown class, had been seen. Otherwise a set without a
+    mistake would drive the temperature to zero.
     """
     if not len(labels):
         return 1.0
     count, classes = logits.shape
-    targets = (count * np.eye(classes)[labels] + 1) / (count + classes)
+    targets = (count * np.eye(classes)[labels] + 1 / classes) / (count + 1)
     # The loss is convex in the inverse temperature, so bisect on the sign of its slope.
     low, high = 0.01, 100.0
     for _ in range(40):
