@@ -34,7 +34,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
-_CLOSING_TOPIC = "end of payload"
+# The key of the block flag, in any spelling, up to the quote that opens a string value.
+_QUOTED_FLAG = r'"(?:B|\\u0042)(?:T|\\u0054)"\s*:\s*"'
+# An escaped quote, or an escaped backslash, which must not be taken for the start of one.
+_ESCAPED_QUOTE = r'\\(?:["\\]|u0022)'
 
 
 def _expand_once(rows: DataFrame, struct: Column) -> DataFrame:
@@ -42,56 +45,56 @@ def _expand_once(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(struct)))
 
 
-def _on_all_cores(frames: DataFrame) -> DataFrame:
-    """Spread frames that come in too few files. JSON compresses so well that little input is much work."""
-    cores = frames.sparkSession.sparkContext.defaultParallelism
-    if frames.isStreaming or frames.rdd.getNumPartitions() >= cores:
-        return frames
-    return frames.repartition(cores, "frame_id")
-
-
-def _messages_of(item_type: str) -> str:
-    return f"array<struct<topic: string, data: array<{item_type}>>>"
+def _read(text: Column, data_type: str) -> Column:
+    """An envelope's `messages`, with `data` of the given type, and as `misfit` its text if anything doesn't fit."""
+    return F.from_json(text, f"messages array<struct<topic: string, data: {data_type}>>, misfit string", _STRICT_JSON)
 
 
 def _frame(messages: Column, items: Column, has_bad_data: Column) -> Column:
-    """What a frame says, or null unless it is one object that the closing message follows."""
-    message = F.get(messages, 0)
-    is_whole = message.isNotNull() & (F.get(messages, 1)["topic"] == _CLOSING_TOPIC)
+    """What a frame says, or null unless it is one object between the two seals."""
+    before, message, after = (F.get(messages, place) for place in range(3))
+    is_sealed = (F.array_size(messages) == 3) & (before["topic"] == F.col("seal")) & (after["topic"] == F.col("seal"))
     fields = message["topic"].alias("topic"), items.alias("items"), has_bad_data.alias("has_bad_data")
-    return F.when(is_whole, F.struct(*fields))
+    return F.when(is_sealed & message.isNotNull(), F.struct(*fields))
 
 
 def _read_misfit(text: Column) -> Column:
-    """Read a frame that has a value of the wrong type, losing nothing but that value.
+    """Read a frame that has a value of the wrong type, judging its items one by one.
 
-    A variant tells the objects from other values. Their fields are then read as in any other frame, since the
-    variant would turn 1.0 into 1.
+    Read as strings, an object and a string that holds one look alike. Without escaped quotes, only the object
+    still has a quote in it.
     """
-    tree = F.try_parse_json(text)
-    messages = F.try_variant_get(tree, "$.messages", _messages_of(_ITEM))
-    shapes = F.get(messages, 0)["data"]
-    texts = F.get(F.from_json(text, f"messages {_messages_of('string')}")["messages"], 0)["data"]
-    items = F.zip_with(shapes, texts, lambda shape, item: F.when(shape.isNotNull(), F.from_json(item, _ITEM)))
-    has_data = F.try_variant_get(tree, "$.messages[0].data", "string").isNotNull()
-    return _frame(messages, items, has_bad_data=has_data & shapes.isNull())
+
+    def data_of(envelope: Column) -> Column:
+        return F.get(envelope["messages"], 1)["data"]
+
+    def as_object(shape: Column, item: Column) -> Column:
+        return F.when(shape.startswith("{") & shape.contains('"'), F.from_json(item, _ITEM))
+
+    loose, listed = _read(text, "string"), _read(text, "array<string>")
+    shapes = _read(F.regexp_replace(text, _ESCAPED_QUOTE, "_"), "array<string>")
+    items = F.zip_with(data_of(shapes), data_of(listed), as_object)
+    return F.when(loose["misfit"].isNull(), _frame(loose["messages"], items, listed["misfit"].isNotNull()))
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Add `is_object`, `topic`, `items` and `has_bad_data` to each frame. Works on streams too.
 
-    Spark's JSON readers stop after the first value and ignore what follows. So a closing message is put
-    after the payload, and the payload is one complete value only if that message is read right after it.
+    Spark's JSON readers stop after the first value and ignore what follows. So the payload is put in an envelope
+    between two seals, and it is one complete value only if nothing else is read between them. The seal is the
+    payload's hash, which the payload cannot hold.
 
     The schema-driven reader is fast, but gives up on a whole frame over one value of the wrong type. Only
-    those misfits are read a second time.
+    those misfits are read again.
     """
-    text = F.concat(F.lit('{"messages":['), "payload", F.lit(f',{{"topic":"{_CLOSING_TOPIC}"}}]}}'))
-    by_schema = F.from_json(text, f"messages {_messages_of(_ITEM)}, misfit string", _STRICT_JSON)
+    seal = F.concat(F.lit('{"topic":"'), "seal", F.lit('"}'))
+    # Values are read as strings, so a quoted flag gets a space, to differ from the literal `true`.
+    payload = F.regexp_replace("payload", _QUOTED_FLAG, "$0 ")
+    envelope = F.concat(F.lit('{"messages":['), seal, F.lit(","), payload, F.lit(","), seal, F.lit("]}"))
+    first_read = _expand_once(frames.withColumn("seal", F.sha2("payload", 256)), _read(envelope, f"array<{_ITEM}>"))
     messages, misfit = F.col("messages"), F.col("misfit")
-    regular = _frame(messages, F.get(messages, 0)["data"], has_bad_data=F.lit(False))
+    regular = _frame(messages, F.get(messages, 1)["data"], has_bad_data=F.lit(False))
     parsed = F.when(misfit.isNull(), regular).otherwise(_read_misfit(misfit))
-    first_read = _expand_once(_on_all_cores(frames), by_schema)
     return _expand_once(first_read, F.struct(parsed.alias("parsed"))).select(
         *frames.columns, F.col("parsed").isNotNull().alias("is_object"), "parsed.*"
     )

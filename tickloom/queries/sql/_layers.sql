@@ -105,7 +105,7 @@ feed_items AS (
            item ->> '$.S' AS taker_side,
            try_cast(regexp_extract(item ->> '$.T', '^[+-]?\d+$') AS BIGINT) AS trade_time,
            try_cast(regexp_extract(item ->> '$.seq', '^[+-]?\d+$') AS BIGINT) AS cross_sequence,
-           coalesce((item ->> '$.BT') = 'true', false) AS is_block_trade,
+           coalesce((item -> '$.BT')::VARCHAR = 'true', false) AS is_block_trade,
            CASE WHEN symbol IS NULL OR NOT list_has_all(json_keys(item), ['i', 'p', 'v', 'S', 'T', 'seq'])
                 THEN 'missing_key'
                 WHEN (isfinite(price) AND isfinite(quantity)) IS NOT TRUE
