@@ -1,7 +1,8 @@
 """Making a job die at a chosen point."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -44,3 +45,28 @@ def crash_before_commit():
         return original(writer, apply_and_die)
 
     return _expecting_crash(DataStreamWriter, "foreachBatch", with_crash)
+
+
+def crash_before(owner: object, name: str, when: Callable[..., bool] = lambda *args: True):
+    """The block must die at the first call of `owner.name` whose arguments meet `when`, before that does anything."""
+    original = getattr(owner, name)
+
+    def die(*args):
+        if when(*args):
+            raise Crash
+        return original(*args)
+
+    return _expecting_crash(owner, name, die)
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Within the block the files are corrupted on purpose, so a job that opens one fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        assert path.exists()
+        path.write_bytes(content)

@@ -81,4 +81,4 @@ def bars_of(spark: SparkSession, deliveries: Iterable[dict]) -> DataFrame:
 
 def data_files(path: str) -> set[str]:
     """The data files of a partitioned table, relative to it."""
-    return {str(file.relative_to(path)) for file in Path(path).glob("*=*/*.parquet")}
+    return {str(file.relative_to(path)) for file in Path(path).glob("*=*/**/*.parquet")}

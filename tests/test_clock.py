@@ -5,6 +5,7 @@ import pytest
 from tests.compare import assert_rows
 from tickloom.clock import HOUR, MINUTE, ceil_to, days_back, floor_to, to_millis
 from tickloom.functions import epoch
+from tickloom.metrics.intraday import HOUR_OF_DAY, MARKET_SESSION
 
 MOMENT = datetime(2024, 1, 31, 23, 47, tzinfo=UTC)
 
@@ -23,9 +24,9 @@ def test_dates_are_those_of_utc(moment):
 
 def test_calendar_columns_ignore_the_sessions_zone(spark):
     time = epoch.instant(MOMENT)
-    columns = [epoch.utc_date(time), epoch.utc_hour(time), epoch.market_session(time), epoch.bucket(time, 4 * HOUR)]
+    columns = [epoch.utc_date(time), HOUR_OF_DAY.column, MARKET_SESSION.column, epoch.bucket(time, 4 * HOUR)]
     expected = [(date(2024, 1, 31), 23, "Americas", datetime(2024, 1, 31, 20))]
-    assert_rows(spark.range(1).select(columns), expected)
+    assert_rows(spark.range(1).withColumn("window_start", time).select(columns), expected)
 
 
 def test_a_bucket_is_at_least_a_second_wide():

@@ -46,10 +46,13 @@ def plain_geometric_walk(points, times):
     """The default model on (time, price) points, one step after the other."""
     hours = (list(hour) for _, hour in groupby(points, lambda point: point[0].replace(minute=0)))
     knots = [price for hour in hours for _, price in (hour[0], hour[-1])]
-    (first_time, _), (last_time, last_price) = points[0], points[-1]
+    (first_time, first_price), (last_time, last_price) = points[0], points[-1]
     squares = sum(math.log(later / earlier) ** 2 for earlier, later in pairwise(knots))
+    move = math.log(last_price / first_price)
+    trusted_move = move and move**3 / (move**2 + 4 * squares)
+    prices = (last_price * math.exp(trusted_move * ((time - last_time) / (time - first_time))) for time in times)
     factors = (math.exp(Z_95 * math.sqrt(squares * ((time - last_time) / (last_time - first_time)))) for time in times)
-    return [(last_price, last_price / factor, last_price * factor) for factor in factors]
+    return [(price, price / factor, price * factor) for price, factor in zip(prices, factors)]
 
 
 def plain_smoothing(values, alpha):

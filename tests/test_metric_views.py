@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, to_dicts
 from tests.rows import HOURS, MINUTES, at, bars_of, delivery, frame, land
-from tickloom.clock import HOUR
+from tickloom.clock import DAY, HOUR
 from tickloom.metrics.fields import Format, Formula, time_bucket
 from tickloom.metrics.forecast import FORECAST, forecast_view
 from tickloom.metrics.intraday import INTRADAY, TRADES, intraday_view, notional_where, trades_per_minute
@@ -107,7 +107,7 @@ def test_a_rollup_weighs_its_inner_periods_equally(view):
 
 
 def test_fields_can_be_made_up_for_one_question(view):
-    net = Formula("net", "Net", "", (), Format.QUANTITY, lambda buy_volume, sell_volume: buy_volume - sell_volume)
+    net = Formula("net", "Net", "", (), Format.QUANTITY, "{buy_volume} - {sell_volume}")
     measures = [net, trades_per_minute(120), notional_where("with_blocks", "block_trade_count > 0")]
     result = view.query([time_bucket("window_start", 120)], measures)
     assert_rows(result, [(at(0), 3, 6 / 120, 814), (at(8 * HOURS), 1, 1 / 120, None)])
@@ -131,6 +131,10 @@ def test_mistakes_are_named(view):
         Question("daily")
     with pytest.raises(ValueError, match="second aggregation"):
         Question("intraday", over=["ts_1h"])
+    with pytest.raises(ValueError, match="defines vwap already"):
+        Question("intraday", define={"vwap": "1"})
+    with pytest.raises(ValueError, match="not a dimension of the view's time"):
+        INTRADAY.source_span({"symbol": (at(0), None)})
 
 
 def test_a_question_equals_the_calls_it_stands_for(spark, awkward_dir):
@@ -140,6 +144,26 @@ def test_a_question_equals_the_calls_it_stands_for(spark, awkward_dir):
     assert_rows(answer(question, lake, AS_OF), direct, ordered=True)
 
 
+@pytest.mark.parametrize(
+    ("name", "dimension", "condition"),
+    [
+        ("intraday", "ts_5m", "ts_5m BETWEEN TIMESTAMP '2024-01-24 13:47:00Z' AND TIMESTAMP '2024-01-30 13:47:00Z'"),
+        ("intraday", "trade_date", "trade_date BETWEEN DATE '2024-01-25' AND DATE '2024-01-30'"),
+        ("timeline", "ts", "ts BETWEEN TIMESTAMP '2024-01-24 13:47:00Z' AND TIMESTAMP '2024-01-30 13:47:00Z'"),
+    ],
+)
+def test_bounds_on_a_time_dimension_equal_a_condition_on_it(spark, awkward_dir, name, dimension, condition):
+    lake, asked = Lake(spark, awkward_dir), (name, ["symbol", dimension], ["range_pct"])
+    bounded = Question(*asked, between={dimension: (AS_OF - 7 * DAY, AS_OF - DAY)})
+    assert_rows(answer(bounded, lake, AS_OF), answer(Question(*asked, where=condition), lake, AS_OF))
+
+
+def test_a_question_can_define_conditional_and_derived_measures(spark, folder):
+    land(folder, BRONZE_TRADES, [delivery("a", 0, 10.0), delivery("b", 1, 20.0), delivery("c", MINUTES, 70.0)])
+    define = {"rising": "sum(notional_usd) FILTER (WHERE close_price > open_price)", "share": "{rising} / {notional}"}
+    assert_rows(answer(Question("intraday", measures=list(define), define=define), Lake(spark, folder), AS_OF), [(30, 0.3)])
+
+
 def test_risk_asymmetry_is_null_only_without_a_downside(spark):
     run = run_of(spark, (0, 10.0, 9.0, 13.0), (60, 10.0, 10.0, 13.0))
     assert_rows(forecast_view(run).query(["ts"], ["risk_asymmetry"]), [(at(0), 3), (at(60), None)])
@@ -168,3 +192,17 @@ def test_publishing_replaces_the_views_for_this_session_and_for_others(spark, fo
     assert_rows(published_view(spark.newSession(), folder, "timeline").query([], ["points", "price"]), [(2, 2)])
     described = json.loads(Path(folder, "metric_views", "intraday.json").read_text(encoding="utf-8"))
     assert described["measures"]["vwap"]["display_name"] == "VWAP"
+
+
+def test_another_session_computes_any_published_field_in_plain_sql(spark, awkward_dir, folder):
+    lake, client = Lake(spark, awkward_dir), spark.newSession()
+    publish_views(lake, folder, AS_OF)
+    client.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    for name in ("intraday", "forecast", "timeline"):
+        for statement in Path(folder, "metric_views", f"{name}.sql").read_text(encoding="utf-8").split(";\n")[:-1]:
+            client.sql(statement)
+        described = json.loads(Path(folder, "metric_views", f"{name}.json").read_text(encoding="utf-8"))
+        expressions = [measure["expression"] for measure in described["measures"].values()]
+        dimensions = [each for each in described["dimensions"] if each != "ts"]
+        plain = client.sql(f"SELECT {', '.join(dimensions + expressions)} FROM {described['sql_name']} GROUP BY ALL")
+        assert_rows(plain, VIEWS[name](lake, AS_OF, None).query(dimensions, list(described["measures"])))

@@ -1,14 +1,26 @@
 """Properties of the physical plans that small data would never reveal."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from tests.compare import assert_rows
+from tests.failures import unreadable
+from tests.rows import DAYS, at, data_files, delivery, trades_of
+from tickloom.clock import to_millis
+from tickloom.plans.gold import Bars
+from tickloom.plans.lake import Lake
+from tickloom.plans.questions import Question, answer
 from tickloom.queries import all_queries
+from tickloom.queries.defaults import AS_OF, LOAD_CUTS
 
 
 def final_plan(spark, data_dir, name):
-    result = all_queries()[name](spark, data_dir)
+    return plan_of(all_queries()[name](spark, data_dir))
+
+
+def plan_of(result):
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
     return plan.split("\n+- == Initial Plan ==")[0]
@@ -16,7 +28,7 @@ def final_plan(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", ["kpis_24h", "candlesticks", "training_series", "forecast_accuracy"])
 def test_a_lookback_reaches_the_bronze_scan(spark, sample_dir, name):
-    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(trade_time", final_plan(spark, sample_dir, name))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(trade_time,17", final_plan(spark, sample_dir, name))
 
 
 @pytest.mark.parametrize("name", ["rolling_summary", "uncertainty_by_horizon", "alert_price_outside_band"])
@@ -24,9 +36,36 @@ def test_range_conditions_and_table_wide_values_need_no_nested_loop(spark, sampl
     assert not re.search("NestedLoop|Cartesian", final_plan(spark, sample_dir, name))
 
 
+def test_published_views_read_stored_bars_and_never_bronze(spark, awkward_dir):
+    assert "trade_id" not in final_plan(spark, awkward_dir, "publish_metric_views")
+
+
+@pytest.mark.parametrize("dimension", ["ts_5m", "trade_date"])
+def test_only_the_lower_bound_of_a_question_reaches_the_bronze_scan(spark, sample_dir, dimension):
+    question = Question("intraday", measures=["vwap"], between={dimension: LOAD_CUTS})
+    plan = plan_of(answer(question, Lake(spark, sample_dir), AS_OF))
+    first, last = map(to_millis, LOAD_CUTS)
+    assert re.search(rf"PushedFilters: \[[^]]*GreaterThanOrEqual\(trade_time,{first}", plan)
+    assert not re.search(rf"trade_time#\d+L <=? {str(last)[:3]}", plan)
+
+
 @pytest.mark.parametrize(
-    "name", ["alert_lag_p95", "forecast_walk_forward", "intraday_price_measures", "publish_metric_views"]
+    "choice",
+    [
+        {"between": {"ts_5m": (at(DAYS), at(2 * DAYS - 1))}},
+        {"between": {"trade_date": (at(DAYS), at(DAYS))}},
+        {"where": "trade_date = DATE '2024-01-02'"},
+    ],
+    ids=["ts_5m", "trade_date", "condition"],
 )
+def test_a_question_opens_only_its_dates_of_the_stored_bars(spark, folder, choice):
+    bars = Bars(spark, folder)
+    bars.rebuild(trades_of(spark, [delivery(str(day), day * DAYS, 1.0 + day) for day in range(3)]))
+    with unreadable(Path(bars.table.path, file) for file in data_files(bars.table.path) if "=2024-01-02" not in file):
+        assert_rows(answer(Question("intraday", measures=["vwap"], **choice), Lake(spark, folder), AS_OF), [(2,)])
+
+
+@pytest.mark.parametrize("name", ["alert_lag_p95", "forecast_walk_forward", "intraday_price_measures"])
 def test_trades_are_deduplicated_once_however_often_they_are_used(spark, awkward_dir, name):
     plan = final_plan(spark, awkward_dir, name)
     assert len(re.findall(r"Aggregate\(key=\[trade_id#\d+\], functions=\[partial_", plan)) == 1

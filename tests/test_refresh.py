@@ -1,17 +1,23 @@
+import shutil
+from pathlib import Path
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import bronze_rows
 from tests.compare import assert_matches_statement, assert_rows, to_tuples
-from tests.failures import crash_after, crash_before_commit
+from tests.failures import crash_after, crash_before, crash_before_commit, unreadable
 from tests.rows import DAYS, MINUTES, at, bars_of, data_files, delivery, frame, land, trades_of
+from tickloom.operators.trades import STRICT_RULES
 from tickloom.plans.gold import Bars
 from tickloom.plans.publish import published_view
 from tickloom.plans.refresh import refresh, refresh_bars
 from tickloom.plans.silver import Silver, refresh_silver
-from tickloom.queries import all_queries
+from tickloom.queries import all_queries, layers
 from tickloom.queries.defaults import AS_OF
-from tickloom.sources.inputs import BRONZE_TRADES
-from tickloom.sources.sinks import AppendSink, MergeSink
+from tickloom.sources import files
+from tickloom.sources.inputs import BRONZE_TRADES, HOSTED_FORECASTS
+from tickloom.sources.sinks import Load, MergeSink, Origin
 from tickloom.streaming.runner import Pace
 
 FIRST_LOAD = [
@@ -33,8 +39,8 @@ SECOND_LOAD = [
 ]
 
 
-def merge(spark, silver, rows, load_no):
-    silver.merge(frame(spark, BRONZE_TRADES, rows), load_no)
+def merge(spark, silver, rows, batch_no):
+    silver.merge(frame(spark, BRONZE_TRADES, rows), Origin("a stream", batch_no))
 
 
 def assert_equals_a_rebuild(spark, folder, rows):
@@ -88,8 +94,93 @@ def test_merging_the_same_rows_again_changes_nothing(spark, folder):
 
     assert (data_files(silver.table.path), data_files(bars.table.path)) == stored
     assert silver.changes.read().isEmpty() and bars.changes.read().isEmpty()
-    with pytest.raises(ValueError, match="checkpoint"):
-        merge(spark, silver, SECOND_LOAD, 0)
+    assert_rows(silver.quality_log.read().groupBy("load_no").count(), [(0, 5), (1, 5)])
+
+
+def test_a_load_opens_and_rewrites_only_the_files_that_hold_its_ids(spark, folder):
+    silver = Silver(spark, folder)
+    merge(spark, silver, FIRST_LOAD, 0)
+    history = data_files(silver.table.path)
+    new_ids = [delivery("late", 1), delivery("other", 2 * DAYS + 1)]
+    amendment = [delivery("late", 3 * DAYS, 7.0)]
+    with unreadable(Path(silver.table.path, file) for file in history):
+        merge(spark, silver, new_ids, 1)
+        before = data_files(silver.table.path)
+        merge(spark, silver, amendment, 2)
+
+    (rewritten,) = before - data_files(silver.table.path)
+    assert rewritten.startswith("trade_date=2024-01-01/segment=1_")
+    assert_rows(silver.trades(), trades_of(spark, FIRST_LOAD + new_ids + amendment))
+
+
+def test_other_writers_of_a_target_make_a_refresh_lose_nothing(spark, folder):
+    target, rows = f"{folder}/target", [delivery("a", 0), delivery("b", 40 * DAYS)]
+    bronze = land(folder, BRONZE_TRADES, rows)
+    refresh_bars(spark, bronze, target)
+    assert layers.silver_change_feed(spark, folder, target=target).isEmpty()
+    for load in ([delivery("c", 41 * DAYS)], [delivery("c", 42 * DAYS), delivery("a", 1, 0.0)]):
+        land(folder, BRONZE_TRADES, load)
+        rows += load
+        changes = layers.silver_change_feed(spark, folder, target=target)
+    assert_rows(changes.select("trade_id", "change_type"), [("c", "insert"), ("a", "delete")])
+    corrections = layers.bars_incremental_update(spark, folder, target=target)
+    assert_rows(corrections.select("window_start", "change_type"), [(at(42 * DAYS), "insert"), (at(0), "delete")])
+
+    land(folder, BRONZE_TRADES, [delivery("d", 5)])
+    refresh_bars(spark, bronze, target)
+    assert_equals_a_rebuild(spark, target, [*rows, delivery("d", 5)])
+
+
+def test_silver_resumes_after_losing_its_checkpoint_but_not_after_losing_its_table(spark, folder):
+    target = f"{folder}/target"
+    refresh_bars(spark, land(folder, BRONZE_TRADES, FIRST_LOAD), target)
+    shutil.rmtree(f"{target}/_checkpoints")
+    refresh_bars(spark, land(folder, BRONZE_TRADES, SECOND_LOAD), target)
+    assert_equals_a_rebuild(spark, target, FIRST_LOAD + SECOND_LOAD)
+
+    shutil.rmtree(f"{target}/_merges")
+    with pytest.raises(StreamingQueryException, match="not written with this checkpoint"):
+        refresh_bars(spark, land(folder, BRONZE_TRADES, [delivery("new", 0)]), target)
+
+
+@pytest.mark.parametrize("mishap", ["progress lost", "died while replacing"])
+def test_a_full_refresh_applies_new_rules_in_place_and_is_continued(spark, folder, mishap):
+    target, early = f"{folder}/target", [delivery("early", 9 * DAYS, lag_ms=-1)]
+    bronze = land(folder, BRONZE_TRADES, FIRST_LOAD + early)
+    refresh_bars(spark, bronze, target)
+    with pytest.raises(ValueError, match="other rules"):
+        Silver(spark, target, STRICT_RULES).merge(frame(spark, BRONZE_TRADES, early))
+
+    if mishap == "progress lost":
+        for progress in Path(target).glob("_*"):
+            shutil.rmtree(progress)
+    else:
+        with crash_before(files, "move_into"):
+            refresh_bars(spark, bronze, target, STRICT_RULES, full=True)
+    refresh_bars(spark, bronze, target, STRICT_RULES, full=True)
+    assert_equals_a_rebuild(spark, target, FIRST_LOAD)
+
+    with unreadable(list(Path(bronze).glob("*.parquet"))):
+        refresh_bars(spark, land(folder, BRONZE_TRADES, SECOND_LOAD + early), target, STRICT_RULES)
+    assert_equals_a_rebuild(spark, target, FIRST_LOAD + SECOND_LOAD)
+
+
+def test_the_stored_forecast_has_a_direction_and_a_next_hour_even_beside_hosted_ones(spark, folder):
+    slopes = {"UP": 1, "DOWN": -1, "FLAT": 0}
+    rows = [
+        delivery(f"{symbol}{minute}", minute * MINUTES, 100.0 + slope * minute, symbol=symbol)
+        for symbol, slope in slopes.items()
+        for minute in range(10)
+    ]
+    land(folder, BRONZE_TRADES, rows)
+    land(folder, HOSTED_FORECASTS, [(at(DAYS), "UP", 1.0, None, None, at(0))])
+    outlook = layers.stored_forecast_outlook(spark, folder, at(30 * MINUTES), folder)
+    expected = [("UP", 109, 140, "ALTA"), ("DOWN", 91, 140, "BAIXA"), ("FLAT", 100, 140, "LATERAL")]
+    assert_rows(outlook.select("symbol", "last_close", "forecast_points", "trend"), expected)
+
+    stored = spark.read.parquet(f"{folder}/price_forecast.parquet")
+    hour = stored.where("ds > issued_at AND ds <= issued_at + INTERVAL 1 HOUR").groupBy("symbol").avg("y_forecast")
+    assert_rows(outlook.select("symbol", "forecast_1h"), hour)
 
 
 def test_bars_catch_up_with_several_loads_at_once(spark, folder):
@@ -105,12 +196,13 @@ def test_bars_catch_up_with_several_loads_at_once(spark, folder):
 @pytest.mark.parametrize(
     "crash",
     [
-        lambda: crash_after(MergeSink, "_write_clustered"),
+        lambda: crash_after(Load, "add"),
         lambda: crash_after(MergeSink, "_mark"),
-        lambda: crash_after(AppendSink, "append"),
+        lambda: crash_after(Load, "log"),
+        lambda: crash_after(files, "move_into"),
         crash_before_commit,
     ],
-    ids=["table written", "marker written", "log written", "batch applied"],
+    ids=["table written", "marker written", "log written", "partly moved", "batch applied"],
 )
 def test_silver_is_retried_without_loss_or_doubling(spark, folder, crash):
     for load in (FIRST_LOAD, SECOND_LOAD):
@@ -122,8 +214,12 @@ def test_silver_is_retried_without_loss_or_doubling(spark, folder, crash):
     assert (silver.changes.read().count(), silver.quality_log.read().count()) == (6, 10)
 
 
-@pytest.mark.parametrize("step", [(AppendSink, "append"), (MergeSink, "_mark")], ids=["logged", "staged"])
-def test_bars_are_retried_even_after_silver_has_moved_on(spark, folder, step):
+@pytest.mark.parametrize(
+    ("step", "logged_moves"),
+    [((Load, "log"), []), ((MergeSink, "_mark"), [(1, "insert"), (2, "delete")])],
+    ids=["before the load counts", "after it counts"],
+)
+def test_bars_are_retried_even_after_silver_has_moved_on(spark, folder, step, logged_moves):
     silver, bars = Silver(spark, folder), Bars(spark, folder)
     merge(spark, silver, FIRST_LOAD, 0)
     bars.catch_up(silver)
@@ -135,7 +231,7 @@ def test_bars_are_retried_even_after_silver_has_moved_on(spark, folder, step):
     bars.catch_up(silver)
     assert_equals_a_rebuild(spark, folder, FIRST_LOAD + SECOND_LOAD + third_load)
     moves = bars.changes.read().where("symbol = 'BBB'").select("load_no", "change_type")
-    assert_rows(moves, [(1, "insert"), (2, "delete")])
+    assert_rows(moves, logged_moves)
 
 
 def test_a_refresh_of_an_empty_table_can_be_continued(spark, folder):
@@ -166,6 +262,7 @@ def test_reports_on_refreshed_tables_equal_those_on_raw_ones(spark, folder):
     assert_matches_statement(lake.bars(), "gold_minute_bars", raw)
     assert_rows(published_view(spark, target, "intraday").query(measures=["trades"]), [(lake.trades().count(),)])
     assert not all_queries()["dashboard_refresh"](spark, target).where("passed").isEmpty()
+    assert not all_queries()["kpi_forecast_1h"](spark, target).isEmpty()
 
     forecast, silver_files = to_tuples(lake.forecasts()), data_files(Silver(spark, target).table.path)
     refresh(spark, bronze, target, AS_OF)

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_statement, assert_rows, to_tuples
+from tests.compare import assert_matches_statement, assert_rows
 from tests.rows import HOURS, at, frame
 from tickloom.clock import DAY, HOUR
 from tickloom.operators.listings import listing_versions
+from tickloom.operators.lookup import rows_with_hashes
 from tickloom.operators.percentiles import exact_percentile
-from tickloom.operators.sieve import sieve_of, sift
 from tickloom.operators.windows import over_trailing, with_next, with_running
 from tickloom.sources.inputs import LISTING_CHANGES
 from tickloom.sources.table import Table
@@ -84,8 +84,9 @@ def test_the_exact_percentile_is_that_of_the_sorted_values(spark, percent):
     assert_rows(exact_percentile(frame(spark, COUNTS, counts), ["key"], percent), expected)
 
 
-def test_a_sieve_passes_all_its_keys_and_few_others(spark):
-    rows = spark.range(200_000).selectExpr("id", "string(id) AS key")
-    passed = {number for number, _ in to_tuples(sift(rows, "key", sieve_of(rows.where("id < 50000"), "key")))}
-    assert passed >= set(range(50_000))
-    assert len(passed) < 50_100
+@pytest.mark.parametrize("broadcast_keys", [400, 10_000])
+def test_hashes_are_found_in_any_number_of_ranges(spark, broadcast_keys):
+    extremes = spark.createDataFrame([(-3, -(2**63)), (-6, 2**63 - 1)], "id bigint, hash bigint")
+    rows = spark.range(3000).selectExpr("id", "xxhash64(id) AS hash").union(extremes)
+    wanted = rows.where("id % 3 = 0")
+    assert_rows(rows_with_hashes(rows, wanted.select("hash"), broadcast_keys).select("id"), wanted.select("id"))

@@ -1,3 +1,4 @@
+import shutil
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows
-from tests.failures import crash_after
+from tests.failures import crash_after, crash_before
 from tests.rows import DAYS, at, data_files, frame, land
 from tickloom.session import defaults_applied
 from tickloom.sources import files
@@ -22,6 +23,11 @@ def sink(spark, folder):
     return MergeSink(spark, EVENTS, folder, Layout.by_date("day", "ts", "key"))
 
 
+def fill(sink, rows):
+    with sink.load() as load:
+        load.replace_all(frame(sink.spark, EVENTS, rows))
+
+
 def test_a_table_that_was_never_written_is_empty(spark, sink, folder):
     assert sink.resume() is None
     assert_rows(sink.read(), [])
@@ -33,7 +39,7 @@ def test_a_table_from_elsewhere_is_never_replaced(spark, sink, folder):
     with pytest.raises(FileExistsError):
         EVENTS.replace(frame(spark, EVENTS, [B]), folder)
     with pytest.raises(FileExistsError):
-        sink.replace(frame(spark, EVENTS, [B]), 0)
+        fill(sink, [B])
     assert_rows(EVENTS.read(spark, path), [A])
 
 
@@ -45,41 +51,95 @@ def test_a_load_is_appended_once(spark, folder):
     assert_rows(log.read_loads([1, 2]), [B])
 
 
-def test_an_upsert_rewrites_only_its_partitions_and_can_empty_one(spark, sink):
-    sink.replace(frame(spark, EVENTS, [A, B, C]), 0)
-    before = data_files(sink.path)
-    moved = ("b", at(2 * DAYS + 1))
-    sink.upsert(frame(spark, EVENTS, [moved]), frame(spark, EVENTS, [B]), ["key"], 1)
+def test_a_load_is_invisible_until_it_is_whole(spark, folder):
+    log = AppendSink(spark, EVENTS, f"{folder}/log")
+    with crash_before(files, "move_into"):
+        log.append(frame(spark, EVENTS, [A]), 0)
+    assert_rows(log.read(), [])
+    log.append(frame(spark, EVENTS, [B]), 0)
+    assert_rows(log.read(), [(*B, 0)])
+
+
+def test_a_move_that_stopped_between_files_is_finished_with_the_same_files(spark, folder):
+    log, rows = AppendSink(spark, EVENTS, folder), frame(spark, EVENTS, [A, B, C]).repartitionByRange(3, "key")
+    with crash_before(files, "move_into"):
+        log.append(rows, 0)
+    staged = sorted(Path(folder, "_staged", "0").glob("*.parquet"))
+    Path(log.folder_of(0)).mkdir()
+    shutil.copy(staged[0], log.folder_of(0))
+
+    log.append(rows, 0)
+    assert data_files(folder) == {f"load_no=0/{file.name}" for file in staged}
+
+
+def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, sink):
+    fill(sink, [A, B, C])
+    before, moved = data_files(sink.path), ("b", at(2 * DAYS + 1))
+    with sink.load() as load:
+        load.replace_partitions(frame(spark, EVENTS, [moved, C]), ["day=2024-01-02", "day=2024-01-03"])
 
     assert sink.resume() == 1
     assert_rows(spark.read.parquet(sink.path).drop("day"), [A, moved, C])
     assert {Path(file).parent.name for file in before & data_files(sink.path)} == {"day=2024-01-01"}
 
 
-def test_a_run_that_dies_while_overwriting_is_finished_by_the_next(spark, sink):
-    sink.replace(frame(spark, EVENTS, [A, B]), 0)
+def test_a_load_that_dies_while_it_is_staged_has_no_effect(spark, sink, folder):
+    fill(sink, [A])
+    log = AppendSink(spark, Table("log", EVENTS.types), f"{folder}/log")
+    with crash_before(MergeSink, "_mark"), sink.load() as load:
+        load.add(frame(spark, EVENTS, [B]))
+        load.log(log, frame(spark, EVENTS, [B]))
+    assert_rows(sink.read(), [A])
+    with sink.load() as load:
+        load.add(frame(spark, EVENTS, [C]))
+    assert_rows(sink.read(), [A, C])
+    assert_rows(log.read(), [])
+
+
+@pytest.mark.parametrize("whole", [False, True], ids=["partitions", "whole table"])
+def test_a_run_that_dies_while_overwriting_is_read_whole_and_then_finished(spark, sink, whole):
+    fill(sink, [A, B])
     added = ("d", at(1))
-    with crash_after(MergeSink, "_mark"):
-        sink.upsert(frame(spark, EVENTS, [added]), frame(spark, EVENTS, []), ["key"], 1)
+    with crash_after(MergeSink, "_mark"), sink.load() as load:
+        if whole:
+            load.replace_all(frame(spark, EVENTS, [A, added, B, C]))
+        else:
+            load.replace_partitions(frame(spark, EVENTS, [A, added]), ["day=2024-01-01"])
+            load.add(frame(spark, EVENTS, [C]))
     # The worst moment: the partition's old files are gone, and its new ones not yet there.
     for file in Path(sink.path, "day=2024-01-01").iterdir():
         file.unlink()
 
+    assert_rows(sink.read(), [A, added, B, C])
+    assert_rows(sink.read(since=at(1)), [added, B, C])
     assert sink.resume() == 1
-    assert_rows(sink.read(), [A, added, B])
+    assert_rows(spark.read.parquet(sink.path).drop("day"), [A, added, B, C])
+
+
+def test_a_clustered_write_computes_its_rows_once(spark, sink):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    with sink.load() as load:
+        load.replace_all(frame(spark, EVENTS, [A, B, C]).mapInArrow(count, EVENTS.schema))
+    assert computed.value == 3
 
 
 def test_reading_from_a_time_on_opens_no_earlier_partition(spark, sink):
-    sink.replace(frame(spark, EVENTS, [A, B, C]), 0)
+    fill(sink, [A, B, C])
     recent = sink.read(since=at(DAYS + 1))
     assert_rows(recent, [C])
     assert len(recent.inputFiles()) == 2
 
 
 def test_a_busy_date_is_split_into_files_with_time_ranges_of_their_own(spark, sink):
-    rows = frame(spark, EVENTS, [(str(second), at(second * 7919 % 3000)) for second in range(3000)])
+    rows = [(str(second), at(second * 7919 % 3000)) for second in range(3000)]
     with defaults_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        sink.replace(rows, 0)
+        fill(sink, rows)
     footers = (pq.read_metadata(Path(sink.path, file)) for file in data_files(sink.path))
     ranges = sorted((each.min, each.max) for each in (footer.row_group(0).column(1).statistics for footer in footers))
     assert len(ranges) > 1

@@ -1,14 +1,17 @@
 import json
+import shutil
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from tests.awkward import bronze_rows, listing_rows
 from tests.compare import assert_matches_statement, assert_rows, select, to_dicts, to_tuples
-from tests.failures import crash_before_commit
+from tests.failures import crash_before_commit, unreadable
 from tests.rows import DAYS, MINUTES, at, delivery, land
 from tickloom.queries import streams
 from tickloom.sources.inputs import BRONZE_TRADES, LISTING_CHANGES
+from tickloom.streaming.heartbeat import update_heartbeats
 from tickloom.streaming.runner import checkpoint_in
 from tickloom.streaming.watermarked import (
     CLOSED_BARS,
@@ -77,6 +80,68 @@ def test_heartbeat_totals_carry_on_and_shift_for_late_rows(spark, folder):
     assert_rows(beats.select("window_start", "total_sent"), expected)
 
 
+def stored_files(target, *tables):
+    return [file for table in tables for file in Path(target, f"{table}.parquet").rglob("*.parquet")]
+
+
+def test_a_heartbeat_opens_no_earlier_date(spark, folder):
+    land(folder, BRONZE_TRADES, [delivery("a", 0), delivery("b", DAYS)])
+    streams.ingest_heartbeat(spark, folder, folder)
+    land(folder, BRONZE_TRADES, [delivery("c", 2 * DAYS)])
+    with unreadable(stored_files(folder, "heartbeats")):
+        beats = streams.ingest_heartbeat(spark, folder, folder)
+    assert_rows(beats.select("total_sent"), [(1,), (2,), (3,)])
+
+
+def test_sending_opens_only_the_dates_of_its_batch(spark, folder):
+    old, middle, new = (delivery(str(day), day * DAYS, is_block_trade=True) for day in range(3))
+    land(folder, BRONZE_TRADES, [old, middle])
+    streams.stream_block_trade_messages(spark, folder, folder)
+    land(folder, BRONZE_TRADES, [old, new])
+    stored = stored_files(folder, "block_trade_outbox", "block_trades_sent")
+    with unreadable(file for file in stored if "2024-01-01" not in str(file)):
+        messages = streams.stream_block_trade_messages(spark, folder, folder)
+    assert_rows(messages.select("trade_id"), [("0",), ("1",), ("2",)])
+
+
+def test_a_listing_change_opens_no_other_symbols_shard(spark, folder):
+    def history_after(change_id, symbol):
+        land(folder, LISTING_CHANGES, [(change_id, symbol, "UPDATE", at(change_id), float(change_id), None, None, 0)])
+        return streams.listings_history(spark, folder, folder)
+
+    history_after(1, "AAA")
+    with unreadable(stored_files(folder, "listings_history", "listings_log")):
+        history_after(2, "BBB")
+        history = history_after(3, "BBB")
+    assert_rows(history.select("symbol", "end_at"), [("AAA", None), ("BBB", at(3)), ("BBB", None)])
+
+
+@pytest.mark.parametrize("query", [streams.stream_block_trade_messages, streams.stream_live_ticker])
+def test_a_job_that_can_tell_repeats_resumes_without_its_checkpoint(spark, folder, query):
+    for symbol in ("AAA", "BBB"):
+        land(folder, BRONZE_TRADES, [delivery(symbol, 0, symbol=symbol, is_block_trade=True)])
+        result = query(spark, folder, target=folder)
+        shutil.rmtree(f"{folder}/_checkpoints")
+    assert_rows(result.select(result.columns[0]), [("AAA",), ("BBB",)])
+
+
+@pytest.mark.parametrize("job", [update_heartbeats, emit_first_deliveries])
+def test_a_job_that_cannot_is_refused_without_its_checkpoint(spark, folder, job):
+    bronze = land(folder, BRONZE_TRADES, [delivery("a", 0)])
+    job(spark, bronze, folder)
+    shutil.rmtree(f"{folder}/_checkpoints")
+    with pytest.raises(Exception, match="not written with this checkpoint"):
+        job(spark, bronze, folder)
+
+
+def test_an_absurd_time_moves_no_watermark(spark, folder):
+    for rows in ([delivery("a", 0), delivery("absurd", 0, trade_time=2**62)], [delivery("b", 1), delivery("c", DAYS)]):
+        bronze = land(folder, BRONZE_TRADES, rows)
+        emitted, closed = emit_first_deliveries(spark, bronze, folder), emit_closed_bars(spark, bronze, folder)
+    assert_rows(emitted.select("trade_id"), [("a",), ("b",), ("c",)])
+    assert_rows(closed.select("window_start", "trade_count"), [(at(0), 2)])
+
+
 def test_late_changes_split_and_join_stored_versions(spark, folder):
     def history_after(*changes):
         rows = [

@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.clock import in_utc
 from tickloom.forecasting.models import MODELS
+from tickloom.operators.quality import Action, Rule
+from tickloom.operators.trades import TRADE_RULES
 from tickloom.plans.gold import DEFAULT_FORECAST, ForecastSettings
 from tickloom.plans.lake import Lake
+from tickloom.plans.notices import announce_alerts
 from tickloom.plans.questions import VIEWS, Question, answer
 from tickloom.plans.refresh import refresh
 from tickloom.plans.silver import refresh_silver
@@ -53,7 +56,14 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring silver, bars and forecast up to date with new bronze rows."""
     horizon = timedelta(hours=args.horizon_hours)
     settings = ForecastSettings(args.training_days, horizon, args.width, args.model)
-    refresh(spark, args.bronze, args.target, args.as_of, settings)
+    rules = (*TRADE_RULES, *(Rule(name, condition, Action.DROP) for name, condition in args.require))
+    refresh(spark, args.bronze, args.target, args.as_of, settings, rules, args.full)
+
+
+def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check all alerts, and log those that are raised or withdrawn since the last check."""
+    lake = Lake(spark, args.data)
+    _deliver(announce_alerts(lake.trades(), lake.forecasts(), args.target, args.as_of), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,8 +89,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ask a metric view of a data folder an ad hoc question."""
     parts = ("view", "dimensions", "measures", "since", "where", "over", "having", "order_by")
-    question = Question(aggregates=dict(args.aggregates), **{part: getattr(args, part) for part in parts})
-    _deliver(answer(question, Lake(spark, args.data), args.as_of), args)
+    mappings = {part: dict(getattr(args, part)) for part in ("aggregates", "between", "define")}
+    question = Question(**mappings, **{part: getattr(args, part) for part in parts})
+    _deliver(answer(question, Lake(spark, args.data, args.own_forecast), args.as_of), args)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -111,6 +122,19 @@ def _aggregate(text: str) -> tuple[str, tuple[str, str]]:
     return f"{function}_{measure}", (function, measure)
 
 
+def _named_sql(text: str) -> tuple[str, str]:
+    if not (match := re.fullmatch(r"(\w+)=(.+)", text, re.DOTALL)):
+        raise argparse.ArgumentTypeError(f"expected NAME=SQL, not {text!r}")
+    return match.groups()
+
+
+def _bounds(text: str) -> tuple[str, tuple[datetime | None, ...]]:
+    if not (match := re.fullmatch(r"(\w+)=(.*)\.\.(.*)", text)):
+        raise argparse.ArgumentTypeError(f"expected DIMENSION=FIRST..LAST, either of which may be empty, not {text!r}")
+    name, *ends = match.groups()
+    return name, tuple(_moment(end) if end else None for end in ends)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Trade feed analytics on Spark.")
     parser.add_argument("--master", help="Spark master URL, where spark-submit doesn't give one")
@@ -130,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
     shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    named_sql = {"nargs": "+", "type": _named_sql, "default": (), "metavar": "NAME=SQL"}
 
     ingest = command(_ingest, paced)
     ingest.add_argument("frames", help="folder of landed frames")
@@ -143,6 +168,12 @@ def _parser() -> argparse.ArgumentParser:
     layers.add_argument("--training-days", type=int, default=DEFAULT_FORECAST.training_days)
     layers.add_argument("--horizon-hours", type=float, default=DEFAULT_FORECAST.horizon / timedelta(hours=1))
     layers.add_argument("--width", type=float, default=DEFAULT_FORECAST.width, help="coverage of the band")
+    layers.add_argument("--require", **named_sql, help="further conditions that a trade must meet")
+    layers.add_argument("--full", action="store_true", help="rebuild the tables in place from all of bronze")
+
+    alerts = command(_alerts, timed, shown)
+    alerts.add_argument("data", help="data folder")
+    alerts.add_argument("target", help="folder of the notice log")
 
     stream = command(_stream, paced)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -161,6 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("--by", dest="dimensions", nargs="+", default=(), help="dimensions to group by")
     ask.add_argument("--measures", nargs="+", default=())
     ask.add_argument("--since", type=_moment, help="skip source rows before this UTC time")
+    ask.add_argument("--between", nargs="+", type=_bounds, default=(), metavar="DIMENSION=FIRST..LAST")
+    ask.add_argument("--define", **named_sql, help="further measures, such as 'net={buy_volume} - {sell_volume}'")
+    ask.add_argument("--own-forecast", action="store_true", help="use the stored forecast even beside hosted ones")
     ask.add_argument("--where", help="SQL condition on dimensions")
     ask.add_argument("--over", nargs="+", default=(), help="finer dimensions for --aggregates to fold")
     ask.add_argument("--aggregates", nargs="+", type=_aggregate, default=(), metavar="FUNCTION:MEASURE")

@@ -119,13 +119,17 @@ class DriftWalk:
 
 
 class GeometricWalk:
-    """A random walk without drift in the logarithm of a positive price.
+    """A random walk in the logarithm of a positive price, which keeps a part of its past drift.
 
-    The forecast is the last price, and the band grows with the realised variance per minute. That variance
-    is sampled at the first and last point of each hour: finer steps mostly measure the bounce between bid
-    and ask, which does not add up over time.
+    The band grows with the realised variance per minute. That variance is sampled at the first and last point of
+    each hour: finer steps mostly measure the bounce between bid and ask, which does not add up over time.
+
+    Most past drift is chance, so it counts only as far as it stands out from that variance: half, at two standard
+    errors. It also fades, so that the forecast never moves further than the series did.
     """
 
+    _HALF_TRUSTED_AT = 2
+
     def fit(self, points: DataFrame, keys: Sequence[str]) -> DataFrame:
         timed = _stretches(points, keys).withColumn("hour", F.floor(F.col("first_x") / MINUTES_PER_HOUR))
         across = self._square(F.col("first_y"), F.col("last_y"), F.col("last_x") - F.col("first_x"))
@@ -136,10 +140,12 @@ class GeometricWalk:
         return _chain(fits, keys, self._square)
 
     def predict(self, x: Column, z: float) -> Prediction:
-        variance_per_minute = F.col("squares") / (F.col("last_x") - F.col("first_x"))
-        margin = z * F.sqrt(variance_per_minute * (x - F.col("last_x")))
-        price, factor = F.col("last_y"), F.exp(margin)
-        return Prediction(price, price / factor, F.least(price * factor, F.lit(sys.float_info.max)))
+        duration, ahead = F.col("last_x") - F.col("first_x"), x - F.col("last_x")
+        move, squares, largest = F.log("last_y") - F.log("first_y"), F.col("squares"), F.lit(sys.float_info.max)
+        trust = F.coalesce(F.try_divide(move**2, move**2 + self._HALF_TRUSTED_AT**2 * squares), F.lit(0.0))
+        price = F.least(F.col("last_y") * F.exp(trust * move * ahead / (duration + ahead)), largest)
+        factor = F.exp(z * F.sqrt(squares * ahead / duration))
+        return Prediction(price, price / factor, F.least(price * factor, largest))
 
     @staticmethod
     def _square(from_y: Column, to_y: Column, minutes: Column) -> Column:

@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from tickloom.clock import DAY, HOUR, SECOND, in_utc, to_millis
 
-# The three eight-hour market sessions, from midnight UTC on.
-MARKET_SESSIONS = ("Asia", "Europa", "Americas")
 # Weekday labels as the dashboard shows them, from Sunday on.
 WEEKDAY_NAMES = ("Domingo", "Segunda", "Terca", "Quarta", "Quinta", "Sexta", "Sabado")
 
-_FIRST_MS, _LAST_MS = to_millis(datetime(1000, 1, 1)), to_millis(datetime(9999, 1, 1))
+_FIRST_MS, _LAST_MS = to_millis(datetime(1900, 1, 1)), to_millis(datetime(9999, 1, 1)) - 1
 
 
-def from_millis(column: str) -> Column:
-    """Epoch milliseconds as a timestamp, held within the four-digit years.
+def is_time(column: str) -> str:
+    """SQL for whether epoch milliseconds lie in the years 1900 to 9998, which every engine reads alike.
 
     The feed may put any 64-bit integer in a time, and one such row must not fail every later run.
     """
-    return F.expr(
-        f"timestamp_millis(CASE WHEN {column} < {_FIRST_MS} THEN {_FIRST_MS} "
-        f"WHEN {column} > {_LAST_MS} THEN {_LAST_MS} ELSE {column} END)"
-    )
+    return f"{column} >= {_FIRST_MS} AND {column} <= {_LAST_MS}"
+
+
+def from_millis(column: str) -> Column:
+    """Epoch milliseconds as a timestamp, or null unless `is_time`."""
+    return F.expr(f"CASE WHEN {is_time(column)} THEN timestamp_millis({column}) END")
 
 
 def instant(moment: datetime) -> Column:
@@ -58,18 +58,6 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_no(time, DAY).cast("int"))
 
 
-def utc_hour(time: Column | str) -> Column:
-    """The UTC hour of day, 0 to 23."""
-    return F.pmod(period_no(time, HOUR), F.lit(24)).cast("int")
-
-
-def market_session(time: Column | str) -> Column:
-    """Name of the market session that is open at `time`."""
-    sessions = len(MARKET_SESSIONS)
-    position = F.pmod(period_no(time, DAY / sessions), F.lit(sessions)).cast("int")
-    return F.get(F.lit(list(MARKET_SESSIONS)), position)
-
-
 def weekday_name(weekday_no: Column) -> Column:
     """Label of a weekday, where 1 is Sunday."""
     return F.element_at(F.lit(list(WEEKDAY_NAMES)), weekday_no)

@@ -1,4 +1,4 @@
-"""Ratios, deviations and number parsing. A zero divisor or an unreadable number gives null."""
+"""Ratios and number parsing. A zero divisor or an unreadable number gives null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,14 +19,6 @@ def label_by_sign(value: Column, positive: str, negative: str, neither: str) ->
     return F.when(value > 0, positive).when(value < 0, negative).otherwise(neither)
 
 
-def sample_stddev(column: str) -> Column:
-    """Sample standard deviation: null for one value and exactly 0 for equal ones.
-
-    Merging partial moments can leave a residue near 1e-12, which would make a flat price look alive.
-    """
-    return F.stddev_samp(column) * (F.max(column) > F.min(column)).cast("int")
-
-
 def finite_double(text: Column) -> Column:
     """`text` read as a finite decimal number.
 

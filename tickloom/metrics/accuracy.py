@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.clock import MINUTE
-from tickloom.functions.epoch import elapsed
-from tickloom.functions.numeric import percent
 from tickloom.metrics import points
-from tickloom.metrics.fields import SYMBOL, Aggregate, Format, calendar_date
+from tickloom.metrics.fields import SYMBOL, Aggregate, Format, calendar_date, time_between
 from tickloom.metrics.forecast import HORIZON, RUN, horizon_bucket
 from tickloom.metrics.view import MetricView, ViewDefinition
 
 _LEAD_TIME = replace(
     HORIZON,
     comment="How long before the point its forecast was issued.",
-    build=lambda: horizon_bucket(elapsed("issued_at", "ds", MINUTE)),
+    sql=horizon_bucket(time_between("issued_at", "ds", MINUTE)),
 )
 
 _ERROR_MEASURES = (
@@ -26,7 +24,7 @@ _ERROR_MEASURES = (
         "Mean of forecast minus actual: positive when forecasts run high.",
         ("mean error",),
         Format.USD,
-        lambda: F.avg("error"),
+        "avg(error)",
     ),
     Aggregate(
         "mae",
@@ -34,7 +32,7 @@ _ERROR_MEASURES = (
         "Mean distance between forecast and actual.",
         ("typical miss",),
         Format.USD,
-        lambda: F.avg(F.abs("error")),
+        "avg(abs(error))",
     ),
     Aggregate(
         "rmse",
@@ -42,7 +40,7 @@ _ERROR_MEASURES = (
         "Like the mean absolute error, but large misses weigh more.",
         ("standard error",),
         Format.USD,
-        lambda: F.sqrt(F.avg(F.col("error") ** 2)),
+        "sqrt(avg(error * error))",
     ),
     Aggregate(
         "mape_pct",
@@ -50,7 +48,7 @@ _ERROR_MEASURES = (
         "Mean of each miss as a percentage of the actual price.",
         ("relative error",),
         Format.PERCENT,
-        lambda: F.avg(percent(F.abs("error"), F.col("actual"))),
+        "avg(try_divide(abs(error), actual) * 100)",
     ),
     Aggregate(
         "coverage_pct",
@@ -58,7 +56,7 @@ _ERROR_MEASURES = (
         "Of the forecasts with both bounds, the share whose actual lay within them.",
         ("hit rate", "calibration"),
         Format.PERCENT,
-        lambda: F.avg(F.col("is_covered").cast("int")) * 100,
+        "avg(int(is_covered)) * 100",
     ),
 )
 

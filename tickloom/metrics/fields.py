@@ -1,4 +1,4 @@
-"""The fields of a metric view. Expressions are built on demand, so definitions need no session."""
+"""The fields of a metric view. They are defined in Spark SQL, so they need no session and can be published as they are."""
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -9,7 +9,7 @@ from typing import Any, Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import bucket, utc_date
+from tickloom.clock import DAY, SECOND
 
 
 class Format(StrEnum):
@@ -29,13 +29,14 @@ class Format(StrEnum):
 
 @dataclass(frozen=True)
 class Field:
-    """A name to query by, with what a person or a BI tool needs to know about it."""
+    """A name to query by, what a person or a BI tool needs to know about it, and its expression."""
 
     name: str
     display_name: str
     comment: str
     synonyms: tuple[str, ...]
     format: Format
+    sql: str
 
     @property
     def metadata(self) -> dict[str, Any]:
@@ -53,10 +54,17 @@ class Field:
 
 @dataclass(frozen=True)
 class Dimension(Field):
-    """Something to group or filter source rows by. A bucket of time also has a `width`."""
+    """Something to group or filter source rows by.
+
+    A dimension that floors the view's time has that `resolution`. If it is a bucket to roll up, that is its `width` too.
+    """
 
-    build: Callable[[], Column]
     width: timedelta | None = None
+    resolution: timedelta | None = None
+
+    @property
+    def column(self) -> Column:
+        return F.expr(self.sql)
 
 
 @dataclass(frozen=True)
@@ -67,15 +75,12 @@ class Aggregate(Field):
     it the measure cannot be evaluated over a trailing window.
     """
 
-    build: Callable[[], Column]
     across: Callable[[Column, Column], Column] | None = None
 
 
 @dataclass(frozen=True)
 class Formula(Field):
-    """A measure computed from other measures of the same group, which `build` names as its parameters."""
-
-    build: Callable[..., Column]
+    """A measure computed from other measures of the same group, which its SQL names in braces."""
 
 
 Measure = Aggregate | Formula
@@ -96,9 +101,25 @@ def lowest(value: Column, time: Column) -> Column:
     return F.min(value)
 
 
-SYMBOL = Dimension(
-    "symbol", "Symbol", "The trading pair.", ("pair", "ticker", "market"), Format.TEXT, lambda: F.col("symbol")
-)
+SYMBOL = Dimension("symbol", "Symbol", "The trading pair.", ("pair", "ticker", "market"), Format.TEXT, "symbol")
+
+
+def periods_since_epoch(time: str, width: timedelta) -> str:
+    """SQL for the number of the period that holds `time`, which no session's time zone affects."""
+    return f"floor(unix_seconds({time}) / {width // SECOND})"
+
+
+def time_between(start: str, end: str, unit: timedelta) -> str:
+    """SQL for the time from `start` to `end` in `unit`s, with fractions."""
+    return f"(unix_micros({end}) - unix_micros({start})) / {unit // timedelta.resolution}"
+
+
+def sample_stddev(column: str) -> str:
+    """SQL for the sample standard deviation: null for one value and exactly 0 for equal ones.
+
+    Merging partial moments can leave a residue near 1e-12, which would make a flat price look alive.
+    """
+    return f"stddev_samp({column}) * int(max({column}) > min({column}))"
 
 
 def time_bucket(time: str, minutes: int) -> Dimension:
@@ -111,18 +132,19 @@ def time_bucket(time: str, minutes: int) -> Dimension:
         f"Start of the epoch-aligned period of {minutes} minutes.",
         (label, f"{minutes} minutes"),
         Format.TIME,
-        lambda: bucket(time, width),
-        width,
+        f"timestamp_seconds({periods_since_epoch(time, width)} * {width // SECOND})",
+        width=width,
+        resolution=width,
     )
 
 
 def exact_time(time: str) -> Dimension:
     """The column `time` as it is, named `ts`."""
-    return Dimension(
-        "ts", "Time", "The point's own time, not floored.", ("timestamp",), Format.TIME, lambda: F.col(time)
-    )
+    comment = "The point's own time, not floored."
+    return Dimension("ts", "Time", comment, ("timestamp",), Format.TIME, time, resolution=timedelta.resolution)
 
 
 def calendar_date(name: str, time: str) -> Dimension:
     """The UTC date of the column `time`."""
-    return Dimension(name, "Date", "The UTC calendar date.", ("day",), Format.DATE, lambda: utc_date(time))
+    date = f"date_from_unix_date(int({periods_since_epoch(time, DAY)}))"
+    return Dimension(name, "Date", "The UTC calendar date.", ("day",), Format.DATE, date, resolution=DAY)

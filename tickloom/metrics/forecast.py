@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.clock import DAY, MINUTE
-from tickloom.functions.epoch import elapsed
-from tickloom.functions.numeric import percent, percent_change
+from tickloom.functions.numeric import label_by_sign
 from tickloom.metrics import points
 from tickloom.metrics.fields import (
     SYMBOL,
@@ -16,18 +15,31 @@ from tickloom.metrics.fields import (
     Formula,
     calendar_date,
     exact_time,
+    time_between,
     time_bucket,
 )
-from tickloom.metrics.view import MetricView, ViewDefinition
+from tickloom.metrics.view import MetricView, Source, ViewDefinition
 
 GRAIN_MINUTES = (30, 60, 240)
 # The horizon buckets, nearest first, each with the most minutes ahead that it covers. The last is open.
 HORIZON_BUCKETS = {"0-1h": 60, "1-4h": 240, "4-12h": 720, "12-24h": float("inf")}
+# How far ahead a point lies, by its run's time of issue. One that fills the time before that has no horizon.
+MINUTES_AFTER_ISSUE = f"CASE WHEN ds > issued_at THEN {time_between('issued_at', 'ds', MINUTE)} END"
 
 
-def horizon_bucket(minutes_ahead: Column) -> Column:
-    """The label of the horizon bucket that covers `minutes_ahead`."""
-    return F.coalesce(*(F.when(minutes_ahead <= most, label) for label, most in HORIZON_BUCKETS.items()))
+def minutes_into_day(run_end: str) -> str:
+    """SQL for how far ahead a point lies in a day-ahead run, taking `run_end` to be 24 hours ahead."""
+    return f"{DAY // MINUTE} - {time_between('ds', run_end, MINUTE)}"
+
+
+def horizon_bucket(minutes_ahead: str) -> str:
+    """SQL for the label of the horizon bucket that covers `minutes_ahead`."""
+    cases = (f"WHEN {minutes_ahead} <= double('{most}') THEN '{label}'" for label, most in HORIZON_BUCKETS.items())
+    return f"CASE {' '.join(cases)} END"
+
+
+def _usable_points(extra: str) -> Source:
+    return Source("run", ("symbol", "ds AS ts", *points.FORECAST_VALUES, "ds AS row_order", extra), "y_forecast > 0")
 
 
 def horizon_order() -> Column:
@@ -38,10 +50,10 @@ def horizon_order() -> Column:
 HORIZON = Dimension(
     "horizon_bucket",
     "Horizon",
-    "How far ahead the point lies, taking the run's last point to be 24 hours ahead.",
+    "How far ahead the point lies.",
     ("lead time", "distance"),
     Format.TEXT,
-    lambda: horizon_bucket(DAY / MINUTE - elapsed("ts", "run_end", MINUTE)),
+    horizon_bucket("minutes_ahead"),
 )
 RUN = Dimension(
     "issued_at",
@@ -49,7 +61,7 @@ RUN = Dimension(
     "When the forecast was issued.",
     ("issue time", "vintage"),
     Format.TIME,
-    lambda: F.col("issued_at"),
+    "issued_at",
 )
 
 _RISK_MEASURES = (
@@ -59,7 +71,7 @@ _RISK_MEASURES = (
         "100 minus the relative band width; it can be negative.",
         ("confidence", "certainty"),
         Format.NUMBER,
-        lambda band_width_pct: 100 - band_width_pct,
+        "100 - {band_width_pct}",
     ),
     Formula(
         "upside_pct",
@@ -67,7 +79,7 @@ _RISK_MEASURES = (
         "How far the mean upper bound lies above the mean forecast.",
         ("best case gain",),
         Format.PERCENT,
-        lambda forecast, upper_bound: percent_change(forecast, upper_bound),
+        "try_divide({upper_bound} - {forecast}, {forecast}) * 100",
     ),
     Formula(
         "downside_pct",
@@ -75,7 +87,7 @@ _RISK_MEASURES = (
         "How far the mean lower bound lies below the mean forecast.",
         ("worst case loss",),
         Format.PERCENT,
-        lambda forecast, lower_bound: percent(forecast - lower_bound, forecast),
+        "try_divide({forecast} - {lower_bound}, {forecast}) * 100",
     ),
     Formula(
         "risk_asymmetry",
@@ -83,9 +95,7 @@ _RISK_MEASURES = (
         "Upside over downside, null when there is no downside.",
         ("reward to risk", "skew"),
         Format.NUMBER,
-        lambda forecast, lower_bound, upper_bound: F.try_divide(
-            upper_bound - forecast, forecast - lower_bound
-        ),
+        "try_divide({upper_bound} - {forecast}, {forecast} - {lower_bound})",
     ),
 )
 
@@ -110,25 +120,38 @@ FORECAST = ViewDefinition(
         points.SPAN_MINUTES,
         points.SPAN_HOURS,
     ),
+    sources=(_usable_points("minutes_ahead"),),
 )
 FORECAST_RUNS = replace(
     FORECAST,
     name="forecast_runs",
     comment="The forecast measures over all runs. Runs overlap in time, so group by run.",
     dimensions=tuple(RUN if dimension is HORIZON else dimension for dimension in FORECAST.dimensions),
+    sources=(_usable_points("issued_at"),),
 )
 
 
-def _usable_points(forecasts: DataFrame, *extra: Column | str) -> DataFrame:
-    usable = forecasts.where("y_forecast > 0")
-    return usable.select("symbol", *points.forecast_as_point(), F.col("ds").alias("row_order"), *extra)
+def forecast_view(run: DataFrame, from_issue: bool = False) -> MetricView:
+    """The view over one run's positive forecasts.
 
-
-def forecast_view(run: DataFrame) -> MetricView:
-    """The view over one run's positive forecasts. The run ends at its last time, usable or not."""
-    return FORECAST.over(_usable_points(run, run.agg(F.max("ds")).scalar().alias("run_end")))
+    Horizons count `from_issue`, or else back from the run's last time, usable or not, as suits a day-ahead service.
+    """
+    ended = run.withColumn("run_end", run.agg(F.max("ds")).scalar())
+    ahead = MINUTES_AFTER_ISSUE if from_issue else minutes_into_day("run_end")
+    return FORECAST.from_tables(run=ended.withColumn("minutes_ahead", F.expr(ahead)))
 
 
 def runs_view(forecasts: DataFrame) -> MetricView:
     """The view over the positive forecasts of all runs, which has `issued_at` in place of the horizon."""
-    return FORECAST_RUNS.over(_usable_points(forecasts, "issued_at"))
+    return FORECAST_RUNS.from_tables(run=forecasts)
+
+
+def direction(view: MetricView) -> DataFrame:
+    """Per symbol of a forecast view: its change from first to last point, and ALTA, BAIXA or LATERAL by its sign."""
+    ends = view.query(["symbol"], ["change_pct", "forecast_first", "forecast_last"])
+    return ends.withColumn("trend", label_by_sign(F.col("change_pct"), "ALTA", "BAIXA", "LATERAL"))
+
+
+def next_hour(view: MetricView) -> DataFrame:
+    """Per symbol of a forecast view: the mean price and relative band width of its first hour."""
+    return view.query(["symbol"], ["forecast", "band_width_pct"], where="horizon_bucket = '0-1h'")

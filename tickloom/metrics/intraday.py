@@ -5,8 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import market_session, utc_date, utc_hour
-from tickloom.functions.numeric import label_by_sign, percent, percent_change, sample_stddev
+from tickloom.clock import HOUR
 from tickloom.metrics.fields import (
     SYMBOL,
     Aggregate,
@@ -16,22 +15,25 @@ from tickloom.metrics.fields import (
     calendar_date,
     highest,
     lowest,
+    periods_since_epoch,
+    sample_stddev,
     summed,
     time_bucket,
 )
-from tickloom.metrics.view import MetricView, ViewDefinition
+from tickloom.metrics.view import MetricView, Source, ViewDefinition
 from tickloom.operators.bars import single_trade_bars
 from tickloom.operators.percentiles import APPROXIMATE_ACCURACY
 
 GRAIN_MINUTES = (5, 10, 15, 20, 30, 60, 240)
 
+TRADE_DATE = calendar_date("trade_date", "window_start")
 MARKET_SESSION = Dimension(
     "market_session",
     "Market session",
     "Asia for UTC hours 0 to 7, Europa for 8 to 15 and Americas for 16 to 23.",
     ("session", "region"),
     Format.TEXT,
-    lambda: market_session("window_start"),
+    f"array('Asia', 'Europa', 'Americas')[int(pmod({periods_since_epoch('window_start', 8 * HOUR)}, 3))]",
 )
 HOUR_OF_DAY = Dimension(
     "hour_utc",
@@ -39,7 +41,7 @@ HOUR_OF_DAY = Dimension(
     "The UTC hour, from 0 to 23.",
     ("hour",),
     Format.COUNT,
-    lambda: utc_hour("window_start"),
+    f"int(pmod({periods_since_epoch('window_start', HOUR)}, 24))",
 )
 WEEKDAY = Dimension(
     "weekday_no",
@@ -47,7 +49,7 @@ WEEKDAY = Dimension(
     "The UTC day of the week, from 1 for Sunday to 7 for Saturday.",
     ("day of week",),
     Format.COUNT,
-    lambda: F.dayofweek(utc_date("window_start")),
+    f"dayofweek({TRADE_DATE.sql})",
 )
 
 
@@ -59,7 +61,7 @@ def trades_per_minute(minutes: int = 15) -> Formula:
         f"Trades divided by {minutes}, whatever the period's length.",
         ("frequency", "trade rate"),
         Format.NUMBER,
-        lambda trades: trades / minutes,
+        f"{{trades}} / {minutes}",
     )
 
 
@@ -70,7 +72,7 @@ _PRICE_MEASURES = (
         "Price of the period's first trade.",
         ("open", "first price"),
         Format.USD,
-        lambda: F.min_by("open_price", "row_order"),
+        "min_by(open_price, row_order)",
         across=F.min_by,
     ),
     Aggregate(
@@ -79,7 +81,7 @@ _PRICE_MEASURES = (
         "Highest price traded.",
         ("high", "peak"),
         Format.USD,
-        lambda: F.max("high_price"),
+        "max(high_price)",
         across=highest,
     ),
     Aggregate(
@@ -88,7 +90,7 @@ _PRICE_MEASURES = (
         "Lowest price traded.",
         ("low", "trough"),
         Format.USD,
-        lambda: F.min("low_price"),
+        "min(low_price)",
         across=lowest,
     ),
     Aggregate(
@@ -97,7 +99,7 @@ _PRICE_MEASURES = (
         "Price of the period's last trade.",
         ("close", "last price", "current price"),
         Format.USD,
-        lambda: F.max_by("close_price", "row_order"),
+        "max_by(close_price, row_order)",
         across=F.max_by,
     ),
     Formula(
@@ -106,7 +108,7 @@ _PRICE_MEASURES = (
         "Mean price, weighted by quantity.",
         ("volume-weighted price",),
         Format.USD,
-        lambda notional, volume: F.try_divide(notional, volume),
+        "try_divide({notional}, {volume})",
     ),
     Formula(
         "range_usd",
@@ -114,7 +116,7 @@ _PRICE_MEASURES = (
         "High minus low.",
         ("price range",),
         Format.USD,
-        lambda high_price, low_price: high_price - low_price,
+        "{high_price} - {low_price}",
     ),
     Formula(
         "range_pct",
@@ -122,7 +124,7 @@ _PRICE_MEASURES = (
         "The range as a percentage of the low.",
         ("volatility", "amplitude"),
         Format.PERCENT,
-        lambda range_usd, low_price: percent(range_usd, low_price),
+        "try_divide({range_usd}, {low_price}) * 100",
     ),
     Formula(
         "return_pct",
@@ -130,7 +132,7 @@ _PRICE_MEASURES = (
         "Change from the period's own open to its close.",
         ("change", "performance"),
         Format.PERCENT,
-        lambda open_price, close_price: percent_change(open_price, close_price),
+        "try_divide({close_price} - {open_price}, {open_price}) * 100",
     ),
     Formula(
         "vwap_distance_pct",
@@ -138,7 +140,7 @@ _PRICE_MEASURES = (
         "How far the close lies above the volume-weighted price.",
         ("premium", "vwap gap"),
         Format.PERCENT,
-        lambda vwap, close_price: percent_change(vwap, close_price),
+        "try_divide({close_price} - {vwap}, {vwap}) * 100",
     ),
 )
 
@@ -149,7 +151,7 @@ _FLOW_MEASURES = (
         "Units traded.",
         ("quantity", "units"),
         Format.QUANTITY,
-        lambda: F.sum("volume"),
+        "sum(volume)",
         across=summed,
     ),
     Aggregate(
@@ -158,7 +160,7 @@ _FLOW_MEASURES = (
         "Price times quantity over all trades.",
         ("turnover", "dollar volume"),
         Format.WHOLE_USD,
-        lambda: F.sum("notional_usd"),
+        "sum(notional_usd)",
         across=summed,
     ),
     Aggregate(
@@ -167,7 +169,7 @@ _FLOW_MEASURES = (
         "Number of trades.",
         ("trade count", "executions"),
         Format.COUNT,
-        lambda: F.sum("trade_count"),
+        "sum(trade_count)",
         across=summed,
     ),
     Aggregate(
@@ -176,7 +178,7 @@ _FLOW_MEASURES = (
         "Units that takers bought.",
         ("buys", "demand"),
         Format.QUANTITY,
-        lambda: F.sum("buy_volume"),
+        "sum(buy_volume)",
         across=summed,
     ),
     Aggregate(
@@ -185,7 +187,7 @@ _FLOW_MEASURES = (
         "Units that takers sold.",
         ("sells", "supply"),
         Format.QUANTITY,
-        lambda: F.sum("sell_volume"),
+        "sum(sell_volume)",
         across=summed,
     ),
     Aggregate(
@@ -194,7 +196,7 @@ _FLOW_MEASURES = (
         "Number of large negotiated trades.",
         ("blocks", "whale trades"),
         Format.COUNT,
-        lambda: F.sum("block_trade_count"),
+        "sum(block_trade_count)",
         across=summed,
     ),
     Formula(
@@ -203,7 +205,7 @@ _FLOW_MEASURES = (
         "Buys minus sells as a fraction of volume, from -1 to 1.",
         ("sentiment", "order flow"),
         Format.FRACTION,
-        lambda buy_volume, sell_volume, volume: F.try_divide(buy_volume - sell_volume, volume),
+        "try_divide({buy_volume} - {sell_volume}, {volume})",
     ),
     Formula(
         "buy_pressure_pct",
@@ -211,7 +213,7 @@ _FLOW_MEASURES = (
         "The buyers' share of volume.",
         ("buy share",),
         Format.PERCENT,
-        lambda buy_volume, volume: percent(buy_volume, volume),
+        "try_divide({buy_volume}, {volume}) * 100",
     ),
     Formula(
         "sell_pressure_pct",
@@ -219,7 +221,7 @@ _FLOW_MEASURES = (
         "The sellers' share of volume.",
         ("sell share",),
         Format.PERCENT,
-        lambda sell_volume, volume: percent(sell_volume, volume),
+        "try_divide({sell_volume}, {volume}) * 100",
     ),
     Formula(
         "block_share_pct",
@@ -227,7 +229,7 @@ _FLOW_MEASURES = (
         "Block trades as a percentage of all trades.",
         ("institutional share",),
         Format.PERCENT,
-        lambda block_trades, trades: percent(block_trades, trades),
+        "try_divide({block_trades}, {trades}) * 100",
     ),
     Formula(
         "avg_trade_size",
@@ -235,7 +237,7 @@ _FLOW_MEASURES = (
         "Units per trade.",
         ("ticket size",),
         Format.QUANTITY,
-        lambda volume, trades: F.try_divide(volume, trades),
+        "try_divide({volume}, {trades})",
     ),
     trades_per_minute(),
     Formula(
@@ -244,7 +246,7 @@ _FLOW_MEASURES = (
         "Volume times trades, in millions.",
         ("liquidity", "activity"),
         Format.NUMBER,
-        lambda volume, trades: volume * trades / 1_000_000,
+        "{volume} * {trades} / 1000000",
     ),
 )
 
@@ -255,7 +257,7 @@ _CANDLE_MEASURES = (
         "The net move as a fraction of the range: 1 for a straight move, null for a flat price.",
         ("directionality",),
         Format.NUMBER,
-        lambda open_price, close_price, range_usd: F.try_divide(F.abs(close_price - open_price), range_usd),
+        "try_divide(abs({close_price} - {open_price}), {range_usd})",
     ),
     Formula(
         "body_pct",
@@ -263,7 +265,7 @@ _CANDLE_MEASURES = (
         "The share of the range between open and close.",
         ("candle body",),
         Format.PERCENT,
-        lambda price_efficiency: price_efficiency * 100,
+        "{price_efficiency} * 100",
     ),
     Formula(
         "upper_wick_pct",
@@ -271,9 +273,7 @@ _CANDLE_MEASURES = (
         "The share of the range above the body.",
         ("upper shadow",),
         Format.PERCENT,
-        lambda open_price, close_price, high_price, range_usd: percent(
-            high_price - F.greatest(open_price, close_price), range_usd
-        ),
+        "try_divide({high_price} - greatest({open_price}, {close_price}), {range_usd}) * 100",
     ),
     Formula(
         "lower_wick_pct",
@@ -281,9 +281,7 @@ _CANDLE_MEASURES = (
         "The share of the range below the body.",
         ("lower shadow",),
         Format.PERCENT,
-        lambda open_price, close_price, low_price, range_usd: percent(
-            F.least(open_price, close_price) - low_price, range_usd
-        ),
+        "try_divide(least({open_price}, {close_price}) - {low_price}, {range_usd}) * 100",
     ),
     Formula(
         "candle_type",
@@ -291,7 +289,7 @@ _CANDLE_MEASURES = (
         "Bullish if the close is above the open, Bearish if below, else Doji.",
         ("candle", "pattern"),
         Format.TEXT,
-        lambda open_price, close_price: label_by_sign(close_price - open_price, "Bullish", "Bearish", "Doji"),
+        "CASE sign({close_price} - {open_price}) WHEN 1 THEN 'Bullish' WHEN -1 THEN 'Bearish' ELSE 'Doji' END",
     ),
 )
 
@@ -303,7 +301,7 @@ _PER_MINUTE_MEASURES = (
         "Mean over the minutes of the midpoint between high and low.",
         ("midpoint",),
         Format.USD,
-        lambda: F.avg((F.col("high_price") + F.col("low_price")) / 2),
+        "avg((high_price + low_price) / 2)",
     ),
     Aggregate(
         "close_stddev",
@@ -311,7 +309,7 @@ _PER_MINUTE_MEASURES = (
         "Sample standard deviation of the minute closes.",
         ("dispersion", "standard deviation"),
         Format.USD,
-        lambda: sample_stddev("close_price"),
+        sample_stddev("close_price"),
     ),
     Aggregate(
         "close_cv_pct",
@@ -319,7 +317,7 @@ _PER_MINUTE_MEASURES = (
         "The deviation of the minute closes as a percentage of their mean.",
         ("coefficient of variation",),
         Format.PERCENT,
-        lambda: percent(sample_stddev("close_price"), F.avg("close_price")),
+        f"try_divide({sample_stddev('close_price')}, avg(close_price)) * 100",
     ),
 )
 
@@ -330,23 +328,24 @@ INTRADAY = ViewDefinition(
     dimensions=(
         SYMBOL,
         *(time_bucket("window_start", minutes) for minutes in GRAIN_MINUTES),
-        calendar_date("trade_date", "window_start"),
+        TRADE_DATE,
         MARKET_SESSION,
     ),
     measures=(*_PRICE_MEASURES, *_FLOW_MEASURES, *_CANDLE_MEASURES, *_PER_MINUTE_MEASURES),
+    sources=(Source("bars", ("*", "window_start AS row_order"), "volume > 0 AND trade_count > 0"),),
 )
 TRADES = replace(
     INTRADAY,
     name="trades",
     comment="The intraday measures that don't depend on minutes, straight from trades.",
     measures=(*_PRICE_MEASURES, *_FLOW_MEASURES, *_CANDLE_MEASURES),
+    sources=(),
 )
 
 
 def intraday_view(bars: DataFrame) -> MetricView:
     """The intraday view over the minute bars in which something was traded."""
-    traded = bars.where("volume > 0 AND trade_count > 0")
-    return INTRADAY.over(traded.withColumn("row_order", F.col("window_start")))
+    return INTRADAY.from_tables(bars=bars)
 
 
 def trade_view(trades: DataFrame) -> MetricView:
@@ -362,7 +361,7 @@ def notional_where(name: str, condition: str) -> Aggregate:
         f"Traded value of the minutes where {condition}.",
         ("conditional turnover",),
         Format.WHOLE_USD,
-        lambda: F.sum(F.when(F.expr(condition), F.col("notional_usd"))),
+        f"sum(notional_usd) FILTER (WHERE {condition})",
         across=summed,
     )
 
@@ -375,13 +374,13 @@ def close_percentile(name: str, fraction: float) -> Aggregate:
         f"The price that {fraction:.0%} of the minute closes lie below.",
         ("close quantile",),
         Format.USD,
-        lambda: F.percentile("close_price", fraction),
+        f"percentile(close_price, {fraction}D)",
     )
 
 
 def trade_value_percentiles(percents: tuple[int, ...]) -> list[Aggregate]:
     """For `trade_view`: approximate percentiles of a trade's value, from one sketch, and its maximum."""
-    fractions = [each / 100 for each in percents]
+    fractions = ", ".join(f"{each / 100}D" for each in percents)
 
     def measure(position: int) -> Aggregate:
         return Aggregate(
@@ -390,7 +389,7 @@ def trade_value_percentiles(percents: tuple[int, ...]) -> list[Aggregate]:
             f"About {percents[position]}% of the trades are worth this much or less.",
             ("trade value quantile",),
             Format.USD,
-            lambda: F.percentile_approx("notional_usd", fractions, APPROXIMATE_ACCURACY)[position],
+            f"percentile_approx(notional_usd, array({fractions}), {APPROXIMATE_ACCURACY})[{position}]",
         )
 
     largest = Aggregate(
@@ -399,7 +398,7 @@ def trade_value_percentiles(percents: tuple[int, ...]) -> list[Aggregate]:
         "The value of the largest trade.",
         ("biggest trade",),
         Format.USD,
-        lambda: F.max("notional_usd"),
+        "max(notional_usd)",
         across=highest,
     )
     return [*map(measure, range(len(percents))), largest]

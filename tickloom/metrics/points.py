@@ -4,31 +4,13 @@ A point has a time `ts`, a `price`, optional `lower_bound` and `upper_bound`, an
 which is first and last. Each mean skips the points where its own term is null.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tickloom.clock import HOUR, MINUTE
-from tickloom.functions.epoch import elapsed
-from tickloom.functions.numeric import label_by_sign, percent, percent_change, sample_stddev
-from tickloom.metrics.fields import Aggregate, Format, Formula, summed
-
-
-def forecast_as_point() -> list[Column]:
-    """A forecast row's columns under the names of a point's."""
-    names = {"ds": "ts", "y_forecast": "price", "y_lower": "lower_bound", "y_upper": "upper_bound"}
-    return [F.col(old).alias(new) for old, new in names.items()]
-
-
-def _first_price() -> Column:
-    return F.min_by("price", "row_order")
-
-
-def _last_price() -> Column:
-    return F.max_by("price", "row_order")
+from tickloom.metrics.fields import Aggregate, Format, Formula, sample_stddev, summed, time_between
 
+# A forecast row's values under the names of a point's.
+FORECAST_VALUES = ("y_forecast AS price", "y_lower AS lower_bound", "y_upper AS upper_bound")
 
-def _band_width() -> Column:
-    return F.col("upper_bound") - F.col("lower_bound")
+_FIRST, _LAST = "min_by(price, row_order)", "max_by(price, row_order)"
 
 
 def level_measures(name: str) -> tuple[Aggregate, ...]:
@@ -40,7 +22,7 @@ def level_measures(name: str) -> tuple[Aggregate, ...]:
             "Unweighted mean over the points.",
             ("level", "average"),
             Format.USD,
-            lambda: F.avg("price"),
+            "avg(price)",
         ),
         Aggregate(
             f"{name}_first",
@@ -48,7 +30,7 @@ def level_measures(name: str) -> tuple[Aggregate, ...]:
             "The value of the earliest point.",
             ("start",),
             Format.USD,
-            _first_price,
+            _FIRST,
         ),
         Aggregate(
             f"{name}_last",
@@ -56,7 +38,7 @@ def level_measures(name: str) -> tuple[Aggregate, ...]:
             "The value of the latest point.",
             ("end",),
             Format.USD,
-            _last_price,
+            _LAST,
         ),
         Aggregate(
             f"{name}_min",
@@ -64,7 +46,7 @@ def level_measures(name: str) -> tuple[Aggregate, ...]:
             "The least value of any point.",
             ("minimum", "floor"),
             Format.USD,
-            lambda: F.min("price"),
+            "min(price)",
         ),
         Aggregate(
             f"{name}_max",
@@ -72,7 +54,7 @@ def level_measures(name: str) -> tuple[Aggregate, ...]:
             "The greatest value of any point.",
             ("maximum", "ceiling"),
             Format.USD,
-            lambda: F.max("price"),
+            "max(price)",
         ),
         Aggregate(
             f"{name}_stddev",
@@ -80,7 +62,7 @@ def level_measures(name: str) -> tuple[Aggregate, ...]:
             "Sample standard deviation over the points, null for one point.",
             ("dispersion", "standard deviation"),
             Format.USD,
-            lambda: sample_stddev("price"),
+            sample_stddev("price"),
         ),
     )
 
@@ -92,7 +74,7 @@ CHANGE_MEASURES = (
         "The last value minus the first.",
         ("move", "difference"),
         Format.USD,
-        lambda: _last_price() - _first_price(),
+        f"{_LAST} - {_FIRST}",
     ),
     Aggregate(
         "change_pct",
@@ -100,7 +82,7 @@ CHANGE_MEASURES = (
         "The change as a percentage of the first value.",
         ("return",),
         Format.PERCENT,
-        lambda: percent_change(_first_price(), _last_price()),
+        f"try_divide({_LAST} - {_FIRST}, {_FIRST}) * 100",
     ),
 )
 
@@ -111,7 +93,7 @@ BAND_MEASURES = (
         "Mean lower bound of the prediction interval.",
         ("pessimistic case",),
         Format.USD,
-        lambda: F.avg("lower_bound"),
+        "avg(lower_bound)",
     ),
     Aggregate(
         "upper_bound",
@@ -119,7 +101,7 @@ BAND_MEASURES = (
         "Mean upper bound of the prediction interval.",
         ("optimistic case",),
         Format.USD,
-        lambda: F.avg("upper_bound"),
+        "avg(upper_bound)",
     ),
     Aggregate(
         "band_width",
@@ -127,7 +109,7 @@ BAND_MEASURES = (
         "Mean distance between the bounds.",
         ("spread", "uncertainty"),
         Format.USD,
-        lambda: F.avg(_band_width()),
+        "avg(upper_bound - lower_bound)",
     ),
     Aggregate(
         "band_width_pct",
@@ -135,7 +117,7 @@ BAND_MEASURES = (
         "Mean of each point's band width as a percentage of its own price.",
         ("relative uncertainty",),
         Format.PERCENT,
-        lambda: F.avg(percent(_band_width(), F.col("price"))),
+        "avg(try_divide(upper_bound - lower_bound, price) * 100)",
     ),
 )
 
@@ -145,7 +127,7 @@ DIRECTION = Formula(
     "Alta if the last value is above the first, Baixa if below, else Neutro.",
     ("signal", "up or down"),
     Format.TEXT,
-    lambda change_usd: label_by_sign(change_usd, "Alta", "Baixa", "Neutro"),
+    "CASE sign({change_usd}) WHEN 1 THEN 'Alta' WHEN -1 THEN 'Baixa' ELSE 'Neutro' END",
 )
 COUNT = Aggregate(
     "points",
@@ -153,7 +135,7 @@ COUNT = Aggregate(
     "Number of source rows.",
     ("observations", "rows"),
     Format.COUNT,
-    lambda: F.count("*"),
+    "count(*)",
     across=summed,
 )
 SPAN_MINUTES = Aggregate(
@@ -162,7 +144,7 @@ SPAN_MINUTES = Aggregate(
     "Minutes from the earliest point to the latest.",
     ("duration in minutes",),
     Format.NUMBER,
-    lambda: elapsed(F.min("ts"), F.max("ts"), MINUTE),
+    time_between("min(ts)", "max(ts)", MINUTE),
 )
 SPAN_HOURS = Aggregate(
     "span_hours",
@@ -170,5 +152,5 @@ SPAN_HOURS = Aggregate(
     "Hours from the earliest point to the latest.",
     ("duration in hours",),
     Format.NUMBER,
-    lambda: elapsed(F.min("ts"), F.max("ts"), HOUR),
+    time_between("min(ts)", "max(ts)", HOUR),
 )

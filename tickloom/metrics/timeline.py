@@ -3,9 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import percent, percent_change
 from tickloom.metrics import points
 from tickloom.metrics.fields import (
     SYMBOL,
@@ -16,7 +14,7 @@ from tickloom.metrics.fields import (
     exact_time,
     time_bucket,
 )
-from tickloom.metrics.view import MetricView, ViewDefinition
+from tickloom.metrics.view import MetricView, Source, ViewDefinition
 
 GRAIN_MINUTES = (30, 60, 240)
 HISTORY_SPAN = timedelta(days=7)
@@ -29,7 +27,7 @@ DATA_KIND = Dimension(
     "Whether the point was observed or is a forecast.",
     ("series", "actual or forecast"),
     Format.TEXT,
-    lambda: F.col("data_kind"),
+    "data_kind",
 )
 
 _TIMELINE_MEASURES = (
@@ -39,7 +37,7 @@ _TIMELINE_MEASURES = (
         "Highest minus lowest price, as a percentage of the lowest.",
         ("amplitude",),
         Format.PERCENT,
-        lambda price_min, price_max: percent_change(price_min, price_max),
+        "try_divide({price_max} - {price_min}, {price_min}) * 100",
     ),
     Formula(
         "price_cv_pct",
@@ -47,7 +45,7 @@ _TIMELINE_MEASURES = (
         "The deviation as a percentage of the mean price.",
         ("coefficient of variation",),
         Format.PERCENT,
-        lambda price_stddev, price: percent(price_stddev, price),
+        "try_divide({price_stddev}, {price}) * 100",
     ),
     Formula(
         "momentum",
@@ -55,7 +53,7 @@ _TIMELINE_MEASURES = (
         "Change in USD per hour, null for a single instant.",
         ("speed", "slope"),
         Format.USD,
-        lambda change_usd, span_hours: F.try_divide(change_usd, span_hours),
+        "try_divide({change_usd}, {span_hours})",
     ),
     Formula(
         "has_band",
@@ -63,7 +61,7 @@ _TIMELINE_MEASURES = (
         "Sim if any point has an upper bound, else Não.",
         ("has interval",),
         Format.TEXT,
-        lambda upper_bound: F.when(upper_bound.isNotNull(), "Sim").otherwise("Não"),
+        "if({upper_bound} IS NOT NULL, 'Sim', 'Não')",
     ),
 )
 
@@ -87,22 +85,35 @@ TIMELINE = ViewDefinition(
         points.COUNT,
         points.SPAN_HOURS,
     ),
+    # Where both kinds share a time, history comes first.
+    sources=(
+        Source(
+            "recent_bars",
+            (
+                "symbol",
+                "window_start AS ts",
+                f"'{HISTORY}' AS data_kind",
+                "close_price AS price",
+                "double(NULL) AS lower_bound",
+                "double(NULL) AS upper_bound",
+                "unix_micros(window_start) * 2 AS row_order",
+            ),
+        ),
+        Source(
+            "run",
+            (
+                "symbol",
+                "ds AS ts",
+                f"'{PREDICTION}' AS data_kind",
+                *points.FORECAST_VALUES,
+                "unix_micros(ds) * 2 + 1 AS row_order",
+            ),
+            "y_forecast IS NOT NULL",
+        ),
+    ),
 )
 
 
-def timeline_points(bars: DataFrame, run: DataFrame) -> DataFrame:
-    """The closes of `bars`, without bounds, and every non-null forecast of `run`, even a negative one."""
-    history = bars.select(
-        "symbol",
-        F.col("window_start").alias("ts"),
-        F.lit(HISTORY).alias("data_kind"),
-        F.col("close_price").alias("price"),
-    )
-    forecast = run.select("symbol", F.lit(PREDICTION).alias("data_kind"), *points.forecast_as_point())
-    return history.unionByName(forecast.where("price IS NOT NULL"), allowMissingColumns=True)
-
-
 def timeline_view(bars: DataFrame, run: DataFrame) -> MetricView:
-    """The view over `timeline_points`. Where both kinds share a time, history comes first."""
-    order = F.unix_micros("ts") * 2 + (F.col("data_kind") == PREDICTION).cast("int")
-    return TIMELINE.over(timeline_points(bars, run).withColumn("row_order", order))
+    """The view over the closes of `bars`, without bounds, and every non-null forecast of `run`, even a negative one."""
+    return TIMELINE.from_tables(recent_bars=bars, run=run)

@@ -1,19 +1,41 @@
 """A metric view: source rows, with dimensions and measures to ask for by name."""
 
-import inspect
 import math
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.clock import MINUTE
+from tickloom.clock import MINUTE, ceil_to, floor_to, in_utc
 from tickloom.functions.epoch import instant, period_no
-from tickloom.metrics.fields import Aggregate, Dimension, Field, Formula, Measure
+from tickloom.metrics.fields import Aggregate, Dimension, Field, Format, Measure
 from tickloom.operators.windows import over_trailing
 
+# For some time dimensions, the least and the greatest value to keep; None leaves that end open.
+TimeBounds = Mapping[str, tuple[datetime | None, datetime | None]]
+
+_NAMED_MEASURE = re.compile(r"\{([A-Za-z_]\w*)\}")
+
+
+@dataclass(frozen=True)
+class Source:
+    """Source rows of a view: the SQL `columns` of those rows of an input `table` that meet the `filter`."""
+
+    table: str
+    columns: tuple[str, ...]
+    filter: str = "true"
+
+    def rows(self, table: DataFrame) -> DataFrame:
+        return table.where(self.filter).selectExpr(*self.columns)
+
+    def statement(self, relation: str) -> str:
+        return f"SELECT {', '.join(self.columns)} FROM {relation} WHERE {self.filter}"
+
 
 @dataclass(frozen=True)
 class ViewDefinition:
@@ -24,10 +46,58 @@ class ViewDefinition:
     time_column: str
     dimensions: tuple[Dimension, ...]
     measures: tuple[Measure, ...]
+    sources: tuple[Source, ...] = ()
 
     def over(self, rows: DataFrame) -> "MetricView":
         return MetricView(self, rows)
 
+    def from_tables(self, **tables: DataFrame) -> "MetricView":
+        """The view over the rows that its sources take from `tables`."""
+        return self.over(reduce(DataFrame.union, (source.rows(tables[source.table]) for source in self.sources)))
+
+    def dimension(self, field: str | Dimension) -> Dimension:
+        return self._find(field, self.dimensions, "dimension")
+
+    def measure(self, field: str | Measure) -> Measure:
+        return self._find(field, self.measures, "measure")
+
+    def expression(self, field: str | Measure, aggregate: Callable[[Aggregate], str] = attrgetter("sql")) -> str:
+        """A measure as SQL that names no other measure, with each of its aggregates written by `aggregate`."""
+        measure = self.measure(field)
+        if isinstance(measure, Aggregate):
+            return aggregate(measure)
+        return _NAMED_MEASURE.sub(lambda named: f"({self.expression(named[1], aggregate)})", measure.sql)
+
+    def parts(self, field: str | Measure) -> list[Aggregate]:
+        """The aggregates that a measure comes down to."""
+        measure = self.measure(field)
+        if isinstance(measure, Aggregate):
+            return [measure]
+        return [part for name in _NAMED_MEASURE.findall(measure.sql) for part in self.parts(name)]
+
+    def source_span(self, bounds: TimeBounds) -> tuple[datetime | None, datetime | None]:
+        """From when and up to when the source rows lie that are within `bounds`.
+
+        Spark cannot see through a floored time, so only in this form does a bound reach the scan.
+        """
+        starts, stops = [], []
+        for name, (first, last) in bounds.items():
+            step = self.dimension(name).resolution
+            if step is None:
+                raise ValueError(f"{name} is not a dimension of the view's time")
+            starts += [ceil_to(first, step)] if first else []
+            stops += [floor_to(last, step) + step] if last else []
+        return max(starts, default=None), min(stops, default=None)
+
+    def _find(self, field: str | Field, known: Sequence[Field], kind: str) -> Field:
+        if isinstance(field, Field):
+            return field
+        for candidate in known:
+            if candidate.name == field:
+                return candidate
+        names = ", ".join(candidate.name for candidate in known)
+        raise ValueError(f"the {self.name} view has no {kind} {field!r}; it has {names}")
+
 
 @dataclass(frozen=True)
 class MetricView:
@@ -41,10 +111,10 @@ class MetricView:
     rows: DataFrame
 
     def dimension(self, field: str | Dimension) -> Dimension:
-        return self._find(field, self.definition.dimensions, "dimension")
+        return self.definition.dimension(field)
 
     def measure(self, field: str | Measure) -> Measure:
-        return self._find(field, self.definition.measures, "measure")
+        return self.definition.measure(field)
 
     def width_of(self, grain: str | Dimension) -> timedelta:
         """The length of a time dimension's buckets."""
@@ -57,11 +127,20 @@ class MetricView:
         """The view of the source rows timed at or after `start`."""
         return replace(self, rows=self.rows.where(F.col(self.definition.time_column) >= instant(start)))
 
+    def before(self, stop: datetime) -> "MetricView":
+        """The view of the source rows timed before `stop`."""
+        rows = self.rows.where(F.col(self.definition.time_column) < instant(stop))
+        # A date that the source has as a column may name its folders, which a bound on it then prunes.
+        for date in self.definition.dimensions:
+            if date.format is Format.DATE and date.name in rows.columns:
+                rows = rows.where(F.col(date.name) <= in_utc(stop - timedelta.resolution).date())
+        return replace(self, rows=rows)
+
     def with_dimensions(self) -> DataFrame:
-        """The source rows, with every dimension as a column."""
-        dimensions = self.definition.dimensions
-        others = (column for column in self.rows.columns if all(column != each.name for each in dimensions))
-        return self.rows.select(*self._dimension_columns(dimensions), *others)
+        """The source rows, with every dimension as a column. One that they have already stays as it is."""
+        present = self.rows.columns
+        missing = [each for each in self.definition.dimensions if each.name not in present]
+        return self.rows.select("*", *self._dimension_columns(missing))
 
     def query(
         self,
@@ -125,7 +204,7 @@ class MetricView:
         names = [key.name for key in keys]
         second, width = F.unix_seconds(time), F.col("grain_minutes") * 60
         return (
-            self.rows.withColumns({key.name: key.build() for key in keys})
+            self.rows.withColumns({key.name: key.column for key in keys})
             .withColumn("_block", period_no(time, math.lcm(*minutes) * MINUTE))
             .repartition(*names, "_block")
             .withColumn("grain_minutes", F.explode(F.lit(sorted(set(minutes)))))
@@ -140,7 +219,7 @@ class MetricView:
         if span < self.width_of(grain):
             raise ValueError(f"a span of {span} is shorter than one bucket")
         wanted = [self.measure(each) for each in measures]
-        parts = {part.name: part for measure in wanted for part in self._parts(measure)}
+        parts = {part.name: part for measure in wanted for part in self.definition.parts(measure)}
         if unfit := [name for name, part in parts.items() if part.across is None]:
             raise ValueError(f"cannot combine {', '.join(unfit)} across buckets")
 
@@ -150,41 +229,17 @@ class MetricView:
 
         buckets = self.series(grain, list(parts.values()))
         combined = over_trailing(buckets, ["symbol"], "bucket_ts", span - self.width_of(grain), windowed)
-        columns = self._measure_columns(wanted, lambda part: F.col(part.name))
+        columns = self._measure_columns(wanted, attrgetter("name"))
         return combined.select("symbol", "bucket_ts", *columns)
 
-    def _find(self, field: str | Field, known: Sequence[Field], kind: str) -> Field:
-        if isinstance(field, Field):
-            return field
-        for candidate in known:
-            if candidate.name == field:
-                return candidate
-        names = ", ".join(candidate.name for candidate in known)
-        raise ValueError(f"the {self.definition.name} view has no {kind} {field!r}; it has {names}")
-
-    def _inputs(self, formula: Formula) -> list[Measure]:
-        return [self.measure(name) for name in inspect.signature(formula.build).parameters]
-
-    def _parts(self, measure: Measure) -> list[Aggregate]:
-        """The aggregates that a measure comes down to."""
-        if isinstance(measure, Aggregate):
-            return [measure]
-        return [part for each in self._inputs(measure) for part in self._parts(each)]
-
     def _dimension_columns(self, dimensions: Sequence[str | Dimension]) -> list[Column]:
-        return [_labelled(each.build(), each) for each in map(self.dimension, dimensions)]
+        return [_labelled(each.column, each) for each in map(self.dimension, dimensions)]
 
     def _measure_columns(
-        self,
-        measures: Sequence[str | Measure],
-        aggregate: Callable[[Aggregate], Column] = lambda part: part.build(),
+        self, measures: Sequence[str | Measure], aggregate: Callable[[Aggregate], str] = attrgetter("sql")
     ) -> list[Column]:
-        def evaluate(measure: Measure) -> Column:
-            if isinstance(measure, Aggregate):
-                return aggregate(measure)
-            return measure.build(*map(evaluate, self._inputs(measure)))
-
-        return [_labelled(evaluate(each), each) for each in map(self.measure, measures)]
+        wanted = map(self.measure, measures)
+        return [_labelled(F.expr(self.definition.expression(each, aggregate)), each) for each in wanted]
 
 
 def _labelled(column: Column, field: Field) -> Column:

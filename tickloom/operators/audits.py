@@ -9,7 +9,7 @@ from tickloom.clock import MILLISECOND
 from tickloom.functions.epoch import bucket, utc_date
 from tickloom.operators.percentiles import APPROXIMATE_ACCURACY
 from tickloom.operators.tallies import side_by_side
-from tickloom.operators.trades import judged_versions, lag_ms, typed
+from tickloom.operators.trades import judged_versions, lag_ms, timed, typed
 from tickloom.operators.windows import with_running
 from tickloom.sources.inputs import BRONZE_TRADES
 
@@ -72,16 +72,21 @@ def daily_lag_percentiles(trades: DataFrame) -> DataFrame:
 def reconcile_layers(bronze: DataFrame, bars: DataFrame) -> DataFrame:
     """Account for every bronze row per symbol and trade date, beside what `bars` hold there.
 
-    A row has no id, is superseded by another version, is the latest but invalid, or reaches silver. The
-    layers agree where `bar_trades` equals `silver_rows`.
+    A row has no id, is superseded by another version, is the latest but invalid, or reaches silver. One with an
+    absurd time is invalid, and may have no date. The layers agree where `bar_trades` equals `silver_rows`.
     """
     has_id, is_valid = F.col("trade_id").isNotNull(), F.col("is_valid")
+    deliveries = {
+        "bronze_rows": F.count("*"),
+        "null_id_rows": F.count_if(~has_id),
+        "untimed_rows": F.count_if(has_id & (F.isnull("trade_ts") | F.isnull("ingested_ts"))),
+    }
     delivered = typed(bronze).withColumn("trade_date", utc_date("trade_ts"))
     latest = judged_versions(bronze.where(has_id)).withColumn("trade_date", utc_date("trade_ts"))
     dated_bars = bars.withColumn("trade_date", utc_date("window_start"))
     counts = side_by_side(
         ["symbol", "trade_date"],
-        (delivered, {"bronze_rows": F.count("*"), "null_id_rows": F.count_if(~has_id)}),
+        (delivered, deliveries),
         (latest, {"invalid_rows": F.count_if(~is_valid), "silver_rows": F.count_if(is_valid)}),
         (dated_bars, {"bar_count": F.count("*"), "bar_trades": F.sum("trade_count")}),
     )
@@ -90,8 +95,8 @@ def reconcile_layers(bronze: DataFrame, bars: DataFrame) -> DataFrame:
         "trade_date",
         "bronze_rows",
         "null_id_rows",
-        "bronze_rows - null_id_rows - invalid_rows - silver_rows AS superseded_rows",
-        "invalid_rows",
+        "bronze_rows - null_id_rows - untimed_rows - invalid_rows - silver_rows AS superseded_rows",
+        "untimed_rows + invalid_rows AS invalid_rows",
         "silver_rows",
         "bar_count",
         "bar_trades",
@@ -99,7 +104,7 @@ def reconcile_layers(bronze: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def _with_refresh(bronze: DataFrame, every: timedelta) -> DataFrame:
-    return bronze.withColumn("refresh_ts", bucket(F.timestamp_millis("ingested_at"), every))
+    return timed(bronze).withColumn("refresh_ts", bucket(F.timestamp_millis("ingested_at"), every))
 
 
 def refresh_sizes(bronze: DataFrame, every: timedelta) -> DataFrame:

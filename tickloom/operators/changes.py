@@ -25,6 +25,7 @@ TRADE_CHANGE_TYPES = {
     **{column: TRADE_TYPES[column] for column in _TRACKED},
 }
 BAR_CHANGE_TYPES = {"change_type": "string", **BAR_TYPES}
+_ARRIVALS = ["insert", "update_postimage"]
 
 
 def _image() -> Column:
@@ -33,14 +34,14 @@ def _image() -> Column:
 
 
 def newer_versions(incoming: DataFrame, known: DataFrame) -> DataFrame:
-    """The incoming versions that are new or outrank the known one, with its `known_ts` and image `before`.
+    """The incoming versions that are new or outrank the known one, with its `folder` and image `before`.
 
     Both sides are `judged_versions`, one row per id.
     """
     prior = known.select(
         "trade_id",
         version_rank().alias("known_rank"),
-        F.col("trade_ts").alias("known_ts"),
+        "folder",
         _image().alias("before"),
     )
     is_newer = F.col("known_rank").isNull() | (version_rank() > F.col("known_rank"))
@@ -52,7 +53,21 @@ def trade_changes(versions: DataFrame) -> DataFrame:
 
     Each gives an `insert`, a `delete`, an `update_preimage` with an `update_postimage`, or nothing.
     """
-    before, after = F.col("before"), _image()
+    return _changes_between(versions, F.col("before"), _image())
+
+
+def net_trade_changes(changes: DataFrame) -> DataFrame:
+    """The `trade_changes` of consecutive loads, with their `load_no`, as those of one load."""
+    is_arrival, image = F.col("change_type").isin(_ARRIVALS), F.struct(*_TRACKED)
+    turn = 2 * F.col("load_no") + is_arrival.cast("int")
+    ends = changes.groupBy("trade_id").agg(
+        F.min_by(F.when(~is_arrival, image), turn).alias("before"),
+        F.max_by(F.when(is_arrival, image), turn).alias("after"),
+    )
+    return _changes_between(ends, F.col("before"), F.col("after"))
+
+
+def _changes_between(trades: DataFrame, before: Column, after: Column) -> DataFrame:
     images = F.create_map(
         F.when(after.isNull(), "delete").otherwise("update_preimage"),
         before,
@@ -60,7 +75,7 @@ def trade_changes(versions: DataFrame) -> DataFrame:
         after,
     )
     return (
-        versions.where(~before.eqNullSafe(after))
+        trades.where(~before.eqNullSafe(after))
         .select("trade_id", F.explode(images).alias("change_type", "image"))
         .where("image IS NOT NULL")
         .select("trade_id", "change_type", "image.*")
@@ -72,7 +87,7 @@ def changed_minutes(changes: DataFrame) -> DataFrame:
 
     Leaving out the time of arrival, a mere redelivery takes away and adds the same trade, and cancels.
     """
-    weight = F.when(F.col("change_type").isin("insert", "update_postimage"), 1).otherwise(-1)
+    weight = F.when(F.col("change_type").isin(_ARRIVALS), 1).otherwise(-1)
     return (
         changes.groupBy("trade_id", *(column for column in _TRACKED if column != "ingested_at_ms"))
         .agg(F.sum(weight).alias("net"))
@@ -86,10 +101,20 @@ def bar_changes(minutes: DataFrame, trades: DataFrame, stored_bars: DataFrame) -
     """Rebuild the given minutes from `trades`, as an `insert`, `update` or `delete` of `stored_bars`."""
     affected = trades.withColumn("window_start", bucket("trade_ts", MINUTE)).join(minutes, BAR_KEY, "semi")
     stored = stored_bars.join(minutes, BAR_KEY, "semi").select(*BAR_KEY, F.lit(True).alias("was_stored"))
-    change_type = (
-        F.when(F.col("was_stored").isNull(), "insert")
-        .when(F.col("trade_count").isNull(), "delete")
-        .otherwise("update")
-    )
-    compared = build_bars(affected).join(stored, BAR_KEY, "full").withColumn("change_type", change_type)
+    compared = build_bars(affected).join(stored, BAR_KEY, "full").withColumn("change_type", _bar_change_type())
     return with_window_end(compared).selectExpr(*BAR_CHANGE_TYPES)
+
+
+def net_bar_changes(changes: DataFrame) -> DataFrame:
+    """The `bar_changes` of consecutive loads, with their `load_no`, as one change for each minute."""
+    figures = [column for column in BAR_TYPES if column not in BAR_KEY]
+    ends = changes.groupBy(BAR_KEY).agg(
+        F.min_by(F.col("change_type") != "insert", "load_no").alias("was_stored"),
+        F.max_by(F.struct(*figures), "load_no").alias("latest"),
+    )
+    lasting = ends.select(*BAR_KEY, "was_stored", "latest.*").where("was_stored OR trade_count IS NOT NULL")
+    return lasting.withColumn("change_type", _bar_change_type()).selectExpr(*BAR_CHANGE_TYPES)
+
+
+def _bar_change_type() -> Column:
+    return F.expr("CASE WHEN was_stored IS NOT TRUE THEN 'insert' WHEN trade_count IS NULL THEN 'delete' ELSE 'update' END")

@@ -56,7 +56,7 @@ def heartbeat_report(beats: DataFrame) -> DataFrame:
 
     def trade_and_lag(end: str) -> list[Column]:
         arrival = F.col(f"{end}_arrival")
-        lag = arrival["ingested_at"] - arrival["trade_time"]
+        lag = F.try_subtract(arrival["ingested_at"], arrival["trade_time"])
         return [arrival["trade_id"].alias(f"{end}_trade_id"), lag.alias(f"{end}_lag_ms")]
 
     return beats.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.clock import MINUTE
-from tickloom.functions.epoch import bucket, from_millis
+from tickloom.functions.epoch import bucket, from_millis, is_time
 from tickloom.functions.numeric import percent, percent_change
 from tickloom.operators.versions import greatest_per_key
 
@@ -15,8 +15,12 @@ _VERSION_ORDER = ["trade_time", "ingested_at", "price", "quantity", "is_buyer_ma
 
 
 def clean_venue_trades(deliveries: DataFrame) -> DataFrame:
-    """Each trade's latest version, if it has a positive price and quantity and a known side."""
-    latest = greatest_per_key(deliveries.select(*_KEY, *_VERSION_ORDER), _KEY, _VERSION_ORDER)
+    """Each trade's latest version, if it has a positive price and quantity and a known side.
+
+    A row with an absurd time is no version of any trade.
+    """
+    timed = deliveries.where(is_time("trade_time")).select(*_KEY, *_VERSION_ORDER)
+    latest = greatest_per_key(timed, _KEY, _VERSION_ORDER)
     return latest.where("price > 0 AND quantity > 0 AND is_buyer_maker IS NOT NULL")
 
 

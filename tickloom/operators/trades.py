@@ -1,13 +1,15 @@
 """From bronze deliveries to silver trades: pick each trade's latest version, type it, check it."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.clock import to_millis
-from tickloom.functions.epoch import from_millis
-from tickloom.operators.quality import Action, Rule, dropped_rows, kept_rows, meets
+from tickloom.functions.epoch import from_millis, is_time
+from tickloom.operators.quality import Action, Rule, dropped_rows, kept_rows, meets, rule_counts
 from tickloom.operators.versions import greatest_per_key
 from tickloom.sources.inputs import BRONZE_TRADES
 
@@ -53,6 +55,10 @@ TRADE_RULES = (
     Rule("not_null_trade_id", "trade_id IS NOT NULL", Action.DROP),
     Rule("event_before_or_eq_ingested", "trade_time_ms <= ingested_at_ms", Action.WARN),
 )
+# The same rules with none that only warns.
+STRICT_RULES = tuple(replace(rule, action=Action.DROP) for rule in TRADE_RULES)
+# This one judges bronze rows before their versions are ranked, since an absurd time would outrank every real one.
+TIME_RULE = Rule("representable_time", f"{is_time('trade_time')} AND {is_time('ingested_at')}", Action.DROP)
 
 
 def version_rank() -> Column:
@@ -74,24 +80,29 @@ def typed(bronze: DataFrame) -> DataFrame:
         "notional_usd": F.col("price") * F.col("quantity"),
         "side": F.upper("taker_side"),
         "trade_ts": from_millis("trade_time"),
-        "ingested_ts": F.timestamp_millis("ingested_at"),
+        "ingested_ts": from_millis("ingested_at"),
     }
     return bronze.withColumns(derived).withColumnsRenamed(_RENAMED).selectExpr(*TRADE_TYPES, "taker_side")
 
 
+def timed(bronze: DataFrame) -> DataFrame:
+    """The bronze rows that meet `TIME_RULE`. The others are counted in the quality log and kept by `quarantine`."""
+    return bronze.where(TIME_RULE.condition)
+
+
 def latest_versions(bronze: DataFrame) -> DataFrame:
-    """The latest bronze row of each trade, valid or not. All rows without an id count as one trade."""
-    return greatest_per_key(bronze, ["trade_id"], VERSION_ORDER)
+    """The latest `timed` row of each trade, valid or not. All rows without an id count as one trade."""
+    return greatest_per_key(timed(bronze), ["trade_id"], VERSION_ORDER)
 
 
-def judged_versions(bronze: DataFrame) -> DataFrame:
+def judged_versions(bronze: DataFrame, rules: Sequence[Rule] = TRADE_RULES) -> DataFrame:
     """The latest version of each trade, typed, with `is_valid` telling whether it meets the drop rules."""
-    return typed(latest_versions(bronze)).withColumn("is_valid", meets(TRADE_RULES, Action.DROP))
+    return typed(latest_versions(bronze)).withColumn("is_valid", meets(rules, Action.DROP))
 
 
 def valid_deliveries(bronze: DataFrame) -> DataFrame:
     """The typed rows that meet the drop rules, each judged alone. Works on streams too."""
-    return kept_rows(typed(bronze), TRADE_RULES)
+    return kept_rows(typed(timed(bronze)), TRADE_RULES)
 
 
 def clean_trades(bronze: DataFrame, since: datetime | None = None) -> DataFrame:
@@ -103,12 +114,18 @@ def clean_trades(bronze: DataFrame, since: datetime | None = None) -> DataFrame:
     deliveries = bronze.where("trade_id IS NOT NULL")
     if since is not None:
         deliveries = deliveries.where(F.col("trade_time") >= to_millis(since))
-    return valid_deliveries(latest_versions(deliveries)).drop("taker_side")
+    return kept_rows(typed(latest_versions(deliveries)), TRADE_RULES).drop("taker_side")
 
 
 def quarantine(bronze: DataFrame) -> DataFrame:
-    """The latest versions that silver drops, and every row without an id, with the rules they broke."""
+    """The latest versions that silver drops, and every row without an id or a real time, with the rules they broke."""
     has_id = F.col("trade_id").isNotNull()
-    candidates = latest_versions(bronze.where(has_id)).unionByName(bronze.where(~has_id))
+    candidates = latest_versions(bronze.where(has_id)).unionByName(timed(bronze).where(~has_id))
     as_delivered = (f"{_RENAMED.get(column, column)} AS {column}" for column in BRONZE_TRADES.columns)
-    return dropped_rows(typed(candidates), TRADE_RULES).selectExpr(*as_delivered, "failed_rules")
+    invalid = dropped_rows(typed(candidates), TRADE_RULES).selectExpr(*as_delivered, "failed_rules")
+    return invalid.unionByName(dropped_rows(bronze, [TIME_RULE]))
+
+
+def quality_counts(bronze: DataFrame, versions: DataFrame, rules: Sequence[Rule] = TRADE_RULES) -> DataFrame:
+    """The counts of `rules` over the `versions` of `bronze`, and of `TIME_RULE` over its rows if any breaks it."""
+    return rule_counts(versions, rules).union(rule_counts(bronze, [TIME_RULE]).where("failed > 0"))

@@ -4,9 +4,9 @@ A lookback keeps the buckets that start inside it, so one that straddles its sta
 """
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.clock import DAY, MINUTE, ceil_to
@@ -61,13 +61,12 @@ def flow_chart(market: MetricView, as_of: datetime) -> DataFrame:
 def rolling_table(
     market: MetricView, lookbacks: DataFrame, as_of: datetime, first_and_last: bool = False
 ) -> DataFrame:
-    """Price change and volume per symbol over each lookback, of at most a day, in five-minute buckets.
+    """Price change and volume per symbol over each lookback, however long, in five-minute buckets.
 
     By default the change runs from the least bucket open to the greatest bucket close, which leans upward.
     With `first_and_last` it runs from the first open to the last close.
     """
-    day = market.since(ceil_to(as_of - DAY, FIVE_MINUTES))
-    covered = _in_lookbacks(day.series("ts_5m", ["open_price", "close_price", "volume"]), lookbacks, as_of)
+    covered = _in_lookbacks(market.series("ts_5m", ["open_price", "close_price", "volume"]), lookbacks, as_of)
     if first_and_last:
         opening, current = F.min_by("open_price", "bucket_ts"), F.max_by("close_price", "bucket_ts")
     else:
@@ -86,15 +85,21 @@ def rolling_table(
 def _in_lookbacks(buckets: DataFrame, lookbacks: DataFrame, as_of: datetime) -> DataFrame:
     """Pair buckets with the lookbacks that cover them.
 
-    Each lookback lists the ages, in whole buckets, that it can reach. That turns a range condition into
-    an equi-join. Buckets after `as_of` count as of age 0.
+    Ages are classed by their number of binary digits, and each lookback lists the at most 31 classes that it
+    reaches. That turns a range condition into an equi-join. Buckets after `as_of` count as of age 0.
     """
-    bucket_minutes = FIVE_MINUTES // MINUTE
+
+    def digits(minutes: Column) -> Column:
+        return F.length(F.bin(F.floor(F.greatest(minutes, F.lit(0)))))
+
     age_minutes = elapsed("bucket_ts", instant(as_of), MINUTE)
-    aged = buckets.withColumn("age", F.floor(F.greatest(age_minutes, F.lit(0)) / bucket_minutes))
-    reach = F.greatest(F.least("minutos", F.lit(DAY // MINUTE)), F.lit(0))
-    reached = lookbacks.withColumn("age", F.explode(F.sequence(F.lit(0), F.floor(reach / bucket_minutes))))
-    return aged.join(reached, "age").where(age_minutes <= F.col("minutos"))
+    reached = lookbacks.withColumn("age", F.explode(F.sequence(F.lit(1), digits(F.col("minutos")))))
+    return buckets.withColumn("age", digits(age_minutes)).join(reached, "age").where(age_minutes <= F.col("minutos"))
+
+
+def shortened(lookbacks: DataFrame, longest: timedelta) -> DataFrame:
+    """`lookbacks`, with those that are longer than `longest` cut to it."""
+    return lookbacks.withColumn("minutos", F.least("minutos", F.lit(longest // MINUTE)))
 
 
 def checklist(datasets: Mapping[str, DataFrame], lookbacks: DataFrame) -> DataFrame:
@@ -118,15 +123,16 @@ def checklist(datasets: Mapping[str, DataFrame], lookbacks: DataFrame) -> DataFr
     return counts.withColumns({"has_kpis": F.col("has_kpis") > 0, "passed": passed})
 
 
-def refresh_dashboard(lake: Lake, target: str, as_of: datetime) -> DataFrame:
+def refresh_dashboard(lake: Lake, target: str, as_of: datetime, longest: timedelta) -> DataFrame:
     """Replace the four datasets in `target` and return the `checklist` of what was stored.
 
-    The inputs are read once, into a snapshot, so the datasets agree even while new data arrives.
+    The inputs are read once, into a snapshot, so the datasets agree even while new data arrives. No rolling
+    period reaches back further than `longest`.
     """
     snapshot = files.join(target, "_snapshot")
-    market = intraday_view(store(lake.bars(as_of - HISTORY_SPAN), snapshot, "bars"))
+    market = intraday_view(store(lake.bars(as_of - max(HISTORY_SPAN, longest)), snapshot, "bars"))
     forecast = forecast_view(store(lake.current_run(), snapshot, "forecast"))
-    lookbacks = lake.lookbacks()
+    lookbacks = shortened(lake.lookbacks(), longest)
     datasets = {
         "kpis_24h": headline_figures(market, as_of),
         "price_timeline": price_chart(market, forecast, as_of),

@@ -1,15 +1,18 @@
 """The stored gold tables: one-minute bars and the price forecast."""
 
+import heapq
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.clock import DAY, MINUTE
+from tickloom.clock import DAY, EPOCH, MINUTE
 from tickloom.forecasting.forecast import close_series, forecast
 from tickloom.forecasting.models import DEFAULT_MODEL, MODELS
-from tickloom.functions.epoch import instant
+from tickloom.functions.epoch import instant, period_no
 from tickloom.operators.bars import BAR_KEY, BAR_TYPES, build_bars
 from tickloom.operators.changes import BAR_CHANGE_TYPES, bar_changes, changed_minutes
 from tickloom.plans.silver import Silver
@@ -23,6 +26,7 @@ PRICE_FORECAST = Table("price_forecast", HOSTED_FORECASTS.types)
 
 # The load number of bars that were not built from the stored silver table.
 _UNTRACKED = -1
+_SKIPPED_GAPS = 24
 
 
 class Bars:
@@ -35,34 +39,47 @@ class Bars:
 
     def rebuild(self, trades: DataFrame, load_no: int = _UNTRACKED) -> None:
         """Replace the whole table with the bars of `trades`."""
-        self.table.replace(build_bars(trades), load_no)
+        with self.table.load(number=load_no) as load:
+            load.replace_all(build_bars(trades))
 
     def catch_up(self, silver: Silver) -> None:
-        """Correct the minutes that silver's loads since the last call changed; other dates stay untouched."""
+        """Correct the minutes that silver's loads since the last call changed; other dates stay untouched.
+
+        If one of those loads built silver anew, so are the bars.
+        """
         latest, applied = silver.table.resume(), self.table.resume()
         if latest is None or applied == latest:
             return
-        if applied in (None, _UNTRACKED) or applied > latest:
+        missed = range(0 if applied is None else applied + 1, latest + 1)
+        if not missed or not all(map(silver.changes.has_load, missed)):
             self.rebuild(silver.trades(), latest)
             return
-        for load_no in range(applied + 1, latest + 1):
-            # Before the latest load, corrections exist only where a failed run recorded them.
-            if load_no == latest:
-                self._record_corrections(silver, applied + 1, latest)
-            if self.changes.has_load(load_no):
-                self._apply_corrections(load_no)
-                applied = load_no
-
-    def _record_corrections(self, silver: Silver, first_load: int, last_load: int) -> None:
-        with cached(changed_minutes(silver.changes.read_loads(range(first_load, last_load + 1)))) as minutes:
-            dates = self.table.partitions_of(minutes)
-            corrections = bar_changes(minutes, silver.trades(dates=dates), self.table.read(partitions=dates))
-            self.changes.append(corrections, last_load)
-
-    def _apply_corrections(self, load_no: int) -> None:
-        changes = self.changes.read_loads([load_no])
-        fresh, stale = changes.where("change_type != 'delete'"), changes.where("change_type != 'insert'")
-        self.table.upsert(fresh, stale, BAR_KEY, load_no)
+        with self.table.load(number=latest) as load, cached(changed_minutes(silver.changes.read_loads(missed))) as minutes:
+            spans = _spans_of(minutes)
+            dates = sorted({f"trade_date={start.date()}" for start, _ in spans})
+            trades, stored = silver.trades(folders=dates).where(_traded_in(spans)), self.table.read(folders=dates)
+            corrections = load.log(self.changes, bar_changes(minutes, trades, stored))
+            # A date has at most 1440 bars for each symbol, so rewriting it is cheap and keeps it compact.
+            fresh = corrections.where("change_type != 'delete'").drop("change_type")
+            load.replace_partitions(stored.join(corrections, BAR_KEY, "left_anti").unionByName(fresh), dates)
+
+
+def _spans_of(minutes: DataFrame) -> list[tuple[datetime, datetime]]:
+    """For each hour that has some of `minutes`, in order: the start of its first and the end of its last."""
+    numbered = minutes.select(period_no("window_start", MINUTE).alias("minute"))
+    hours = numbered.groupBy(F.floor(F.col("minute") / 60)).agg(F.min("minute"), F.max("minute") + 1)
+    return [(EPOCH + first * MINUTE, EPOCH + beyond * MINUTE) for _, first, beyond in sorted(hours.collect())]
+
+
+def _traded_in(spans: Sequence[tuple[datetime, datetime]]) -> Column:
+    """A filter that covers `spans` and lets the scan skip the files in the widest gaps between them."""
+    if not spans:
+        return F.lit(False)
+    gaps = ((earlier[1], later[0]) for earlier, later in pairwise(spans))
+    conditions = [f"trade_ts >= TIMESTAMP '{spans[0][0]}' AND trade_ts < TIMESTAMP '{spans[-1][1]}'"]
+    for start, stop in heapq.nlargest(_SKIPPED_GAPS, gaps, key=lambda gap: gap[1] - gap[0]):
+        conditions.append(f"(trade_ts < TIMESTAMP '{start}' OR trade_ts >= TIMESTAMP '{stop}')")
+    return F.expr(" AND ".join(conditions))
 
 
 @dataclass(frozen=True)
@@ -93,6 +110,6 @@ def store_forecast(
     predicted = forecast(
         series, as_of + settings.horizon, MODELS[settings.model], step=settings.step, width=settings.width
     )
-    run = predicted.withColumn("issued_at", instant(as_of))
-    clustered = run.repartitionByRange("ds", "symbol").sortWithinPartitions("ds", "symbol")
-    return PRICE_FORECAST.replace(clustered, target)
+    with cached(predicted.withColumn("issued_at", instant(as_of))) as run:
+        clustered = run.repartitionByRange("ds", "symbol").sortWithinPartitions("ds", "symbol")
+        return PRICE_FORECAST.replace(clustered, target)

@@ -31,10 +31,14 @@ class Lake:
 
     Silver and bars are read from their stored tables where a refresh keeps those in the folder, and are
     derived from bronze otherwise. Either way a `since` bound reaches the scan.
+
+    Forecasts are those of the outside service if the folder has them, and the stored one otherwise or with
+    `own_forecast`.
     """
 
     spark: SparkSession
     folder: str
+    own_forecast: bool = False
 
     def has(self, table: Table) -> bool:
         return files.exists(self.spark, table.path_in(self.folder))
@@ -56,14 +60,19 @@ class Lake:
 
     def market(self, since: datetime | None = None) -> MetricView:
         """The cheapest view of the measures that `intraday_view` and `trade_view` have in common."""
-        stored = Bars(self.spark, self.folder).table
-        if stored.exists():
-            return intraday_view(stored.read(since))
+        if Bars(self.spark, self.folder).table.exists():
+            return self.intraday(since)
         return trade_view(self._trades_by_minute(since))
 
+    def uses_own_forecast(self) -> bool:
+        return self.own_forecast or not self.has(HOSTED_FORECASTS)
+
+    def forecast_table(self) -> Table:
+        return PRICE_FORECAST if self.uses_own_forecast() else HOSTED_FORECASTS
+
     def forecasts(self) -> DataFrame:
-        """All runs of the outside forecasting service or, in a folder without them, the stored forecast."""
-        return self.read(HOSTED_FORECASTS if self.has(HOSTED_FORECASTS) else PRICE_FORECAST)
+        """All forecast runs; the stored forecast has just one."""
+        return self.read(self.forecast_table())
 
     def current_run(self) -> DataFrame:
         """The newest forecast run. A symbol that it lacks has no current forecast."""
@@ -78,10 +87,12 @@ class Lake:
         return self.spark.createDataFrame(periods, LOOKBACKS.schema)
 
     def intraday(self, since: datetime | None = None) -> MetricView:
-        return intraday_view(self.bars(since))
+        stored = Bars(self.spark, self.folder).table
+        # With their folder column, a condition on `trade_date` prunes the stored bars.
+        return intraday_view(stored.read_placed(since) if stored.exists() else self.bars(since))
 
     def forecast(self) -> MetricView:
-        return forecast_view(self.current_run())
+        return forecast_view(self.current_run(), from_issue=self.uses_own_forecast())
 
     def timeline(self, as_of: datetime) -> MetricView:
         return timeline_view(self.bars(as_of - HISTORY_SPAN), self.current_run())

@@ -1,60 +1,80 @@
-"""Publishing the metric views under stable names."""
+"""Publishing the metric views under stable names, in a form that any Spark SQL session can use.
 
-from collections.abc import Sequence
+`metric_views/<name>.sql` creates the view `metrics_<name>`, of source rows with every dimension as a column.
+`metric_views/<name>.json` has the same statements, the sources and filters, and each field's SQL expression and
+description. So a client needs nothing of this package to run
+
+    SELECT <dimensions>, <a measure's expression> FROM metrics_<name> GROUP BY ALL
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.clock import in_utc
-from tickloom.functions.epoch import instant
-from tickloom.metrics.intraday import intraday_view
-from tickloom.metrics.timeline import HISTORY_SPAN, timeline_view
-from tickloom.metrics.view import MetricView
+from tickloom.clock import SECOND, in_utc
+from tickloom.metrics.fields import Aggregate, Dimension, Field, Format
+from tickloom.metrics.forecast import FORECAST, MINUTES_AFTER_ISSUE, minutes_into_day
+from tickloom.metrics.intraday import INTRADAY
+from tickloom.metrics.timeline import HISTORY_SPAN, TIMELINE
+from tickloom.metrics.view import MetricView, ViewDefinition
+from tickloom.plans.gold import MINUTE_BARS, Bars
 from tickloom.plans.lake import Lake
-from tickloom.plans.questions import VIEWS
+from tickloom.session import defaults_applied, one_machine_options
 from tickloom.sources import files
+from tickloom.sources.table import Table
 
 # The measure that gives each published view's most recent price.
 _LAST_PRICE = {"intraday": "close_price", "forecast": "forecast_last", "timeline": "price_last"}
+_DATED_BARS = MINUTE_BARS.with_columns(trade_date="date")
+# The dimensions that the sources have as columns already.
+_SOURCE_DIMENSIONS = ("symbol", "trade_date", "ts", "data_kind")
 
 
-def _entry_path(target: str, view_name: str) -> str:
-    return files.join(target, "metric_views", f"{view_name}.json")
+class _Input(NamedTuple):
+    """What a view's source selects from, and the statement that declares the table behind it."""
+
+    relation: str
+    declaration: str
 
 
 def publish_views(lake: Lake, target: str, as_of: datetime) -> list[MetricView]:
-    """Publish the lake's intraday, forecast and timeline views in place of the earlier ones, and return them.
+    """Publish the lake's intraday, forecast and timeline views in `target`, replacing earlier ones, and return them.
 
-    In this session, SQL finds a view's rows and dimensions as `metrics_<name>`. For other sessions and for BI
-    tools, `metric_views/<name>.json` in `target` names its source and describes its fields.
+    A lake without stored bars gets a snapshot of them beside the definitions.
     """
-    spark, bars = lake.spark, lake.bars()
-    recent = bars.where(F.col("window_start") >= instant(as_of - HISTORY_SPAN))
-
-    def publish(view: MetricView) -> MetricView:
-        definition = view.definition
-        entry = {
-            "sql_name": f"metrics_{definition.name}",
-            "comment": definition.comment,
-            "source": files.qualified(spark, lake.folder),
-            "as_of": in_utc(as_of).isoformat(),
-            "dimensions": {field.name: field.metadata for field in definition.dimensions},
-            "measures": {field.name: field.metadata for field in definition.measures},
-        }
-        files.write_json(spark, _entry_path(target, definition.name), entry)
-        view.with_dimensions().createOrReplaceTempView(entry["sql_name"])
-        return definition.over(spark.table(entry["sql_name"]))
-
-    views = [intraday_view(bars), lake.forecast(), timeline_view(recent, lake.current_run())]
-    return [publish(view) for view in views]
+    spark, folder = lake.spark, files.join(target, "metric_views")
+    inputs = _inputs(lake, folder, as_of)
+    for definition in (INTRADAY, FORECAST, TIMELINE):
+        entry = _entry(definition, inputs) | {"as_of": in_utc(as_of).isoformat()}
+        files.write_json(spark, files.join(folder, f"{definition.name}.json"), entry)
+        script = "".join(f"{statement};\n" for statement in entry["statements"])
+        files.write_text(spark, files.join(folder, f"{definition.name}.sql"), script)
+    return [published_view(spark, target, name) for name in _LAST_PRICE]
 
 
 def published_view(spark: SparkSession, target: str, name: str) -> MetricView:
-    """The view last published under `name` in `target`, by this session or any other."""
-    entry = files.read_json(spark, _entry_path(target, name))
-    return VIEWS[name](Lake(spark, entry["source"]), datetime.fromisoformat(entry["as_of"]), None)
+    """The view last published under `name` in `target`, by this session or any other, from its definition alone."""
+    entry = files.read_json(spark, files.join(target, "metric_views", f"{name}.json"))
+    with defaults_applied(spark, one_machine_options(spark)):
+        for statement in entry["statements"]:
+            spark.sql(statement)
+
+    def described(name: str, field: dict) -> tuple:
+        labels = field["display_name"], field["comment"], tuple(field["synonyms"]), Format(field["format"])
+        return name, *labels, field["expression"]
+
+    dimensions = tuple(
+        Dimension(*described(name, field), width=field["seconds"] and field["seconds"] * SECOND)
+        for name, field in entry["dimensions"].items()
+    )
+    measures = tuple(Aggregate(*described(*named)) for named in entry["measures"].items())
+    definition = ViewDefinition(name, entry["comment"], entry["time_column"], dimensions, measures)
+    return definition.over(spark.table(entry["sql_name"]))
 
 
 def smoke_test(views: Sequence[MetricView]) -> DataFrame:
@@ -62,12 +82,69 @@ def smoke_test(views: Sequence[MetricView]) -> DataFrame:
 
     def probe(view: MetricView) -> DataFrame:
         name, time = view.definition.name, view.definition.time_column
-        last_price = view.measure(_LAST_PRICE[name])
         return view.rows.groupBy(F.lit(name).alias("view_name"), "symbol").agg(
             F.count("*").alias("source_rows"),
             F.min(time).alias("first_ts"),
             F.max(time).alias("last_ts"),
-            last_price.build().alias("last_price"),
+            F.expr(view.definition.expression(_LAST_PRICE[name])).alias("last_price"),
         )
 
     return reduce(DataFrame.unionByName, map(probe, views))
+
+
+def measure_values(views: Sequence[MetricView]) -> DataFrame:
+    """Per view, symbol and measure: its `number_value` or `text_value` over all the symbol's source rows."""
+
+    def cell(measure: Field) -> str:
+        number, text = ("NULL", measure.name) if measure.format is Format.TEXT else (measure.name, "NULL")
+        return f"struct('{measure.name}' AS measure, double({number}) AS number_value, string({text}) AS text_value)"
+
+    def values(view: MetricView) -> DataFrame:
+        name, measures = view.definition.name, view.definition.measures
+        cells = f"inline(array({', '.join(map(cell, measures))}))"
+        return view.query(["symbol"], measures).selectExpr(f"'{name}' AS view_name", "symbol", cells)
+
+    return reduce(DataFrame.unionByName, map(values, views))
+
+
+def _inputs(lake: Lake, folder: str, as_of: datetime) -> dict[str, _Input]:
+    def declare(name: str, table: Table, location: str) -> str:
+        path = files.qualified(lake.spark, table.path_in(location)).replace("\\", "\\\\").replace("'", "\\'")
+        return f"CREATE OR REPLACE TEMPORARY VIEW {name} ({table.schema})\nUSING parquet OPTIONS (path '{path}')"
+
+    has_bars = Bars(lake.spark, lake.folder).table.exists()
+    if not has_bars:
+        _DATED_BARS.replace(lake.bars().withColumn("trade_date", INTRADAY.dimension("trade_date").column), folder)
+    bars = declare("metrics_bars", _DATED_BARS, lake.folder if has_bars else folder)
+    runs = declare("metrics_runs", lake.forecast_table(), lake.folder)
+    run_end = "(SELECT max(struct(issued_at, ds)).ds FROM metrics_runs)"
+    ahead = MINUTES_AFTER_ISSUE if lake.uses_own_forecast() else minutes_into_day(run_end)
+    is_current = "issued_at = (SELECT max(issued_at) FROM metrics_runs)"
+    is_recent = f"window_start >= TIMESTAMP '{in_utc(as_of - HISTORY_SPAN).isoformat()}'"
+    return {
+        "bars": _Input("metrics_bars", bars),
+        "recent_bars": _Input(f"(SELECT * FROM metrics_bars WHERE {is_recent})", bars),
+        "run": _Input(f"(SELECT *, {ahead} AS minutes_ahead FROM metrics_runs WHERE {is_current})", runs),
+    }
+
+
+def _entry(definition: ViewDefinition, inputs: Mapping[str, _Input]) -> dict:
+    sql_name, sources = f"metrics_{definition.name}", definition.sources
+    rows = "\n  UNION ALL\n  ".join(source.statement(inputs[source.table].relation) for source in sources)
+    derived = (f"{each.sql} AS {each.name}" for each in definition.dimensions if each.name not in _SOURCE_DIMENSIONS)
+    columns = ",\n  ".join(["*", *derived])
+    return {
+        "sql_name": sql_name,
+        "comment": definition.comment,
+        "time_column": definition.time_column,
+        "sources": [asdict(source) | {"table": inputs[source.table].relation} for source in sources],
+        "statements": [
+            *(inputs[source.table].declaration for source in sources),
+            f"CREATE OR REPLACE TEMPORARY VIEW {sql_name} AS\nSELECT {columns}\nFROM (\n  {rows}\n)",
+        ],
+        "dimensions": {
+            each.name: {"expression": each.sql, "seconds": each.width and each.width // SECOND, **each.metadata}
+            for each in definition.dimensions
+        },
+        "measures": {each.name: {"expression": definition.expression(each), **each.metadata} for each in definition.measures},
+    }

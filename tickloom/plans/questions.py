@@ -1,14 +1,19 @@
 """Ad hoc questions on the metric views, as plain data that a command line or a BI tool can fill in."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.metrics.forecast import runs_view
-from tickloom.metrics.view import MetricView
+from tickloom.clock import in_utc
+from tickloom.metrics.accuracy import ACCURACY
+from tickloom.metrics.fields import Format, Formula
+from tickloom.metrics.forecast import FORECAST, FORECAST_RUNS, runs_view
+from tickloom.metrics.intraday import INTRADAY
+from tickloom.metrics.timeline import TIMELINE
+from tickloom.metrics.view import MetricView, TimeBounds
 from tickloom.plans.lake import Lake
 
 # How to open each view, given the lake, the reporting time and the earliest time of interest.
@@ -19,6 +24,7 @@ VIEWS: dict[str, Callable[[Lake, datetime, datetime | None], MetricView]] = {
     "timeline": lambda lake, as_of, since: lake.timeline(as_of),
     "accuracy": lambda lake, as_of, since: lake.accuracy(),
 }
+_DEFINITIONS = {each.name: each for each in (INTRADAY, FORECAST, FORECAST_RUNS, TIMELINE, ACCURACY)}
 
 
 @dataclass(frozen=True)
@@ -26,8 +32,12 @@ class Question:
     """What to ask of the view named `view`.
 
     Give either `measures`, or `aggregates` to fold measures over the finer dimensions `over`, as
-    `MetricView.rollup` does. `since` and the SQL condition `where` choose source rows, and `having`
-    result rows. A name in `order_by` that ends in ":desc" sorts downward.
+    `MetricView.rollup` does. `define` adds measures for this question, as SQL aggregates over the source rows
+    that may name other measures in braces.
+
+    `since`, the bounds on time dimensions in `between`, and the SQL condition `where` choose source rows; the first two
+    also keep other times from being read. `having` chooses result rows. A name in `order_by` that ends in ":desc"
+    sorts downward.
     """
 
     view: str
@@ -39,6 +49,8 @@ class Question:
     aggregates: Mapping[str, tuple[str, str]] = field(default_factory=dict)
     having: str | None = None
     order_by: Sequence[str] = ()
+    between: TimeBounds = field(default_factory=dict)
+    define: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.view not in VIEWS:
@@ -47,13 +59,21 @@ class Question:
             raise ValueError("give either measures or aggregates of measures, not both")
         if bool(self.over) != bool(self.aggregates):
             raise ValueError("a second aggregation needs both its aggregates and the dimensions to fold")
+        if taken := self.define.keys() & {measure.name for measure in _DEFINITIONS[self.view].measures}:
+            raise ValueError(f"the {self.view} view defines {', '.join(sorted(taken))} already")
 
 
 def answer(question: Question, lake: Lake, as_of: datetime) -> DataFrame:
     """The rows that answer `question` on the lake's tables."""
-    view = VIEWS[question.view](lake, as_of, question.since)
-    if question.since is not None:
-        view = view.since(question.since)
+    definition = _DEFINITIONS[question.view]
+    start, stop = definition.source_span(question.between)
+    start = max((in_utc(bound) for bound in (start, question.since) if bound), default=None)
+    added = (Formula(name, name, sql, (), Format.NUMBER, sql) for name, sql in question.define.items())
+    # Only the lower bound may go below the deduplication: a later version can move a trade past the upper one.
+    rows = VIEWS[question.view](lake, as_of, start).rows
+    view = replace(definition, measures=(*definition.measures, *added)).over(rows)
+    view = view.since(start) if start else view
+    view = view.before(stop) if stop else view
     if question.aggregates:
         rows = view.rollup(question.dimensions, question.over, question.aggregates, where=question.where)
     else:

@@ -1,10 +1,13 @@
 """The recurring refresh, which brings every layer up to date with what has arrived."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from tickloom.operators.quality import Rule
+from tickloom.operators.trades import TRADE_RULES
 from tickloom.plans.gold import DEFAULT_FORECAST, Bars, ForecastSettings, store_forecast
 from tickloom.plans.lake import Lake
 from tickloom.plans.publish import publish_views
@@ -15,10 +18,12 @@ from tickloom.streaming.ingest import ingest_feed
 log = logging.getLogger(__name__)
 
 
-def refresh_bars(spark: SparkSession, bronze_path: str, target: str) -> Lake:
+def refresh_bars(
+    spark: SparkSession, bronze_path: str, target: str, rules: Sequence[Rule] = TRADE_RULES, full: bool = False
+) -> Lake:
     """Merge the new bronze rows into silver, then correct the bars that they affect."""
-    Bars(spark, target).catch_up(refresh_silver(spark, bronze_path, target))
-    return Lake(spark, target)
+    Bars(spark, target).catch_up(refresh_silver(spark, bronze_path, target, rules=rules, full=full))
+    return Lake(spark, target, own_forecast=True)
 
 
 def refresh(
@@ -27,13 +32,18 @@ def refresh(
     target: str,
     as_of: datetime,
     settings: ForecastSettings = DEFAULT_FORECAST,
+    rules: Sequence[Rule] = TRADE_RULES,
+    full: bool = False,
 ) -> Lake:
-    """Update silver, bars and forecast in `target` from the new bronze rows, then republish the views.
+    """Update silver, bars and forecast in `target` from the new bronze rows, then republish the views over them.
+
+    `full` rebuilds the tables in place from all of bronze, as is needed after a change of the drop `rules` or the loss
+    of earlier progress. Later refreshes go on from there.
 
     Every step keeps its own progress. So after a failure anywhere, or with nothing new, running it again
     is safe.
     """
-    lake = refresh_bars(spark, bronze_path, target)
+    lake = refresh_bars(spark, bronze_path, target, rules, full)
     store_forecast(lake.bars(settings.training_start(as_of)), target, as_of, settings)
     publish_views(lake, target, as_of)
     log.info("forecast and metric views in %s are as of %s", target, as_of)

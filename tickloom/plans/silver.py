@@ -1,16 +1,18 @@
 """The stored silver table: one valid row per trade, kept current load by load."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.changes import TRADE_CHANGE_TYPES, newer_versions, trade_changes
-from tickloom.operators.quality import rule_counts
-from tickloom.operators.sieve import sieve_of, sift
-from tickloom.operators.trades import TRADE_RULES, TRADE_TYPES, judged_versions
+from tickloom.operators.lookup import rows_with_hashes
+from tickloom.operators.quality import Action, Rule
+from tickloom.operators.trades import TRADE_RULES, TRADE_TYPES, judged_versions, quality_counts
+from tickloom.sources import files
 from tickloom.sources.inputs import BRONZE_TRADES
-from tickloom.sources.sinks import AppendSink, Layout, MergeSink
+from tickloom.sources.sinks import AppendSink, Layout, Load, MergeSink, Origin
 from tickloom.sources.table import Table, cached
 from tickloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, run_batches
 
@@ -22,69 +24,105 @@ SILVER_CHANGES = Table("silver_changes", TRADE_CHANGE_TYPES)
 QUALITY_LOG = Table(
     "quality_log", {"rule_name": "string", "rule_action": "string", "passed": "bigint", "failed": "bigint"}
 )
+# Every segment that a version of an id went to. An outdated entry only makes a merge read one segment more.
+ID_INDEX = Table("trade_ids", {"id_hash": "bigint", "folder": "string"})
+
+_LAYOUT = Layout.by_date("trade_date", "trade_ts", "trade_id", segmented=True)
 
 
 class Silver:
     """The silver table of a folder, with its change feed and each load's quality counts.
 
     A voided trade stays stored with `is_valid` false, so that an older version that arrives later cannot
-    bring it back. The table is the only memory, so no row is ever too late. The change feed starts after
-    the first load: a reader begins with a copy of the table.
+    bring it back. The table is the only memory, so no row is ever too late. A load that builds the table anew has
+    no folder in the change feed: there, a reader begins again with a copy of the table.
+
+    A merge reads the narrow id index and the segments that hold one of its ids. It appends its own rows, and
+    rewrites only the segments in which it supersedes one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        layout = Layout.by_date("trade_date", "trade_ts", "trade_id")
-        self.table = MergeSink(spark, SILVER_TRADES, folder, layout)
+    def __init__(self, spark: SparkSession, folder: str, rules: Sequence[Rule] = TRADE_RULES) -> None:
+        self.rules = rules
+        self.table = MergeSink(spark, SILVER_TRADES, folder, _LAYOUT)
         self.changes = AppendSink(spark, SILVER_CHANGES, SILVER_CHANGES.path_in(folder))
         self.quality_log = AppendSink(spark, QUALITY_LOG, QUALITY_LOG.path_in(folder))
+        self._index = AppendSink(spark, ID_INDEX, files.join(self.table.path, "_index", ID_INDEX.name))
+        self._conditions = sorted(rule.condition for rule in rules if rule.action is Action.DROP)
 
-    def trades(self, since: datetime | None = None, dates: list[str] | None = None) -> DataFrame:
-        """The clean trades, optionally from a time on or on some dates."""
-        return self.table.read(since, dates).where("is_valid").selectExpr(*TRADE_TYPES)
-
-    def merge(self, bronze: DataFrame, load_no: int) -> None:
-        """Merge a load of bronze rows. Loads count up from 0, and the last one may be given again."""
-        last_load = self.table.resume()
-        if load_no not in ((0,) if last_load is None else (last_load, last_load + 1)):
-            raise ValueError(f"load {load_no} cannot follow {last_load}: the table and its checkpoint are out of step")
-        versions = judged_versions(bronze).withColumn("silver_processed_at", F.current_timestamp())
-        if last_load is None:
-            self.table.replace(versions, load_no)
-            self.quality_log.append(rule_counts(self.table.read(), TRADE_RULES), load_no)
+    def trades(self, since: datetime | None = None, folders: Sequence[str] | None = None) -> DataFrame:
+        """The clean trades, optionally from a time on or in some folders."""
+        return self.table.read(since, folders).where("is_valid").selectExpr(*TRADE_TYPES)
+
+    def rebuild(self, bronze: DataFrame, origin: Origin | None = None) -> None:
+        """Make the table that of `bronze` alone."""
+        if self.table.has_applied(origin):
+            return
+        # The log goes on counting even where the table's own progress is lost.
+        last = self.quality_log.last_load()
+        with self.table.load(origin, 0 if last is None else last + 1, rules=self._conditions) as load:
+            load.replace_all(self._versions(bronze))
+            stored = load.new_rows()
+            self._add_to_index(load, stored)
+            load.log(self.quality_log, quality_counts(bronze, stored, self.rules))
+
+    def merge(self, bronze: DataFrame, origin: Origin | None = None) -> None:
+        """Merge bronze rows as the next load, unless `origin` brought the last. Rows seen before change nothing."""
+        if self.table.has_applied(origin):
             return
-        with cached(versions) as incoming:
-            self.quality_log.append(rule_counts(incoming, TRADE_RULES), load_no)
-            if load_no > last_load:
-                self._apply(incoming.where("trade_id IS NOT NULL"), load_no)
-
-    def _apply(self, incoming: DataFrame, load_no: int) -> None:
-        with (
-            cached(sieve_of(incoming, "trade_id")) as sieve,
-            cached(self._stored_versions(incoming, sieve)) as known,
-        ):
-            newer = newer_versions(incoming, known)
-            # The changes come first: once the table has moved on, they can no longer be worked out.
-            self.changes.append(trade_changes(newer).hint("rebalance"), load_no)
-            replaced = newer.where("known_ts IS NOT NULL").selectExpr("trade_id", "known_ts AS trade_ts")
-            self.table.upsert(newer, replaced, ["trade_id"], load_no)
-
-    def _stored_versions(self, incoming: DataFrame, sieve: DataFrame) -> DataFrame:
-        """The stored rows of the incoming ids.
-
-        An id tells nothing about its date. So the id column of the whole table is scanned, though not
-        shuffled, and whole rows are read only from the dates that have a match.
-        """
-
-        def matching(stored: DataFrame) -> DataFrame:
-            return sift(stored, "trade_id", sieve).join(incoming.select("trade_id"), "trade_id", "semi")
-
-        dates = self.table.partitions_of(matching(self.table.read()))
-        return matching(self.table.read(partitions=dates))
-
-
-def refresh_silver(spark: SparkSession, bronze_path: str, target: str, pace: Pace = CATCH_UP) -> Silver:
-    """Merge the bronze rows added since the last refresh into the silver table in `target`."""
-    silver = Silver(spark, target)
+        if not self.table.exists():
+            self.rebuild(bronze, origin)
+            return
+        if self.table.last_record().notes["rules"] != self._conditions:
+            raise ValueError(f"{self.table.path} was built under other rules; run a full refresh to change them")
+        with self.table.load(origin, rules=self._conditions) as load, cached(self._versions(bronze)) as versions:
+            load.log(self.quality_log, quality_counts(bronze, versions, self.rules))
+            incoming = versions.where("trade_id IS NOT NULL")
+            with cached(self._stored_versions(incoming)) as known:
+                newer = newer_versions(incoming, known)
+                load.log(self.changes, trade_changes(newer).hint("rebalance"))
+                load.remove(newer.where("folder IS NOT NULL"), ["trade_id"])
+                load.add(newer)
+                self._add_to_index(load, load.new_rows())
+
+    def _versions(self, bronze: DataFrame) -> DataFrame:
+        return judged_versions(bronze, self.rules).withColumn("silver_processed_at", F.current_timestamp())
+
+    def _add_to_index(self, load: Load, added: DataFrame) -> None:
+        entries = added.select(F.xxhash64("trade_id").alias("id_hash"), _LAYOUT.folder.alias("folder"))
+        load.log(self._index, entries.sortWithinPartitions("id_hash"))
+
+    def _stored_versions(self, incoming: DataFrame) -> DataFrame:
+        """The stored rows of the incoming ids, each with its `folder`."""
+        entries = rows_with_hashes(self._index.read(), incoming.select(F.xxhash64("trade_id").alias("id_hash")))
+        segments = [row.folder for row in entries.select("folder").distinct().collect()]
+        stored = self.table.read_placed(folders=segments).withColumn("folder", _LAYOUT.folder)
+        return stored.join(entries.select("id_hash"), F.xxhash64("trade_id") == F.col("id_hash"), "semi")
+
+
+def refresh_silver(
+    spark: SparkSession,
+    bronze_path: str,
+    target: str,
+    pace: Pace = CATCH_UP,
+    rules: Sequence[Rule] = TRADE_RULES,
+    full: bool = False,
+) -> Silver:
+    """Merge the bronze rows added since the last refresh into the silver table in `target`.
+
+    With `full`, all of bronze is read again under a new checkpoint, whose first batch replaces the table. If that
+    fails midway, the next refresh of either kind completes it.
+    """
+    silver, checkpoints = Silver(spark, target, rules), checkpoint_in(target, SILVER_TRADES.name)
+    full_refreshes = max(map(int, files.child_names(spark, checkpoints)), default=0) + full
+    last_load = silver.table.resume()
+
+    def apply(batch: DataFrame, origin: Origin) -> None:
+        starts_over = full_refreshes and origin.batch_no == 0
+        (silver.rebuild if starts_over else silver.merge)(batch, origin)
+
     bronze = BRONZE_TRADES.read_stream(spark, bronze_path, pace.batch_files)
-    run_batches(bronze, silver.merge, checkpoint_in(target, SILVER_TRADES.name), pace)
+    run_batches(bronze, apply, files.join(checkpoints, str(full_refreshes)), pace)
+    # A bronze table without files gives no batch.
+    if full and silver.table.resume() == last_load:
+        silver.rebuild(BRONZE_TRADES.read(spark))
     return silver

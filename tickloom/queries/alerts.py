@@ -1,12 +1,19 @@
-"""Alerts over all history. Each row is one alert."""
+"""Alerts over all history, one row for each, and the log that announces them."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import alerts
+from tickloom.operators.trades import clean_trades
 from tickloom.plans.lake import Lake
-from tickloom.queries.defaults import AS_OF, STALE_AFTER
+from tickloom.plans.notices import DEFAULT_LIMITS, announce_alerts, notice_log
+from tickloom.queries.defaults import AS_OF, LOAD_CUTS
+from tickloom.sources.files import new_work_folder
+from tickloom.sources.inputs import BRONZE_TRADES
+from tickloom.streaming.replay import split_by_arrival
 
 
 def alert_price_outside_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,31 +23,46 @@ def alert_price_outside_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_abnormal_volume(
-    spark: SparkSession, data_dir: str, factor: float = 2.0, baseline: timedelta = timedelta(days=7)
+    spark: SparkSession,
+    data_dir: str,
+    factor: float = DEFAULT_LIMITS.volume_factor,
+    baseline: timedelta = DEFAULT_LIMITS.volume_baseline,
 ) -> DataFrame:
     """Hours with more than twice the symbol's mean hourly volume of the week before."""
     return alerts.volume_spikes(Lake(spark, data_dir).market().series("ts_1h", ["volume"]), factor, baseline)
 
 
-def alert_extreme_imbalance(spark: SparkSession, data_dir: str, limit: float = 0.5) -> DataFrame:
+def alert_extreme_imbalance(spark: SparkSession, data_dir: str, limit: float = DEFAULT_LIMITS.imbalance) -> DataFrame:
     """Quarter hours in which taker imbalance went beyond plus or minus 50%."""
     periods = Lake(spark, data_dir).market().series("ts_15m", ["taker_imbalance", "volume", "trades"])
     one_sided = alerts.one_sided_periods(periods, limit)
     return one_sided.select("symbol", "bucket_ts", "taker_imbalance", "side", "volume", "trades")
 
 
-def alert_block_trades(spark: SparkSession, data_dir: str, threshold: int = 2) -> DataFrame:
+def alert_block_trades(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_LIMITS.block_trades) -> DataFrame:
     """Hours with more than two block trades, naming the largest."""
     return alerts.block_trade_clusters(Lake(spark, data_dir).trades(), threshold)
 
 
 def alert_stale_price(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, limit: timedelta = STALE_AFTER
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, limit: timedelta = DEFAULT_LIMITS.stale_after
 ) -> DataFrame:
     """Every spell of more than five minutes without a trade, including those still going on."""
     return alerts.stale_spells(Lake(spark, data_dir).trades(), as_of, limit)
 
 
-def alert_lag_p95(spark: SparkSession, data_dir: str, limit: timedelta = timedelta(seconds=5)) -> DataFrame:
+def alert_lag_p95(spark: SparkSession, data_dir: str, limit: timedelta = DEFAULT_LIMITS.lag) -> DataFrame:
     """Hours in which a symbol's 95th percentile of ingestion lag exceeded five seconds."""
     return alerts.slow_hours(Lake(spark, data_dir).trades(), limit, percent=95)
+
+
+def scheduled_alerts(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, cuts: Sequence[datetime] = LOAD_CUTS
+) -> DataFrame:
+    """Replay the check of all six alerts at each cut and at `as_of`; the notices that each run logged."""
+    lake, folder = Lake(spark, data_dir), new_work_folder(spark, "alerts")
+    arrived = accumulate(split_by_arrival(lake.read(BRONZE_TRADES), cuts), DataFrame.union)
+    for bronze, run_time in zip(arrived, [*cuts, as_of]):
+        announce_alerts(clean_trades(bronze), lake.forecasts(), folder, run_time)
+    log = notice_log(spark, folder)
+    return log.read().selectExpr("int(load_no) AS refresh_no", *log.table.columns)

@@ -5,8 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import audits
-from tickloom.operators.quality import rule_counts
-from tickloom.operators.trades import TRADE_RULES, judged_versions
+from tickloom.operators.trades import judged_versions, quality_counts
 from tickloom.plans.lake import Lake
 from tickloom.plans.loads import run_gated_loads, store_quarantine
 from tickloom.queries.defaults import target_folder
@@ -17,7 +16,8 @@ from tickloom.streaming.watermarked import LATENESS_LIMIT
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass and fail counts of each quality rule, over the latest version of every trade."""
-    return rule_counts(judged_versions(Lake(spark, data_dir).read(BRONZE_TRADES)), TRADE_RULES)
+    bronze = Lake(spark, data_dir).read(BRONZE_TRADES)
+    return quality_counts(bronze, judged_versions(bronze))
 
 
 def quarantined_trades(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

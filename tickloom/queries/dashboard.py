@@ -3,13 +3,14 @@
 A lookback keeps the buckets that start inside it and has no upper bound.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.clock import DAY, HOUR, ceil_to
 from tickloom.functions.numeric import percent_change
+from tickloom.metrics.forecast import next_hour
 from tickloom.metrics.timeline import HISTORY_SPAN
 from tickloom.plans import dashboard
 from tickloom.plans.dashboard import QUARTER_HOUR
@@ -33,24 +34,32 @@ def buy_sell_flow(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return dashboard.flow_chart(Lake(spark, data_dir).market(as_of - DAY), as_of)
 
 
-def rolling_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Change and volume over each rolling period, from its least open to its greatest close."""
-    lake = Lake(spark, data_dir)
-    return dashboard.rolling_table(lake.market(as_of - DAY), lake.lookbacks(), as_of)
+def rolling_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, longest: timedelta = DAY) -> DataFrame:
+    """Change and volume over each rolling period, from its least open to its greatest close.
 
+    The dashboard shows a day at most, so a period is cut to `longest`; raise that for longer ones.
+    """
+    return _rolling_table(Lake(spark, data_dir), as_of, longest, first_and_last=False)
 
-def rolling_summary_first_last(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The rolling periods without an upward bias: from the first open to the last close."""
-    lake = Lake(spark, data_dir)
-    return dashboard.rolling_table(lake.market(as_of - DAY), lake.lookbacks(), as_of, first_and_last=True)
+
+def rolling_summary_first_last(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, longest: timedelta = DAY
+) -> DataFrame:
+    """The rolling periods, cut to `longest`, without an upward bias: from the first open to the last close."""
+    return _rolling_table(Lake(spark, data_dir), as_of, longest, first_and_last=True)
+
+
+def _rolling_table(lake: Lake, as_of: datetime, longest: timedelta, first_and_last: bool) -> DataFrame:
+    lookbacks = dashboard.shortened(lake.lookbacks(), longest)
+    return dashboard.rolling_table(lake.market(as_of - longest), lookbacks, as_of, first_and_last)
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, target: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, target: str | None = None, longest: timedelta = DAY
 ) -> DataFrame:
     """Store the four dashboard datasets, and check per symbol that every widget has something to show."""
     folder = target_folder(spark, target, "dashboard")
-    return dashboard.refresh_dashboard(Lake(spark, data_dir), folder, as_of)
+    return dashboard.refresh_dashboard(Lake(spark, data_dir), folder, as_of, longest)
 
 
 def kpi_cards_24h(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -77,8 +86,7 @@ def kpi_cards_1h(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 def kpi_forecast_1h(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card for the current forecast's first hour: mean price and relative band width."""
-    forecast = Lake(spark, data_dir).forecast()
-    return forecast.query(["symbol"], ["forecast", "band_width_pct"], where="horizon_bucket = '0-1h'")
+    return next_hour(Lake(spark, data_dir).forecast())
 
 
 def trailing_window_summary(

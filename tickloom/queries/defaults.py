@@ -1,6 +1,6 @@
 """What the named queries assume unless they are told otherwise."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +10,6 @@ from tickloom.sources.files import new_work_folder
 AS_OF = datetime(2024, 1, 31, 13, 47, tzinfo=UTC)
 # The arrival times at which a replay cuts the archive into loads: a week before, and the last midnight.
 LOAD_CUTS = (datetime(2024, 1, 24, tzinfo=UTC), datetime(2024, 1, 31, tzinfo=UTC))
-# A price older than this is stale.
-STALE_AFTER = timedelta(minutes=5)
 
 
 def target_folder(spark: SparkSession, target: str | None, job: str) -> str:

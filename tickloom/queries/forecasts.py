@@ -3,11 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import label_by_sign
 from tickloom.metrics.accuracy import ACCURACY
-from tickloom.metrics.forecast import horizon_order
+from tickloom.metrics.forecast import direction, horizon_order
 from tickloom.plans.lake import Lake
 from tickloom.queries.defaults import AS_OF
 
@@ -45,9 +43,7 @@ def uncertainty_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the current forecast points up (ALTA), down (BAIXA) or sideways (LATERAL), and how far."""
-    forecast = Lake(spark, data_dir).forecast()
-    ends = forecast.query(["symbol"], ["change_pct", "forecast_first", "forecast_last"])
-    return ends.withColumn("trend", label_by_sign(F.col("change_pct"), "ALTA", "BAIXA", "LATERAL"))
+    return direction(Lake(spark, data_dir).forecast())
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.clock import HOUR
+from tickloom.metrics.forecast import direction, next_hour
 from tickloom.operators.bars import build_bars
+from tickloom.operators.changes import net_bar_changes, net_trade_changes
 from tickloom.operators.tallies import side_by_side
-from tickloom.operators.trades import lag_ms, typed
+from tickloom.operators.trades import STRICT_RULES, TRADE_RULES, lag_ms, typed
 from tickloom.plans.gold import DEFAULT_FORECAST, PRICE_FORECAST, Bars, ForecastSettings, store_forecast
 from tickloom.plans.lake import Lake
+from tickloom.plans.publish import published_view
 from tickloom.plans.refresh import refresh
 from tickloom.plans.silver import Silver, refresh_silver
 from tickloom.queries.defaults import AS_OF, LOAD_CUTS, target_folder
 from tickloom.sources.files import new_work_folder
 from tickloom.sources.inputs import BRONZE_TRADES
-from tickloom.sources.table import store
+from tickloom.sources.table import materialize
 from tickloom.streaming.replay import land_loads, split_by_arrival
 
 
@@ -83,51 +86,91 @@ def scheduled_refresh(
     """Replay the recurring refresh at each cut and at `as_of`; per run and symbol, what it left stored."""
     folder = new_work_folder(spark, "refresh")
     landing, run_times = BRONZE_TRADES.path_in(folder), [*cuts, as_of]
+    states = [
+        _stored_state(refresh(spark, landing, folder, run_times[run_no - 1]), run_no)
+        for run_no in land_loads(Lake(spark, data_dir).read(BRONZE_TRADES), cuts, landing)
+    ]
+    return reduce(DataFrame.union, states).drop("negative_lag_rows", "notional_usd")
+
+
+def full_refresh_in_place(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, cuts: Sequence[datetime] = LOAD_CUTS
+) -> DataFrame:
+    """Replay the refresh with a rule change; per run and symbol, what it left stored.
+
+    From the second run on, trades timed after their ingestion are dropped too. That run rebuilds the tables in place,
+    and the later ones are incremental again.
+    """
+    folder = new_work_folder(spark, "full-refresh")
+    landing, run_times = BRONZE_TRADES.path_in(folder), [*cuts, as_of]
     states = []
     for run_no in land_loads(Lake(spark, data_dir).read(BRONZE_TRADES), cuts, landing):
-        state = _stored_state(refresh(spark, landing, folder, run_times[run_no - 1]))
-        states.append(store(state.select(F.lit(run_no).alias("refresh_no"), "*"), folder, f"state_{run_no}"))
-    return reduce(DataFrame.unionByName, states)
+        rules = TRADE_RULES if run_no == 1 else STRICT_RULES
+        lake = refresh(spark, landing, folder, run_times[run_no - 1], rules=rules, full=run_no == 2)
+        states.append(_stored_state(lake, run_no))
+    return reduce(DataFrame.union, states).drop("last_bar_ts", "last_close")
 
 
-def _stored_state(lake: Lake) -> DataFrame:
+def _stored_state(lake: Lake, run_no: int) -> DataFrame:
+    """A snapshot of each symbol's sizes, totals and latest bar, which the next run leaves alone."""
     bars = lake.bars()
     sizes = side_by_side(
         ["symbol"],
-        (lake.trades(), {"silver_rows": F.count("*")}),
+        (lake.trades(), {"silver_rows": F.count("*"), "negative_lag_rows": F.count_if(lag_ms() < 0)}),
         (bars, {"bar_count": F.count("*")}),
         (lake.read(PRICE_FORECAST), {"forecast_points": F.count("*")}),
     )
-    latest = bars.groupBy("symbol").agg(
+    totals = bars.groupBy("symbol").agg(
         F.sum("volume").alias("volume"),
+        F.sum("notional_usd").alias("notional_usd"),
         F.max("window_start").alias("last_bar_ts"),
         F.max_by("close_price", "window_start").alias("last_close"),
     )
-    return sizes.join(latest, "symbol", "left")
+    return materialize(sizes.join(totals, "symbol", "left").select(F.lit(run_no).alias("refresh_no"), "*"), "state")
+
+
+def stored_forecast_outlook(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, target: str | None = None
+) -> DataFrame:
+    """Refresh the stored layers; per symbol, the direction and the next hour of the forecast that this stores."""
+    folder = target_folder(spark, target, "outlook")
+    lake = refresh(spark, BRONZE_TRADES.path_in(data_dir), folder, as_of)
+    view = published_view(spark, folder, "forecast")
+    closes = lake.intraday(DEFAULT_FORECAST.training_start(as_of)).query(["symbol"], ["close_price"])
+    sizes = lake.forecasts().groupBy("symbol").agg(F.count("*").alias("forecast_points"))
+    ends = direction(view).select("symbol", "forecast_first", "forecast_last", "change_pct", "trend")
+    outlook = closes.join(sizes, "symbol").join(ends, "symbol", "left").join(next_hour(view), "symbol", "left")
+    return outlook.withColumnsRenamed({"close_price": "last_close", "forecast": "forecast_1h"})
 
 
 def silver_change_feed(
     spark: SparkSession, data_dir: str, cut: datetime = LOAD_CUTS[-1], target: str | None = None
 ) -> DataFrame:
-    """The inserts, updates and deletes that merging the rows ingested from `cut` on makes to silver."""
+    """The inserts, updates and deletes that merging the rows ingested from `cut` on makes to silver.
+
+    Where `target` has a silver table already, all rows are merged, and the changes count from its first load.
+    """
     silver = Silver(spark, target_folder(spark, target, "change-feed"))
-    earlier, new = split_by_arrival(Lake(spark, data_dir).read(BRONZE_TRADES), [cut])
-    if not silver.table.exists():
-        silver.merge(earlier, 0)
-    silver.merge(new, 1)
-    return silver.changes.read_loads([1])
+    for load in _loads_for(silver, Lake(spark, data_dir).read(BRONZE_TRADES), cut):
+        silver.merge(load)
+    return net_trade_changes(silver.changes.read())
 
 
 def bars_incremental_update(
     spark: SparkSession, data_dir: str, cut: datetime = LOAD_CUTS[-1], target: str | None = None
 ) -> DataFrame:
-    """The stored bars that the rows ingested from `cut` on add, correct or remove."""
+    """The stored bars that the rows ingested from `cut` on add, correct or remove.
+
+    Where `target` has the tables already, all rows are merged, and the changes count from their first load.
+    """
     folder = target_folder(spark, target, "bar-update")
     silver, bars = Silver(spark, folder), Bars(spark, folder)
-    earlier, new = split_by_arrival(Lake(spark, data_dir).read(BRONZE_TRADES), [cut])
-    if not bars.table.exists():
-        silver.merge(earlier, 0)
-        bars.catch_up(silver)
-    silver.merge(new, 1)
     bars.catch_up(silver)
-    return bars.changes.read_loads([1])
+    for load in _loads_for(silver, Lake(spark, data_dir).read(BRONZE_TRADES), cut):
+        silver.merge(load)
+        bars.catch_up(silver)
+    return net_bar_changes(bars.changes.read())
+
+
+def _loads_for(silver: Silver, bronze: DataFrame, cut: datetime) -> list[DataFrame]:
+    return [bronze] if silver.table.exists() else split_by_arrival(bronze, [cut])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.clock import DAY
 from tickloom.metrics import forecast, intraday, points, timeline
 from tickloom.plans.lake import Lake
-from tickloom.plans.publish import publish_views, smoke_test
+from tickloom.plans.publish import measure_values, publish_views, smoke_test
 from tickloom.plans.questions import Question, answer
 from tickloom.queries.defaults import AS_OF, target_folder
 
@@ -34,6 +34,13 @@ def publish_metric_views(
     return smoke_test(publish_views(Lake(spark, data_dir), target_folder(spark, target, "views"), as_of))
 
 
+def published_measures(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, target: str | None = None
+) -> DataFrame:
+    """Publish the three views, and compute every measure per symbol from the published SQL alone."""
+    return measure_values(publish_views(Lake(spark, data_dir), target_folder(spark, target, "views"), as_of))
+
+
 def metric_view_query(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, question: Question = _HOURLY_MOVES
 ) -> DataFrame:

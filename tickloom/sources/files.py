@@ -58,15 +58,32 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
+def move_into(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a folder, if it is still there, in one step or else into the folder that exists. It replaces nothing."""
+    system, location = _resolve(spark, new_path)
+    if not exists(spark, path):
+        return
+    if not system.exists(location):
+        system.mkdirs(location.getParent())
+        rename(spark, path, new_path)
+    elif not system.isFile(location):
+        for name in child_names(spark, path):
+            move_into(spark, join(path, name), join(new_path, name))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _resolve(spark, path)
     stream = system.create(location)
     try:
-        stream.write(json.dumps(value, indent=2, ensure_ascii=False).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    write_text(spark, path, json.dumps(value, indent=2, ensure_ascii=False))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _resolve(spark, path)
     stream = system.open(location)

@@ -1,13 +1,16 @@
-"""Parquet sinks that take numbered loads and can be handed the same load twice.
+"""Parquet sinks that show readers whole loads only, and can be handed the same load twice.
 
-A micro-batch is replayed after a failure, so both sinks tell a finished load from an unfinished one.
-Each table has one writer at a time and stays plain Parquet that any engine can read.
+A load is written to a hidden folder first and then put in place, so a run that dies leaves either nothing visible
+or all that is needed to finish. Each table has one writer at a time and stays plain Parquet.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,20 +22,51 @@ from tickloom.sources.table import Table, cached, write_parquet
 
 log = logging.getLogger(__name__)
 
+# A segment holds at most 2**20 rows, which makes a file of some tens of megabytes.
+_SEGMENT_BITS = 20
+
+
+class Origin(NamedTuple):
+    """The micro-batch that a load comes from. A stream that loses its checkpoint becomes another `writer`."""
+
+    writer: str
+    batch_no: int
+
+
+class OutOfStepError(ValueError):
+    """A table and the checkpoint of the job that writes it do not belong together."""
+
 
 class AppendSink:
-    """A table that only grows: each load is written once, to a folder of its own."""
+    """A table that only grows. Each load has a folder of its own, and a visible file is never replaced."""
 
     def __init__(self, spark: SparkSession, table: Table, path: str) -> None:
         self.spark, self.table, self.path = spark, table, path
 
+    def folder_of(self, load_no: int) -> str:
+        return files.join(self.path, f"load_no={load_no}")
+
     def has_load(self, load_no: int) -> bool:
-        return files.exists(self.spark, files.join(self._folder(load_no), "_SUCCESS"))
+        return files.exists(self.spark, self.folder_of(load_no))
+
+    def last_load(self) -> int | None:
+        names = files.child_names(self.spark, self.path)
+        return max((int(name.partition("=")[2]) for name in names if name.startswith("load_no=")), default=None)
+
+    def admit(self, origin: Origin) -> None:
+        """Refuse any stream but the one that began the table, whose batch numbers are the load numbers."""
+        marker = files.join(self.path, "_writers", origin.writer)
+        if not files.exists(self.spark, marker):
+            if origin.batch_no or self.last_load() is not None:
+                raise OutOfStepError(f"{self.path} was not written with this checkpoint; restore it or use a new table")
+            files.touch(self.spark, marker)
 
     def append(self, rows: DataFrame, load_no: int) -> None:
-        """Write a load, unless it is complete already."""
+        """Write a load, unless it was written before; then only finish putting it in place."""
+        staged = files.join(self.path, "_staged", str(load_no))
         if not self.has_load(load_no):
-            write_parquet(rows.selectExpr(*self.table.columns), self._folder(load_no))
+            write_parquet(rows.selectExpr(*self.table.columns), staged)
+        files.move_into(self.spark, staged, self.folder_of(load_no))
 
     def read(self) -> DataFrame:
         """The rows of all loads, with the `load_no` that brought them."""
@@ -40,145 +74,190 @@ class AppendSink:
         return self.table.with_columns(load_no="bigint").read(self.spark, *paths)
 
     def read_loads(self, load_nos: Iterable[int]) -> DataFrame:
-        """The rows of those of the given loads that are complete."""
-        return self.table.read(self.spark, *(self._folder(no) for no in load_nos if self.has_load(no)))
-
-    def _folder(self, load_no: int) -> str:
-        return files.join(self.path, f"load_no={load_no}")
+        """The rows of those of the given loads that exist."""
+        return self.table.read(self.spark, *(self.folder_of(no) for no in load_nos if self.has_load(no)))
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a table is split into folders, and in which order rows lie within and across its files.
 
-    `partition_of` maps the first column of `cluster_by` to the value of the folder column `partition`.
+    `partition_of` maps the first column of `cluster_by` to the value of the folder column `partition`. A `segmented`
+    table has a second level of folders, each of one file's worth of one load. There, new rows rewrite nothing, and a
+    row that goes rewrites only its segment.
     """
 
     partition: str
+    partition_type: str
     partition_of: Callable[[Column], Column]
     cluster_by: tuple[str, ...]
+    segmented: bool
 
     @classmethod
-    def by_date(cls, partition: str, time: str, tie_break: str) -> "Layout":
+    def by_date(cls, partition: str, time: str, tie_break: str, segmented: bool = False) -> "Layout":
         """A folder per UTC date. `tie_break` lets several files share one crowded instant."""
-        return cls(partition, utc_date, (time, tie_break))
+        return cls(partition, "date", utc_date, (time, tie_break), segmented)
 
     @classmethod
-    def by_hash(cls, key: str, shards: int) -> "Layout":
+    def by_hash(cls, key: str, *then_by: str, shards: int, segmented: bool = False) -> "Layout":
         """A fixed number of folders, for tables that are looked up by key instead of by time."""
-        return cls("shard", lambda value: F.pmod(F.hash(value), F.lit(shards)), (key,))
+        return cls("shard", "int", lambda value: F.pmod(F.hash(value), F.lit(shards)), (key, *then_by), segmented)
+
+    @property
+    def folder_types(self) -> dict[str, str]:
+        return {self.partition: self.partition_type} | ({"segment": "string"} if self.segmented else {})
+
+    @property
+    def folder(self) -> Column:
+        """The folder of a stored row, relative to the table."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self.folder_types))
 
     @property
     def partition_value(self) -> Column:
         return self.partition_of(F.col(self.cluster_by[0]))
 
+    def write(self, placed: DataFrame, path: str, dynamic: bool = False) -> None:
+        """Write rows that have their folder columns."""
+        folders = list(self.folder_types)
+        write_parquet(placed.sortWithinPartitions(*folders, *self.cluster_by), path, folders, dynamic)
+
+
+@dataclass
+class LoadRecord:
+    """Where a load came from, and what putting it in place takes: folders to overwrite, and staged ones to move."""
+
+    origin: Sequence | None = None
+    notes: dict = field(default_factory=dict)
+    replaces_all: bool = False
+    replaced: list[str] = field(default_factory=list)
+    moves: dict[str, str] = field(default_factory=dict)
+
 
 class MergeSink:
-    """A table whose rows change: a load rewrites only the partitions that it touches.
+    """A table whose rows change, one `load` at a time.
 
-    Overwriting partitions is not atomic, and their new rows are computed from their old ones. So the new
-    rows are staged in full first, and a run that dies while overwriting is finished from that copy. The
-    name of one empty marker file tells the last load and whether it is `staged` or `stored`.
+    Overwriting folders is not atomic, and their new rows are computed from their old ones. So a load is staged in
+    full, and counts from the moment that one marker file is renamed to say `staged`. Until it says `stored`, readers
+    take the load's folders from the staged copy, and the next writer finishes the load from it.
     """
 
     def __init__(self, spark: SparkSession, table: Table, folder: str, layout: Layout) -> None:
         self.spark, self.table, self.folder, self.layout = spark, table, folder, layout
         self.path = table.path_in(folder)
-        self._staged_rows = files.join(self.path, "_merge", "rows")
-        self._staged_partitions = files.join(self.path, "_merge", "partitions.json")
+        self._state = files.join(folder, "_merges", table.name)
 
     def exists(self) -> bool:
         return self._progress() is not None
 
-    def read(self, since: datetime | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, optionally in some partitions or, in a table split by date, from a time on.
+    def read(self, since: datetime | None = None, folders: Sequence[str] | None = None) -> DataFrame:
+        """The stored rows, optionally in some folders or, in a table split by date, from a time on.
 
-        Other partitions are not even listed.
+        Other folders are not even listed.
         """
-        if not self.exists():
-            return self.table.read(self.spark)
-        if since is None and partitions is None:
-            return self.table.read(self.spark, self.path)
-        first_date = "" if since is None else in_utc(since).date().isoformat()
-        stored = (name.partition("=")[2] for name in files.child_names(self.spark, self.path) if "=" in name)
-        wanted = (value for value in stored if value >= first_date and (partitions is None or value in partitions))
-        rows = self.table.read(self.spark, *map(self._partition_folder, wanted))
+        return self.read_placed(since, folders).drop(*self.layout.folder_types)
+
+    def read_placed(self, since: datetime | None = None, folders: Sequence[str] | None = None) -> DataFrame:
+        """Like `read`, with the folder columns."""
+        progress = self._progress()
+        if progress is None:
+            return self.scan(self.path, folders=[])
+        record = self._record(progress[0]) if progress[1] == "staged" else LoadRecord()
+        stored = self.scan(self.path, since, [] if record.replaces_all else folders)
+        parts = [stored.where(~self.layout.folder.isin(record.replaced)) if record.replaced else stored]
+        if record.replaces_all or record.replaced:
+            parts.append(self.scan(self.staged("rewritten"), since, folders))
+        if "added" in record.moves:
+            parts.append(self.scan(self.staged("added"), since, folders))
+        # Files are listed by now. If a writer moved on meanwhile, they may be of two different states.
+        return reduce(DataFrame.union, parts) if self._progress() == progress else self.read_placed(since, folders)
+
+    def scan(self, root: str, since: datetime | None = None, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows under `root`, which is the table or a staged part of it, with their folder columns."""
+        names = [""] if folders is None else folders
+        if since is not None:
+            first = f"{self.layout.partition}={in_utc(since).date()}"
+            names = files.child_names(self.spark, root) if folders is None else folders
+            names = [name for name in names if "=" in name and name >= first]
+        paths = [path for name in names if files.exists(self.spark, path := files.join(root, name))]
+        rows = self.table.with_columns(**self.layout.folder_types).read(self.spark, *paths, root=root if paths else None)
         return rows if since is None else rows.where(F.col(self.layout.cluster_by[0]) >= instant(since))
 
+    def staged(self, name: str) -> str:
+        return files.join(self._state, name)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that `rows` belong to: one value per date or shard."""
-        values = rows.select(self.layout.partition_value.alias("value")).distinct()
-        return sorted(str(row.value) for row in values.collect())
+        """The outer folders that `rows` belong to: one per date or shard."""
+        values = rows.select(self.layout.partition_value).distinct()
+        return sorted(f"{self.layout.partition}={value}" for (value,) in values.collect())
 
     def resume(self) -> int | None:
-        """Finish an interrupted load and return the last load's number, or None for a new table.
-
-        A writer calls this before it reads the table.
-        """
+        """Finish an interrupted load and return the last load's number, or None for a new table."""
         progress = self._progress()
         if progress is None:
             return None
         load_no, state = progress
         if state == "staged":
-            self._store_staged(load_no)
+            self._store(load_no)
         return load_no
 
-    def replace(self, rows: DataFrame, load_no: int) -> None:
-        """Make `rows`, which must not derive from this table, its whole content."""
-        self.table.claim(self.spark, self.folder)
-        self._write_clustered(rows, dynamic=False)
-        self._mark(load_no, "stored")
-        log.info("wrote all of %s", self.path)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str], load_no: int) -> None:
-        """Make `rows` the whole content of `partitions`; those that get no row are emptied."""
-        if not partitions:
-            self._mark(load_no, "stored")
-            return
-        write_parquet(rows.selectExpr(*self.table.columns), self._staged_rows)
-        files.write_json(self.spark, self._staged_partitions, list(partitions))
-        self._mark(load_no, "staged")
-        self._store_staged(load_no)
-
-    def upsert(self, fresh: DataFrame, stale: DataFrame, key: Sequence[str], load_no: int) -> None:
-        """Take out the stored rows listed in `stale`, and put in the `fresh` ones.
-
-        `stale` needs the key and the column that decides the partition. `fresh` is read twice.
+    def last_record(self) -> LoadRecord | None:
+        load_no = self.resume()
+        return None if load_no is None else self._record(load_no)
+
+    def has_applied(self, origin: Origin | None, only_writer: bool = False) -> bool:
+        """Whether `origin` brought the last load, so that this is its replay.
+
+        A stream that has lost the table it was writing is refused. So is any but the first with `only_writer`, which
+        is for tables in which a row would count twice if it were read again.
         """
-        placing = self.layout.cluster_by[0]
-        # Once cached, the keys have a known size: a few are broadcast, and the table isn't shuffled.
-        with cached(stale.select(*dict.fromkeys([*key, placing]))) as stale_keys:
-            partitions = self.partitions_of(fresh.select(placing).union(stale_keys.select(placing)))
-            kept = self.read(partitions=partitions).join(stale_keys.select(*key), list(key), "left_anti")
-            self.replace_partitions(kept.unionByName(fresh.select(kept.columns)), partitions, load_no)
-
-    def _store_staged(self, load_no: int) -> None:
-        staged = self.table.read(self.spark, self._staged_rows)
-        partitions = files.read_json(self.spark, self._staged_partitions)
-        self._write_clustered(staged, dynamic=True)
-        for emptied in set(partitions) - set(self.partitions_of(staged)):
-            write_parquet(self.table.read(self.spark), self._partition_folder(emptied))
+        last = self.last_record()
+        if origin is None:
+            return False
+        if (last is None and origin.batch_no) or (last and only_writer and last.origin[0] != origin.writer):
+            raise OutOfStepError(f"{self.path} was not written with this checkpoint; rebuild it or use a new target")
+        return last is not None and last.origin == list(origin)
+
+    @contextmanager
+    def load(self, origin: Origin | None = None, number: int | None = None, **notes: object) -> Iterator["Load"]:
+        """Stage a load in the block, by default under the next number. It takes effect if the block ends well."""
+        last = self.resume()
+        self.table.claim(self.spark, self.folder)
+        if number is None:
+            number = 0 if last is None else last + 1
+        load = Load(self, number, LoadRecord(origin, notes))
+        yield load
+        files.write_json(self.spark, self._record_path(number), asdict(load.record))
+        self._mark(number, "staged")
+        self._store(number)
+
+    def _store(self, load_no: int) -> None:
+        record = self._record(load_no)
+        if record.replaces_all or record.replaced:
+            rewritten = self.staged("rewritten")
+            self.layout.write(self.scan(rewritten), self.path, dynamic=not record.replaces_all)
+            for name in record.replaced:
+                if not files.exists(self.spark, files.join(rewritten, name)):
+                    write_parquet(self.table.read(self.spark), files.join(self.path, name))
+        for name, destination in record.moves.items():
+            files.move_into(self.spark, self.staged(name), files.join(self.folder, destination))
+        self.table.seal(self.spark, self.folder)
         self._mark(load_no, "stored")
-        log.info("load %d rewrote %d partitions of %s", load_no, len(partitions), self.path)
+        rewrote = "all" if record.replaces_all else len(record.replaced)
+        log.info("load %d of %s is stored, rewriting %s of its folders", load_no, self.path, rewrote)
 
-    def _write_clustered(self, rows: DataFrame, dynamic: bool) -> None:
-        partition, cluster_by = self.layout.partition, self.layout.cluster_by
-        placed = rows.selectExpr(*self.table.columns).withColumn(partition, self.layout.partition_value)
-        # Ranges give a busy date many tasks and a quiet one a single file.
-        clustered = placed.repartitionByRange(partition, *cluster_by).sortWithinPartitions(partition, cluster_by[0])
-        write_parquet(clustered, self.path, [partition], dynamic)
+    def _record_path(self, load_no: int) -> str:
+        return files.join(self._state, "loads", f"{load_no}.json")
 
-    def _partition_folder(self, value: str) -> str:
-        return files.join(self.path, f"{self.layout.partition}={value}")
+    def _record(self, load_no: int) -> LoadRecord:
+        return LoadRecord(**files.read_json(self.spark, self._record_path(load_no)))
 
     def _marker(self, load_no: int, state: str) -> str:
-        return files.join(self.path, "_merge", f"load.{load_no}.{state}")
+        return files.join(self._state, "marker", f"{load_no}.{state}")
 
     def _progress(self) -> tuple[int, str] | None:
         # An object store renames by copying, so two markers can exist at once. The greater is the newer.
-        names = files.child_names(self.spark, files.join(self.path, "_merge"))
-        markers = (name.split(".") for name in names if name.startswith("load."))
-        return max(((int(load_no), state) for _, load_no, state in markers), default=None)
+        markers = (name.split(".") for name in files.child_names(self.spark, files.join(self._state, "marker")))
+        return max(((int(load_no), state) for load_no, state in markers), default=None)
 
     def _mark(self, load_no: int, state: str) -> None:
         progress = self._progress()
@@ -186,3 +265,66 @@ class MergeSink:
             files.touch(self.spark, self._marker(load_no, state))
         else:
             files.rename(self.spark, self._marker(*progress), self._marker(load_no, state))
+
+
+@dataclass(frozen=True)
+class Load:
+    """The changes being staged for a `MergeSink`: at most one `add`, and one of the calls that overwrite."""
+
+    sink: MergeSink
+    number: int
+    record: LoadRecord
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the table's whole content."""
+        if files.exists(self.sink.spark, self.sink.path):
+            self.record.replaces_all = True
+            self._stage_clustered(rows, "rewritten")
+        else:
+            self.add(rows)
+
+    def add(self, rows: DataFrame) -> None:
+        """Put `rows` into new files."""
+        self._move_later("added", self.sink.path)
+        self._stage_clustered(rows, "added")
+
+    def new_rows(self) -> DataFrame:
+        """What `add` or `replace_all` has staged, with its folder columns."""
+        return self.sink.scan(self.sink.staged("rewritten" if self.record.replaces_all else "added"))
+
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """Make `rows` the whole content of some partitions of a table without segments."""
+        if partitions:
+            self.record.replaced = list(partitions)
+            self._stage_clustered(rows, "rewritten")
+
+    def remove(self, stale: DataFrame, key: Sequence[str]) -> None:
+        """Take out the stored rows that `stale` lists by their `key` and `folder`."""
+        # Once cached, the keys have a known size: a few are broadcast, and nothing stored is shuffled.
+        with cached(stale.select(*key, "folder")) as listed:
+            self.record.replaced = sorted(row.folder for row in listed.select("folder").distinct().collect())
+            if self.record.replaced:
+                stored = self.sink.read_placed(folders=self.record.replaced)
+                kept = stored.join(listed, list(key), "left_anti").select(stored.columns)
+                self.sink.layout.write(kept, self.sink.staged("rewritten"))
+
+    def log(self, sink: AppendSink, rows: DataFrame) -> DataFrame:
+        """With this load, and under its number, append `rows` to another table of the folder. Returns them as staged."""
+        path = self.sink.staged(sink.table.name)
+        write_parquet(rows.selectExpr(*sink.table.columns), path)
+        self._move_later(sink.table.name, sink.folder_of(self.number))
+        return sink.table.read(sink.spark, path)
+
+    def _move_later(self, name: str, destination: str) -> None:
+        self.record.moves[name] = destination.removeprefix(files.join(self.sink.folder, ""))
+
+    def _stage_clustered(self, rows: DataFrame, name: str) -> None:
+        layout = self.sink.layout
+        # Ranges give a busy date many tasks and a quiet one a single file. Finding them reads the rows once more.
+        with cached(rows.selectExpr(*self.sink.table.columns)) as computed:
+            order = (layout.partition, *layout.cluster_by)
+            placed = computed.withColumn(layout.partition, layout.partition_value).repartitionByRange(*order)
+            if layout.segmented:
+                run = F.shiftright(F.monotonically_increasing_id(), _SEGMENT_BITS)
+                placed = placed.sortWithinPartitions(*order).withColumn("segment", F.concat(F.lit(f"{self.number}_"), run))
+            layout.write(placed, self.sink.staged(name))

@@ -12,6 +12,7 @@ from tickloom.sources import files
 
 # Spark's default timestamp encoding has no statistics, so no time filter could skip a file.
 PARQUET_OPTIONS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_SEAL = "_MANAGED"
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = False) -> None:
@@ -49,10 +50,11 @@ class Table:
     def path_in(self, folder: str) -> str:
         return files.join(folder, f"{self.name}.parquet")
 
-    def read(self, spark: SparkSession, *paths: str) -> DataFrame:
-        """The declared columns of the rows at `paths`; no paths give no rows."""
+    def read(self, spark: SparkSession, *paths: str, root: str | None = None) -> DataFrame:
+        """The declared columns of the rows at `paths`; no paths give no rows. Folders below `root` are columns too."""
+        reader = spark.read.schema(self.schema).options(**({"basePath": root} if root else {}))
         with defaults_applied(spark, one_machine_options(spark)):
-            return spark.read.schema(self.schema).parquet(*paths).selectExpr(*self.columns)
+            return reader.parquet(*paths).selectExpr(*self.columns)
 
     def read_stream(self, spark: SparkSession, path: str, batch_files: int | None = None) -> DataFrame:
         """The files added to `path`, at most `batch_files` of them in one micro-batch."""
@@ -69,15 +71,20 @@ class Table:
         """The table's path in `folder`, for writing. A table that something else put there is refused."""
         path, marker = self.path_in(folder), files.join(folder, "_tables", self.name)
         if not files.exists(spark, marker):
-            if files.exists(spark, path):
+            if files.exists(spark, path) and not files.exists(spark, files.join(path, _SEAL)):
                 raise FileExistsError(f"will not replace {path}, which no earlier run of this job created")
             files.touch(spark, marker)
         return path
 
+    def seal(self, spark: SparkSession, folder: str) -> None:
+        """Mark a table just written as a job's own from within, which lasts even if the job's progress is lost."""
+        files.touch(spark, files.join(self.path_in(folder), _SEAL))
+
     def replace(self, rows: DataFrame, folder: str) -> DataFrame:
         """Store `rows` as this table of `folder`, in place of its earlier rows, and read them back."""
         path = self.claim(rows.sparkSession, folder)
         write_parquet(rows.selectExpr(*self.columns), path)
+        self.seal(rows.sparkSession, folder)
         return self.read(rows.sparkSession, path)
 
 

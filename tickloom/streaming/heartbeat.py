@@ -6,35 +6,45 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.clock import MINUTE
 from tickloom.functions.epoch import instant
 from tickloom.operators.heartbeat import BEAT_TYPES, merge_beats, single_row_beats, with_totals
 from tickloom.sources.inputs import BRONZE_TRADES
-from tickloom.sources.sinks import Layout, MergeSink
+from tickloom.sources.sinks import AppendSink, Layout, MergeSink, Origin
 from tickloom.sources.table import Table, cached
 from tickloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, run_batches
 
 HEARTBEATS = Table("heartbeats", {**BEAT_TYPES, "total_sent": "bigint"})
+# Each symbol's rows in all loads so far, as of each load.
+HEARTBEAT_TOTALS = Table("heartbeat_totals", {"symbol": "string", "window_count": "bigint"})
 
 
 def update_heartbeats(spark: SparkSession, bronze_path: str, target: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Bring the heartbeat table in `target` up to date and return it."""
     sink = MergeSink(spark, HEARTBEATS, target, Layout.by_date("ingest_date", "window_start", "symbol"))
+    totals = AppendSink(spark, HEARTBEAT_TOTALS, HEARTBEAT_TOTALS.path_in(target))
     beats = single_row_beats(BRONZE_TRADES.read_stream(spark, bronze_path, pace.batch_files))
-    run_batches(beats, partial(_merge, sink), checkpoint_in(target, HEARTBEATS.name), pace)
+    run_batches(beats, partial(_merge, sink, totals), checkpoint_in(target, HEARTBEATS.name), pace)
     return sink.read()
 
 
-def _merge(sink: MergeSink, batch: DataFrame, load_no: int) -> None:
-    """Add a batch's counts, once. Totals move from its earliest date on, so those dates are rewritten."""
-    last_load = sink.resume()
-    if last_load is not None and last_load >= load_no:
+def _merge(sink: MergeSink, totals: AppendSink, batch: DataFrame, origin: Origin) -> None:
+    """Add a batch's counts, once. Totals move from its earliest date on, so those dates are rewritten.
+
+    Earlier dates are not read: what they hold is the last load's total, less what the rewritten ones hold.
+    """
+    if sink.has_applied(origin, only_writer=True):
         return
-    with cached(merge_beats(batch)) as incoming:
-        if last_load is None:
-            sink.replace(with_totals(incoming), load_no)
+    with sink.load(origin) as load, cached(merge_beats(batch)) as incoming:
+        so_far = totals.read_loads([load.number - 1])
+        counts = so_far.union(incoming.select(so_far.columns))
+        load.log(totals, counts.groupBy("symbol").agg(F.sum("window_count").alias("window_count")))
+        if not sink.exists():
+            load.replace_all(with_totals(incoming))
         elif dates := sink.partitions_of(incoming):
-            start = datetime.fromisoformat(dates[0])
-            affected = sink.read(since=start).drop("total_sent").unionByName(incoming)
-            earlier = sink.read().where(F.col("window_start") < instant(start))
-            totalled = with_totals(merge_beats(affected), earlier)
-            sink.replace_partitions(totalled, sink.partitions_of(affected), load_no)
+            start = datetime.fromisoformat(dates[0].partition("=")[2])
+            stored = sink.read(since=start).drop("total_sent")
+            earlier = so_far.union(stored.select("symbol", -F.col("window_count")))
+            affected = stored.unionByName(incoming)
+            totalled = with_totals(merge_beats(affected), earlier.withColumn("window_start", instant(start - MINUTE)))
+            load.replace_partitions(totalled, sink.partitions_of(affected))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.feed import FEED_REJECTS, TRACED_BRONZE, decode_frames, good_trades, rejects
 from tickloom.sources import files
 from tickloom.sources.inputs import FEED_FRAMES
-from tickloom.sources.sinks import AppendSink
+from tickloom.sources.sinks import AppendSink, Origin
 from tickloom.sources.table import cached
 from tickloom.streaming.runner import CATCH_UP, Pace, run_batches
 
@@ -54,15 +54,18 @@ class FeedIngestion:
             log.info("ingestion of %s closed: %s", self.topic or "all topics", report)
         return report
 
-    def _append(self, report: IngestReport, frames: DataFrame, load_no: int) -> None:
-        # Trades are written last, so a load that has its trades is complete.
-        if self.trades.has_load(load_no):
-            return
+    def _append(self, report: IngestReport, frames: DataFrame, origin: Origin) -> None:
+        self.trades.admit(origin)
+        load_no = origin.batch_no
+        # Trades are written last, so a load that has its trades was counted by an earlier run.
+        is_replay = self.trades.has_load(load_no)
         is_trade = F.col("reason").isNull()
         arrival = F.struct("ingested_at", "frame_id", "item_index", "trade_id", "trade_time")
         with cached(decode_frames(frames, self.topic)) as decoded:
             self.rejects.append(rejects(decoded), load_no)
             self.trades.append(good_trades(decoded), load_no)
+            if is_replay:
+                return
             tally = decoded.agg(F.count_if(is_trade), F.count("reason"), F.max(F.when(is_trade, arrival)))
             sent, rejected, last = tally.first()
         report.rows_sent += sent

@@ -4,22 +4,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickloom.sources.sinks import Layout, MergeSink
+from tickloom.sources.sinks import Layout, MergeSink, Origin
 from tickloom.sources.table import cached
 
 BY_SYMBOL = Layout.by_hash("symbol", shards=8)
 
 
-def upsert_latest(
-    sink: MergeSink, pick: Callable[[DataFrame], DataFrame], batch: DataFrame, load_no: int
-) -> None:
+def upsert_latest(sink: MergeSink, pick: Callable[[DataFrame], DataFrame], batch: DataFrame, origin: Origin) -> None:
     """Merge `batch` into `sink`, where `pick` chooses one row per key out of any set of rows.
 
     Picking again among rows already seen changes nothing, so neither order nor repeats matter.
     """
-    if sink.resume() is None:
-        sink.replace(pick(batch), load_no)
+    if sink.has_applied(origin):
         return
-    with cached(pick(batch)) as incoming:
-        shards = sink.partitions_of(incoming)
-        sink.replace_partitions(pick(sink.read(partitions=shards).unionByName(incoming)), shards, load_no)
+    with sink.load(origin) as load, cached(pick(batch)) as incoming:
+        if sink.exists():
+            shards = sink.partitions_of(incoming)
+            load.replace_partitions(pick(sink.read(folders=shards).unionByName(incoming)), shards)
+        else:
+            load.replace_all(incoming)

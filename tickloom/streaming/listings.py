@@ -5,10 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.epoch import utc_date
 from tickloom.operators.listings import VERSION_TYPES, deciding_changes, listed_pairs, listing_versions
 from tickloom.sources.inputs import LISTING_CHANGES
-from tickloom.sources.sinks import AppendSink, Layout, MergeSink
+from tickloom.sources.sinks import Layout, MergeSink, Origin
 from tickloom.sources.table import Table, cached
 from tickloom.streaming.latest import BY_SYMBOL, upsert_latest
 from tickloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, run_batches
@@ -18,7 +17,7 @@ LATEST_CHANGES = Table("listings_latest", _CHANGE_TYPES)
 CHANGE_LOG = Table("listings_log", _CHANGE_TYPES)
 HISTORY = Table("listings_history", VERSION_TYPES)
 
-_BY_MONTH = Layout("start_month", lambda start: F.trunc(utc_date(start), "month"), ("start_at", "symbol"))
+_HISTORY_SHARDS = 32
 
 
 def _read_changes(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
@@ -45,29 +44,38 @@ def update_listing_history(
     All changes are also logged: one that has no effect today starts a version once a late change lands
     just before it.
     """
-    history = MergeSink(spark, HISTORY, target, _BY_MONTH)
-    merge = partial(_merge_history, history, AppendSink(spark, CHANGE_LOG, CHANGE_LOG.path_in(target)))
+    history = MergeSink(spark, HISTORY, target, _by_symbol("start_at"))
+    merge = partial(_merge_history, history, MergeSink(spark, CHANGE_LOG, target, _by_symbol("event_timestamp")))
     run_batches(_read_changes(spark, changes_path, pace), merge, checkpoint_in(target, HISTORY.name), pace)
     return history.read()
 
 
-def _merge_history(history: MergeSink, change_log: AppendSink, batch: DataFrame, load_no: int) -> None:
-    change_log.append(batch, load_no)
-    incoming = change_log.read_loads([load_no])
-    if history.resume() is None:
-        history.replace(listing_versions(incoming), load_no)
+def _by_symbol(time: str) -> Layout:
+    return Layout.by_hash("symbol", time, shards=_HISTORY_SHARDS, segmented=True)
+
+
+def _merge_history(history: MergeSink, change_log: MergeSink, batch: DataFrame, origin: Origin) -> None:
+    """Rebuild the changed symbols' recent versions, reading only their shards of both tables."""
+    if history.has_applied(origin):
+        return
+    if not change_log.has_applied(origin):
+        with change_log.load(origin) as load:
+            load.add(batch)
+    if not history.exists():
+        with history.load(origin) as load:
+            load.replace_all(listing_versions(change_log.read()))
         return
-    stored = history.read()
-    with cached(_rebuild_starts(incoming, stored)) as starts:
-        earliest = starts.agg(F.min("rebuild_from")).scalar()
+    shards = history.partitions_of(batch)
+    stored = history.read_placed(folders=shards).withColumn("folder", history.layout.folder)
+    with history.load(origin) as load, cached(_rebuild_starts(batch, stored)) as starts:
+        earliest = F.timestamp_micros(F.lit(starts.agg(F.unix_micros(F.min("rebuild_from"))).first()[0]))
 
         def from_start(rows: DataFrame, time: str) -> DataFrame:
             recent = rows.where(F.col(time) >= earliest).join(starts, "symbol")
             return recent.where(F.col(time) >= F.col("rebuild_from")).drop("rebuild_from")
 
-        changes = from_start(change_log.read().drop("load_no"), "event_timestamp")
-        with cached(listing_versions(changes)) as rebuilt:
-            history.upsert(rebuilt, from_start(stored, "start_at"), ["symbol", "start_at"], load_no)
+        load.remove(from_start(stored, "start_at"), ["symbol", "start_at"])
+        load.add(listing_versions(from_start(change_log.read(folders=shards), "event_timestamp")))
 
 
 def _rebuild_starts(incoming: DataFrame, stored: DataFrame) -> DataFrame:

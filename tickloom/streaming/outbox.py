@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.trades import valid_deliveries
 from tickloom.sources.inputs import BRONZE_TRADES
-from tickloom.sources.sinks import AppendSink
+from tickloom.sources.sinks import AppendSink, Layout, MergeSink, Origin, OutOfStepError
 from tickloom.sources.table import Table, cached
 from tickloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, run_batches
 
@@ -16,7 +16,7 @@ OUTBOX = Table(
     {"message_key": "string", "trade_id": "string", "trade_time": "bigint", "message_value": "string"},
 )
 _MESSAGE = Table(
-    "block_trade",
+    "block_trades_sent",
     {
         "trade_id": "string",
         "symbol": "string",
@@ -26,30 +26,34 @@ _MESSAGE = Table(
         "trade_time": "bigint",
     },
 )
+# The values of every message. Comparing the text would not do: the spelling of a double can change with the Java version.
+SENT = _MESSAGE.with_columns(trade_ts="timestamp")
 
 
 def send_block_trades(spark: SparkSession, bronze_path: str, target: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append a message for each valid block trade not sent before, and return the whole outbox.
 
-    A redelivery sends nothing, however late it comes, and an amendment sends a new message. The outbox
-    itself is the memory of what was sent, so the stream needs no state that would grow forever.
+    A redelivery sends nothing, however late it comes, and an amendment sends a new message. A table by trade date
+    is the memory of what was sent, so the stream needs no state that would grow forever.
     """
     outbox = AppendSink(spark, OUTBOX, OUTBOX.path_in(target))
+    sent = MergeSink(spark, SENT, target, Layout.by_date("trade_date", "trade_ts", "trade_id"))
     trades = valid_deliveries(BRONZE_TRADES.read_stream(spark, bronze_path, pace.batch_files))
     blocks = trades.where("is_block_trade").withColumnRenamed("trade_time_ms", "trade_time")
-    checkpoint = checkpoint_in(target, OUTBOX.name)
-    run_batches(blocks.select(_MESSAGE.columns), partial(_send, outbox), checkpoint, pace)
+    run_batches(blocks.select(SENT.columns), partial(_send, outbox, sent), checkpoint_in(target, OUTBOX.name), pace)
     return outbox.read().drop("load_no")
 
 
-def _send(outbox: AppendSink, batch: DataFrame, load_no: int) -> None:
-    with cached(batch.distinct()) as blocks:
-        first, last = blocks.agg(F.min("trade_time"), F.max("trade_time")).first()
-        # A repeat has the same trade time, so file statistics rule out most of the outbox.
-        nearby = outbox.read().where((F.col("load_no") < load_no) & F.col("trade_time").between(first, last))
-        # Values are compared, not their text: the spelling of a double can change with the Java version.
-        sent = nearby.select(F.from_json("message_value", _MESSAGE.schema).alias("sent")).select("sent.*")
-        messages = blocks.join(sent, _MESSAGE.columns, "left_anti").withColumns(
+def _send(outbox: AppendSink, sent: MergeSink, batch: DataFrame, origin: Origin) -> None:
+    if sent.has_applied(origin):
+        return
+    if outbox.last_load() is not None and not sent.exists():
+        raise OutOfStepError(f"the record of what went to {outbox.path} is lost; restore it or use a new target")
+    with sent.load(origin) as load, cached(batch.distinct()) as blocks:
+        # A repeat has the same trade time, so only the batch's own dates can hold one.
+        unsent = blocks.join(sent.read(folders=sent.partitions_of(blocks)), SENT.columns, "left_anti")
+        load.add(unsent)
+        messages = unsent.withColumns(
             {"message_key": F.col("symbol"), "message_value": F.to_json(F.struct(*_MESSAGE.columns))}
         )
-        outbox.append(messages.hint("rebalance").sortWithinPartitions("trade_time"), load_no)
+        load.log(outbox, messages.hint("rebalance").sortWithinPartitions("trade_time"))

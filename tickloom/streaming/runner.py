@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.session import defaults_applied, one_machine_options
 from tickloom.sources import files
+from tickloom.sources.sinks import Origin, OutOfStepError
 from tickloom.sources.table import PARQUET_OPTIONS
 
 # State on disk, so that a large backlog doesn't have to fit in the executors' heaps.
@@ -41,14 +42,25 @@ def checkpoint_in(target: str, job: str) -> str:
     return files.join(target, "_checkpoints", job)
 
 
-def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace) -> None:
-    """Hand each micro-batch and its number to `apply`, which may get the last one again after a failure."""
-    _run(stream.sparkSession, stream.writeStream.foreachBatch(apply), checkpoint, pace)
+def run_batches(stream: DataFrame, apply: Callable[[DataFrame, Origin], None], checkpoint: str, pace: Pace) -> None:
+    """Hand each micro-batch and its origin to `apply`, which may get the last one again after a failure."""
+    spark = stream.sparkSession
+
+    def with_origin(batch: DataFrame, batch_no: int) -> None:
+        apply(batch, Origin(files.read_json(spark, files.join(checkpoint, "metadata"))["id"], batch_no))
+
+    _run(spark, stream.writeStream.foreachBatch(with_origin), checkpoint, pace)
 
 
 def append_to_parquet(stream: DataFrame, path: str, checkpoint: str, pace: Pace) -> None:
     """Append each row of the stream to the table at `path`, exactly once."""
-    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), checkpoint, pace)
+    spark = stream.sparkSession
+    # Spark's file sink goes by batch numbers alone, so it would skip the first batches of a new checkpoint.
+    written = files.child_names(spark, files.join(path, "_spark_metadata"))
+    begun, finished = (files.child_names(spark, files.join(checkpoint, log)) for log in ("offsets", "commits"))
+    if (written and not begun) or (finished and not written):
+        raise OutOfStepError(f"{path} was not written with this checkpoint; restore it or use a new target")
+    _run(spark, stream.writeStream.format("parquet").option("path", path), checkpoint, pace)
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
