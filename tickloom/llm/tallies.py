@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from tickloom.llm.hash_arrays import by_shard, hash_rows, narrowed
 from tickloom.llm.planes import PlaneCodec
 from tickloom.llm.tasks import Batches, map_batches, run_starts
+from tickloom.session import defaults_applied
 
+# The blocks are of no use once their job ends. Without this, they stay on disk until the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A row is a block of `keys` and `counts`, or the one ledger of its shard, which has the `figures` of earlier steps.
 _SCHEMA = "shard int, keys array<array<binary>>, counts array<array<binary>>, figures array<bigint>"
 _COLUMNS = pa.list_(pa.list_(pa.binary()))
@@ -59,8 +62,9 @@ def run_tallies(
     blocks = map_batches(rows, partial(_first_blocks, count, shards), _SCHEMA).unionByName(ledgers, allowMissingColumns=True)
     for step in steps:
         blocks = map_batches(blocks.repartitionById(shards, "shard"), partial(_run_step, step, shards), _SCHEMA)
-    figures = blocks.select(F.posexplode("figures")).groupBy("pos").agg(F.sum("col"))
-    return [total for _, total in sorted(figures.collect())]
+    with defaults_applied(rows.sparkSession, _FREE_SHUFFLES):
+        figures = blocks.select(F.posexplode("figures")).groupBy("pos").agg(F.sum("col"))
+        return [total for _, total in sorted(figures.collect())]
 
 
 def _first_blocks(count: Callable[[Batches], Iterator[Tally]], shards: int, batches: Batches) -> Batches:
