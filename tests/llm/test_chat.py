@@ -24,6 +24,10 @@ def formatted(spark, rows, **options):
     return format_conversations(turns, tokenizer_file(EXPORT_TOKENIZER), **options)
 
 
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def plain_digests(rows):
     conversations = {}
     for conv_id, turn, role, text in rows:
@@ -31,7 +35,7 @@ def plain_digests(rows):
     for conv_id, turns in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        yield conv_id, len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
+        yield conv_id, len(turns), sha256(whole), len(loss), sha256(loss)
 
 
 def assert_reads_back(output, rows):
@@ -55,7 +59,8 @@ def test_typed_parts_become_placeholders_with_references_and_token_counts(spark)
         None,
         {"type": "audio", "uri": "clip.wav", "seconds": 2.2},
     ]
-    answer = [{"text": "See <image:0>"}, {"type": "document", "uri": "b.pdf", "pages": 3}, {"text": "!"}, {"type": "map"}]
+    answer = [{"text": "See <image:0>"}, {"type": "document", "uri": "b.pdf", "pages": 3}]
+    answer += [{"text": "!"}, {"type": "map"}]
     rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, None, None)]
     turns = spark.createDataFrame(rows, f"conv_id bigint, turn int, role string, parts {PARTS}")
     (row,) = to_dicts(format_conversations(turns, tokenizer_file(EXPORT_TOKENIZER)))
@@ -65,7 +70,8 @@ def test_typed_parts_become_placeholders_with_references_and_token_counts(spark)
         "<turn>assistant<body>See &lt;image:0><document:0>!<document:1></turn>\n"
         "<turn><body></turn>\n"
     )
-    assert [(row["text"][each["start"] : each["stop"]], each["uri"], each["n_tokens"]) for each in row["attachments"]] == [
+    text = row["text"]
+    assert [(text[each["start"] : each["stop"]], each["uri"], each["n_tokens"]) for each in row["attachments"]] == [
         ("<image:0>", "img/a.png", 3 * 256),
         ("<audio:1>", "clip.wav", 55),
         ("<document:0>", "b.pdf", 3 * 512),

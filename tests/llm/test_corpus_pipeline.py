@@ -16,7 +16,12 @@ CLEAN += [(90, prose(90, 4000), "en"), (91, prose(91), None)]
 PLANTED = {
     "language_id": [(100, None, "en"), (101, "", None), (102, "12345 67890", "de")],
     "quality_classifier": [(n, prose(n).upper().replace(" ", "!! "), "en") for n in range(200, 230)],
-    "simhash_near_dedup": [(300, CLEAN[5][1], "de"), (301, prose(90, 4000) + " again", "en"), CLEAN[7], (None, prose(92), "en")],
+    "simhash_near_dedup": [
+        (300, CLEAN[5][1], "de"),
+        (301, prose(90, 4000) + " again", "en"),
+        CLEAN[7],
+        (None, prose(92), "en"),
+    ],
     "benchmark_decontamination": [(400, f"{prose(400)} {PASSAGE}", "en")],
 }
 EVERYTHING = CLEAN + [row for rows in PLANTED.values() for row in rows]

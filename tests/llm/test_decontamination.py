@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, duckdb_table
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents_of, prose, sample_rows, with_clashing_columns
 from tickloom.llm.decontamination import BROADCAST_BYTES, drop_contaminated, find_contamination, remove_spans
-from tickloom.llm.queries import benchmark_overlap
+from tickloom.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap
 
 QUESTION = "which of the following rivers flows through more than three capitals on its way to the sea"
 
@@ -47,7 +47,8 @@ def test_overlapping_windows_of_all_widths_match_brute_force(spark, broadcast_by
     rng = random.Random(0)
 
     def text(longest):
-        return "".join(rng.choice("aAbcdéÉ1") + rng.choice([" ", "_", ", ", "\n"]) for _ in range(rng.randint(2, longest)))
+        words = rng.choices("aAbcdéÉ1", k=rng.randint(2, longest))
+        return "".join(word + rng.choice([" ", "_", ", ", "\n"]) for word in words)
 
     documents, items = [(n, text(60)) for n in range(80)], [(n, text(7)) for n in range(5, 25)]
     found = findings(spark, documents, items, window_words=4, broadcast_bytes=broadcast_bytes)
@@ -57,7 +58,8 @@ def test_overlapping_windows_of_all_widths_match_brute_force(spark, broadcast_by
 def test_odd_rows_on_both_sides_match_brute_force(spark):
     long_text = f"{prose(1, 50_000)} {QUESTION.upper()}? " * 2
     documents = [*enumerate(ODD_TEXTS), (20, long_text), (21, QUESTION), (21, QUESTION), (21, "other"), (None, "one")]
-    items = [(1, QUESTION), (1, QUESTION), (10, QUESTION + " too"), (2, None), (3, "?!"), (None, "One"), (4, "two words")]
+    items = [(1, QUESTION), (1, QUESTION), (10, QUESTION + " too")]
+    items += [(2, None), (3, "?!"), (None, "One"), (4, "two words")]
     assert_rows(findings(spark, documents, items), list(plain_findings(documents, items)))
 
 
@@ -98,3 +100,4 @@ def test_the_sample_matches_brute_force(spark, larger_sample_dir):
     ]
     assert any(row[-1] for row in expected)
     assert_rows(benchmark_overlap(spark, larger_sample_dir), expected)
+    assert_rows(duckdb_table(larger_sample_dir, BENCHMARK_OVERLAP_SQL), expected)

@@ -8,7 +8,15 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_rows, to_dicts
-from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents_of, executed_plan, prose, sample_rows, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    ascii_lower,
+    documents_of,
+    executed_plan,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from tickloom.llm.hash_arrays import HashArrays, by_shard, hash_rows, write_shard
 from tickloom.llm.kneser_ney import NgramModel, score_texts, train_ngram_model
 from tickloom.llm.queries import perplexity_scores
@@ -62,7 +70,8 @@ class PlainModel:
         return (kept + self.spared[context] * lower) / self.totals[context]
 
     def scores(self, text):
-        counts, mass = [self.unigrams[token] for token in tokens_of(text)], self.unigrams.total() + len(self.unigrams) + 1
+        counts = [self.unigrams[token] for token in tokens_of(text)]
+        mass = self.unigrams.total() + len(self.unigrams) + 1
         score = sum(math.log10(self.probability(ngram[:-1], ngram[-1])) for ngram in self.ngrams(text))
         return len(counts), sum(map(bool, counts)), sum(math.log10((count + 1) / mass) for count in counts), score
 
@@ -111,7 +120,8 @@ def test_unseen_text_in_a_familiar_order_is_less_perplexing_than_its_shuffle(spa
     *training, unseen = (" ".join(rng.choices(phrases, k=12)) for _ in range(60))
     shuffled = " ".join(rng.sample(unseen.split(), 60))
     model = train_ngram_model(documents_of(spark, enumerate(training)), folder)
-    natural, jumbled = to_dicts(score_texts(documents_of(spark, enumerate([unseen, shuffled])), model).orderBy("doc_id"))
+    scored = score_texts(documents_of(spark, enumerate([unseen, shuffled])), model)
+    natural, jumbled = to_dicts(scored.orderBy("doc_id"))
     assert natural["base_score"] == pytest.approx(jumbled["base_score"])
     assert 10 * natural["perplexity"] < jumbled["perplexity"]
 

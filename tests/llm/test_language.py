@@ -65,12 +65,20 @@ def test_a_small_sample_keeps_a_rare_language_and_ignores_row_order(spark):
 
 
 def test_without_training_rows_every_text_is_undetermined(spark):
-    model, documents = train_language_model(documents_of(spark, [])), documents_of(spark, [(1, "words")])
-    assert_rows(identify_language(documents, model).select("lang_pred", "score"), [("und", 0.0)])
-    assert keep_identified(documents, model).isEmpty()
+    model, documents = train_language_model(documents_of(spark, [])), documents_of(spark, [(1, "words"), (2, None)])
+    assert_rows(identify_language(documents, model).select("lang_pred", "score"), [("und", 0.0)] * 2)
+    assert_rows(keep_identified(documents, model).select("doc_id"), [(1,)])
+
+
+def test_no_documents_give_no_predictions(spark, model):
     assert identify_language(documents_of(spark, []), model).isEmpty()
 
 
+def test_a_column_that_cannot_be_languages_is_refused(spark):
+    with pytest.raises(ValueError, match="more than 256 values"):
+        train_language_model(documents_of(spark, [(n, "word", str(n)) for n in range(300)]))
+
+
 def test_held_out_documents_teach_nothing(spark):
     documents = documents_of(spark, TRAINING)
     garbled = {name: F.when(in_fold(*LANGUAGE_FOLD), "zz").otherwise(F.col(name)) for name in ("text", "lang")}
@@ -78,7 +86,8 @@ def test_held_out_documents_teach_nothing(spark):
 
 
 def test_held_out_sample_documents_are_identified(spark, larger_sample_dir):
-    judged = language_predictions(spark, larger_sample_dir).join(read_table(spark, larger_sample_dir, "documents"), "doc_id")
+    documents = read_table(spark, larger_sample_dir, "documents")
+    judged = language_predictions(spark, larger_sample_dir).join(documents, "doc_id")
     accuracy, confidence = judged.where("held_out").selectExpr("avg(int(lang_pred = lang))", "avg(score)").first()
     assert accuracy >= 0.98
     assert confidence == pytest.approx(accuracy, abs=0.04)

@@ -34,7 +34,8 @@ def sequence_sizes(placed, capacity):
 
 
 def pieces_of(spark, lengths):
-    return spark.createDataFrame([(n, 0, length) for n, length in enumerate(lengths)], "doc_id int, piece int, length int")
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
+    return spark.createDataFrame(rows, "doc_id int, piece int, length int")
 
 
 @settings(deadline=None, database=None)
@@ -75,10 +76,11 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 
 
 def test_odd_rows_come_back_out_of_the_assembled_sequences(spark):
-    rows = [*enumerate(ODD_TEXTS), (20, prose(1, 20_000)), (21, "a " * 63), (22, "a " * 64), (3, "one"), (None, "no id")]
+    rows = [*enumerate(ODD_TEXTS), (20, prose(1, 20_000)), (21, "a " * 63), (22, "a " * 64)]
+    rows += [(3, "one"), (None, "no id")]
     documents = with_clashing_columns(documents_of(spark, rows), "piece", "length", "ids")
-    pieces = with_clashing_columns(token_pieces(documents, tokenizer_file(PACKING_TOKENIZER), 64), "offset", "lane", "rank")
-    placed = pack_pieces(pieces, 64)
+    pieces = token_pieces(documents, tokenizer_file(PACKING_TOKENIZER), 64)
+    placed = pack_pieces(with_clashing_columns(pieces, "offset", "lane", "rank"), 64)
     assert_rows(placed.select("doc_id", "piece", "start", "length", "ids"), list(expected_pieces(rows, 64)))
     assert_rows(placed.select("lane", "rank", "`odd.name`").distinct(), [("mine",) * 3])
 

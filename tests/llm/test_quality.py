@@ -83,7 +83,8 @@ def test_odd_texts_get_a_score_and_null_scores_as_empty(spark, model):
 
 def test_the_filter_keeps_prose_unchanged_and_measures_each_text_once(spark, model):
     good = [(1, prose(500)), (1, prose(500)), (None, prose(501))]
-    kept = keep_good(with_clashing_columns(documents_of(spark, [*good, (2, junk(502)), (3, junk(503))]), "Score"), model)
+    documents = documents_of(spark, [*good, (2, junk(502)), (3, junk(503))])
+    kept = keep_good(with_clashing_columns(documents, "Score"), model)
     assert_rows(kept, [(*row, None, "mine", "mine") for row in good])
     plan = executed_plan(kept)
     assert plan.count("regexp_extract_all") == 1 and "Python" not in plan

@@ -55,7 +55,9 @@ def test_gray_ranks_count_along_the_gray_sequence():
 
 
 @pytest.mark.parametrize("max_distance", [0, 1, 4, 7])
-@pytest.mark.parametrize("codes", [clustered_codes(1, 900), list(range(0, 6000, 7)), [5, 6, 7]], ids=["chains", "dense", "tiny"])
+@pytest.mark.parametrize(
+    "codes", [clustered_codes(1, 900), list(range(0, 6000, 7)), [5, 6, 7]], ids=["chains", "dense", "tiny"]
+)
 def test_the_index_connects_what_all_pairs_do_within_each_cell(codes, max_distance):
     cells = np.sort(np.arange(len(codes)) % 3)
     index = GrayIndex(np.array(codes, dtype=np.uint64), cells)

@@ -90,7 +90,8 @@ def test_odd_rows_make_the_round_trip_over_many_files(spark, folder, plane_bits)
 
     listed = to_dicts(manifest.orderBy("file"))
     assert len(listed) > 3
-    assert {row["file"]: row["n_bytes"] for row in listed} == {p.name: p.stat().st_size for p in Path(folder).glob("*.tok")}
+    sizes = {file.name: file.stat().st_size for file in Path(folder).glob("*.tok")}
+    assert {row["file"]: row["n_bytes"] for row in listed} == sizes
     assert all(one["last_doc_id"] <= other["first_doc_id"] for one, other in itertools.pairwise(listed))
 
 

@@ -60,7 +60,8 @@ def test_the_filter_passes_every_key_and_few_others(spark):
 
 @pytest.mark.parametrize("broadcast_blocks", [BROADCAST_BLOCKS, 0], ids=["broadcast", "joined"])
 def test_the_exact_join_removes_the_false_positives_of_a_full_filter(spark, broadcast_blocks):
-    pages = spark.range(3000).selectExpr("concat('http://a.net/', greatest(id, 1000)) AS url", "greatest(id, 1000) % 4 = 0 AS bad")
+    numbers = spark.range(3000).selectExpr("greatest(id, 1000) AS number")
+    pages = numbers.selectExpr("concat('http://a.net/', number) AS url", "number % 4 = 0 AS bad")
     with defaults_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         judged = judge_urls(pages, pages.where("bad"), bits_per_url=3, broadcast_blocks=broadcast_blocks)
         plan = executed_plan(judged)

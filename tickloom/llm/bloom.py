@@ -48,7 +48,8 @@ class BlockedBloomFilter:
         hashed, block = F.xxhash64(key), F.col(stored)
         are_set = (block.words[word].bitwiseAND(_bit(hashed, word)) != 0 for word in range(_WORDS))
         passes = functools.reduce(operator.and_, are_set, F.col(key).isNotNull() & block.isNotNull())
-        return rows.join(table, block.block == F.pmod(hashed, F.lit(self.blocks)), "left").withColumn(name, passes).drop(stored)
+        with_block = rows.join(table, block.block == F.pmod(hashed, F.lit(self.blocks)), "left")
+        return with_block.withColumn(name, passes).drop(stored)
 
 
 def _bit(hashed: Column, word: int) -> Column:

@@ -6,7 +6,7 @@ tasks format them. Put together in the order of `section` and `piece`, they are
 
 import hashlib
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from operator import itemgetter
 
@@ -23,6 +23,8 @@ from tickloom.llm.tokenizer import load_tokenizer
 
 PARTS = "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
 
+Rows = Iterable[dict]
+
 _SPAN = {"start": pa.int64(), "stop": pa.int64()}
 _FORMATTED = pa.schema(
     {
@@ -76,14 +78,14 @@ def format_conversations(
     rows are repeated turns. Rows without a `conv_id` are one conversation. Other columns are ignored.
     """
     section = F.coalesce(F.call_function("div", F.col("turn"), F.lit(section_turns)), F.lit(_LAST_SECTION))
-    rows = turns.select(F.col("conv_id").cast("bigint"), section.alias("section"), "turn", whole_text("role").alias("role"), "parts")
+    role = whole_text("role").alias("role")
+    rows = turns.select(F.col("conv_id").cast("bigint"), section.alias("section"), "turn", role, "parts")
     ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
-    flatten = partial(_flatten_turns, tokenizer_path, expansion, loss_roles)
-    return map_batches(
-        ordered,
-        lambda batches: _to_batches(_join_turns(flatten(_rows_of(batches)), piece_chars), _FORMATTED),
-        from_arrow_schema(_FORMATTED),
-    )
+
+    def format_rows(in_order: Rows) -> Rows:
+        return _join_turns(_flatten_turns(in_order, tokenizer_path, expansion, loss_roles), piece_chars)
+
+    return _map_rows(ordered, format_rows, _FORMATTED)
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
@@ -93,22 +95,27 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     `loss_chars` cover the unescaped text under the loss mask. A digest needs its input in order, so the rows of a
     conversation stream through one task, which holds a few at a time.
     """
-    ordered = formatted.select(_FORMATTED.names).repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
-    return map_batches(ordered, lambda batches: _to_batches(_digests(_rows_of(batches)), _DIGESTS), from_arrow_schema(_DIGESTS))
+    together = formatted.select(_FORMATTED.names).repartition("conv_id")
+    return _map_rows(together.sortWithinPartitions("conv_id", "section", "piece"), _digests, _DIGESTS)
+
 
+def _map_rows(rows: DataFrame, function: Callable[[Rows], Rows], schema: pa.Schema) -> DataFrame:
+    """Stream each partition's rows through `function` as dictionaries, converting a few at a time."""
 
-def _rows_of(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+    def apply(batches: Batches) -> Batches:
+        small = (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_AT_ONCE))
+        results = function(row for part in small for row in part.to_pylist())
+        return (pa.RecordBatch.from_pylist(some, schema) for some in _in_lists(results, _BATCH_CHARS))
 
+    return map_batches(rows, apply, from_arrow_schema(schema))
 
-def _in_lists(rows: Iterable[dict], characters: int) -> Iterator[list[dict]]:
+
+def _in_lists(rows: Rows, characters: int) -> Iterator[list[dict]]:
     """Consecutive rows, up to the one with which their texts reach so many characters."""
     some, size = [], 0
     for row in rows:
         some.append(row)
-        size += len(row["text"]) if "text" in row else ROW_BYTES
+        size += max(len(row.get("text", "")), ROW_BYTES)
         if size >= characters:
             yield some
             some, size = [], 0
@@ -116,23 +123,19 @@ def _in_lists(rows: Iterable[dict], characters: int) -> Iterator[list[dict]]:
         yield some
 
 
-def _to_batches(rows: Iterable[dict], schema: pa.Schema) -> Batches:
-    return (pa.RecordBatch.from_pylist(some, schema) for some in _in_lists(rows, _BATCH_CHARS))
-
-
-def _flatten_turns(tokenizer_path: str, expansion: Expansion, loss_roles: tuple[str, ...], rows: Iterable[dict]) -> Iterator[dict]:
+def _flatten_turns(rows: Rows, tokenizer_path: str, expansion: Expansion, loss_roles: tuple[str, ...]) -> Rows:
     flat = (row | vars(TurnFlattener(row["role"], expansion).flatten(row.pop("parts") or [])) for row in rows)
     for turns in _in_lists(flat, _BATCH_CHARS):
         plain = pa.array([text for turn in turns for text in turn["plain"]], pa.large_string())
         offsets = load_tokenizer(tokenizer_path, plain_specials=True).encode(plain).offsets
         text_tokens = np.diff(offsets[offsets_of([len(turn["plain"]) for turn in turns])])
         for turn, tokens in zip(turns, text_tokens.tolist()):
-            turn["n_tokens"] = MARKER_TOKENS + tokens + sum(attachment["n_tokens"] for attachment in turn["attachments"])
+            turn["n_tokens"] = MARKER_TOKENS + tokens + sum(each["n_tokens"] for each in turn["attachments"])
             turn["loss_spans"] = turn["text_spans"] if turn["role"] in loss_roles else []
             yield turn
 
 
-def _join_turns(turns: Iterable[dict], piece_chars: int) -> Iterator[dict]:
+def _join_turns(turns: Rows, piece_chars: int) -> Rows:
     for (conv_id, section), in_section in itertools.groupby(turns, itemgetter("conv_id", "section")):
         for piece, some in enumerate(_in_lists(in_section, piece_chars)):
             yield {
@@ -147,7 +150,7 @@ def _join_turns(turns: Iterable[dict], piece_chars: int) -> Iterator[dict]:
             }
 
 
-def _shifted(turns: Iterable[dict], ranges: str) -> Iterator[dict]:
+def _shifted(turns: Rows, ranges: str) -> Rows:
     """The turns' ranges, counted from the start of the first turn."""
     offset = 0
     for turn in turns:
@@ -156,7 +159,7 @@ def _shifted(turns: Iterable[dict], ranges: str) -> Iterator[dict]:
         offset += len(turn["text"])
 
 
-def _digests(pieces: Iterable[dict]) -> Iterator[dict]:
+def _digests(pieces: Rows) -> Rows:
     for conv_id, in_conversation in itertools.groupby(pieces, itemgetter("conv_id")):
         turns, loss = hashlib.sha256(), hashlib.sha256()
         counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_attachments", "n_tokens"), 0)

@@ -15,11 +15,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     gathered, and each round is stored in the shared folder.
     """
     first_by_hash = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
+    best_offer = F.min_by("offer", F.xxhash64("offer"))
     rounds = []
     links = _simplified(links)
     while not links.isEmpty():
         offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_by_hash.alias("offer"))
-        leaders = materialize(offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer")).alias("leader")), "leaders")
+        leaders = materialize(offers.groupBy("node").agg(best_offer.alias("leader")), "leaders")
         rounds.append(leaders)
         renamed = links.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
         links = _simplified(renamed.select("new_a", "new_b").toDF("a", "b"))
@@ -33,5 +34,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _simplified(links: DataFrame) -> DataFrame:
     """`links` without loops and repeats."""
-    ordered = links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize(ordered.distinct(), "links")

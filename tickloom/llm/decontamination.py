@@ -41,7 +41,7 @@ def find_contamination(
     has `doc_id`, `text_hash`, `n_words`, `spans` (the merged word ranges that windows cover, from `start` up to
     `stop`), `n_hit` (their words), `item_ids` (sorted strings) and `contaminated`.
 
-    Windows of more than `broadcast_bytes` are dealt into shares of that size, each with its own pass over the documents.
+    Windows beyond `broadcast_bytes` are dealt into shares of that size, each with its own pass over the documents.
     """
     windows = materialize(_windows(benchmark, window_words), "benchmark_windows")
     strings = F.concat("words", "item_ids")
@@ -109,7 +109,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     windows = items.select("*", F.explode(starts).alias("start")).select(
         "item_id", F.slice("all_words", F.col("start"), window_words).alias("words")
     )
-    return windows.groupBy("words").agg(F.collect_set("item_id").alias("item_ids")).withColumn("hash", F.xxhash64("words"))
+    return windows.groupBy("words", F.xxhash64("words").alias("hash")).agg(F.collect_set("item_id").alias("item_ids"))
 
 
 def _scan(documents: DataFrame, windows: DataFrame) -> DataFrame:
@@ -124,28 +124,27 @@ def _scan(documents: DataFrame, windows: DataFrame) -> DataFrame:
     candidates = positions.join(F.broadcast(openings), "word", "left").withColumn(
         "candidate", F.slice("doc_words", F.col("start") + 1, F.col("width"))
     )
-    # Written as an inequality, the check runs on hash hits only and does not become part of the join's key.
-    is_verified = F.concat_ws(" ", "candidate").between(F.concat_ws(" ", "words"), F.concat_ws(" ", "words"))
-    looked_up = candidates.join(F.broadcast(windows), (F.xxhash64("candidate") == F.col("hash")) & is_verified, "left")
-    is_hit = F.col("hash").isNotNull()
+    looked_up = candidates.join(F.broadcast(windows), F.xxhash64("candidate") == F.col("hash"), "left")
+    is_hit = F.col("candidate") == F.col("words")
     return looked_up.where(is_hit | (F.coalesce("start", F.lit(0)) == 0)).select(
         "doc_id",
         "text_hash",
         F.size("doc_words").cast("bigint").alias("n_words"),
         F.when(is_hit, F.struct("start", (F.col("start") + F.size("words")).alias("stop"))).alias("span"),
-        "item_ids",
+        F.when(is_hit, F.col("item_ids")).alias("item_ids"),
     )
 
 
 def _merged_spans(starts: Column, stops: Column) -> Column:
-    """The union of ranges whose starts and stops are sorted separately: it breaks where a start passes the stop before."""
+    """The union of ranges, from their sorted starts and sorted stops: it breaks where a start passes the last stop."""
     opens = F.filter(starts, lambda start, i: F.coalesce(start > F.get(stops, i - 1), F.lit(True)))
     closes = F.filter(stops, lambda stop, i: F.coalesce(F.get(starts, i + 1) > stop, F.lit(True)))
     return F.zip_with(opens, closes, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
 
 
 def _join_findings(documents: DataFrame, found: DataFrame, name: str, how: str) -> DataFrame:
-    """Join findings as the struct `name`. Stored, they have a known size, so few of them cause no shuffle of the texts."""
+    """Join findings as the struct `name`. Stored, they have a known size, so a few cause no shuffle of the texts."""
     findings = materialize(found, "findings").select(F.struct("*").alias(name))
     finding = F.col(name)
-    return documents.join(findings, finding.doc_id.eqNullSafe(F.col("doc_id")) & (finding.text_hash == F.xxhash64("text")), how)
+    is_same = finding.doc_id.eqNullSafe(F.col("doc_id")) & (finding.text_hash == F.xxhash64("text"))
+    return documents.join(findings, is_same, how)

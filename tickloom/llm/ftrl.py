@@ -26,7 +26,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """`alpha` and `beta` set the learning rates. `l1` and `l2` are the elastic net; `l1` makes most weights exactly 0."""
+    """`alpha` and `beta` set the learning rates. `l1` and `l2` are the elastic net, which makes most weights 0."""
 
     alpha: float = 0.5
     beta: float = 0.05

@@ -5,7 +5,8 @@ balanced between the languages, and a held-back part of that sample calibrates t
 """
 
 import functools
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from tickloom.llm.tasks import ROW_BYTES, Batches, by_text_size, map_batches, ru
 
 UNDETERMINED = "und"
 SAMPLE_SIZE = 6000
+MAX_LANGUAGES = 256
 MIN_SCORE = 0.5
 
 _LONGEST_NGRAM = 3
@@ -49,20 +51,21 @@ def train_language_model(documents: DataFrame, sample_size: int = SAMPLE_SIZE, t
     """Learn from the rows that have a `lang` and a letter in their `text`. Without any, every text is `und`.
 
     The weights are fitted on at most `sample_size` distinct whole texts, chosen by hash, so that neither row order
-    nor a crowd of copies decides them.
+    nor a crowd of copies decides them. More than `MAX_LANGUAGES` values of `lang` are refused.
     """
     labelled = documents.select("lang", whole_text().alias("text")).where(F.col("lang").isNotNull() & _has_letter())
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts")).collect()
+    counted = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+    sizes = counted.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    if not sizes:
+        return LanguageModel((), *[np.empty(0)] * 3, temperature=1.0)
+
+    languages = tuple(size.lang for size in sizes)
     idf = _inverse_frequencies(labelled, sum(size.rows for size in sizes))
-    languages = tuple(sorted(size.lang for size in sizes)) or (UNDETERMINED,)
     sample = _balanced_sample(labelled, {size.lang: size.texts for size in sizes}, sample_size)
-    examples = list(_examples(sample, idf, languages))
-
-    # Each language is split by itself, so that even its only example is learned from.
-    by_language = [[place for place, example in enumerate(examples) if example.label == label] for label in range(len(languages))]
-    held_back = {place for places in by_language for place in places[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]}
-    weights = trainer.fit([example for place, example in enumerate(examples) if place not in held_back], _FEATURES, len(languages))
-    checks = [examples[place] for place in sorted(held_back)]
+    lessons, checks = _hold_back(_examples(sample, idf, languages))
+    weights = trainer.fit(lessons, _FEATURES, len(languages))
     logits = np.array([example.values @ weights[example.features] for example in checks], dtype=np.float64)
     temperature = fit_temperature(logits, np.array([example.label for example in checks]))
 
@@ -84,10 +87,14 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, languages: tuple[str, ...] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of `languages` (by default any learned one) with at least `min_score`."""
+    """The rows, unchanged, that are in one of `languages` (by default any learned one) with at least `min_score`.
+
+    A text without a letter never is. A model that has learned no language rejects only those.
+    """
+    if not model.languages:
+        return documents.where(_has_letter())
     prediction = _prediction(documents, model)
-    wanted = [language for language in languages or model.languages if language != UNDETERMINED]
-    return documents.where(prediction.lang_pred.isin(wanted) & (prediction.score >= min_score))
+    return documents.where(prediction.lang_pred.isin(*languages or model.languages) & (prediction.score >= min_score))
 
 
 def _has_letter() -> Column:
@@ -95,6 +102,8 @@ def _has_letter() -> Column:
 
 
 def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
+    if not model.languages:
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     share_package(documents.sparkSession)
     # The model's size is fixed by the number of features and languages.
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -107,11 +116,11 @@ def _prediction(documents: DataFrame, model: LanguageModel) -> Column:
 
 
 def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
-    is_known = texts.is_valid().to_numpy(zero_copy_only=False) & (model.languages != (UNDETERMINED,))
+    is_known = texts.is_valid().to_numpy(zero_copy_only=False)
     texts = texts.fill_null("")
     chances = np.vstack([model.probabilities(texts[rows]) for rows in text_slices(texts, _TEXT_BYTES)])
     best = np.where(is_known, np.array(model.languages)[chances.argmax(axis=1)], UNDETERMINED)
-    return pa.StructArray.from_arrays([pa.array(best), pa.array(chances.max(axis=1) * is_known)], ["lang_pred", "score"])
+    return pa.record_batch({"lang_pred": best, "score": chances.max(axis=1) * is_known}).to_struct_array()
 
 
 def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,9 +160,7 @@ def _count_documents(batches: Batches) -> Batches:
 
 def _balanced_sample(labelled: DataFrame, texts_by_language: dict[str, int], size: int) -> DataFrame:
     """At most `size` distinct rows, about equally many of each language, in the order of their `draw`."""
-    texts = F.lit(1)
-    for language, count in texts_by_language.items():
-        texts = F.when(F.col("lang") == language, count).otherwise(texts)
+    texts = F.create_map(*(F.lit(part) for pair in texts_by_language.items() for part in pair))[F.col("lang")]
     # A text's draw estimates its rank in its language, so the filter lets about `size` texts into the shuffle.
     draw = F.shiftrightunsigned(F.xxhash64("lang", "text"), 11) / 2.0**53 * texts
     drawn = labelled.withColumn("draw", draw).where(F.col("draw") * len(texts_by_language) < size)
@@ -162,9 +169,19 @@ def _balanced_sample(labelled: DataFrame, texts_by_language: dict[str, int], siz
 
 def _examples(sample: DataFrame, idf: np.ndarray, languages: tuple[str, ...]) -> Iterator[Example]:
     schema = "draw double, lang string, features array<int>, values array<float>"
-    vectors = map_batches(sample, functools.partial(_vectorise, idf), schema).toArrow().sort_by("draw")
-    for language, features, values in zip(vectors["lang"].to_pylist(), vectors["features"], vectors["values"]):
-        yield Example(features.values.to_numpy(), values.values.to_numpy(), languages.index(language))
+    vectors = map_batches(sample, functools.partial(_vectorise, idf), schema).toArrow()
+    for row in np.argsort(vectors["draw"].to_numpy()).tolist():
+        _, language, features, values = (column[row] for column in vectors.columns)
+        yield Example(features.values.to_numpy(), values.values.to_numpy(), languages.index(language.as_py()))
+
+
+def _hold_back(examples: Iterable[Example]) -> tuple[list[Example], list[Example]]:
+    """Those to learn from and those to calibrate on. Each language is split by itself, so its first is learned from."""
+    seen, lessons, checks = Counter(), [], []
+    for example in examples:
+        seen[example.label] += 1
+        (lessons if seen[example.label] % _CALIBRATE_EVERY else checks).append(example)
+    return lessons, checks
 
 
 def _vectorise(idf: np.ndarray, batches: Batches) -> Batches:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.kd_tree import KdTree
@@ -89,14 +89,16 @@ def nearest_neighbours(
     share_package(candidates.sparkSession)
     query_blocks, candidate_blocks = (max(1, math.ceil(side.count() / block_rows)) for side in (queries, candidates))
 
-    def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
+    def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
         placed = _usable(side).withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_blocks)))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
         return copied.withColumn("length", F.size("embedding")).groupBy("query_block", "candidate_block", "length")
 
     asking = dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
     indexed = dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    found = asking.cogroup(indexed).applyInArrow(lambda left, right: method.search(left, right), "query_id bigint, vec_id bigint, score double")
+    found = asking.cogroup(indexed).applyInArrow(
+        lambda asked, searched: method.search(asked, searched), "query_id bigint, vec_id bigint, score double"
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= method.k)
 
@@ -108,7 +110,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
     is_usable = F.forall("embedding", is_finite) & F.exists("embedding", lambda value: value != 0)
     usable = rows.where(F.col("vec_id").isNotNull() & is_usable)
-    return usable.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("embedding")).distinct()
+    return usable.select(F.col("vec_id").cast("bigint"), "embedding").distinct()
 
 
 def _unit_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

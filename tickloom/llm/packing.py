@@ -56,7 +56,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, lanes: int = 1024)
     slots = pieces.sparkSession.createDataFrame(pa.table(list(slot_table.T), names=_SLOT_COLUMNS))
 
     earlier = F.sum("size").over(Window.partitionBy("length").orderBy("lane")) - F.col("size")
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("item.doc_id", "item.piece", "item"))
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("item.doc_id", "item.piece"))
     ranked = stored.join(lane_sizes.withColumn("earlier", earlier), ["length", "lane"]).select(
         "length", "item", (F.col("earlier") + in_lane - 1).alias("rank")
     )

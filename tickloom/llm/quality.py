@@ -73,6 +73,7 @@ def _statistics_of(parts: Column) -> Column:
     def size_of(strings: Column) -> Column:
         return F.octet_length(F.concat_ws("", strings))
 
+    echoes = F.filter(parts.words, lambda word, place: word == F.get(parts.words, place - 1))
     statistics = {
         "characters": characters,
         "words": words,
@@ -80,7 +81,7 @@ def _statistics_of(parts: Column) -> Column:
         "words_per_line": per(words, lines),
         # The plain share of distinct words falls as a text gets longer. The ratio of the logarithms hardly does.
         "word_variety": F.log1p(F.size(F.array_distinct(parts.words))) / F.log1p(F.greatest(words, F.lit(1))),
-        "echoed_word_share": per(F.size(F.filter(parts.words, lambda word, i: word == F.get(parts.words, i - 1))), words),
+        "echoed_word_share": per(F.size(echoes), words),
         "distinct_line_share": per(F.size(F.array_distinct(parts.lines)), lines),
         "distinct_line_text_share": per(size_of(F.array_distinct(parts.lines)), size_of(parts.lines)),
         "plain_share": per(characters - F.length(parts.marks), characters),

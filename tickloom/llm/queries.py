@@ -5,6 +5,8 @@ The tables are `documents` (doc_id, text, lang), `labels` (doc_id, quality), `be
 so that its result shows how it does on unseen text.
 """
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 EXPORT_TOKENIZER = "byte_bpe_50k.json"
 # The held-out fold of each model, and the number of folds.
 QUALITY_FOLD, NGRAM_FOLD, LANGUAGE_FOLD = (0, 5), (2, 7), (2, 4)
+BENCHMARK_OVERLAP_SQL = resources.files(__package__).joinpath("benchmark_overlap.sql").read_text(encoding="utf-8")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,7 +69,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(*QUALITY_FOLD).alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def token_export(spark: SparkSession, data_dir: str, target: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def token_export(
+    spark: SparkSession, data_dir: str, target: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the documents as token files into the new folder `target`, and list what the files hold."""
     folder = target or files.new_work_folder(spark, "token_files")
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file(EXPORT_TOKENIZER, tokenizer_dir))

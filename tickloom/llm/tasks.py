@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import tickloom
 from tickloom.session import runs_on_one_machine
@@ -21,12 +22,12 @@ ROW_BYTES = 64
 def share_package(spark: SparkSession) -> None:
     """Let the Python workers of a one-machine session import this package. A cluster gets it from `--py-files`."""
     if runs_on_one_machine(spark):
-        environment = spark.sparkContext.environment
-        folders = [str(Path(tickloom.__file__).resolve().parents[1]), *environment.get("PYTHONPATH", "").split(os.pathsep)]
+        environment, root = spark.sparkContext.environment, Path(tickloom.__file__).resolve().parents[1]
+        folders = [str(root), *environment.get("PYTHONPATH", "").split(os.pathsep)]
         environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for a function of this package."""
     share_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)

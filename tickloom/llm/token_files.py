@@ -49,7 +49,8 @@ def write_token_files(
     # Sorting comes first: the sample that finds the ranges would otherwise tokenize everything a second time.
     order = (F.col("doc_id"), F.xxhash64("text"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = map_batches(ordered, partial(_write_files, folder, tokenizer_path, end_id, layout, file_documents), _FILES)
+    write = partial(_write_files, folder, tokenizer_path, end_id, layout, file_documents)
+    written = map_batches(ordered, write, _FILES)
     # The window sees one row for each file.
     manifest = written.withColumn("start", F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens"))
     manifest.write.parquet(files.join(folder, _MANIFEST))

@@ -39,6 +39,8 @@ _KNOWN_NORMALISERS = (
 )
 # Latin, Greek or Cyrillic letters after at most one space: a single piece under both known splits.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+# Without the bar, which follows a letter inside a special token.
+_PUNCTUATION = string.punctuation.replace("|", "").encode()
 # The byte-level alphabet writes these bytes as the characters from U+0100 on, and the others as themselves.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 
@@ -156,7 +158,7 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     after_visible[1:] |= among(range(0xC3, 0xE0))[:-2]
     is_start = np.zeros(len(data) + 1, dtype=bool)
     is_start[1:-1] = after_visible & among(b" \t\n\r")[1:]
-    is_start[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(string.punctuation.replace("|", "").encode())[1:]
+    is_start[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(_PUNCTUATION)[1:]
     is_start[edges] = True
     starts = np.flatnonzero(is_start)
     pieces = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])

@@ -50,7 +50,8 @@ def judge_urls(
     keyed = pages.withColumn(canonical, F.explode_outer(F.array(canonical_url(F.col("url")))))
     probed = BlockedBloomFilter.of(known, bits_per_url).probe(keyed, canonical, possible, broadcast_blocks)
     # The list is stored and has no repeats, so Spark can split the pages of one very common URL over many tasks.
-    checked = probed.where(F.col(possible)).join(known.toDF(match).hint("shuffle_hash"), F.col(canonical) == F.col(match), "left")
+    hashed = known.toDF(match).hint("shuffle_hash")
+    checked = probed.where(F.col(possible)).join(hashed, F.col(canonical) == F.col(match), "left")
     cleared = probed.where(~F.col(possible)).withColumn(match, F.lit(None).cast("string"))
 
     parts = {"host": url_host(F.col("url")), "path": url_path(F.col("url")), "listed": F.col(match).isNotNull()}
