@@ -46,6 +46,13 @@ def test_from_frames_to_an_answer(run, awkward_dir, folder):
     assert "0-1h" in run("ask", "forecast", folder, "--by", "horizon_bucket", "--measures", "points")
     question = ["--by", "market_session", "--over", "ts_1h", "--aggregates", "avg:range_pct"]
     assert "avg_range_pct" in run("ask", "intraday", folder, *question, "--order-by", "avg_range_pct:desc")
+    defined = ["--measures", "net", "--define", "net={buy_volume} - {sell_volume}"]
+    day = run("ask", "intraday", folder, "--by", "trade_date", *defined, "--between", "trade_date=2024-01-31..")
+    assert "2024-01-31" in day and "2024-01-30" not in day
+    assert "raised" in run("alerts", folder, folder, *AS_OF)
+
+    run("refresh", bronze, folder, *AS_OF, "--full", "--require", "nothing=false")
+    assert "withdrawn" in run("alerts", folder, folder, *AS_OF)
 
 
 def test_a_stream_job_fills_its_table(spark, run, sample_dir, folder):

@@ -161,7 +161,8 @@ def test_bounds_on_a_time_dimension_equal_a_condition_on_it(spark, awkward_dir,
 def test_a_question_can_define_conditional_and_derived_measures(spark, folder):
     land(folder, BRONZE_TRADES, [delivery("a", 0, 10.0), delivery("b", 1, 20.0), delivery("c", MINUTES, 70.0)])
     define = {"rising": "sum(notional_usd) FILTER (WHERE close_price > open_price)", "share": "{rising} / {notional}"}
-    assert_rows(answer(Question("intraday", measures=list(define), define=define), Lake(spark, folder), AS_OF), [(30, 0.3)])
+    question = Question("intraday", measures=list(define), define=define)
+    assert_rows(answer(question, Lake(spark, folder), AS_OF), [(30, 0.3)])
 
 
 def test_risk_asymmetry_is_null_only_without_a_downside(spark):

@@ -41,8 +41,8 @@ def test_a_row_on_the_watermark_is_late_and_one_good_delivery_saves_a_trade(spar
 
 def test_each_bronze_row_is_accounted_for_under_its_own_date(spark, folder):
     moved = [delivery("moved", DAYS - 0.001), delivery("moved", DAYS)]
-    others = [delivery("copy", 0), delivery("copy", 0), delivery("next", 59), delivery("void", 0, 0.0), delivery(None, 0)]
-    land(folder, BRONZE_TRADES, moved + others)
+    others = [delivery("copy", 0), delivery("copy", 0), delivery("next", 59)]
+    land(folder, BRONZE_TRADES, [*moved, *others, delivery("void", 0, 0.0), delivery(None, 0)])
     expected = [("AAA", date(2024, 1, 1), 6, 1, 2, 1, 2, 1, 2), ("AAA", date(2024, 1, 2), 1, 0, 0, 0, 1, 1, 1)]
     assert_rows(audits.layer_reconciliation(spark, folder), expected)
 
@@ -73,7 +73,10 @@ def test_the_second_venue_orders_ids_as_numbers_and_keeps_every_digit(spark, fol
     ("query", "expected"),
     [
         (seasonality.session_sentiment, [("Asia", 0.2, 810, 1), ("Europa", 1, 50, 0), ("Americas", 1, 10, 0)]),
-        (seasonality.session_volatility, [("Asia", 30, 50, 10, 810), ("Europa", 0, 0, 0, 50), ("Americas", 0, 0, 0, 10)]),
+        (
+            seasonality.session_volatility,
+            [("Asia", 30, 50, 10, 810), ("Europa", 0, 0, 0, 50), ("Americas", 0, 0, 0, 10)],
+        ),
         (seasonality.session_performance, [("Asia", -35 / 3, 810, 2), ("Europa", 0, 50, 1), ("Americas", 0, 10, 1)]),
         (seasonality.hour_weekday_heatmap, [(7, 2, 810, 30), (8, 2, 50, 0), (16, 1, 10, 0)]),
         (seasonality.intraday_seasonality, [(7, 405, 30, 2), (8, 50, 0, 1), (16, 10, 0, 1)]),

@@ -43,6 +43,17 @@ def test_a_table_from_elsewhere_is_never_replaced(spark, sink, folder):
     assert_rows(EVENTS.read(spark, path), [A])
 
 
+def test_a_table_whose_replacement_failed_is_not_read_as_empty(spark, folder):
+    rows = frame(spark, EVENTS, [A])
+    EVENTS.replace(rows, folder)
+    with pytest.raises(Exception, match="simulated crash"):
+        EVENTS.replace(spark.range(1).selectExpr("raise_error('simulated crash') || '' AS key", "now() AS ts"), folder)
+    with pytest.raises(FileNotFoundError, match="not complete"):
+        EVENTS.read_from(spark, folder)
+    EVENTS.replace(rows, folder)
+    assert_rows(EVENTS.read_from(spark, folder), [A])
+
+
 def test_a_load_is_appended_once(spark, folder):
     log = AppendSink(spark, EVENTS, folder)
     for load_no, row in [(0, A), (1, B), (1, C)]:

@@ -221,5 +221,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(spark, args)
     except KeyboardInterrupt:
         parser.exit(130, f"{parser.prog}: stopped; the next run continues from here\n")
-    except (AnalysisException, FileExistsError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(2, f"{parser.prog}: error: {str(error).strip().splitlines()[0]}\n")

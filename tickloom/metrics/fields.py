@@ -1,4 +1,4 @@
-"""The fields of a metric view. They are defined in Spark SQL, so they need no session and can be published as they are."""
+"""The fields of a metric view. Being Spark SQL, they need no session and can be published as they are."""
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -56,7 +56,7 @@ class Field:
 class Dimension(Field):
     """Something to group or filter source rows by.
 
-    A dimension that floors the view's time has that `resolution`. If it is a bucket to roll up, that is its `width` too.
+    A dimension that floors the view's time has that `resolution`. For a bucket to roll up, it is its `width` too.
     """
 
     width: timedelta | None = None

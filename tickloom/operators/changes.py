@@ -117,4 +117,5 @@ def net_bar_changes(changes: DataFrame) -> DataFrame:
 
 
 def _bar_change_type() -> Column:
-    return F.expr("CASE WHEN was_stored IS NOT TRUE THEN 'insert' WHEN trade_count IS NULL THEN 'delete' ELSE 'update' END")
+    is_new = F.expr("was_stored IS NOT TRUE")
+    return F.when(is_new, "insert").when(F.isnull("trade_count"), "delete").otherwise("update")

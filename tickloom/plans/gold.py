@@ -17,7 +17,7 @@ from tickloom.operators.bars import BAR_KEY, BAR_TYPES, build_bars
 from tickloom.operators.changes import BAR_CHANGE_TYPES, bar_changes, changed_minutes
 from tickloom.plans.silver import Silver
 from tickloom.sources.inputs import HOSTED_FORECASTS
-from tickloom.sources.sinks import AppendSink, Layout, MergeSink
+from tickloom.sources.sinks import AppendSink, Layout, Load, MergeSink
 from tickloom.sources.table import Table, cached
 
 MINUTE_BARS = Table("minute_bars", BAR_TYPES)
@@ -54,14 +54,18 @@ class Bars:
         if not missed or not all(map(silver.changes.has_load, missed)):
             self.rebuild(silver.trades(), latest)
             return
-        with self.table.load(number=latest) as load, cached(changed_minutes(silver.changes.read_loads(missed))) as minutes:
+        with self.table.load(number=latest) as load:
+            self._correct(load, silver, silver.changes.read_loads(missed))
+
+    def _correct(self, load: Load, silver: Silver, trade_changes: DataFrame) -> None:
+        with cached(changed_minutes(trade_changes)) as minutes:
             spans = _spans_of(minutes)
             dates = sorted({f"trade_date={start.date()}" for start, _ in spans})
             trades, stored = silver.trades(folders=dates).where(_traded_in(spans)), self.table.read(folders=dates)
             corrections = load.log(self.changes, bar_changes(minutes, trades, stored))
-            # A date has at most 1440 bars for each symbol, so rewriting it is cheap and keeps it compact.
-            fresh = corrections.where("change_type != 'delete'").drop("change_type")
-            load.replace_partitions(stored.join(corrections, BAR_KEY, "left_anti").unionByName(fresh), dates)
+        # A date has at most 1440 bars for each symbol, so rewriting it is cheap and keeps it compact.
+        fresh = corrections.where("change_type != 'delete'").drop("change_type")
+        load.replace_partitions(stored.join(corrections, BAR_KEY, "left_anti").unionByName(fresh), dates)
 
 
 def _spans_of(minutes: DataFrame) -> list[tuple[datetime, datetime]]:

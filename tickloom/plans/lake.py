@@ -44,7 +44,7 @@ class Lake:
         return files.exists(self.spark, table.path_in(self.folder))
 
     def read(self, table: Table) -> DataFrame:
-        return table.read(self.spark, table.path_in(self.folder))
+        return table.read_from(self.spark, self.folder)
 
     def trades(self, since: datetime | None = None) -> DataFrame:
         """The clean trades timed at or after `since`."""

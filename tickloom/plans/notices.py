@@ -38,12 +38,12 @@ def current_alerts(
     trades: DataFrame, forecasts: DataFrame, as_of: datetime, limits: AlertLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The name, symbol and time of every alert that the clean `trades` and the forecasts known at `as_of` give."""
-    market = trade_view(trades)
+    market, issued = trade_view(trades), forecasts.where(F.col("issued_at") <= instant(as_of))
     quarters = market.series("ts_15m", ["close_price", "taker_imbalance"])
     hours = market.series("ts_1h", ["volume"])
     spells = alerts.stale_spells(trades, as_of, limits.stale_after)
     found = {
-        "alert_price_outside_band": alerts.band_breaches(quarters, forecasts.where(F.col("issued_at") <= instant(as_of))),
+        "alert_price_outside_band": alerts.band_breaches(quarters, issued),
         "alert_abnormal_volume": alerts.volume_spikes(hours, limits.volume_factor, limits.volume_baseline),
         "alert_extreme_imbalance": alerts.one_sided_periods(quarters, limits.imbalance),
         "alert_block_trades": alerts.block_trade_clusters(trades, limits.block_trades),

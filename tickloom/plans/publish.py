@@ -146,5 +146,7 @@ def _entry(definition: ViewDefinition, inputs: Mapping[str, _Input]) -> dict:
             each.name: {"expression": each.sql, "seconds": each.width and each.width // SECOND, **each.metadata}
             for each in definition.dimensions
         },
-        "measures": {each.name: {"expression": definition.expression(each), **each.metadata} for each in definition.measures},
+        "measures": {
+            each.name: {"expression": definition.expression(each), **each.metadata} for each in definition.measures
+        },
     }

@@ -14,7 +14,8 @@ intraday AS (
            (close_price - vwap) / vwap * 100 AS vwap_distance_pct,
            (buy_volume - sell_volume) / volume AS taker_imbalance, buy_volume / volume * 100 AS buy_pressure_pct,
            sell_volume / volume * 100 AS sell_pressure_pct, block_trades / trades * 100 AS block_share_pct,
-           volume / trades AS avg_trade_size, trades / 15 AS trades_per_minute, volume * trades / 1e6 AS liquidity_score,
+           volume / trades AS avg_trade_size, trades / 15 AS trades_per_minute,
+           volume * trades / 1e6 AS liquidity_score,
            abs(close_price - open_price) / nullif(range_usd, 0) AS price_efficiency, price_efficiency * 100 AS body_pct,
            (high_price - greatest(open_price, close_price)) / nullif(range_usd, 0) * 100 AS upper_wick_pct,
            (least(open_price, close_price) - low_price) / nullif(range_usd, 0) * 100 AS lower_wick_pct,
@@ -40,8 +41,8 @@ series AS (
 ),
 forecast_measures AS (
     SELECT symbol, price AS forecast, price_first AS forecast_first, price_last AS forecast_last,
-           price_min AS forecast_min, price_max AS forecast_max, price_stddev AS forecast_stddev, change_usd, change_pct,
-           direction AS trend, lower_bound, upper_bound, band_width, band_width_pct, points, span_hours,
+           price_min AS forecast_min, price_max AS forecast_max, price_stddev AS forecast_stddev, change_usd,
+           change_pct, direction AS trend, lower_bound, upper_bound, band_width, band_width_pct, points, span_hours,
            span_hours * 60 AS span_minutes, 100 - band_width_pct AS confidence_score,
            (upper_bound - price) / price * 100 AS upside_pct, (price - lower_bound) / price * 100 AS downside_pct,
            (upper_bound - price) / nullif(price - lower_bound, 0) AS risk_asymmetry

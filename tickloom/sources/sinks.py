@@ -179,7 +179,7 @@ class MergeSink:
             names = files.child_names(self.spark, root) if folders is None else folders
             names = [name for name in names if "=" in name and name >= first]
         paths = [path for name in names if files.exists(self.spark, path := files.join(root, name))]
-        rows = self.table.with_columns(**self.layout.folder_types).read(self.spark, *paths, root=root if paths else None)
+        rows = self.table.with_columns(**self.layout.folder_types).read(self.spark, *paths, root=root)
         return rows if since is None else rows.where(F.col(self.layout.cluster_by[0]) >= instant(since))
 
     def staged(self, name: str) -> str:
@@ -309,7 +309,7 @@ class Load:
                 self.sink.layout.write(kept, self.sink.staged("rewritten"))
 
     def log(self, sink: AppendSink, rows: DataFrame) -> DataFrame:
-        """With this load, and under its number, append `rows` to another table of the folder. Returns them as staged."""
+        """With this load, under its number, append `rows` to another table of the folder. Returns them as staged."""
         path = self.sink.staged(sink.table.name)
         write_parquet(rows.selectExpr(*sink.table.columns), path)
         self._move_later(sink.table.name, sink.folder_of(self.number))
@@ -326,5 +326,6 @@ class Load:
             placed = computed.withColumn(layout.partition, layout.partition_value).repartitionByRange(*order)
             if layout.segmented:
                 run = F.shiftright(F.monotonically_increasing_id(), _SEGMENT_BITS)
-                placed = placed.sortWithinPartitions(*order).withColumn("segment", F.concat(F.lit(f"{self.number}_"), run))
+                segment = F.concat(F.lit(f"{self.number}_"), run)
+                placed = placed.sortWithinPartitions(*order).withColumn("segment", segment)
             layout.write(placed, self.sink.staged(name))

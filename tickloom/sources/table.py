@@ -52,10 +52,17 @@ class Table:
 
     def read(self, spark: SparkSession, *paths: str, root: str | None = None) -> DataFrame:
         """The declared columns of the rows at `paths`; no paths give no rows. Folders below `root` are columns too."""
-        reader = spark.read.schema(self.schema).options(**({"basePath": root} if root else {}))
+        reader = spark.read.schema(self.schema).options(**({"basePath": root} if root and paths else {}))
         with defaults_applied(spark, one_machine_options(spark)):
             return reader.parquet(*paths).selectExpr(*self.columns)
 
+    def read_from(self, spark: SparkSession, folder: str) -> DataFrame:
+        """This table of a data folder. One that a job began to replace and didn't finish is refused."""
+        path = self.path_in(folder)
+        if files.exists(spark, self._claim_path(folder)) and not files.exists(spark, files.join(path, _SEAL)):
+            raise FileNotFoundError(f"{path} is not complete; wait for the job that writes it, or run that again")
+        return self.read(spark, path)
+
     def read_stream(self, spark: SparkSession, path: str, batch_files: int | None = None) -> DataFrame:
         """The files added to `path`, at most `batch_files` of them in one micro-batch."""
         # A stream fails if partition columns appear after its start, as they do when it starts on an empty table.
@@ -69,7 +76,7 @@ class Table:
 
     def claim(self, spark: SparkSession, folder: str) -> str:
         """The table's path in `folder`, for writing. A table that something else put there is refused."""
-        path, marker = self.path_in(folder), files.join(folder, "_tables", self.name)
+        path, marker = self.path_in(folder), self._claim_path(folder)
         if not files.exists(spark, marker):
             if files.exists(spark, path) and not files.exists(spark, files.join(path, _SEAL)):
                 raise FileExistsError(f"will not replace {path}, which no earlier run of this job created")
@@ -77,7 +84,7 @@ class Table:
         return path
 
     def seal(self, spark: SparkSession, folder: str) -> None:
-        """Mark a table just written as a job's own from within, which lasts even if the job's progress is lost."""
+        """Mark a table from within as complete and as a job's own, which lasts even if the job's progress is lost."""
         files.touch(spark, files.join(self.path_in(folder), _SEAL))
 
     def replace(self, rows: DataFrame, folder: str) -> DataFrame:
@@ -87,6 +94,9 @@ class Table:
         self.seal(rows.sparkSession, folder)
         return self.read(rows.sparkSession, path)
 
+    def _claim_path(self, folder: str) -> str:
+        return files.join(folder, "_tables", self.name)
+
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store `rows` as the table `name` of `folder`, with the columns they have, and read them back."""

@@ -26,7 +26,7 @@ _MESSAGE = Table(
         "trade_time": "bigint",
     },
 )
-# The values of every message. Comparing the text would not do: the spelling of a double can change with the Java version.
+# The values of every message. Its text would not do: the spelling of a double can change with the Java version.
 SENT = _MESSAGE.with_columns(trade_ts="timestamp")
 
 
