@@ -142,10 +142,12 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, coded.indices.to_numpy(), tokens.value_lengths().to_numpy()
 
 
-def _with_history(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids with start markers before each text, and the positions of the tokens among them."""
-    padded = np.insert(ids, np.repeat(offsets_of(lengths)[:-1], order - 1), _START)
-    return padded, np.flatnonzero(padded != _START)
+def _with_history(
+    word_ids: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, order: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add the start marker to the distinct ids and before each text's tokens. Also returns where the tokens now lie."""
+    padded = np.insert(tokens, np.repeat(offsets_of(lengths)[:-1], order - 1), len(word_ids))
+    return narrowed(np.append(word_ids, _START)), padded, np.flatnonzero(padded != len(word_ids))
 
 
 def _count_words(batches: Batches) -> Iterator[Tally]:
@@ -167,7 +169,8 @@ def _count_ngrams(words: _Arrays, order: int, batches: Batches) -> Iterator[Tall
     vocabulary = words.open()
     for batch in by_text_size(batches, _COUNT_BYTES):
         hashes, tokens, lengths = _tokenize(batch["text"])
-        ids, places = _with_history(narrowed(vocabulary.look_up(hash_rows([hashes]))[:, 0])[tokens], lengths, order)
+        word_ids, padded, places = _with_history(vocabulary.look_up(hash_rows([hashes]))[:, 0], tokens, lengths, order)
+        ids = word_ids[padded]
         yield Tally.of([ids[places - back] for back in reversed(range(order))], [np.ones(len(places), dtype=np.uint8)])
 
 
@@ -204,13 +207,16 @@ def _discounts(with_count: Sequence[int]) -> list[float]:
 def _score(model: NgramModel, vocabulary: HashArrays, levels: Sequence[HashArrays], texts: pa.Array) -> pa.Array:
     hashes, tokens, lengths = _tokenize(texts)
     word_ids, word_counts = vocabulary.look_up(hash_rows([hashes])).T
-    ids, places = _with_history(word_ids[tokens], lengths, model.order)
+    word_ids, padded, places = _with_history(word_ids, tokens, lengths, model.order)
+    ids = word_ids[padded]
 
     chance = np.full(len(ids), 1 / (model.types + 1))
     ngrams, context = np.zeros(len(ids), dtype=np.uint64), np.array([model.empty_context])
     for level, discounts in zip(levels, model.discounts):
         ngrams = extend_hash(np.roll(ngrams, 1), ids)
-        entries = level.look_up(ngrams)
+        # Unigrams are looked up once for each distinct word.
+        is_unigram = level is levels[0]
+        entries = level.look_up(hash_rows([word_ids])).take(padded, axis=0) if is_unigram else level.look_up(ngrams)
         kept = entries[:, 0] - np.array([0, *discounts])[np.minimum(entries[:, 0], 3)]
         # The context of an n-gram is the shorter one that ends a token earlier.
         total, spared = np.roll(context[:, 0], 1), np.roll(context[:, 1:] @ np.array(discounts), 1)

@@ -38,10 +38,10 @@ class Tally:
     @classmethod
     def of(cls, keys: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> "Tally":
         hashes = hash_rows(keys)
-        order = np.argsort(hashes)
-        hashes = hashes[order]
+        order, hashes = _in_order(hashes)
         starts = run_starts(hashes)
-        sums = [narrowed(np.add.reduceat(column[order], starts, dtype=np.uint64)) for column in counts]
+        ends = np.append(starts, len(hashes))[1:] - 1
+        sums = [narrowed(_steps(np.cumsum(column[order], dtype=np.uint64)[ends])) for column in counts]
         order = order[starts]
         return cls(hashes[starts], [column[order] for column in keys], sums)
 
@@ -67,6 +67,26 @@ def run_tallies(
         return [total for _, total in sorted(figures.collect())]
 
 
+def _in_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The permutation that sorts unsigned `values`, and the sorted values.
+
+    Sorting their high bits with the position in the low ones is several times faster than `argsort`. It leaves a few
+    neighbours out of order at most, which a merging sort then mends in one pass.
+    """
+    position_bits = len(values).bit_length()
+    packed = values.astype(np.uint64) >> max(0, position_bits + 8 * values.itemsize - 64) << position_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = (packed & (1 << position_bits) - 1).view(np.int64)
+    values = values[order]
+    mended = np.argsort(values, kind="stable") if (values[1:] < values[:-1]).any() else slice(None)
+    return order[mended], values[mended]
+
+
+def _steps(ascending: np.ndarray) -> np.ndarray:
+    return np.diff(ascending, prepend=ascending.dtype.type(0))
+
+
 def _first_blocks(count: Callable[[Batches], Iterator[Tally]], shards: int, batches: Batches) -> Batches:
     for tally in count(batches):
         yield _blocks(tally, shards)
@@ -76,9 +96,9 @@ def _blocks(tally: Tally, shards: int) -> pa.RecordBatch:
     pack, blocks = PlaneCodec().pack, []
     for shard, rows in by_shard(tally.hashes, shards):
         # Sorted by it, the first column is a series of small steps.
-        rows = rows[np.argsort(tally.keys[0][rows])]
-        first, *others = (column[rows] for column in tally.keys)
-        keys = [pack(np.diff(first, prepend=first.dtype.type(0))), *map(pack, others)]
+        order, first = _in_order(tally.keys[0][rows])
+        rows = rows[order]
+        keys = [pack(_steps(first)), *(pack(column[rows]) for column in tally.keys[1:])]
         blocks.append({"shard": shard, "keys": keys, "counts": [pack(column[rows]) for column in tally.counts]})
     return pa.RecordBatch.from_pylist(blocks, _ARROW_SCHEMA)
 
