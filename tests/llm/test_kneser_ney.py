@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     sample_rows,
     with_clashing_columns,
 )
+from tickloom.llm import tallies
 from tickloom.llm.hash_arrays import HashArrays, by_shard, hash_rows, write_shard
 from tickloom.llm.kneser_ney import NgramModel, score_texts, train_ngram_model
 from tickloom.llm.queries import perplexity_scores
@@ -89,6 +90,13 @@ def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, whole_keys,
     assert found.tolist() == [[key + 2**40, key % 3] for key in range(count)] + [[0, 0]] * 100
 
 
+def test_a_tally_sums_keys_whose_hashes_differ_only_in_their_lowest_bits(monkeypatch):
+    monkeypatch.setattr(tallies, "hash_rows", lambda columns: columns[0])
+    keys = np.array([2**63 + 1, 2**63, 5, 2**63 + 1, 2**63, 4], dtype=np.uint64)
+    tally = tallies.Tally.of([keys], [np.array([200, 1, 7, 200, 2, 9], dtype=np.uint8)])
+    assert tally.keys[0].tolist() == [4, 5, 2**63, 2**63 + 1] and tally.counts[0].tolist() == [9, 7, 3, 400]
+
+
 def test_the_plain_model_is_a_distribution_after_any_history():
     model = PlainModel([prose(seed) for seed in range(40)], 3)
     for context in [(START, START), tuple(tokens_of(prose(0))[:2]), ("unseen", "th"), ("unseen", "too")]:
@@ -120,7 +128,7 @@ def test_unseen_text_in_a_familiar_order_is_less_perplexing_than_its_shuffle(spa
     *training, unseen = (" ".join(rng.choices(phrases, k=12)) for _ in range(60))
     shuffled = " ".join(rng.sample(unseen.split(), 60))
     model = train_ngram_model(documents_of(spark, enumerate(training)), folder)
-    scored = score_texts(documents_of(spark, enumerate([unseen, shuffled])), model)
+    scored = score_texts(documents_of(spark, enumerate([unseen, shuffled])), model, copy_model=True)
     natural, jumbled = to_dicts(scored.orderBy("doc_id"))
     assert natural["base_score"] == pytest.approx(jumbled["base_score"])
     assert 10 * natural["perplexity"] < jumbled["perplexity"]

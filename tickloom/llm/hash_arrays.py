@@ -7,10 +7,13 @@ for a stored one. A lookup touches three or four pages, however large the map is
 
 import functools
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
+from pyspark.sql import SparkSession
 
 from tickloom.llm import storage
 from tickloom.llm.tasks import offsets_of, run_starts
@@ -77,7 +80,8 @@ def write_shard(
         "codes": codes,
         "rows": narrowed(np.column_stack([column[example] for column in columns]).ravel()),
     }
-    batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
+    # An Arrow file of one row, whose lists can be used where they lie.
+    batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
     with storage.new_file(_shard_path(folder, shard)) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
         writer.write_batch(batch)
 
@@ -111,6 +115,32 @@ class HashArrays:
         return self._mapped[shard]
 
 
+@dataclass(frozen=True)
+class ModelArrays:
+    """The maps of one model in its `folder`. Their names start with its `tag`, since Spark keeps copies by name."""
+
+    folder: str
+    tag: str
+    shards: int
+
+    def write(
+        self, part: str, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray], whole_keys: bool = False
+    ) -> None:
+        write_shard(f"{self.folder}/{self.tag}-{part}", shard, self.shards, hashes, columns, whole_keys)
+
+    def opener(self, spark: SparkSession, part: str, width: int, copy: bool = False) -> Callable[[], HashArrays]:
+        """A function with which a worker maps a finished part.
+
+        In a mounted folder it is mapped where it lies. From any other store, or with `copy`, Spark first copies it to
+        each executor.
+        """
+        name, shards = f"{self.tag}-{part}", self.shards
+        mounted = None if copy else storage.mounted_path(f"{self.folder}/{name}")
+        if not mounted:
+            spark.sparkContext.addFile(f"{self.folder}/{name}", recursive=True)
+        return lambda: HashArrays(mounted or SparkFiles.get(name), shards, width)
+
+
 def _probe(keys: np.ndarray, wanted: np.ndarray, place: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Where each wanted key lies between its `place` and `stop`, or -1."""
     searching = np.flatnonzero(place < stop)

@@ -10,21 +10,21 @@ Probabilities are interpolated from those at lookup, so training needs only sums
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tickloom.llm import storage
 from tickloom.llm.columns import whole_text
-from tickloom.llm.hash_arrays import HashArrays, extend_hash, hash_rows, narrowed, write_shard
+from tickloom.llm.hash_arrays import HashArrays, ModelArrays, extend_hash, hash_rows, narrowed
 from tickloom.llm.tallies import Tally, run_tallies
 from tickloom.llm.tasks import Batches, by_text_size, offsets_of, share_package, text_slices
 from tickloom.sources import files
@@ -34,7 +34,9 @@ SHARD_BYTES = 10 << 20
 
 # The ids of what is not in the vocabulary. Its words follow, the frequent ones first.
 _UNKNOWN, _START, _FIRST_WORD = 0, 1, 2
-_CONTEXT_COUNTS = 4
+_DESCRIPTION, _WORDS = "model.json", "words"
+# A word has its id and count. A context has the sum of its followers' counts, and how many are 1, 2, and more.
+_WORD_VALUES, _CONTEXT_COUNTS = 2, 4
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _COUNT_BYTES, _SCORE_BYTES = 8 << 20, 3 << 20
 _SCORES = ("n_tokens bigint", "n_known bigint", "base_score double", "score double")
@@ -48,8 +50,7 @@ class NgramModel:
     counts of 1, 2, and more. `empty_context` describes the followers of no history, as an entry does for an n-gram.
     """
 
-    folder: str
-    shards: int
+    arrays: ModelArrays
     tokens: int
     types: int
     discounts: list[list[float]]
@@ -61,74 +62,64 @@ class NgramModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
-        return cls(**files.read_json(spark, files.join(folder, "model.json")) | {"folder": files.qualified(spark, folder)})
+        stored = files.read_json(spark, files.join(folder, _DESCRIPTION))
+        arrays = ModelArrays(**stored.pop("arrays") | {"folder": files.qualified(spark, folder)})
+        return cls(arrays, **stored)
 
 
-def train_ngram_model(documents: DataFrame, folder: str, order: int = ORDER, shard_bytes: int = SHARD_BYTES) -> NgramModel:
+def train_ngram_model(
+    documents: DataFrame, folder: str, order: int = ORDER, shard_bytes: int = SHARD_BYTES
+) -> NgramModel:
     """Count the `text` of every row, and store the model in the new `folder`, which all executors must reach.
 
     There is a shard for every `shard_bytes` of text, which bounds a task's memory. A null text is an empty one,
     repeated rows count each time, and other columns are ignored. Without rows, the model knows only the unknown token.
     """
     spark = documents.sparkSession
-    folder = storage.claim_folder(spark, folder)
     texts = documents.select(whole_text().alias("text"))
     text_bytes = texts.select(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / shard_bytes))
+    arrays = ModelArrays(storage.claim_folder(spark, folder), uuid.uuid4().hex, shards)
 
-    tokens, types = run_tallies(texts, _count_words, [partial(_store_words, folder, shards)], shards)
-    count_ngrams = partial(_count_ngrams, _Arrays.on_workers(spark, folder, "words", shards, 2), order)
-    steps = [partial(_store_ngrams, folder, shards, length) for length in range(order, 0, -1)]
+    tokens, types = run_tallies(texts, _count_words, [partial(_store_words, arrays)], shards)
+    count_ngrams = partial(_count_ngrams, arrays.opener(spark, _WORDS, _WORD_VALUES), order)
+    steps = [partial(_store_ngrams, arrays, length) for length in range(order, 0, -1)]
     by_order = np.reshape(run_tallies(texts, count_ngrams, steps, shards), (order, -1))[::-1].tolist()
 
     total, entries, ones, twos, *_ = by_order[0]
     discounts = [_discounts(figures[2:]) for figures in by_order]
-    model = NgramModel(folder, shards, tokens, types, discounts, [total, ones, twos, entries - ones - twos])
-    files.write_json(spark, files.join(folder, "model.json"), asdict(model))
+    model = NgramModel(arrays, tokens, types, discounts, [total, ones, twos, entries - ones - twos])
+    files.write_json(spark, files.join(folder, _DESCRIPTION), asdict(model))
     return model
 
 
-def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
+def score_texts(documents: DataFrame, model: NgramModel, copy_model: bool = False) -> DataFrame:
     """Every row with the scores of its whole `text`, which replace columns of the same names. Nothing is shuffled.
 
     `n_tokens` counts its tokens and `n_known` those seen in training. `score` is its log10 probability, `perplexity`
     the inverse probability per token, and `base_score` its log10 probability under add-one unigrams, for comparison.
-    A null text is an empty one, which has the end token alone.
+    A null text is an empty one, which has the end token alone. `copy_model` is for a mounted folder that is slow.
     """
     spark = documents.sparkSession
     share_package(spark)
-    widths = {"words": 2} | {f"{length}-grams": 1 + _CONTEXT_COUNTS * (length < model.order) for length in range(1, model.order + 1)}
-    arrays = [_Arrays.on_workers(spark, model.folder, name, model.shards, width) for name, width in widths.items()]
+    contexts = {_ngrams_of(length): 1 + _CONTEXT_COUNTS for length in range(1, model.order)}
+    widths = {_WORDS: _WORD_VALUES, **contexts, _ngrams_of(model.order): 1}
+    openers = [model.arrays.opener(spark, part, width, copy_model) for part, width in widths.items()]
 
     @F.arrow_udf(", ".join(_SCORES))
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, *levels = (part.open() for part in arrays)
+        vocabulary, *levels = (open_arrays() for open_arrays in openers)
         for texts in batches:
-            yield pa.concat_arrays([_score(model, vocabulary, levels, texts[rows]) for rows in text_slices(texts, _SCORE_BYTES)])
+            parts = (texts[rows] for rows in text_slices(texts, _SCORE_BYTES))
+            yield pa.concat_arrays([_score(model, vocabulary, levels, part) for part in parts])
 
     scores = score(whole_text())
     scored = documents.withColumns({name: scores[name] for name, _ in map(str.split, _SCORES)})
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-@dataclass(frozen=True)
-class _Arrays:
-    """How a worker finds one set of hash arrays: in place in a mounted folder, and otherwise in Spark's copy."""
-
-    uri: str
-    shards: int
-    width: int
-
-    @classmethod
-    def on_workers(cls, spark: SparkSession, folder: str, name: str, shards: int, width: int) -> "_Arrays":
-        uri = files.join(folder, name)
-        if not storage.mounted_path(uri):
-            spark.sparkContext.addFile(uri, recursive=True)
-        return cls(uri, shards, width)
-
-    def open(self) -> HashArrays:
-        path = storage.mounted_path(self.uri) or SparkFiles.get(self.uri.rpartition("/")[2])
-        return HashArrays(path, self.shards, self.width)
+def _ngrams_of(length: int) -> str:
+    return f"{length}-grams"
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,17 +147,17 @@ def _count_words(batches: Batches) -> Iterator[Tally]:
         yield Tally.of([words], [narrowed(np.bincount(tokens))])
 
 
-def _store_words(folder: str, shards: int, shard: int, words: Tally) -> tuple[Sequence[int], None]:
+def _store_words(arrays: ModelArrays, shard: int, words: Tally) -> tuple[Sequence[int], None]:
     """Number the shard's words by falling count, in turn with the other shards, so that common ids compress well."""
     (counts,) = words.counts or [np.empty(0, dtype=np.uint8)]
     ids = np.empty(len(counts), dtype=np.uint64)
-    ids[np.argsort(counts, kind="stable")[::-1]] = _FIRST_WORD + shard + shards * np.arange(len(counts))
-    write_shard(files.join(folder, "words"), shard, shards, words.hashes, [ids, counts], whole_keys=True)
+    ids[np.argsort(counts, kind="stable")[::-1]] = _FIRST_WORD + shard + arrays.shards * np.arange(len(counts))
+    arrays.write(_WORDS, shard, words.hashes, [ids, counts], whole_keys=True)
     return [counts.sum(), len(counts)], None
 
 
-def _count_ngrams(words: _Arrays, order: int, batches: Batches) -> Iterator[Tally]:
-    vocabulary = words.open()
+def _count_ngrams(open_words: Callable[[], HashArrays], order: int, batches: Batches) -> Iterator[Tally]:
+    vocabulary = open_words()
     for batch in by_text_size(batches, _COUNT_BYTES):
         hashes, tokens, lengths = _tokenize(batch["text"])
         word_ids, padded, places = _with_history(vocabulary.look_up(hash_rows([hashes]))[:, 0], tokens, lengths, order)
@@ -174,13 +165,13 @@ def _count_ngrams(words: _Arrays, order: int, batches: Batches) -> Iterator[Tall
         yield Tally.of([ids[places - back] for back in reversed(range(order))], [np.ones(len(places), dtype=np.uint8)])
 
 
-def _store_ngrams(folder: str, shards: int, length: int, shard: int, ngrams: Tally) -> tuple[Sequence[int], Tally | None]:
+def _store_ngrams(arrays: ModelArrays, length: int, shard: int, ngrams: Tally) -> tuple[Sequence[int], Tally | None]:
     """Store a shard of one order, and tell the order below about each n-gram's suffix and context.
 
     The figures are the sum of the counts, how many are positive, and how many are 1, 2, 3 and 4.
     """
     columns = ngrams.counts or [np.empty(0, dtype=np.uint8)]
-    write_shard(files.join(folder, f"{length}-grams"), shard, shards, ngrams.hashes, columns)
+    arrays.write(_ngrams_of(length), shard, ngrams.hashes, columns)
     # An entry of start markers alone is only a context.
     is_seen = columns[0] > 0
     counts, words = columns[0][is_seen], [column[is_seen] for column in ngrams.keys]

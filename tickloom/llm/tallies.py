@@ -58,11 +58,13 @@ def run_tallies(
     Returns the figures of all steps in order. Every step runs for every shard; one without keys gets a tally of
     no columns.
     """
-    ledgers = rows.sparkSession.range(shards).selectExpr("int(id) AS shard", "CAST(array() AS array<bigint>) AS figures")
-    blocks = map_batches(rows, partial(_first_blocks, count, shards), _SCHEMA).unionByName(ledgers, allowMissingColumns=True)
+    spark = rows.sparkSession
+    ledgers = spark.range(shards).selectExpr("int(id) AS shard", "CAST(array() AS array<bigint>) AS figures")
+    counted = map_batches(rows, partial(_first_blocks, count, shards), _SCHEMA)
+    blocks = counted.unionByName(ledgers, allowMissingColumns=True)
     for step in steps:
         blocks = map_batches(blocks.repartitionById(shards, "shard"), partial(_run_step, step, shards), _SCHEMA)
-    with defaults_applied(rows.sparkSession, _FREE_SHUFFLES):
+    with defaults_applied(spark, _FREE_SHUFFLES):
         figures = blocks.select(F.posexplode("figures")).groupBy("pos").agg(F.sum("col"))
         return [total for _, total in sorted(figures.collect())]
 
