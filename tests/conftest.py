@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
     options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "3",

@@ -5,7 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_OPTIONS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+_OPTIONS = {
+    # Recording each column's Python call site takes most of the time that building a plan does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
