@@ -107,11 +107,12 @@ def test_the_plain_model_is_a_distribution_after_any_history():
 def test_odd_rows_score_as_under_the_plain_model(spark, folder, order):
     training = [*ODD_TEXTS, prose(1, 30_000), "one", "one", "the " * 400, *(prose(seed) for seed in range(30))]
     texts = [*training, prose(99), "wholly unseen words", "one Two"]
-    model = train_ngram_model(documents_of(spark, enumerate(training)), folder, order, shard_bytes=40_000)
+    sizes = {"shard_bytes": 40_000, "batch_bytes": 3000}
+    model = train_ngram_model(documents_of(spark, enumerate(training)), folder, order, **sizes)
     assert NgramModel.load(spark, folder) == model
 
     documents = with_clashing_columns(documents_of(spark, [*enumerate(texts), (None, "one")]), "score", "keys")
-    scored, plain = score_texts(documents, model), PlainModel(training, order)
+    scored, plain = score_texts(documents, model, batch_bytes=3000), PlainModel(training, order)
     expected = [(doc_id, "mine", *plain.scores(text)) for doc_id, text in [*enumerate(texts), (None, "one")]]
     assert_rows(scored.select("doc_id", "keys", *SCORES), expected)
     assert executed_plan(scored).count("ArrowEvalPython") == 1

@@ -7,7 +7,6 @@ tasks format them. Put together in the order of `section` and `piece`, they are
 import hashlib
 import itertools
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 from operator import itemgetter
 
 import numpy as np

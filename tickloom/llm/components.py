@@ -9,24 +9,24 @@ from tickloom.sources.table import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """For the links between the bigint nodes `a` and `b`: each `node` linked to another, and its `component`.
 
-    A component is named after one of its nodes. In each round, every node takes the name of whichever of itself
+    A component is named after one of its nodes. In each step, every node takes the name of whichever of itself
     and its neighbours has the least hash, and nodes of one name become one. The order of hashes is unrelated to the
-    graph, so even a chain takes a logarithmic number of rounds. A node's neighbours are only ever aggregated, never
-    gathered, and each round is stored in the shared folder.
+    graph, so even a chain takes a logarithmic number of steps. A node's neighbours are only ever aggregated, never
+    gathered, and each step is stored in the shared folder.
     """
     first_by_hash = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
     best_offer = F.min_by("offer", F.xxhash64("offer"))
-    rounds = []
+    steps = []
     links = _simplified(links)
     while not links.isEmpty():
         offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_by_hash.alias("offer"))
         leaders = materialize(offers.groupBy("node").agg(best_offer.alias("leader")), "leaders")
-        rounds.append(leaders)
+        steps.append(leaders)
         renamed = links.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
         links = _simplified(renamed.select("new_a", "new_b").toDF("a", "b"))
 
     components = links.toDF("node", "component")
-    for leaders in reversed(rounds):
+    for leaders in reversed(steps):
         followed = leaders.join(components.toDF("leader", "component"), "leader", "left")
         components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return components

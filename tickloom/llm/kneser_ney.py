@@ -30,15 +30,15 @@ from tickloom.llm.tasks import Batches, by_text_size, offsets_of, share_package,
 from tickloom.sources import files
 
 ORDER = 3
-SHARD_BYTES = 10 << 20
+# The text for one shard, and what a task counts and scores at a time. They suit 400 MB for each worker.
+SHARD_BYTES, COUNT_BYTES, SCORE_BYTES = 10 << 20, 8 << 20, 3 << 20
 
-# The ids of what is not in the vocabulary. Its words follow, the frequent ones first.
-_UNKNOWN, _START, _FIRST_WORD = 0, 1, 2
+# An unknown word has id 0, as anything absent from the arrays does. Of the known ones, the frequent come first.
+_START, _FIRST_WORD = 1, 2
 _DESCRIPTION, _WORDS = "model.json", "words"
 # A word has its id and count. A context has the sum of its followers' counts, and how many are 1, 2, and more.
 _WORD_VALUES, _CONTEXT_COUNTS = 2, 4
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_COUNT_BYTES, _SCORE_BYTES = 8 << 20, 3 << 20
 _SCORES = ("n_tokens bigint", "n_known bigint", "base_score double", "score double")
 
 
@@ -68,12 +68,19 @@ class NgramModel:
 
 
 def train_ngram_model(
-    documents: DataFrame, folder: str, order: int = ORDER, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    folder: str,
+    order: int = ORDER,
+    shard_bytes: int = SHARD_BYTES,
+    batch_bytes: int = COUNT_BYTES,
 ) -> NgramModel:
     """Count the `text` of every row, and store the model in the new `folder`, which all executors must reach.
 
-    There is a shard for every `shard_bytes` of text, which bounds a task's memory. A null text is an empty one,
-    repeated rows count each time, and other columns are ignored. Without rows, the model knows only the unknown token.
+    A null text is an empty one, repeated rows count each time, and other columns are ignored. Without rows, the model
+    knows only the unknown token.
+
+    There is a shard for every `shard_bytes` of text, and each `batch_bytes` of text sends every shard one block. Both
+    bound a task's memory and change no result. For a large corpus, raise them as far as memory allows.
     """
     spark = documents.sparkSession
     texts = documents.select(whole_text().alias("text"))
@@ -81,8 +88,8 @@ def train_ngram_model(
     shards = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / shard_bytes))
     arrays = ModelArrays(storage.claim_folder(spark, folder), uuid.uuid4().hex, shards)
 
-    tokens, types = run_tallies(texts, _count_words, [partial(_store_words, arrays)], shards)
-    count_ngrams = partial(_count_ngrams, arrays.opener(spark, _WORDS, _WORD_VALUES), order)
+    tokens, types = run_tallies(texts, partial(_count_words, batch_bytes), [partial(_store_words, arrays)], shards)
+    count_ngrams = partial(_count_ngrams, arrays.opener(spark, _WORDS, _WORD_VALUES), order, batch_bytes)
     steps = [partial(_store_ngrams, arrays, length) for length in range(order, 0, -1)]
     by_order = np.reshape(run_tallies(texts, count_ngrams, steps, shards), (order, -1))[::-1].tolist()
 
@@ -93,12 +100,17 @@ def train_ngram_model(
     return model
 
 
-def score_texts(documents: DataFrame, model: NgramModel, copy_model: bool = False) -> DataFrame:
+def score_texts(
+    documents: DataFrame, model: NgramModel, copy_model: bool = False, batch_bytes: int = SCORE_BYTES
+) -> DataFrame:
     """Every row with the scores of its whole `text`, which replace columns of the same names. Nothing is shuffled.
 
     `n_tokens` counts its tokens and `n_known` those seen in training. `score` is its log10 probability, `perplexity`
     the inverse probability per token, and `base_score` its log10 probability under add-one unigrams, for comparison.
-    A null text is an empty one, which has the end token alone. `copy_model` is for a mounted folder that is slow.
+    A null text is an empty one, which has the end token alone.
+
+    `copy_model` is for a mounted folder that is slow. Each `batch_bytes` of text visits every shard once, so a model
+    of thousands of shards wants larger batches.
     """
     spark = documents.sparkSession
     share_package(spark)
@@ -110,7 +122,7 @@ def score_texts(documents: DataFrame, model: NgramModel, copy_model: bool = Fals
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary, *levels = (open_arrays() for open_arrays in openers)
         for texts in batches:
-            parts = (texts[rows] for rows in text_slices(texts, _SCORE_BYTES))
+            parts = (texts[rows] for rows in text_slices(texts, batch_bytes))
             yield pa.concat_arrays([_score(model, vocabulary, levels, part) for part in parts])
 
     scores = score(whole_text())
@@ -141,8 +153,8 @@ def _with_history(
     return narrowed(np.append(word_ids, _START)), padded, np.flatnonzero(padded != len(word_ids))
 
 
-def _count_words(batches: Batches) -> Iterator[Tally]:
-    for batch in by_text_size(batches, _COUNT_BYTES):
+def _count_words(batch_bytes: int, batches: Batches) -> Iterator[Tally]:
+    for batch in by_text_size(batches, batch_bytes):
         words, tokens, _ = _tokenize(batch["text"])
         yield Tally.of([words], [narrowed(np.bincount(tokens))])
 
@@ -156,9 +168,11 @@ def _store_words(arrays: ModelArrays, shard: int, words: Tally) -> tuple[Sequenc
     return [counts.sum(), len(counts)], None
 
 
-def _count_ngrams(open_words: Callable[[], HashArrays], order: int, batches: Batches) -> Iterator[Tally]:
+def _count_ngrams(
+    open_words: Callable[[], HashArrays], order: int, batch_bytes: int, batches: Batches
+) -> Iterator[Tally]:
     vocabulary = open_words()
-    for batch in by_text_size(batches, _COUNT_BYTES):
+    for batch in by_text_size(batches, batch_bytes):
         hashes, tokens, lengths = _tokenize(batch["text"])
         word_ids, padded, places = _with_history(vocabulary.look_up(hash_rows([hashes]))[:, 0], tokens, lengths, order)
         ids = word_ids[padded]
