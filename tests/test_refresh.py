@@ -2,7 +2,6 @@ import shutil
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.awkward import bronze_rows
 from tests.compare import assert_matches_statement, assert_rows, to_tuples
@@ -17,7 +16,7 @@ from tickloom.queries import all_queries, layers
 from tickloom.queries.defaults import AS_OF
 from tickloom.sources import files
 from tickloom.sources.inputs import BRONZE_TRADES, HOSTED_FORECASTS
-from tickloom.sources.sinks import Load, MergeSink, Origin
+from tickloom.sources.sinks import Load, MergeSink, Origin, OutOfStepError
 from tickloom.streaming.runner import Pace
 
 FIRST_LOAD = [
@@ -138,9 +137,10 @@ def test_silver_resumes_after_losing_its_checkpoint_but_not_after_losing_its_tab
     refresh_bars(spark, land(folder, BRONZE_TRADES, SECOND_LOAD), target)
     assert_equals_a_rebuild(spark, target, FIRST_LOAD + SECOND_LOAD)
 
-    shutil.rmtree(f"{target}/_merges")
-    with pytest.raises(StreamingQueryException, match="not written with this checkpoint"):
-        refresh_bars(spark, land(folder, BRONZE_TRADES, [delivery("new", 0)]), target)
+    for lost in ("silver_trades.parquet", "_merges"):
+        shutil.rmtree(f"{target}/{lost}")
+        with pytest.raises(OutOfStepError, match="run a full refresh"):
+            refresh_bars(spark, BRONZE_TRADES.path_in(folder), target)
 
 
 @pytest.mark.parametrize("mishap", ["progress lost", "died while replacing"])

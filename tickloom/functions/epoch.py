@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.clock import DAY, HOUR, SECOND, in_utc, to_millis
+from tickloom.clock import DAY, SECOND, in_utc, to_millis
 
 # Weekday labels as the dashboard shows them, from Sunday on.
 WEEKDAY_NAMES = ("Domingo", "Segunda", "Terca", "Quarta", "Quinta", "Sexta", "Sabado")

@@ -89,7 +89,9 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     """
     seal = F.concat(F.lit('{"topic":"'), "seal", F.lit('"}'))
     # Values are read as strings, so a quoted flag gets a space, to differ from the literal `true`.
-    payload = F.regexp_replace("payload", _QUOTED_FLAG, "$0 ")
+    raw = F.col("payload")
+    may_quote_flag = raw.contains('"true"') | raw.contains("\\")
+    payload = F.when(may_quote_flag, F.regexp_replace(raw, _QUOTED_FLAG, "$0 ")).otherwise(raw)
     envelope = F.concat(F.lit('{"messages":['), seal, F.lit(","), payload, F.lit(","), seal, F.lit("]}"))
     first_read = _expand_once(frames.withColumn("seal", F.sha2("payload", 256)), _read(envelope, f"array<{_ITEM}>"))
     messages, misfit = F.col("messages"), F.col("misfit")

@@ -12,9 +12,9 @@ from tickloom.operators.quality import Action, Rule
 from tickloom.operators.trades import TRADE_RULES, TRADE_TYPES, judged_versions, quality_counts
 from tickloom.sources import files
 from tickloom.sources.inputs import BRONZE_TRADES
-from tickloom.sources.sinks import AppendSink, Layout, Load, MergeSink, Origin
+from tickloom.sources.sinks import AppendSink, Layout, Load, MergeSink, Origin, OutOfStepError
 from tickloom.sources.table import Table, cached
-from tickloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, run_batches
+from tickloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, has_finished_a_batch, run_batches
 
 SILVER_TRADES = Table(
     "silver_trades",
@@ -114,14 +114,16 @@ def refresh_silver(
     """
     silver, checkpoints = Silver(spark, target, rules), checkpoint_in(target, SILVER_TRADES.name)
     full_refreshes = max(map(int, files.child_names(spark, checkpoints)), default=0) + full
-    last_load = silver.table.resume()
+    checkpoint, last_load = files.join(checkpoints, str(full_refreshes)), silver.table.resume()
+    if last_load is None and has_finished_a_batch(spark, checkpoint):
+        raise OutOfStepError(f"{silver.table.path} or the record of its loads is lost; run a full refresh")
 
     def apply(batch: DataFrame, origin: Origin) -> None:
         starts_over = full_refreshes and origin.batch_no == 0
         (silver.rebuild if starts_over else silver.merge)(batch, origin)
 
     bronze = BRONZE_TRADES.read_stream(spark, bronze_path, pace.batch_files)
-    run_batches(bronze, apply, files.join(checkpoints, str(full_refreshes)), pace)
+    run_batches(bronze, apply, checkpoint, pace)
     # A bronze table without files gives no batch.
     if full and silver.table.resume() == last_load:
         silver.rebuild(BRONZE_TRADES.read(spark))

@@ -254,13 +254,19 @@ class MergeSink:
     def _marker(self, load_no: int, state: str) -> str:
         return files.join(self._state, "marker", f"{load_no}.{state}")
 
-    def _progress(self) -> tuple[int, str] | None:
+    def _marked(self) -> tuple[int, str] | None:
         # An object store renames by copying, so two markers can exist at once. The greater is the newer.
         markers = (name.split(".") for name in files.child_names(self.spark, files.join(self._state, "marker")))
         return max(((int(load_no), state) for load_no, state in markers), default=None)
 
+    def _progress(self) -> tuple[int, str] | None:
+        """The last load and its state; None for a table that was never written or has been deleted."""
+        marked = self._marked()
+        is_gone = marked and marked[1] == "stored" and not files.exists(self.spark, self.path)
+        return None if is_gone and self._marked() == marked else marked
+
     def _mark(self, load_no: int, state: str) -> None:
-        progress = self._progress()
+        progress = self._marked()
         if progress is None:
             files.touch(self.spark, self._marker(load_no, state))
         else:

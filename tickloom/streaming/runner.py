@@ -42,6 +42,10 @@ def checkpoint_in(target: str, job: str) -> str:
     return files.join(target, "_checkpoints", job)
 
 
+def has_finished_a_batch(spark: SparkSession, checkpoint: str) -> bool:
+    return bool(files.child_names(spark, files.join(checkpoint, "commits")))
+
+
 def run_batches(stream: DataFrame, apply: Callable[[DataFrame, Origin], None], checkpoint: str, pace: Pace) -> None:
     """Hand each micro-batch and its origin to `apply`, which may get the last one again after a failure."""
     spark = stream.sparkSession
@@ -57,8 +61,8 @@ def append_to_parquet(stream: DataFrame, path: str, checkpoint: str, pace: Pace)
     spark = stream.sparkSession
     # Spark's file sink goes by batch numbers alone, so it would skip the first batches of a new checkpoint.
     written = files.child_names(spark, files.join(path, "_spark_metadata"))
-    begun, finished = (files.child_names(spark, files.join(checkpoint, log)) for log in ("offsets", "commits"))
-    if (written and not begun) or (finished and not written):
+    begun = files.child_names(spark, files.join(checkpoint, "offsets"))
+    if (written and not begun) or (not written and has_finished_a_batch(spark, checkpoint)):
         raise OutOfStepError(f"{path} was not written with this checkpoint; restore it or use a new target")
     _run(spark, stream.writeStream.format("parquet").option("path", path), checkpoint, pace)
 
