@@ -134,6 +134,15 @@ def test_a_job_that_cannot_is_refused_without_its_checkpoint(spark, folder, job)
         job(spark, bronze, folder)
 
 
+def test_an_outbox_that_lost_its_memory_sends_nothing_twice(spark, folder):
+    land(folder, BRONZE_TRADES, [delivery("a", 0, is_block_trade=True)])
+    streams.stream_block_trade_messages(spark, folder, folder)
+    for lost in ("_checkpoints", "block_trades_sent.parquet"):
+        shutil.rmtree(f"{folder}/{lost}")
+    with pytest.raises(Exception, match="is ahead of"):
+        streams.stream_block_trade_messages(spark, folder, folder)
+
+
 def test_an_absurd_time_moves_no_watermark(spark, folder):
     for rows in ([delivery("a", 0), delivery("absurd", 0, trade_time=2**62)], [delivery("b", 1), delivery("c", DAYS)]):
         bronze = land(folder, BRONZE_TRADES, rows)

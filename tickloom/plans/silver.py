@@ -57,9 +57,10 @@ class Silver:
         """Make the table that of `bronze` alone."""
         if self.table.has_applied(origin):
             return
-        # The log goes on counting even where the table's own progress is lost.
-        last = self.quality_log.last_load()
-        with self.table.load(origin, 0 if last is None else last + 1, rules=self._conditions) as load:
+        # Loads go on counting from whichever record of them is left.
+        lasts = (self.table.resume(), *(log.last_load() for log in (self.quality_log, self.changes, self._index)))
+        number = max((last + 1 for last in lasts if last is not None), default=0)
+        with self.table.load(origin, number, rules=self._conditions) as load:
             load.replace_all(self._versions(bronze))
             stored = load.new_rows()
             self._add_to_index(load, stored)
@@ -113,7 +114,7 @@ def refresh_silver(
     fails midway, the next refresh of either kind completes it.
     """
     silver, checkpoints = Silver(spark, target, rules), checkpoint_in(target, SILVER_TRADES.name)
-    full_refreshes = max(map(int, files.child_names(spark, checkpoints)), default=0) + full
+    full_refreshes = max(map(int, filter(str.isdigit, files.child_names(spark, checkpoints))), default=0) + full
     checkpoint, last_load = files.join(checkpoints, str(full_refreshes)), silver.table.resume()
     if last_load is None and has_finished_a_batch(spark, checkpoint):
         raise OutOfStepError(f"{silver.table.path} or the record of its loads is lost; run a full refresh")

@@ -316,6 +316,8 @@ class Load:
 
     def log(self, sink: AppendSink, rows: DataFrame) -> DataFrame:
         """With this load, under its number, append `rows` to another table of the folder. Returns them as staged."""
+        if sink.has_load(self.number):
+            raise OutOfStepError(f"{sink.path} is ahead of {self.sink.path}; restore that or use a new target")
         path = self.sink.staged(sink.table.name)
         write_parquet(rows.selectExpr(*sink.table.columns), path)
         self._move_later(sink.table.name, sink.folder_of(self.number))
