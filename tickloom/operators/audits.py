@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.clock import MILLISECOND
 from tickloom.functions.epoch import bucket, utc_date
 from tickloom.operators.percentiles import APPROXIMATE_ACCURACY
+from tickloom.operators.salting import lanes_for, salted_join
 from tickloom.operators.tallies import side_by_side
 from tickloom.operators.trades import judged_versions, lag_ms, timed, typed
 from tickloom.operators.windows import with_running
@@ -126,11 +127,10 @@ def lateness_costs(bronze: DataFrame, watermarks: DataFrame, every: timedelta) -
     A trade is lost if all its deliveries are late; it counts in the refresh that first saw it.
     """
     lateness = F.col("watermark_ms") - F.col("trade_time")
-    judged = (
-        _with_refresh(bronze, every)
-        .join(watermarks.select("refresh_ts", "watermark_ms"), "refresh_ts")
-        .select("refresh_ts", "trade_id", F.when(lateness >= 0, lateness).alias("lateness_ms"))
-    )
+    # A backfill can bring much of the table in one refresh.
+    lanes = lanes_for(watermarks, ["refresh_ts"], "row_count")
+    marked = salted_join(_with_refresh(bronze, every), watermarks.drop("row_count"), ["refresh_ts"], lanes=lanes)
+    judged = marked.select("refresh_ts", "trade_id", F.when(lateness >= 0, lateness).alias("lateness_ms"))
     late = judged.groupBy("refresh_ts").agg(
         F.count("lateness_ms").alias("late_rows"), F.max("lateness_ms").alias("max_lateness_ms")
     )
