@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import unused_name
+from tickloom.operators.salting import salted_join
 from tickloom.sources.table import materialize
 
 BITS_PER_KEY = 12
@@ -39,17 +40,19 @@ class BlockedBloomFilter:
     def probe(self, rows: DataFrame, key: str, name: str, broadcast_blocks: int = BROADCAST_BLOCKS) -> DataFrame:
         """`rows` with the column `name`, which is false if `key` is null or certainly not in the filter.
 
-        A filter of up to `broadcast_blocks` blocks of 64 bytes is broadcast. A larger one is joined by block.
+        A filter of up to `broadcast_blocks` blocks of 64 bytes is broadcast. A larger one is joined by block, with
+        salt for the block of a frequent key.
         """
-        stored = unused_name(rows, f"{name}_block")
-        table = self.table.select(F.struct("block", "words").alias(stored))
+        block, words = (unused_name(rows, f"{name}_{column}") for column in self.table.columns)
+        hashed, table = F.xxhash64(key), self.table.toDF(block, words)
+        placed = rows.withColumn(block, F.pmod(hashed, F.lit(self.blocks)))
         if self.blocks <= broadcast_blocks:
-            table = F.broadcast(table)
-        hashed, block = F.xxhash64(key), F.col(stored)
-        are_set = (block.words[word].bitwiseAND(_bit(hashed, word)) != 0 for word in range(_WORDS))
-        passes = functools.reduce(operator.and_, are_set, F.col(key).isNotNull() & block.isNotNull())
-        with_block = rows.join(table, block.block == F.pmod(hashed, F.lit(self.blocks)), "left")
-        return with_block.withColumn(name, passes).drop(stored)
+            with_words = placed.join(F.broadcast(table), block, "left")
+        else:
+            with_words = salted_join(placed, table, [block], "left")
+        are_set = (F.col(words)[word].bitwiseAND(_bit(hashed, word)) != 0 for word in range(_WORDS))
+        passes = functools.reduce(operator.and_, are_set, F.col(key).isNotNull() & F.col(words).isNotNull())
+        return with_words.withColumn(name, passes).drop(block, words)
 
 
 def _bit(hashed: Column, word: int) -> Column:

@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.names import name_besides
+
 
 def whole_text(column: str | Column = "text") -> Column:
     """A text that is safe to work on: null becomes empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -23,7 +25,4 @@ def in_fold(fold: int, folds: int, key: str = "doc_id") -> Column:
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that replaces none of the caller's."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+    return name_besides(rows.columns, name)

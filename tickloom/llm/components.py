@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.salting import lanes_for, salted_join
 from tickloom.sources.table import materialize
 
 
@@ -12,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named after one of its nodes. In each step, every node takes the name of whichever of itself
     and its neighbours has the least hash, and nodes of one name become one. The order of hashes is unrelated to the
     graph, so even a chain takes a logarithmic number of steps. A node's neighbours are only ever aggregated, never
-    gathered, and each step is stored in the shared folder.
+    gathered, the joins on a hub are salted, and each step is stored in the shared folder.
     """
     first_by_hash = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
     best_offer = F.min_by("offer", F.xxhash64("offer"))
@@ -22,12 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_by_hash.alias("offer"))
         leaders = materialize(offers.groupBy("node").agg(best_offer.alias("leader")), "leaders")
         steps.append(leaders)
-        renamed = links.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
+        renamed = links
+        for end in ("a", "b"):
+            renamed = salted_join(renamed, leaders.toDF(end, f"new_{end}"), [end], lanes=lanes_for(links, [end]))
         links = _simplified(renamed.select("new_a", "new_b").toDF("a", "b"))
 
     components = links.toDF("node", "component")
     for leaders in reversed(steps):
-        followed = leaders.join(components.toDF("leader", "component"), "leader", "left")
+        followed = salted_join(leaders, components.toDF("leader", "component"), ["leader"], "left")
         components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 

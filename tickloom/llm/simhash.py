@@ -18,6 +18,7 @@ from tickloom.llm.columns import unused_name, whole_text
 from tickloom.llm.components import connected_components
 from tickloom.llm.gray_index import GrayIndex
 from tickloom.llm.tasks import Batches, by_text_size, map_batches, slices
+from tickloom.operators.salting import lanes_for, salted_join
 from tickloom.sources.table import materialize
 
 SHINGLE_WORDS = 4
@@ -71,10 +72,10 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, cell
     links = map_batches(cells, functools.partial(_cell_links, max_distance), "a bigint, b bigint")
     linked = distinct.join(connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")), "members")
-    # Both sides of the next two joins are stored, which lets Spark split a large group over many tasks.
     names = materialize(members.groupBy("component").agg(F.min("first_id").alias("component_id")), "names")
-    named = materialize(members.join(names, "component").select("fingerprint", "component_id"), "named_prints")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Near copies crowd one component, and exact copies one fingerprint.
+    named = materialize(salted_join(members, names, ["component"]).select("fingerprint", "component_id"), "named")
+    return salted_join(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -108,13 +109,15 @@ def _cells(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     members = _split(prints.withColumn("mask", F.lit(0).cast("bigint")), [0], max_distance)
     while True:
         crowded = materialize(members.groupBy(cell).count().where(F.col("count") > cell_size).select(cell), "crowded")
-        settled.append(members.join(crowded, cell, "left_anti"))
         # The masks come from the splitting rule, so their number does not depend on the corpus.
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         if not masks:
             break
-        members = materialize(_split(members.join(crowded, cell, "left_semi"), masks, max_distance).distinct(), "cells")
-    gathered = (rows.groupBy(cell).agg(F.collect_list("fingerprint").alias("prints")) for rows in settled)
+        lanes = lanes_for(members, cell)
+        settled.append(salted_join(members, crowded, cell, "anti", lanes))
+        unsettled = salted_join(members, crowded, cell, "semi", lanes)
+        members = materialize(_split(unsettled, masks, max_distance).distinct(), "cells")
+    gathered = (rows.groupBy(cell).agg(F.collect_list("fingerprint").alias("prints")) for rows in [*settled, members])
     return functools.reduce(DataFrame.union, gathered).where(F.size("prints") > 1).select("prints")
 
 

@@ -1,7 +1,8 @@
 """Allowing or blocking pages by URL: first by a few rules for whole sites, then by a list of any length.
 
 A Bloom filter of the listed canonical URLs clears most pages where they are read. Only its possible hits are
-shuffled, to an exact hash join with the list that removes the false positives.
+shuffled, to an exact hash join with the list that removes the false positives. That join is salted, so the pages
+of one very common URL are shared by many tasks.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.bloom import BITS_PER_KEY, BROADCAST_BLOCKS, BlockedBloomFilter
 from tickloom.llm.columns import unused_name
 from tickloom.llm.urls import canonical_url, url_host, url_path
+from tickloom.operators.salting import salted_join
 from tickloom.sources.table import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -49,13 +51,12 @@ def judge_urls(
     # As a generator's output, the canonical form is computed once, whatever filters come later.
     keyed = pages.withColumn(canonical, F.explode_outer(F.array(canonical_url(F.col("url")))))
     probed = BlockedBloomFilter.of(known, bits_per_url).probe(keyed, canonical, possible, broadcast_blocks)
-    # The list is stored and has no repeats, so Spark can split the pages of one very common URL over many tasks.
-    hashed = known.toDF(match).hint("shuffle_hash")
-    checked = probed.where(F.col(possible)).join(hashed, F.col(canonical) == F.col(match), "left")
-    cleared = probed.where(~F.col(possible)).withColumn(match, F.lit(None).cast("string"))
+    hashed = known.toDF(canonical).withColumn(match, F.lit(True)).hint("shuffle_hash")
+    cleared = probed.where(~F.col(possible)).withColumn(match, F.lit(False))
+    checked = salted_join(probed.where(F.col(possible)), hashed, [canonical], "left")
 
-    parts = {"host": url_host(F.col("url")), "path": url_path(F.col("url")), "listed": F.col(match).isNotNull()}
-    parsed = checked.union(cleared).withColumns(parts).drop(canonical, possible, match)
+    parts = {"host": url_host(F.col("url")), "path": url_path(F.col("url")), "listed": F.col(match).eqNullSafe(True)}
+    parsed = cleared.unionByName(checked).withColumns(parts).drop(canonical, possible, match)
     ruled = parsed.withColumn("rule", _longest_rule(F.col("host"), F.col("path"), rules))
     blocking = [rule.name for rule in rules if rule.verdict == BLOCK]
     is_blocked = F.when(F.col("rule").isNull(), F.col("listed")).otherwise(F.col("rule").isin(blocking))
