@@ -5,7 +5,6 @@ keys are hashed into a fixed number of buckets, and the rows of an overfull buck
 gets its own copy of the bucket's part of the table.
 """
 
-import json
 import math
 from collections.abc import Sequence
 
@@ -16,6 +15,8 @@ from tickloom.functions.names import name_besides
 
 BUCKETS = 4096
 
+_LEAST_LANE_ROWS = 128
+
 
 def lanes_for(rows: DataFrame, key: Sequence[str], weight: str | None = None, buckets: int = BUCKETS) -> Column:
     """The number of lanes of each value of `key`, as an expression. A row counts `weight` times, or once.
@@ -26,9 +27,10 @@ def lanes_for(rows: DataFrame, key: Sequence[str], weight: str | None = None, bu
     """
     bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
     sizes = dict(rows.groupBy(bucket).agg(F.sum(weight or F.lit(1))).collect())
-    lane_rows = max(1, 2 * sum(sizes.values()) / buckets)
-    lanes = [max(1, math.ceil(sizes.get(number, 0) / lane_rows)) for number in range(buckets)]
-    return F.from_json(F.lit(json.dumps(lanes)), "array<int>")[bucket]
+    lane_rows = max(_LEAST_LANE_ROWS, 2 * sum(sizes.values()) / buckets)
+    overfull = (f"{number}, {math.ceil(size / lane_rows)}" for number, size in sizes.items() if size > lane_rows)
+    lanes = F.expr(f"map({', '.join(overfull)})").cast("map<int, int>")
+    return F.coalesce(F.try_element_at(lanes, bucket), F.lit(1))
 
 
 def salted_join(
