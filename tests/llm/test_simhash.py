@@ -8,7 +8,7 @@ import xxhash
 
 from tests.compare import assert_rows, to_tuples
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents_of, prose, sample_rows, with_clashing_columns
-from tickloom.llm.components import connected_components
+from tickloom.llm.components import LINKS_AT_ONCE, connected_components
 from tickloom.llm.gray_index import GrayIndex, gray_rank
 from tickloom.llm.queries import simhash_groups
 from tickloom.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
@@ -67,11 +67,12 @@ def test_the_index_connects_what_all_pairs_do_within_each_cell(codes, max_distan
         assert (leaders[places] - places[0]).tolist() == plain_leaders(index.codes[places], max_distance)
 
 
-def test_chains_stars_and_loops_become_components(spark):
+@pytest.mark.parametrize("links_at_once", [1, LINKS_AT_ONCE], ids=["links apart", "links together"])
+def test_chains_stars_and_loops_become_components(spark, links_at_once):
     chain, star = list(itertools.pairwise(range(150))), [(1000, leaf) for leaf in range(1001, 1200)]
     links = spark.createDataFrame([*chain, *star, *star, (7000, 7000), (-1, -2)], "a bigint, b bigint")
     members = {}
-    for node, component in to_tuples(connected_components(links)):
+    for node, component in to_tuples(connected_components(links, links_at_once)):
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [[-2, -1], list(range(150)), list(range(1000, 1200))]
 

@@ -1,40 +1,85 @@
 """Connected components of a graph of any size, by repeated contraction."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.hash_arrays import hash_rows
+from tickloom.llm.tasks import Batches, map_batches
 from tickloom.operators.salting import lanes_for, salted_join
 from tickloom.sources.table import materialize
 
+LINKS_AT_ONCE = 1 << 20
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """For the links between the bigint nodes `a` and `b`: each `node` linked to another, and its `component`.
 
-    A component is named after one of its nodes. In each step, every node takes the name of whichever of itself
-    and its neighbours has the least hash, and nodes of one name become one. The order of hashes is unrelated to the
-    graph, so even a chain takes a logarithmic number of steps. A node's neighbours are only ever aggregated, never
-    gathered, the joins on a hub are salted, and each step is stored in the shared folder.
+    A component is named after one of its nodes. In each step, tasks connect their links about `links_at_once` at a
+    time. Every node takes the name with the least hash that it reached, and nodes of one name become one. The order
+    of hashes is unrelated to the graph, so even a chain whose links all lie apart takes a logarithmic number of steps.
+    A node's neighbours are never gathered, the joins on a hub are salted, and each step is stored in the shared folder.
     """
-    first_by_hash = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
-    best_offer = F.min_by("offer", F.xxhash64("offer"))
     steps = []
     links = _simplified(links)
     while not links.isEmpty():
-        offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_by_hash.alias("offer"))
-        leaders = materialize(offers.groupBy("node").agg(best_offer.alias("leader")), "leaders")
+        offers = map_batches(links, lambda batches: _offers(batches, links_at_once), "node long, offer long, hash long")
+        leaders = materialize(offers.groupBy("node").agg(F.min_by("offer", "hash").alias("leader")), "leaders")
         steps.append(leaders)
-        renamed = links
-        for end in ("a", "b"):
-            renamed = salted_join(renamed, leaders.toDF(end, f"new_{end}"), [end], lanes=lanes_for(links, [end]))
-        links = _simplified(renamed.select("new_a", "new_b").toDF("a", "b"))
+        links = _simplified(_renamed(links, leaders))
 
-    components = links.toDF("node", "component")
+    components = (steps.pop() if steps else links).toDF("node", "component")
     for leaders in reversed(steps):
         followed = salted_join(leaders, components.toDF("leader", "component"), ["leader"], "left")
         components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
 
+def unite(leader: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the groups of the positions `left` and `right`. `leader` has the first position of each one's group."""
+    while (apart := leader[left] != leader[right]).any():
+        left, right = leader[left[apart]], leader[right[apart]]
+        np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(leader, higher := leader[leader]):
+            leader[:] = higher
+
+
+def _offers(batches: Batches, links_at_once: int) -> Batches:
+    """For each node of each run of links, the node with the least hash that those links lead to."""
+    for ends in _runs(batches, links_at_once):
+        # The hash of one 64-bit value is a permutation, so distinct nodes have distinct hashes.
+        hashed = hash_rows([ends.ravel()]).view(np.int64)
+        hashes, first, places = np.unique(hashed, return_index=True, return_inverse=True)
+        nodes, leader = ends.ravel()[first], np.arange(len(hashes))
+        unite(leader, *places.reshape(ends.shape))
+        yield pa.record_batch({"node": nodes, "offer": nodes[leader], "hash": hashes[leader]})
+
+
+def _runs(batches: Batches, size: int) -> Iterator[np.ndarray]:
+    """Consecutive links as two rows of ends, fewer than twice `size` at a time."""
+    held, count = [], 0
+    for part in (part for batch in batches for part in pa.table(batch).to_batches(size)):
+        held.append(np.stack([part["a"], part["b"]]))
+        count += len(part)
+        if count >= size:
+            yield np.hstack(held)
+            held, count = [], 0
+    if count:
+        yield np.hstack(held)
+
+
+def _renamed(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """`links` with the leader of each end in its place."""
+    lanes = lanes_for(links.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
+    for end in ("a", "b"):
+        joined = salted_join(links.withColumnRenamed(end, "node"), leaders, ["node"], lanes=lanes)
+        links = joined.drop("node").withColumnRenamed("leader", end)
+    return links
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     """`links` without loops and repeats."""
     ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")

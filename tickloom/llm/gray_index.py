@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tickloom.llm.components import unite
 from tickloom.llm.tasks import offsets_of, run_starts
 
 _FANOUT = 4
@@ -71,11 +72,7 @@ class GrayIndex:
         """For each position, the first position that links lead to."""
         leader = np.arange(len(self.codes))
         for left, right in self.links(max_distance):
-            while (apart := leader[left] != leader[right]).any():
-                left, right = leader[left[apart]], leader[right[apart]]
-                np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
-                while not np.array_equal(leader, higher := leader[leader]):
-                    leader = higher
+            unite(leader, left, right)
         return leader
 
     def _level(self, first: np.ndarray) -> _Level:
