@@ -123,12 +123,12 @@ def _cells(prints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
 
 def _split(members: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     """Deal the bits outside each mask into `max_distance + 1` blocks; fingerprints that link agree on one of them."""
-    blocks, finer_masks = max_distance + 1, []
+    blocks, entries = max_distance + 1, []
     for mask in masks:
         free = [bit for bit in (-(1 << 63), *(1 << place for place in range(63))) if not mask & bit]
-        finer_masks += [(mask, mask + sum(free[block::blocks])) for block in range(blocks)]
-    finer = members.sparkSession.createDataFrame(pa.table(list(zip(*finer_masks)), names=["mask", "finer"]))
-    return members.join(F.broadcast(finer), "mask").select(
+        finer = ", ".join(f"{mask + sum(free[block::blocks])}L" for block in range(blocks))
+        entries.append(f"{mask}L, array({finer})")
+    return members.withColumn("finer", F.expr(f"explode(map({', '.join(entries)})[mask])")).select(
         F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("bits"), "fingerprint"
     )
 
