@@ -3,12 +3,38 @@
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.names import name_besides
 from tickloom.sources.table import materialize
 
 BROADCAST_KEYS = 4_000_000
+# With words of 64 bits, seven million hashes set a tenth of the bitmap.
+BITMAP_WORDS = 2**20
+
+
+def split_by_hashes(
+    rows: DataFrame, row_hash: Column, hashes: DataFrame, words: int = BITMAP_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose `row_hash` may be one of the 64-bit `hashes`, and the others, whose hash surely is not.
+
+    The hashes are broadcast as a bitmap of at most `words` rows, so `rows` stay where they are. More hashes only
+    put more rows into the first part. Rows with one hash are always in the same part.
+    """
+
+    def word_of(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), F.lit(words))
+
+    def bit_of(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+
+    word, bits = name_besides(rows.columns, "word"), name_besides(rows.columns, "bits")
+    (listed,) = map(F.col, hashes.columns)
+    bitmap = hashes.groupBy(word_of(listed).alias(word)).agg(F.bit_or(bit_of(listed)).alias(bits))
+    probed = rows.join(F.broadcast(materialize(bitmap, "bitmap")), word_of(row_hash) == F.col(word), "left")
+    is_set = F.coalesce(bits, F.lit(0)).bitwiseAND(bit_of(row_hash)) != 0
+    return probed.where(is_set).drop(word, bits), probed.where(~is_set).drop(word, bits)
 
 
 def rows_with_hashes(rows: DataFrame, hashes: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.clock import to_millis
 from tickloom.functions.epoch import from_millis, is_time
 from tickloom.operators.quality import Action, Rule, dropped_rows, kept_rows, meets, rule_counts
-from tickloom.operators.versions import greatest_per_key
+from tickloom.operators.versions import Pick, greatest_per_key
 from tickloom.sources.inputs import BRONZE_TRADES
 
 # The columns of a clean trade.
@@ -90,14 +90,14 @@ def timed(bronze: DataFrame) -> DataFrame:
     return bronze.where(TIME_RULE.condition)
 
 
-def latest_versions(bronze: DataFrame) -> DataFrame:
+def latest_versions(bronze: DataFrame, pick: Pick = greatest_per_key) -> DataFrame:
     """The latest `timed` row of each trade, valid or not. All rows without an id count as one trade."""
-    return greatest_per_key(timed(bronze), ["trade_id"], VERSION_ORDER)
+    return pick(timed(bronze), ["trade_id"], VERSION_ORDER)
 
 
-def judged_versions(bronze: DataFrame, rules: Sequence[Rule] = TRADE_RULES) -> DataFrame:
+def judged_versions(bronze: DataFrame, rules: Sequence[Rule] = TRADE_RULES, pick: Pick = greatest_per_key) -> DataFrame:
     """The latest version of each trade, typed, with `is_valid` telling whether it meets the drop rules."""
-    return typed(latest_versions(bronze)).withColumn("is_valid", meets(rules, Action.DROP))
+    return typed(latest_versions(bronze, pick)).withColumn("is_valid", meets(rules, Action.DROP))
 
 
 def valid_deliveries(bronze: DataFrame) -> DataFrame:

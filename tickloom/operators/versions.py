@@ -1,10 +1,16 @@
 """Choosing one version of a record out of many."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import split_by_hashes
+from tickloom.sources.table import materialize
+
+# From rows, their key and their order to one row per key.
+Pick = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by `order`, with nulls least.
@@ -16,3 +22,16 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     rest = [column for column in columns if column not in (*key, *order)]
     greatest = rows.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("greatest"))
     return greatest.selectExpr(*(column if column in key else f"greatest.{column}" for column in columns))
+
+
+def settle_repeats(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows of `greatest_per_key`, for a job that reads them more than once.
+
+    Only the hashes of all keys are shuffled, to find those that repeat. Their rows are ranked right away, and the
+    winners kept in the working folder. Every other row is its key's only one and is read from `rows`, unsorted and
+    unshuffled. So `rows` must be the same each time they are read, as those of files are.
+    """
+    key_hash = F.xxhash64(*key)
+    repeated = rows.groupBy(key_hash.alias("hash")).count().where("count > 1").select("hash")
+    contested, single = split_by_hashes(rows, key_hash, repeated)
+    return single.union(materialize(greatest_per_key(contested, key, order), "winners"))

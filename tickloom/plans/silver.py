@@ -10,6 +10,7 @@ from tickloom.operators.changes import TRADE_CHANGE_TYPES, newer_versions, trade
 from tickloom.operators.lookup import rows_with_hashes
 from tickloom.operators.quality import Action, Rule
 from tickloom.operators.trades import TRADE_RULES, TRADE_TYPES, judged_versions, quality_counts
+from tickloom.operators.versions import settle_repeats
 from tickloom.sources import files
 from tickloom.sources.inputs import BRONZE_TRADES
 from tickloom.sources.sinks import AppendSink, Layout, Load, MergeSink, Origin, OutOfStepError
@@ -61,7 +62,7 @@ class Silver:
         lasts = (self.table.resume(), *(log.last_load() for log in (self.quality_log, self.changes, self._index)))
         number = max((last + 1 for last in lasts if last is not None), default=0)
         with self.table.load(origin, number, rules=self._conditions) as load:
-            load.replace_all(self._versions(bronze))
+            load.replace_all(self._versions(bronze), reread=True)
             stored = load.new_rows()
             self._add_to_index(load, stored)
             load.log(self.quality_log, quality_counts(bronze, stored, self.rules))
@@ -86,7 +87,8 @@ class Silver:
                 self._add_to_index(load, load.new_rows())
 
     def _versions(self, bronze: DataFrame) -> DataFrame:
-        return judged_versions(bronze, self.rules).withColumn("silver_processed_at", F.current_timestamp())
+        versions = judged_versions(bronze, self.rules, settle_repeats)
+        return versions.withColumn("silver_processed_at", F.current_timestamp())
 
     def _add_to_index(self, load: Load, added: DataFrame) -> None:
         entries = added.select(F.xxhash64("trade_id").alias("id_hash"), _LAYOUT.folder.alias("folder"))

@@ -6,7 +6,7 @@ or all that is needed to finish. Each table has one writer at a time and stays p
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import reduce
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.clock import in_utc
 from tickloom.functions.epoch import instant, utc_date
+from tickloom.session import defaults_applied
 from tickloom.sources import files
 from tickloom.sources.table import Table, cached, write_parquet
 
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 
 # A segment holds at most 2**20 rows, which makes a file of some tens of megabytes.
 _SEGMENT_BITS = 20
+# Unless a task may keep several files open, Spark sorts its rows by folder, even those that are in order.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 class Origin(NamedTuple):
@@ -84,7 +87,7 @@ class Layout:
 
     `partition_of` maps the first column of `cluster_by` to the value of the folder column `partition`. A `segmented`
     table has a second level of folders, each of one file's worth of one load. There, new rows rewrite nothing, and a
-    row that goes rewrites only its segment.
+    row that goes rewrites only its segment. If `partition_of` is `monotone`, `cluster_by` orders the folders too.
     """
 
     partition: str
@@ -92,11 +95,12 @@ class Layout:
     partition_of: Callable[[Column], Column]
     cluster_by: tuple[str, ...]
     segmented: bool
+    monotone: bool = False
 
     @classmethod
     def by_date(cls, partition: str, time: str, tie_break: str, segmented: bool = False) -> "Layout":
         """A folder per UTC date. `tie_break` lets several files share one crowded instant."""
-        return cls(partition, "date", utc_date, (time, tie_break), segmented)
+        return cls(partition, "date", utc_date, (time, tie_break), segmented, monotone=True)
 
     @classmethod
     def by_hash(cls, key: str, *then_by: str, shards: int, segmented: bool = False) -> "Layout":
@@ -116,10 +120,15 @@ class Layout:
     def partition_value(self) -> Column:
         return self.partition_of(F.col(self.cluster_by[0]))
 
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The order of all rows. A sort is fast when its first column decides most comparisons, as no date does."""
+        return self.cluster_by if self.monotone else (self.partition, *self.cluster_by)
+
     def write(self, placed: DataFrame, path: str, dynamic: bool = False) -> None:
-        """Write rows that have their folder columns."""
-        folders = list(self.folder_types)
-        write_parquet(placed.sortWithinPartitions(*folders, *self.cluster_by), path, folders, dynamic)
+        """Write rows that have their folder columns, in the order that they have."""
+        with defaults_applied(placed.sparkSession, _OPEN_FILES):
+            write_parquet(placed, path, list(self.folder_types), dynamic)
 
 
 @dataclass
@@ -275,24 +284,27 @@ class MergeSink:
 
 @dataclass(frozen=True)
 class Load:
-    """The changes being staged for a `MergeSink`: at most one `add`, and one of the calls that overwrite."""
+    """The changes being staged for a `MergeSink`: at most one `add`, and one of the calls that overwrite.
+
+    Rows are cached while they are staged, unless `reread` says that reading them twice is cheaper.
+    """
 
     sink: MergeSink
     number: int
     record: LoadRecord
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, reread: bool = False) -> None:
         """Make `rows` the table's whole content."""
         if files.exists(self.sink.spark, self.sink.path):
             self.record.replaces_all = True
-            self._stage_clustered(rows, "rewritten")
+            self._stage_clustered(rows, "rewritten", reread)
         else:
-            self.add(rows)
+            self.add(rows, reread)
 
-    def add(self, rows: DataFrame) -> None:
+    def add(self, rows: DataFrame, reread: bool = False) -> None:
         """Put `rows` into new files."""
         self._move_later("added", self.sink.path)
-        self._stage_clustered(rows, "added")
+        self._stage_clustered(rows, "added", reread)
 
     def new_rows(self) -> DataFrame:
         """What `add` or `replace_all` has staged, with its folder columns."""
@@ -312,7 +324,7 @@ class Load:
             if self.record.replaced:
                 stored = self.sink.read_placed(folders=self.record.replaced)
                 kept = stored.join(listed, list(key), "left_anti").select(stored.columns)
-                self.sink.layout.write(kept, self.sink.staged("rewritten"))
+                self.sink.layout.write(kept.sortWithinPartitions(*self.sink.layout.order), self.sink.staged("rewritten"))
 
     def log(self, sink: AppendSink, rows: DataFrame) -> DataFrame:
         """With this load, under its number, append `rows` to another table of the folder. Returns them as staged."""
@@ -326,14 +338,13 @@ class Load:
     def _move_later(self, name: str, destination: str) -> None:
         self.record.moves[name] = destination.removeprefix(files.join(self.sink.folder, ""))
 
-    def _stage_clustered(self, rows: DataFrame, name: str) -> None:
-        layout = self.sink.layout
+    def _stage_clustered(self, rows: DataFrame, name: str, reread: bool = False) -> None:
+        layout, held = self.sink.layout, nullcontext if reread else cached
         # Ranges give a busy date many tasks and a quiet one a single file. Finding them reads the rows once more.
-        with cached(rows.selectExpr(*self.sink.table.columns)) as computed:
-            order = (layout.partition, *layout.cluster_by)
-            placed = computed.withColumn(layout.partition, layout.partition_value).repartitionByRange(*order)
+        with held(rows.selectExpr(*self.sink.table.columns)) as computed:
+            placed = computed.withColumn(layout.partition, layout.partition_value)
+            placed = placed.repartitionByRange(*layout.order).sortWithinPartitions(*layout.order)
             if layout.segmented:
                 run = F.shiftright(F.monotonically_increasing_id(), _SEGMENT_BITS)
-                segment = F.concat(F.lit(f"{self.number}_"), run)
-                placed = placed.sortWithinPartitions(*order).withColumn("segment", segment)
+                placed = placed.withColumn("segment", F.concat(F.lit(f"{self.number}_"), run))
             layout.write(placed, self.sink.staged(name))

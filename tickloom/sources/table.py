@@ -13,6 +13,8 @@ from tickloom.sources import files
 # Spark's default timestamp encoding has no statistics, so no time filter could skip a file.
 PARQUET_OPTIONS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _SEAL = "_MANAGED"
+# Choosing an encoding for each column takes longer than the few reads of a short-lived cache.
+_CACHE_OPTIONS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = False) -> None:
@@ -107,7 +109,7 @@ def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a few actions. Lost parts are recomputed from their lineage."""
     # Spark doesn't coalesce the partitions of what it caches.
-    with defaults_applied(rows.sparkSession, one_machine_options(rows.sparkSession)):
+    with defaults_applied(rows.sparkSession, _CACHE_OPTIONS | one_machine_options(rows.sparkSession)):
         rows.persist()
     try:
         yield rows
