@@ -19,15 +19,16 @@ BEAT_TYPES = {
 }
 
 
-def single_row_beats(bronze: DataFrame) -> DataFrame:
-    """Each bronze row, repeated and invalid ones too, as a beat of its own."""
+def minute_beats(bronze: DataFrame) -> DataFrame:
+    """One beat per symbol and minute of arrival. Every bronze row counts, repeated and invalid ones too.
+
+    Spark sorts a task's rows for this aggregate, so they enter it as plain columns, with their arrival only once.
+    """
     arrival = F.struct("ingested_at", "trade_time", "cross_sequence", "trade_id")
-    return bronze.select(
-        "symbol",
-        bucket(F.timestamp_millis("ingested_at"), MINUTE).alias("window_start"),
-        F.lit(1).cast("bigint").alias("window_count"),
-        arrival.alias("first_arrival"),
-        arrival.alias("last_arrival"),
+    return bronze.groupBy(bucket(F.timestamp_millis("ingested_at"), MINUTE).alias("window_start"), "symbol").agg(
+        F.count("*").alias("window_count"),
+        F.min(arrival).alias("first_arrival"),
+        F.max(arrival).alias("last_arrival"),
     )
 
 

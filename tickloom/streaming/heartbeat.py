@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tickloom.clock import MINUTE
 from tickloom.functions.epoch import instant
-from tickloom.operators.heartbeat import BEAT_TYPES, merge_beats, single_row_beats, with_totals
+from tickloom.operators.heartbeat import BEAT_TYPES, merge_beats, minute_beats, with_totals
+from tickloom.session import defaults_applied
 from tickloom.sources.inputs import BRONZE_TRADES
 from tickloom.sources.sinks import AppendSink, Layout, MergeSink, Origin
 from tickloom.sources.table import Table, cached
@@ -17,14 +18,18 @@ from tickloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, run_batches
 HEARTBEATS = Table("heartbeats", {**BEAT_TYPES, "total_sent": "bigint"})
 # Each symbol's rows in all loads so far, as of each load.
 HEARTBEAT_TOTALS = Table("heartbeat_totals", {"symbol": "string", "window_count": "bigint"})
+# A task sorts all the rows that it reads, which take several times more room in memory than in their files.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 def update_heartbeats(spark: SparkSession, bronze_path: str, target: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Bring the heartbeat table in `target` up to date and return it."""
     sink = MergeSink(spark, HEARTBEATS, target, Layout.by_date("ingest_date", "window_start", "symbol"))
     totals = AppendSink(spark, HEARTBEAT_TOTALS, HEARTBEAT_TOTALS.path_in(target))
-    beats = single_row_beats(BRONZE_TRADES.read_stream(spark, bronze_path, pace.batch_files))
-    run_batches(beats, partial(_merge, sink, totals), checkpoint_in(target, HEARTBEATS.name), pace)
+    bronze = BRONZE_TRADES.read_stream(spark, bronze_path, pace.batch_files)
+    arrivals = bronze.select("symbol", "ingested_at", "trade_time", "cross_sequence", "trade_id")
+    with defaults_applied(spark, _SMALL_SPLITS):
+        run_batches(arrivals, partial(_merge, sink, totals), checkpoint_in(target, HEARTBEATS.name), pace)
     return sink.read()
 
 
@@ -35,7 +40,7 @@ def _merge(sink: MergeSink, totals: AppendSink, batch: DataFrame, origin: Origin
     """
     if sink.has_applied(origin, only_writer=True):
         return
-    with sink.load(origin) as load, cached(merge_beats(batch)) as incoming:
+    with sink.load(origin) as load, cached(minute_beats(batch)) as incoming:
         so_far = totals.read_loads([load.number - 1])
         counts = so_far.union(incoming.select(so_far.columns))
         load.log(totals, counts.groupBy("symbol").agg(F.sum("window_count").alias("window_count")))
