@@ -56,6 +56,11 @@ def trade_changes(versions: DataFrame) -> DataFrame:
     return _changes_between(versions, F.col("before"), _image())
 
 
+def first_changes(versions: DataFrame) -> DataFrame:
+    """The `trade_changes` of judged versions that have no earlier one: an `insert` for each that is valid."""
+    return versions.where("is_valid").select("trade_id", F.lit("insert").alias("change_type"), *_TRACKED)
+
+
 def net_trade_changes(changes: DataFrame) -> DataFrame:
     """The `trade_changes` of consecutive loads, with their `load_no`, as those of one load."""
     is_arrival, image = F.col("change_type").isin(_ARRIVALS), F.struct(*_TRACKED)

@@ -1,7 +1,4 @@
-"""Finding a load's keys in a much larger table, without shuffling that table."""
-
-import math
-from functools import reduce
+"""Finding a load's keys in a large table, without shuffling its wide rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +37,9 @@ def split_by_hashes(
 def rows_with_hashes(rows: DataFrame, hashes: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
     """The `rows` that have one of the 64-bit `hashes` in the column of the same name.
 
-    The hashes are broadcast one range at a time, in as many ranges as keep each to about `broadcast_keys`. If the
-    table's files are sorted by hash, each range reads only its own pages of them.
+    Up to `broadcast_keys` hashes are broadcast, so that a small load shuffles nothing. More than that meet the rows
+    in a shuffle, and none passes through the driver.
     """
     (column,) = hashes.columns
-    shares = max(1, math.ceil(hashes.count() / broadcast_keys))
-
-    def matches(share: int) -> DataFrame:
-        first, beyond = (edge * 2**64 // shares - 2**63 for edge in (share, share + 1))
-        in_range = F.col(column).between(first, beyond - 1)
-        return materialize(rows.where(in_range).join(F.broadcast(hashes.where(in_range)), column, "semi"), "matches")
-
-    return reduce(DataFrame.union, map(matches, range(shares)))
+    wanted = F.broadcast(hashes) if hashes.count() <= broadcast_keys else hashes.hint("merge")
+    return materialize(rows.join(wanted, column, "semi"), "matches")

@@ -6,15 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.changes import TRADE_CHANGE_TYPES, newer_versions, trade_changes
-from tickloom.operators.lookup import rows_with_hashes
+from tickloom.operators.changes import TRADE_CHANGE_TYPES, first_changes, newer_versions, trade_changes
+from tickloom.operators.lookup import rows_with_hashes, split_by_hashes
 from tickloom.operators.quality import Action, Rule
 from tickloom.operators.trades import TRADE_RULES, TRADE_TYPES, judged_versions, quality_counts
 from tickloom.operators.versions import settle_repeats
 from tickloom.sources import files
 from tickloom.sources.inputs import BRONZE_TRADES
 from tickloom.sources.sinks import AppendSink, Layout, Load, MergeSink, Origin, OutOfStepError
-from tickloom.sources.table import Table, cached
+from tickloom.sources.table import Table, cached, materialize
 from tickloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, has_finished_a_batch, run_batches
 
 SILVER_TRADES = Table(
@@ -39,7 +39,7 @@ class Silver:
     no folder in the change feed: there, a reader begins again with a copy of the table.
 
     A merge reads the narrow id index and the segments that hold one of its ids. It appends its own rows, and
-    rewrites only the segments in which it supersedes one.
+    rewrites only the segments in which it supersedes one. Ids that the index lacks are compared with nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Sequence[Rule] = TRADE_RULES) -> None:
@@ -79,12 +79,14 @@ class Silver:
         with self.table.load(origin, rules=self._conditions) as load, cached(self._versions(bronze)) as versions:
             load.log(self.quality_log, quality_counts(bronze, versions, self.rules))
             incoming = versions.where("trade_id IS NOT NULL")
-            with cached(self._stored_versions(incoming)) as known:
-                newer = newer_versions(incoming, known)
-                load.log(self.changes, trade_changes(newer).hint("rebalance"))
-                load.remove(newer.where("folder IS NOT NULL"), ["trade_id"])
-                load.add(newer)
-                self._add_to_index(load, load.new_rows())
+            entries = rows_with_hashes(self._index.read(), incoming.select(F.xxhash64("trade_id").alias("id_hash")))
+            contested, unseen = split_by_hashes(incoming, F.xxhash64("trade_id"), entries.select("id_hash"))
+            winners = materialize(newer_versions(contested, self._stored_versions(entries)), "winners")
+            newer = winners.unionByName(unseen, allowMissingColumns=True)
+            load.log(self.changes, trade_changes(winners).union(first_changes(unseen)))
+            load.remove(winners.where("folder IS NOT NULL"), ["trade_id"])
+            load.add(newer, reread=True)
+            self._add_to_index(load, load.new_rows())
 
     def _versions(self, bronze: DataFrame) -> DataFrame:
         versions = judged_versions(bronze, self.rules, settle_repeats)
@@ -92,14 +94,13 @@ class Silver:
 
     def _add_to_index(self, load: Load, added: DataFrame) -> None:
         entries = added.select(F.xxhash64("trade_id").alias("id_hash"), _LAYOUT.folder.alias("folder"))
-        load.log(self._index, entries.sortWithinPartitions("id_hash"))
+        load.log(self._index, entries)
 
-    def _stored_versions(self, incoming: DataFrame) -> DataFrame:
-        """The stored rows of the incoming ids, each with its `folder`."""
-        entries = rows_with_hashes(self._index.read(), incoming.select(F.xxhash64("trade_id").alias("id_hash")))
+    def _stored_versions(self, entries: DataFrame) -> DataFrame:
+        """The stored rows of the ids in some index entries, and maybe a few more, each with its `folder`."""
         segments = [row.folder for row in entries.select("folder").distinct().collect()]
         stored = self.table.read_placed(folders=segments).withColumn("folder", _LAYOUT.folder)
-        return stored.join(entries.select("id_hash"), F.xxhash64("trade_id") == F.col("id_hash"), "semi")
+        return split_by_hashes(stored, F.xxhash64("trade_id"), entries.select("id_hash"))[0]
 
 
 def refresh_silver(

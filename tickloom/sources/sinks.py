@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 # A segment holds at most 2**20 rows, which makes a file of some tens of megabytes.
 _SEGMENT_BITS = 20
+# The keys of up to this many rows that go are broadcast, so that nothing stored is shuffled.
+_BROADCAST_REMOVALS = 1_000_000
 # Unless a task may keep several files open, Spark sorts its rows by folder, even those that are in order.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
@@ -318,13 +320,20 @@ class Load:
 
     def remove(self, stale: DataFrame, key: Sequence[str]) -> None:
         """Take out the stored rows that `stale` lists by their `key` and `folder`."""
-        # Once cached, the keys have a known size: a few are broadcast, and nothing stored is shuffled.
+        layout = self.sink.layout
         with cached(stale.select(*key, "folder")) as listed:
-            self.record.replaced = sorted(row.folder for row in listed.select("folder").distinct().collect())
-            if self.record.replaced:
-                stored = self.sink.read_placed(folders=self.record.replaced)
-                kept = stored.join(listed, list(key), "left_anti").select(stored.columns)
-                self.sink.layout.write(kept.sortWithinPartitions(*self.sink.layout.order), self.sink.staged("rewritten"))
+            counts = dict(listed.groupBy("folder").count().collect())
+            self.record.replaced = sorted(counts)
+            if not counts:
+                return
+            stored, keys = self.sink.read_placed(folders=self.record.replaced), listed.select(*key)
+            if sum(counts.values()) <= _BROADCAST_REMOVALS:
+                kept = stored.join(F.broadcast(keys), list(key), "left_anti")
+            else:
+                # The join scatters each folder over all tasks, and each would write a file of its own there.
+                scattered = stored.join(keys, list(key), "left_anti")
+                kept = scattered.repartition(*layout.folder_types).sortWithinPartitions(*layout.order)
+            layout.write(kept.select(stored.columns), self.sink.staged("rewritten"))
 
     def log(self, sink: AppendSink, rows: DataFrame) -> DataFrame:
         """With this load, under its number, append `rows` to another table of the folder. Returns them as staged."""
