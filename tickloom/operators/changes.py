@@ -87,26 +87,36 @@ def _changes_between(trades: DataFrame, before: Column, after: Column) -> DataFr
     )
 
 
-def changed_minutes(changes: DataFrame) -> DataFrame:
+def changed_minutes(changes: DataFrame, one_load: bool = False) -> DataFrame:
     """The symbols and minutes whose set of trades is different after `changes`, over any number of loads.
 
-    Leaving out the time of arrival, a mere redelivery takes away and adds the same trade, and cancels.
+    Leaving out the time of arrival, a mere redelivery takes away and adds the same trade, and cancels. In
+    `one_load` a trade changes once, so only updates can cancel, and only they are shuffled by trade.
     """
+    may_cancel = F.col("change_type").startswith("update") if one_load else F.lit(True)
+    minute = ["symbol", bucket(from_millis("trade_time_ms"), MINUTE).alias("window_start")]
     weight = F.when(F.col("change_type").isin(_ARRIVALS), 1).otherwise(-1)
     return (
-        changes.groupBy("trade_id", *(column for column in _TRACKED if column != "ingested_at_ms"))
+        changes.where(may_cancel)
+        .groupBy("trade_id", *(column for column in _TRACKED if column != "ingested_at_ms"))
         .agg(F.sum(weight).alias("net"))
         .where("net != 0")
-        .select("symbol", bucket(from_millis("trade_time_ms"), MINUTE).alias("window_start"))
+        .select(minute)
+        .union(changes.where(~may_cancel).select(minute))
         .distinct()
     )
 
 
 def bar_changes(minutes: DataFrame, trades: DataFrame, stored_bars: DataFrame) -> DataFrame:
-    """Rebuild the given minutes from `trades`, as an `insert`, `update` or `delete` of `stored_bars`."""
-    affected = trades.withColumn("window_start", bucket("trade_ts", MINUTE)).join(minutes, BAR_KEY, "semi")
-    stored = stored_bars.join(minutes, BAR_KEY, "semi").select(*BAR_KEY, F.lit(True).alias("was_stored"))
-    compared = build_bars(affected).join(stored, BAR_KEY, "full").withColumn("change_type", _bar_change_type())
+    """Rebuild the given minutes from `trades`, as an `insert`, `update` or `delete` of `stored_bars`.
+
+    Minutes are chosen among bars, so that no trade is shuffled. If they are few, Spark applies them to the trades.
+    """
+    # In the order in which bars are grouped, the joins reuse that shuffle and its sort.
+    key = ["window_start", "symbol"]
+    rebuilt = build_bars(trades).join(minutes, key, "semi")
+    stored = stored_bars.join(minutes, key, "semi").select(*key, F.lit(True).alias("was_stored"))
+    compared = rebuilt.join(stored, key, "full").withColumn("change_type", _bar_change_type())
     return with_window_end(compared).selectExpr(*BAR_CHANGE_TYPES)
 
 

@@ -55,10 +55,10 @@ class Bars:
             self.rebuild(silver.trades(), latest)
             return
         with self.table.load(number=latest) as load:
-            self._correct(load, silver, silver.changes.read_loads(missed))
+            self._correct(load, silver, missed)
 
-    def _correct(self, load: Load, silver: Silver, trade_changes: DataFrame) -> None:
-        with cached(changed_minutes(trade_changes)) as minutes:
+    def _correct(self, load: Load, silver: Silver, missed: Sequence[int]) -> None:
+        with cached(changed_minutes(silver.changes.read_loads(missed), one_load=len(missed) == 1)) as minutes:
             spans = _spans_of(minutes)
             dates = sorted({f"trade_date={start.date()}" for start, _ in spans})
             trades, stored = silver.trades(folders=dates).where(_traded_in(spans)), self.table.read(folders=dates)
