@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.clock import MINUTE
-from tickloom.functions.epoch import bucket
+from tickloom.functions.epoch import bucket, period_no
+from tickloom.operators.lookup import split_by_hashes
 from tickloom.operators.trades import EXECUTION_ORDER
 
 # The columns of a bar, which covers [window_start, window_end).
@@ -63,6 +64,16 @@ def with_window_end(bars: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     return bars.withColumn("window_end", F.timestamp_seconds(end))
 
 
+def closing_trades(trades: DataFrame, width: timedelta) -> DataFrame:
+    """The trades of each symbol's last traded instant in each period, and maybe a few more.
+
+    They give the same closes as all trades do. Ranking by `EXECUTION_ORDER` takes a sort, which this spares the rest.
+    """
+    ends = trades.groupBy("symbol", period_no("trade_ts", width)).agg(F.max("trade_time_ms").alias("trade_time_ms"))
+    instant_hash = F.xxhash64("symbol", "trade_time_ms")
+    return split_by_hashes(trades, instant_hash, ends.select(instant_hash.alias("hash")))[0]
+
+
 def single_trade_bars(trades: DataFrame) -> DataFrame:
     """Each trade as a bar of its own, ordered by `row_order`.
 

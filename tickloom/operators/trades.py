@@ -105,7 +105,7 @@ def valid_deliveries(bronze: DataFrame) -> DataFrame:
     return kept_rows(typed(timed(bronze)), TRADE_RULES)
 
 
-def clean_trades(bronze: DataFrame, since: datetime | None = None) -> DataFrame:
+def clean_trades(bronze: DataFrame, since: datetime | None = None, pick: Pick = greatest_per_key) -> DataFrame:
     """Each trade's latest version, if it is valid. So an invalid latest version voids the trade.
 
     `since` keeps the trades timed at or after it. Versions are ranked by trade time first, so a row
@@ -114,7 +114,7 @@ def clean_trades(bronze: DataFrame, since: datetime | None = None) -> DataFrame:
     deliveries = bronze.where("trade_id IS NOT NULL")
     if since is not None:
         deliveries = deliveries.where(F.col("trade_time") >= to_millis(since))
-    return kept_rows(typed(latest_versions(deliveries)), TRADE_RULES).drop("taker_side")
+    return kept_rows(typed(latest_versions(deliveries, pick)), TRADE_RULES).drop("taker_side")
 
 
 def quarantine(bronze: DataFrame) -> DataFrame:

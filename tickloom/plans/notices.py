@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.clock import MINUTE
 from tickloom.functions.epoch import instant
 from tickloom.metrics.intraday import trade_view
 from tickloom.operators import alerts
+from tickloom.operators.bars import closing_trades
 from tickloom.sources.sinks import AppendSink
 from tickloom.sources.table import Table, cached
 
@@ -39,11 +41,12 @@ def current_alerts(
 ) -> DataFrame:
     """The name, symbol and time of every alert that the clean `trades` and the forecasts known at `as_of` give."""
     market, issued = trade_view(trades), forecasts.where(F.col("issued_at") <= instant(as_of))
-    quarters = market.series("ts_15m", ["close_price", "taker_imbalance"])
+    closes = trade_view(closing_trades(trades, 15 * MINUTE)).series("ts_15m", ["close_price"])
+    quarters = market.series("ts_15m", ["taker_imbalance"])
     hours = market.series("ts_1h", ["volume"])
     spells = alerts.stale_spells(trades, as_of, limits.stale_after)
     found = {
-        "alert_price_outside_band": alerts.band_breaches(quarters, issued),
+        "alert_price_outside_band": alerts.band_breaches(closes, issued),
         "alert_abnormal_volume": alerts.volume_spikes(hours, limits.volume_factor, limits.volume_baseline),
         "alert_extreme_imbalance": alerts.one_sided_periods(quarters, limits.imbalance),
         "alert_block_trades": alerts.block_trade_clusters(trades, limits.block_trades),

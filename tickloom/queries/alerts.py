@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import alerts
 from tickloom.operators.trades import clean_trades
+from tickloom.operators.versions import settle_repeats
 from tickloom.plans.lake import Lake
 from tickloom.plans.notices import DEFAULT_LIMITS, announce_alerts, notice_log
 from tickloom.queries.defaults import AS_OF, LOAD_CUTS
@@ -63,6 +64,6 @@ def scheduled_alerts(
     lake, folder = Lake(spark, data_dir), new_work_folder(spark, "alerts")
     arrived = accumulate(split_by_arrival(lake.read(BRONZE_TRADES), cuts), DataFrame.union)
     for bronze, run_time in zip(arrived, [*cuts, as_of]):
-        announce_alerts(clean_trades(bronze), lake.forecasts(), folder, run_time)
+        announce_alerts(clean_trades(bronze, pick=settle_repeats), lake.forecasts(), folder, run_time)
     log = notice_log(spark, folder)
     return log.read().selectExpr("int(load_no) AS refresh_no", *log.table.columns)
