scheduled_alerts: share passes over the trades between steps

Symptom: Each run read bronze three times and then went over all its trades eight times, twice for the very same counts of lags.
Evidence: On 3.5 million bronze rows the query read 33,405,160 rows and shuffled 404 MB; three of the eight passes grouped the same trades by quarter hour or hour.
Fix: The run's large cache now holds the marked deliveries instead of the wider trades, so it also feeds the ranking of repeats; one quarter-hour summary serves closes, imbalance and hourly volume, and lags are counted once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1778 -> 1853 s, shuffle 4.41 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 73.74 -> 48.62 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 478 -> 403 MB; at 6 GB of input CPU 8263 -> 7510 s, shuffle 29.95 -> 28.04 GB, spill 1.50 -> 1.36 GB, read 354.11 -> 245.02 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1699 -> 1839 s, shuffle 4.30 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 73.74 -> 48.60 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 478 -> 403 MB.

@@ -13,6 +13,7 @@ from tickloom.functions.epoch import bucket, instant, period_no
 from tickloom.operators.percentiles import exact_percentile
 from tickloom.operators.trades import lag_ms
 from tickloom.operators.windows import over_trailing, with_next
+from tickloom.sources.table import Keep, unkept
 
 # How many periods of the staleness limit are searched for gaps together.
 _PERIODS_PER_BLOCK = 2000
@@ -97,10 +98,11 @@ def stale_spells(trades: DataFrame, as_of: datetime, limit: timedelta) -> DataFr
     )
 
 
-def slow_hours(trades: DataFrame, limit: timedelta, percent: int) -> DataFrame:
+def slow_hours(trades: DataFrame, limit: timedelta, percent: int, keep: Keep = unkept) -> DataFrame:
     """Hours of arrival in which a symbol's exact `percent`-th percentile of lag exceeds `limit`.
 
-    Lags within the limit only matter by their number, so they are counted as one value.
+    Lags within the limit only matter by their number, so they are counted as one value. The percentile reads those
+    counts twice, so they go through `keep`.
     """
     limit_ms = limit // MILLISECOND
     keys = ["symbol", "bucket_ts"]
@@ -110,7 +112,7 @@ def slow_hours(trades: DataFrame, limit: timedelta, percent: int) -> DataFrame:
         .agg(F.count("*").alias("occurrences"))
     )
     return (
-        exact_percentile(counts, keys, percent)
+        exact_percentile(keep(counts), keys, percent)
         .where(F.col("percentile") > limit_ms)
         .withColumnsRenamed({"total": "trades", "percentile": f"p{percent}_lag_ms", "greatest": "max_lag_ms"})
     )

@@ -64,12 +64,14 @@ def with_window_end(bars: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     return bars.withColumn("window_end", F.timestamp_seconds(end))
 
 
-def closing_trades(trades: DataFrame, width: timedelta) -> DataFrame:
+def closing_trades(trades: DataFrame, width: timedelta, ends: DataFrame | None = None) -> DataFrame:
     """The trades of each symbol's last traded instant in each period, and maybe a few more.
 
     They give the same closes as all trades do. Ranking by `EXECUTION_ORDER` takes a sort, which this spares the rest.
+    A caller that has each period's `symbol` and last `trade_time_ms` already saves a pass by giving them as `ends`.
     """
-    ends = trades.groupBy("symbol", period_no("trade_ts", width)).agg(F.max("trade_time_ms").alias("trade_time_ms"))
+    if ends is None:
+        ends = trades.groupBy("symbol", period_no("trade_ts", width)).agg(F.max("trade_time_ms").alias("trade_time_ms"))
     instant_hash = F.xxhash64("symbol", "trade_time_ms")
     return split_by_hashes(trades, instant_hash, ends.select(instant_hash.alias("hash")))[0]
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.names import name_besides
-from tickloom.sources.table import materialize
+from tickloom.sources.table import Keep, materialize, unkept
 
 BROADCAST_KEYS = 4_000_000
 # With words of 64 bits, seven million hashes set a tenth of the bitmap.
@@ -12,12 +12,13 @@ BITMAP_WORDS = 2**20
 
 
 def split_by_hashes(
-    rows: DataFrame, row_hash: Column, hashes: DataFrame, words: int = BITMAP_WORDS
+    rows: DataFrame, row_hash: Column, hashes: DataFrame, words: int = BITMAP_WORDS, keep: Keep = unkept
 ) -> tuple[DataFrame, DataFrame]:
     """The `rows` whose `row_hash` may be one of the 64-bit `hashes`, and the others, whose hash surely is not.
 
     The hashes are broadcast as a bitmap of at most `words` rows, so `rows` stay where they are. More hashes only
-    put more rows into the first part. Rows with one hash are always in the same part.
+    put more rows into the first part. Rows with one hash are always in the same part. The rows go through `keep` once
+    they are marked, so that both parts can come from one pass.
     """
 
     def word_of(value: Column) -> Column:
@@ -31,7 +32,9 @@ def split_by_hashes(
     bitmap = hashes.groupBy(word_of(listed).alias(word)).agg(F.bit_or(bit_of(listed)).alias(bits))
     probed = rows.join(F.broadcast(materialize(bitmap, "bitmap")), word_of(row_hash) == F.col(word), "left")
     is_set = F.coalesce(bits, F.lit(0)).bitwiseAND(bit_of(row_hash)) != 0
-    return probed.where(is_set).drop(word, bits), probed.where(~is_set).drop(word, bits)
+    mark = name_besides(rows.columns, "mark")
+    marked = keep(probed.withColumn(mark, is_set).drop(word, bits))
+    return marked.where(F.col(mark)).drop(mark), marked.where(~F.col(mark)).drop(mark)
 
 
 def rows_with_hashes(rows: DataFrame, hashes: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.lookup import split_by_hashes
-from tickloom.sources.table import materialize
+from tickloom.sources.table import Keep, materialize, unkept
 
 # From rows, their key and their order to one row per key.
 Pick = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
@@ -24,14 +24,15 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return greatest.selectExpr(*(column if column in key else f"greatest.{column}" for column in columns))
 
 
-def settle_repeats(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def settle_repeats(rows: DataFrame, key: Sequence[str], order: Sequence[str], keep: Keep = unkept) -> DataFrame:
     """The rows of `greatest_per_key`, for a job that reads them more than once.
 
     Only the hashes of all keys are shuffled, to find those that repeat. Their rows are ranked right away, and the
     winners kept in the working folder. Every other row is its key's only one and is read from `rows`, unsorted and
-    unshuffled. So `rows` must be the same each time they are read, as those of files are.
+    unshuffled. So `rows` must be the same each time they are read, as those of files are. If `keep` holds them, they
+    are read once for their keys and once in full, however often the result is used.
     """
     key_hash = F.xxhash64(*key)
     repeated = rows.groupBy(key_hash.alias("hash")).count().where("count > 1").select("hash")
-    contested, single = split_by_hashes(rows, key_hash, repeated)
+    contested, single = split_by_hashes(rows, key_hash, repeated, keep=keep)
     return single.union(materialize(greatest_per_key(contested, key, order), "winners"))

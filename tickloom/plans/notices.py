@@ -7,18 +7,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.clock import MINUTE
-from tickloom.functions.epoch import instant
+from tickloom.clock import HOUR, MINUTE
+from tickloom.functions.epoch import bucket, instant
+from tickloom.metrics.fields import Aggregate, Format
 from tickloom.metrics.intraday import trade_view
 from tickloom.operators import alerts
 from tickloom.operators.bars import closing_trades
 from tickloom.sources.sinks import AppendSink
-from tickloom.sources.table import Table, cached
+from tickloom.sources.table import Keep, Table, caching, unkept
 
 ALERT_NOTICES = Table(
     "alert_notices", {"alert_name": "string", "symbol": "string", "alert_ts": "timestamp", "notice": "string"}
 )
 _ALERT = ["alert_name", "symbol", "alert_ts"]
+_LAST_TRADE_TIME = Aggregate(
+    "trade_time_ms",
+    "Last trade time",
+    "Time of the period's last trade, in epoch milliseconds.",
+    (),
+    Format.TIME,
+    "unix_millis(max(window_start))",
+)
 
 
 @dataclass(frozen=True)
@@ -37,13 +46,17 @@ DEFAULT_LIMITS = AlertLimits()
 
 
 def current_alerts(
-    trades: DataFrame, forecasts: DataFrame, as_of: datetime, limits: AlertLimits = DEFAULT_LIMITS
+    trades: DataFrame, forecasts: DataFrame, as_of: datetime, limits: AlertLimits = DEFAULT_LIMITS, keep: Keep = unkept
 ) -> DataFrame:
-    """The name, symbol and time of every alert that the clean `trades` and the forecasts known at `as_of` give."""
+    """The name, symbol and time of every alert that the clean `trades` and the forecasts known at `as_of` give.
+
+    Three alerts rest on one summary of each quarter hour. It goes through `keep`, as do the counts of lags.
+    """
     market, issued = trade_view(trades), forecasts.where(F.col("issued_at") <= instant(as_of))
-    closes = trade_view(closing_trades(trades, 15 * MINUTE)).series("ts_15m", ["close_price"])
-    quarters = market.series("ts_15m", ["taker_imbalance"])
-    hours = market.series("ts_1h", ["volume"])
+    quarters = keep(market.series("ts_15m", ["taker_imbalance", "volume", _LAST_TRADE_TIME]))
+    closes = trade_view(closing_trades(trades, 15 * MINUTE, ends=quarters)).series("ts_15m", ["close_price"])
+    hour = bucket("bucket_ts", HOUR).alias("bucket_ts")
+    hours = quarters.groupBy("symbol", hour).agg(F.sum("volume").alias("volume"))
     spells = alerts.stale_spells(trades, as_of, limits.stale_after)
     found = {
         "alert_price_outside_band": alerts.band_breaches(closes, issued),
@@ -51,7 +64,7 @@ def current_alerts(
         "alert_extreme_imbalance": alerts.one_sided_periods(quarters, limits.imbalance),
         "alert_block_trades": alerts.block_trade_clusters(trades, limits.block_trades),
         "alert_stale_price": spells.withColumnRenamed("stale_from", "bucket_ts"),
-        "alert_lag_p95": alerts.slow_hours(trades, limits.lag, percent=95),
+        "alert_lag_p95": alerts.slow_hours(trades, limits.lag, percent=95, keep=keep),
     }
     named = (rows.select(F.lit(name), "symbol", "bucket_ts").toDF(*_ALERT) for name, rows in found.items())
     return reduce(DataFrame.union, named)
@@ -62,19 +75,25 @@ def notice_log(spark: SparkSession, target: str) -> AppendSink:
 
 
 def announce_alerts(
-    trades: DataFrame, forecasts: DataFrame, target: str, as_of: datetime, limits: AlertLimits = DEFAULT_LIMITS
+    trades: DataFrame,
+    forecasts: DataFrame,
+    target: str,
+    as_of: datetime,
+    limits: AlertLimits = DEFAULT_LIMITS,
+    reread: bool = False,
 ) -> DataFrame:
     """Append to the log in `target` the notices that bring it up to `current_alerts`, and return them.
 
     Runs count from 1. The log is the only memory of what is raised, and a run's notices enter it together, so a run
     that is repeated or retried loses and doubles none. A DataFrame keeps the files it was made from, so all six alerts
-    see one state of the tables.
+    see one state of the tables. `trades` are cached meanwhile, unless `reread` says that they are cheap to read again.
     """
     log = notice_log(trades.sparkSession, target)
     run_no = (log.last_load() or 0) + 1
     announced = log.read().select(*_ALERT, F.when(F.col("notice") == "raised", -1).otherwise(1))
-    with cached(trades) as shared:
-        due = current_alerts(shared, forecasts, as_of, limits).withColumn("owed", F.lit(1))
+    with caching() as keep:
+        shared = trades if reread else keep(trades)
+        due = current_alerts(shared, forecasts, as_of, limits, keep).withColumn("owed", F.lit(1))
         owed = due.union(announced).groupBy(_ALERT).agg(F.sum("owed").alias("owed")).where("owed != 0")
         log.append(owed.withColumn("notice", F.when(F.col("owed") > 0, "raised").otherwise("withdrawn")), run_no)
     return log.read_loads([run_no])

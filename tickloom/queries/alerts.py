@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tickloom.plans.notices import DEFAULT_LIMITS, announce_alerts, notice_log
 from tickloom.queries.defaults import AS_OF, LOAD_CUTS
 from tickloom.sources.files import new_work_folder
 from tickloom.sources.inputs import BRONZE_TRADES
+from tickloom.sources.table import caching
 from tickloom.streaming.replay import split_by_arrival
 
 
@@ -64,6 +66,9 @@ def scheduled_alerts(
     lake, folder = Lake(spark, data_dir), new_work_folder(spark, "alerts")
     arrived = accumulate(split_by_arrival(lake.read(BRONZE_TRADES), cuts), DataFrame.union)
     for bronze, run_time in zip(arrived, [*cuts, as_of]):
-        announce_alerts(clean_trades(bronze, pick=settle_repeats), lake.forecasts(), folder, run_time)
+        # Deliveries are narrower than trades, and a cache of them also serves the ranking of those that repeat.
+        with caching() as keep:
+            trades = clean_trades(bronze, pick=partial(settle_repeats, keep=keep))
+            announce_alerts(trades, lake.forecasts(), folder, run_time, reread=True)
     log = notice_log(spark, folder)
     return log.read().selectExpr("int(load_no) AS refresh_no", *log.table.columns)

@@ -1,8 +1,8 @@
 """A Parquet table with a declared schema, read as a batch or as a stream."""
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,9 @@ _SEAL = "_MANAGED"
 # Choosing an encoding for each column takes longer than the few reads of a short-lived cache.
 _CACHE_OPTIONS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
+# What becomes of an intermediate result that is read more than once.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = False) -> None:
     """Write `rows` in place of those at `path` or, if `dynamic`, only in place of their own partitions."""
@@ -117,6 +120,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def caching() -> Iterator[Keep]:
+    """A `Keep` whose results stay `cached` until the block ends."""
+    with ExitStack() as held:
+        yield lambda rows: held.enter_context(cached(rows))
+
+
+def unkept(rows: DataFrame) -> DataFrame:
+    """The `Keep` that leaves it to Spark, which reuses a shuffle within one query unless a cache lies below it."""
+    return rows
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute `rows` once, into the shared working folder.
 
