@@ -14,7 +14,7 @@ from tickloom.operators.versions import settle_repeats
 from tickloom.sources import files
 from tickloom.sources.inputs import BRONZE_TRADES
 from tickloom.sources.sinks import AppendSink, Layout, Load, MergeSink, Origin, OutOfStepError
-from tickloom.sources.table import Table, cached, materialize
+from tickloom.sources.table import Table, cached, materialize, spooled
 from tickloom.streaming.runner import CATCH_UP, Pace, checkpoint_in, has_finished_a_batch, run_batches
 
 SILVER_TRADES = Table(
@@ -124,7 +124,9 @@ def refresh_silver(
 
     def apply(batch: DataFrame, origin: Origin) -> None:
         starts_over = full_refreshes and origin.batch_no == 0
-        (silver.rebuild if starts_over else silver.merge)(batch, origin)
+        # Spark prunes no column of a micro-batch, so each pass over it would fetch and decode its files in full.
+        with spooled(batch) as rows:
+            (silver.rebuild if starts_over else silver.merge)(rows, origin)
 
     bronze = BRONZE_TRADES.read_stream(spark, bronze_path, pace.batch_files)
     run_batches(bronze, apply, checkpoint, pace)

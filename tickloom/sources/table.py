@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import defaults_applied, one_machine_options
@@ -120,6 +121,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, but on the executors' disks alone, so that rows of any size take no memory from the tasks."""
+    with defaults_applied(rows.sparkSession, _CACHE_OPTIONS):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def caching() -> Iterator[Keep]:
     """A `Keep` whose results stay `cached` until the block ends."""
