@@ -1,12 +1,17 @@
 """A refresh reads its inputs once."""
 
+from pathlib import Path
+
 from pyspark import StorageLevel
 
 from tests.compare import assert_rows
 from tests.failures import crash_before
 from tests.reads import cached_ids, counted
-from tests.rows import delivery, land, trades_of
+from tests.rows import at, bars_of, delivery, frame, land, trades_of
+from tickloom.plans.gold import PRICE_FORECAST
+from tickloom.plans.lake import Lake
 from tickloom.plans.silver import Silver, refresh_silver
+from tickloom.queries import layers
 from tickloom.sources.inputs import BRONZE_TRADES
 from tickloom.sources.sinks import Load
 from tickloom.sources.table import Table
@@ -46,3 +51,30 @@ def test_a_load_is_held_on_disk_alone_and_dropped_even_if_the_refresh_fails(spar
         refresh_silver(spark, land(folder, BRONZE_TRADES, ODD_LOAD), folder)
     assert levels == [StorageLevel.DISK_ONLY]
     assert cached_ids(spark) <= held
+
+
+def test_a_merge_builds_one_bitmap_of_repeated_ids_and_one_of_known_ids(spark, folder):
+    silver, shared = Silver(spark, folder), Path(spark.conf.get("spark.checkpoint.dir"))
+    second = [*ODD_LOAD, delivery("copied", 6, 7.0), delivery("new", 7)]
+    silver.merge(frame(spark, BRONZE_TRADES, ODD_LOAD))
+    earlier = set(shared.glob("bitmap-*"))
+    silver.merge(frame(spark, BRONZE_TRADES, second))
+    assert_rows(silver.trades(), trades_of(spark, second))
+    assert len(set(shared.glob("bitmap-*")) - earlier) == 2
+
+
+def test_the_stored_state_reads_bars_once_and_totals_only_named_symbols_that_have_some(spark, folder, monkeypatch):
+    reads, barred = spark.sparkContext.accumulator(0), [*ODD_LOAD, delivery("last", 60, 7.0, lag_ms=-1)]
+    land(folder, BRONZE_TRADES, [*barred, delivery("unbarred", 0, symbol="BBB")])
+    land(folder, PRICE_FORECAST, [(at(60), symbol, 2.0, 1.0, 3.0, at(0)) for symbol in ("AAA", "CCC")])
+    monkeypatch.setattr(Lake, "bars", lambda lake: counted(bars_of(spark, barred), reads))
+
+    no_totals = (None,) * 4
+    expected = [
+        (1, "AAA", 2, 1, 2, 1, 2, 107, at(60), 7),
+        (1, "BBB", 1, 0, 0, 0, *no_totals),
+        (1, "CCC", 0, 0, 0, 1, *no_totals),
+        (1, None, 1, 0, 1, 0, *no_totals),
+    ]
+    assert_rows(layers._stored_state(Lake(spark, folder), 1), expected)
+    assert reads.value == 3

@@ -1,5 +1,7 @@
 """Finding a load's keys in a large table, without shuffling its wide rows."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,27 +13,43 @@ BROADCAST_KEYS = 4_000_000
 BITMAP_WORDS = 2**20
 
 
+class Bitmap(NamedTuple):
+    """Hashes as a stored `table` of at most `words` rows: the number of a word, and the bits that are set in it."""
+
+    table: DataFrame
+    words: int
+
+
+def _word_of(value: Column, words: int) -> Column:
+    return F.pmod(F.shiftright(value, 6), F.lit(words))
+
+
+def _bit_of(value: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+
+
+def bitmap_of(hashes: DataFrame, words: int = BITMAP_WORDS) -> Bitmap:
+    """The bitmap of one column of 64-bit `hashes`, built once for any number of splits."""
+    (listed,) = map(F.col, hashes.columns)
+    table = hashes.groupBy(_word_of(listed, words).alias("word")).agg(F.bit_or(_bit_of(listed)).alias("bits"))
+    return Bitmap(materialize(table, "bitmap"), words)
+
+
 def split_by_hashes(
-    rows: DataFrame, row_hash: Column, hashes: DataFrame, words: int = BITMAP_WORDS, keep: Keep = unkept
+    rows: DataFrame, row_hash: Column, hashes: DataFrame | Bitmap, words: int = BITMAP_WORDS, keep: Keep = unkept
 ) -> tuple[DataFrame, DataFrame]:
     """The `rows` whose `row_hash` may be one of the 64-bit `hashes`, and the others, whose hash surely is not.
 
     The hashes are broadcast as a bitmap of at most `words` rows, so `rows` stay where they are. More hashes only
     put more rows into the first part. Rows with one hash are always in the same part. The rows go through `keep` once
-    they are marked, so that both parts can come from one pass.
+    they are marked, so that both parts can come from one pass. To split several tables by the same hashes, give
+    their `bitmap_of`.
     """
-
-    def word_of(value: Column) -> Column:
-        return F.pmod(F.shiftright(value, 6), F.lit(words))
-
-    def bit_of(value: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
-
+    bitmap = hashes if isinstance(hashes, Bitmap) else bitmap_of(hashes, words)
     word, bits = name_besides(rows.columns, "word"), name_besides(rows.columns, "bits")
-    (listed,) = map(F.col, hashes.columns)
-    bitmap = hashes.groupBy(word_of(listed).alias(word)).agg(F.bit_or(bit_of(listed)).alias(bits))
-    probed = rows.join(F.broadcast(materialize(bitmap, "bitmap")), word_of(row_hash) == F.col(word), "left")
-    is_set = F.coalesce(bits, F.lit(0)).bitwiseAND(bit_of(row_hash)) != 0
+    in_word = _word_of(row_hash, bitmap.words) == F.col(word)
+    probed = rows.join(F.broadcast(bitmap.table.toDF(word, bits)), in_word, "left")
+    is_set = F.coalesce(bits, F.lit(0)).bitwiseAND(_bit_of(row_hash)) != 0
     mark = name_besides(rows.columns, "mark")
     marked = keep(probed.withColumn(mark, is_set).drop(word, bits))
     return marked.where(F.col(mark)).drop(mark), marked.where(~F.col(mark)).drop(mark)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.changes import TRADE_CHANGE_TYPES, first_changes, newer_versions, trade_changes
-from tickloom.operators.lookup import rows_with_hashes, split_by_hashes
+from tickloom.operators.lookup import Bitmap, bitmap_of, rows_with_hashes, split_by_hashes
 from tickloom.operators.quality import Action, Rule
 from tickloom.operators.trades import TRADE_RULES, TRADE_TYPES, judged_versions, quality_counts
 from tickloom.operators.versions import settle_repeats
@@ -80,8 +80,9 @@ class Silver:
             load.log(self.quality_log, quality_counts(bronze, versions, self.rules))
             incoming = versions.where("trade_id IS NOT NULL")
             entries = rows_with_hashes(self._index.read(), incoming.select(F.xxhash64("trade_id").alias("id_hash")))
-            contested, unseen = split_by_hashes(incoming, F.xxhash64("trade_id"), entries.select("id_hash"))
-            winners = materialize(newer_versions(contested, self._stored_versions(entries)), "winners")
+            known = bitmap_of(entries.select("id_hash"))
+            contested, unseen = split_by_hashes(incoming, F.xxhash64("trade_id"), known)
+            winners = materialize(newer_versions(contested, self._stored_versions(entries, known)), "winners")
             newer = winners.unionByName(unseen, allowMissingColumns=True)
             load.log(self.changes, trade_changes(winners).union(first_changes(unseen)))
             load.remove(winners.where("folder IS NOT NULL"), ["trade_id"])
@@ -96,11 +97,11 @@ class Silver:
         entries = added.select(F.xxhash64("trade_id").alias("id_hash"), _LAYOUT.folder.alias("folder"))
         load.log(self._index, entries)
 
-    def _stored_versions(self, entries: DataFrame) -> DataFrame:
-        """The stored rows of the ids in some index entries, and maybe a few more, each with its `folder`."""
+    def _stored_versions(self, entries: DataFrame, known: Bitmap) -> DataFrame:
+        """The stored rows of the `known` ids in some index entries, and maybe a few more, each with its `folder`."""
         segments = [row.folder for row in entries.select("folder").distinct().collect()]
         stored = self.table.read_placed(folders=segments).withColumn("folder", _LAYOUT.folder)
-        return split_by_hashes(stored, F.xxhash64("trade_id"), entries.select("id_hash"))[0]
+        return split_by_hashes(stored, F.xxhash64("trade_id"), known)[0]
 
 
 def refresh_silver(

@@ -113,20 +113,23 @@ def full_refresh_in_place(
 
 def _stored_state(lake: Lake, run_no: int) -> DataFrame:
     """A snapshot of each symbol's sizes, totals and latest bar, which the next run leaves alone."""
-    bars = lake.bars()
-    sizes = side_by_side(
+    totals = {
+        "volume": F.sum("volume"),
+        "notional_usd": F.sum("notional_usd"),
+        "last_bar_ts": F.unix_micros(F.max("window_start")),
+        "last_close": F.max_by("close_price", "window_start"),
+    }
+    tallies = side_by_side(
         ["symbol"],
         (lake.trades(), {"silver_rows": F.count("*"), "negative_lag_rows": F.count_if(lag_ms() < 0)}),
-        (bars, {"bar_count": F.count("*")}),
+        (lake.bars(), {"bar_count": F.count("*"), **totals}),
         (lake.read(PRICE_FORECAST), {"forecast_points": F.count("*")}),
-    )
-    totals = bars.groupBy("symbol").agg(
-        F.sum("volume").alias("volume"),
-        F.sum("notional_usd").alias("notional_usd"),
-        F.max("window_start").alias("last_bar_ts"),
-        F.max_by("close_price", "window_start").alias("last_close"),
-    )
-    return materialize(sizes.join(totals, "symbol", "left").select(F.lit(run_no).alias("refresh_no"), "*"), "state")
+    ).withColumn("last_bar_ts", F.timestamp_micros("last_bar_ts"))
+    # Only a named symbol that has bars has totals; the others get null where a tally gives 0.
+    has_totals = F.col("symbol").isNotNull() & (F.col("bar_count") > 0)
+    sizes = (name for name in tallies.columns if name not in totals)
+    figures = (F.when(has_totals, F.col(name)).alias(name) for name in totals)
+    return materialize(tallies.select(F.lit(run_no).alias("refresh_no"), *sizes, *figures), "state")
 
 
 def stored_forecast_outlook(
